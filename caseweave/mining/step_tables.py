@@ -7,6 +7,7 @@ markings that those steps lead to become states of the table.
 
 import heapq
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,9 @@ MODEL_MOVE = 1 << 43
 LOG_MOVE = MODEL_MOVE + 1
 UNREACHABLE = 1 << 62
 
-MAX_MARKINGS = 100_000
+# The most markings that are tabulated exactly, and how many of a larger or unbounded net's guide its replay.
+MAX_MARKINGS = 5_000
+GUIDE_MARKINGS = 200
 
 Marking = tuple[int, ...]
 MarkingGraph = dict[Marking, list[tuple[Transition, Marking]]]
@@ -65,11 +68,11 @@ def _marking(net: PetriNet, marked: str) -> Marking:
     return tuple(int(place == marked) for place in net.places)
 
 
-def _explore(net: PetriNet, skip_hopeless: bool) -> tuple[MarkingGraph, bool]:
-    """The reachable markings, and whether those are all of them.
+def _explore(net: PetriNet, skip_hopeless: bool) -> tuple[MarkingGraph, str]:
+    """The reachable markings with the verdict 'finite', or the emptiest ones with 'unbounded' or 'too large'.
 
-    A marking that exceeds one on its own path can be exceeded again forever, so the search stops there. One with
-    surplus tokens on a place that nothing drains is hopeless: it can't lead to the final marking.
+    A marking that exceeds one on its own path can be exceeded again forever. One with surplus tokens on a place
+    that nothing drains is hopeless: it can't lead to the final marking.
     """
     places, goal = net.places, _marking(net, SINK)
     drained = {place for transition in net.transitions for place in transition.inputs}
@@ -85,29 +88,36 @@ def _explore(net: PetriNet, skip_hopeless: bool) -> tuple[MarkingGraph, bool]:
             ancestor = parents[ancestor]
         return False
 
-    graph, queue, is_complete = {}, list(parents), True
-    for marking in queue:
+    graph, frontier, is_bounded = {}, [(1, *parents)], True
+    while frontier and len(graph) < (MAX_MARKINGS if is_bounded else GUIDE_MARKINGS):
+        _, marking = heapq.heappop(frontier)
         graph[marking] = []
         for transition in [step for step in net.transitions if all(marking[place] for place in needs[step])]:
             after = tuple(map(int.__add__, marking, effects[transition]))
             if any(after[trap] > goal[trap] for trap in traps):
                 continue
             if after not in parents:
-                if len(queue) == MAX_MARKINGS or exceeds_ancestor(after, marking):
-                    is_complete = False
+                if exceeds_ancestor(after, marking):
+                    is_bounded = False
                     continue
                 parents[after] = marking
-                queue.append(after)
+                heapq.heappush(frontier, (sum(after), after))
             graph[marking].append((transition, after))
-    return graph, is_complete
+    if is_bounded and not frontier:
+        return graph, "finite"
+    return _among(graph, set(islice(graph, GUIDE_MARKINGS))), "too large" if is_bounded else "unbounded"
+
+
+def _among(graph: MarkingGraph, kept: set[Marking]) -> MarkingGraph:
+    return {marking: [firing for firing in graph[marking] if firing[1] in kept] for marking in kept}
 
 
 def can_be_aligned(net: PetriNet) -> bool:
     """Whether the net is bounded and has a run. A net that is too large to tell is an error, not a no."""
-    graph, is_complete = _explore(net, skip_hopeless=False)
-    if len(graph) == MAX_MARKINGS:
-        raise ValueError(f"A net has {MAX_MARKINGS} or more markings, too many for alignments")
-    return is_complete and _marking(net, SINK) in graph
+    graph, verdict = _explore(net, skip_hopeless=False)
+    if verdict == "too large":
+        raise ValueError(f"A net has more than {MAX_MARKINGS} markings, too many for alignments")
+    return verdict == "finite" and _marking(net, SINK) in graph
 
 
 def _leading_to(graph: MarkingGraph, goal: Marking) -> MarkingGraph:
@@ -116,8 +126,7 @@ def _leading_to(graph: MarkingGraph, goal: Marking) -> MarkingGraph:
     for marking, firings in graph.items():
         for transition, after in firings:
             backward[after].append((transition, marking))
-    alive = _cheapest_moves(backward, {goal: 0})
-    return {marking: [firing for firing in graph[marking] if firing[1] in alive] for marking in alive}
+    return _among(graph, set(_cheapest_moves(backward, {goal: 0})))
 
 
 def _cheapest_moves(graph: MarkingGraph, origins: dict[Marking, int]) -> dict[Marking, tuple[int, tuple]]:
@@ -158,7 +167,7 @@ def _options(net: PetriNet, graph: MarkingGraph, marking: Marking) -> list[list[
 
 def step_table(net: PetriNet) -> StepTable:
     """Tabulate a net. The result is exact if the net has a run and finitely many markings that aren't hopeless."""
-    graph, is_complete = _explore(net, skip_hopeless=True)
+    graph, verdict = _explore(net, skip_hopeless=True)
     has_run = _marking(net, SINK) in graph
     graph = _leading_to(graph, _marking(net, SINK)) if has_run else graph
     states, by_state = [_marking(net, SOURCE)], []
@@ -173,4 +182,4 @@ def step_table(net: PetriNet) -> StepTable:
     cells = [by_state[state][symbol][option % len(by_state[state][symbol])] for option, symbol, state in np.ndindex(shape)]
     targets, weights, steps = zip(*cells)
     target = np.reshape([numbers[after] for after in targets], shape)
-    return StepTable(net, is_complete and has_run, target, np.reshape(weights, shape).astype(np.int64), list(steps))
+    return StepTable(net, verdict == "finite" and has_run, target, np.reshape(weights, shape).astype(np.int64), list(steps))

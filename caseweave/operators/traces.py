@@ -118,7 +118,10 @@ def frequent_variants(log: EventLog, min_share: float, error: float) -> DataFram
     sketches = case_traces.groupBy(F.spark_partition_id() % 64).agg(
         F.expr(f"approx_top_k_accumulate(trace, {tracked}) AS sketch"), F.count("*").alias("n")
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total_cases"))
+    # Sketches can't be combined over no rows; grouping by a constant gives an empty log no group.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total_cases")
+    )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {min(tracked, math.ceil(2 / cutoff))}))", "total_cases")
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_cases") * cutoff))

@@ -46,7 +46,7 @@ def _with_features(stays: DataFrame) -> DataFrame:
     scores = [f"({reading} - {usual}) / {spread}" for reading, (usual, spread) in MEASUREMENTS.items()]
     numbers = [f"IF(abs({score}) < {IMPLAUSIBLE}, {score}, 0)" for score in scores]
     numbers += [f"coalesce({wave}(hour(arrival) * pi() / 12), 0)" for wave in ("sin", "cos")]
-    numbers += ["log1p(recent_arrivals)"] if "recent_arrivals" in stays.columns else []
+    numbers += ["log1p(coalesce(recent_arrivals, 0))"] if "recent_arrivals" in stays.columns else []
     categories = [f"concat_ws('=', '{name}', string({name}))" for name in ("acuity_case", "gender", "arrival_transport")]
     words = r"regexp_extract_all(lower(coalesce(chiefcomplaint, '')), r'\p{L}+', 0)"
     names = [f"_number_{index}" for index in range(len(numbers))]
