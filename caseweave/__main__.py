@@ -48,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
+        command.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
         command.add_argument("--result-dir", help="a new folder for the result as Parquet; default: show its first rows")
     return parser
 
@@ -55,10 +56,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the job and deliver its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, result_dir = options.pop("job"), options.pop("result_dir")
+    job, master, result_dir = (options.pop(name) for name in ("job", "master", "result_dir"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("caseweave").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(master), **options)
     if result_dir is None:
         result.show(truncate=60)
     else:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def number_as_text(number: Column) -> Column:
     """The shortest text that reads back as the number, without a trailing '.0'."""
-    text = number.cast("string")
-    return F.when(number == 0, "0").otherwise(F.regexp_replace(text, r"\.0\z", ""))
+    whole = number.try_cast("int")
+    return F.when(whole == number, whole.cast("string")).otherwise(number.cast("string"))
 
 
 def rounded_mean(number: Column, scale: int = 2, weight: Column | None = None) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseweave.concurrency import run_concurrently
-from caseweave.sources.tables import small_table, write_stage
+from caseweave.sources.tables import read_stage, small_table, write_stage
 
 SOURCE = "source"
 SINK = "sink"
@@ -94,7 +94,7 @@ def store_net(spark: SparkSession, net: PetriNet, folder: str) -> None:
 
 
 def _stored_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return [spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in STORED_SCHEMAS.items()]
+    return [read_stage(spark, folder, name, schema) for name, schema in STORED_SCHEMAS.items()]
 
 
 def load_net(spark: SparkSession, folder: str) -> PetriNet:

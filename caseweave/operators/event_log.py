@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from caseweave.functions.numbers import number_as_text
 from caseweave.functions.times import parse_timestamp
 from caseweave.operators.ordering import Measure, Ordering, position
-from caseweave.operators.skew import salted_join
+from caseweave.operators.skew import fits_broadcast, salted_join
 from caseweave.sources.schemas import require_columns
 
 
@@ -42,6 +42,10 @@ class EventLog:
         """Join a table with few rows per case to the events, spreading very long cases over many tasks."""
         return self.with_events(salted_join(self.events, cases, self.case, how, self.ordering.heavy, self.tie_break))
 
+    def look_up_cases(self, cases: DataFrame) -> "EventLog":
+        """An inner `join_cases` with a stored or materialized table. If that is small, the events aren't shuffled."""
+        return self.with_events(self.events.join(F.broadcast(cases), self.case)) if fits_broadcast(cases) else self.join_cases(cases)
+
 
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
@@ -50,7 +54,7 @@ def _names(columns: str | Sequence[str]) -> list[str]:
 def time_column(rows: DataFrame, name: str) -> Column:
     """A column as a wall-clock time: text is parsed, and unreadable text is null."""
     if isinstance(rows.schema[name].dataType, T.StringType):
-        return parse_timestamp(F.col(name))
+        return parse_timestamp(name)
     return F.col(name).cast("timestamp_ntz")
 
 
@@ -64,9 +68,9 @@ def as_event_log(
     case, tie_break = _names(case), _names(order_by)
     require_columns(rows, [*case, activity, ts, *tie_break], "The event log")
     events = rows.withColumns({"activity": F.col(activity).cast("string"), "ts": time_column(rows, ts)})
-    events = events.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*case, "activity"]))
+    events = events.where(" AND ".join(f"`{name}` IS NOT NULL" for name in case))
     tie_break = tie_break or ["activity"]
-    return EventLog(events, case, tie_break, Ordering(events, case, ["ts", *tie_break]))
+    return EventLog(events.where("activity IS NOT NULL"), case, tie_break, Ordering(events, case, ["ts", *tie_break]))
 
 
 def filter_activities(log: EventLog, labels: Sequence[str]) -> EventLog:

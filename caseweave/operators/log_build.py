@@ -5,20 +5,29 @@ Every join is on `stay_id`, with the table that can be lopsided as the salted si
 of `heavy_stays`, so that a whole build samples its inputs once.
 """
 
-from collections.abc import Iterable
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseweave.activities import CHART_ACTIVITIES, DISCHARGE, DISPENSATION, ENTER, RECONCILIATION, TRIAGE, VITAL_CHECK
+from caseweave.activities import (
+    ACTIVITIES,
+    CHART_ACTIVITIES,
+    DISCHARGE,
+    DISPENSATION,
+    ENTER,
+    RECONCILIATION,
+    TRIAGE,
+    VITAL_CHECK,
+)
 from caseweave.functions.times import shift_time
 from caseweave.operators.event_log import time_column
-from caseweave.operators.skew import HeavyKeys, find_heavy_keys, salted_join
+from caseweave.operators.reports import union_all
+from caseweave.operators.skew import HeavyKeys, find_heavy_keys, lookup_join, salted_join
 from caseweave.sources.schemas import LOG_ATTRIBUTES, LOG_SCHEMA
+from caseweave.sources.storage import materialize
 
 STAY = ["stay_id"]
+IDS = ("stay_id", "subject_id", "hadm_id")
 
 # Triage rows have no time of their own; they are placed this many seconds after arrival.
 TRIAGE_OFFSET_S = 1
@@ -30,11 +39,6 @@ DIAGNOSIS_ATTRIBUTES = ("seq_num", "icd_code", "icd_version", "icd_title")
 Tables = dict[str, DataFrame]
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the parts, repeats included; a column that a part lacks is null."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
 def heavy_stays(tables: Tables) -> HeavyKeys:
     """The stay ids, null included, that hold too many of the tables' rows for one task."""
     return find_heavy_keys(union_all(table.select(*STAY) for table in tables.values()), STAY)
@@ -66,14 +70,7 @@ def stay_bounds(stays: DataFrame) -> DataFrame:
 
 
 def _stay_events(stays: DataFrame, activity: str, time: str, attributes: list[str]) -> DataFrame:
-    return stays.select(
-        "stay_id",
-        "subject_id",
-        "hadm_id",
-        time_column(stays, time).alias("timestamps"),
-        F.lit(activity).alias("activity"),
-        *attributes,
-    )
+    return stays.select(*IDS, time_column(stays, time).alias("timestamps"), F.lit(activity).alias("activity"), *attributes)
 
 
 def enter_events(stays: DataFrame) -> DataFrame:
@@ -115,7 +112,7 @@ def triage_events(
     """One event per triage row and registration of its stay, timed just after the arrival."""
     triaged_at = shift_time(time_column(stays, "intime"), offset_s).alias("timestamps")
     rows = triage.select("stay_id", F.lit(TRIAGE).alias("activity"), *_attributes(triage))
-    return salted_join(rows, stays.select("stay_id", "subject_id", triaged_at), STAY, "inner", heavy, _attributes(triage))
+    return salted_join(rows, stays.select(*IDS, triaged_at), STAY, "inner", heavy, _attributes(triage))
 
 
 def timed_chart(chart: DataFrame) -> DataFrame:
@@ -130,19 +127,19 @@ def label_chart(chart: DataFrame, activity: str) -> DataFrame:
 
 
 def registrations(stays: DataFrame) -> DataFrame:
-    """Each registration's patient with its stay's `end` and `is_valid`: all that a charted row needs."""
+    """Each registration's ids with its stay's `end` and `is_valid`: all that a charted row needs."""
     bounds = stay_bounds(stays).select("stay_id", "end", "is_valid")
-    return stays.select("stay_id", "subject_id").join(bounds.hint("shuffle_hash"), "stay_id")
+    return stays.select(*IDS).join(bounds.hint("shuffle_hash"), "stay_id")
 
 
-def is_late():
+def is_late() -> Column:
     """Whether an event lies at or after its stay's `end`. An unknown time is never late."""
     return F.coalesce(F.col("timestamps") >= F.col("end"), F.lit(False))
 
 
 def match_chart(labelled: DataFrame, registered: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """Match labelled chart rows with `registrations`, dropping orphans. The patient is the registered one."""
-    return salted_join(labelled, registered.select("stay_id", "subject_id", "end"), STAY, "inner", heavy, ["timestamps"])
+    return salted_join(labelled, registered.select(*IDS, "end"), STAY, "inner", heavy, ["timestamps"])
 
 
 def chart_events(labelled: DataFrame, registered: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
@@ -210,28 +207,32 @@ def conform_events(events: DataFrame, schema: T.StructType = LOG_SCHEMA) -> Data
 
 def attach_case_ids(events: DataFrame, ids: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """Repeat each event once per `case_ids` row of its stay, with that row's hospital admission."""
-    return salted_join(events.drop("hadm_id"), ids.select("stay_id", "hadm_id"), STAY, "inner", heavy, ["timestamps"])
+    return lookup_join(events.drop("hadm_id"), ids.select("stay_id", "hadm_id"), STAY, "inner", heavy)
 
 
 def build_event_log(tables: Tables, clean: bool = False, heavy: HeavyKeys | None = None) -> DataFrame:
-    """The 31-column log of all six activities. `clean` leaves out the stays that are never valid."""
+    """The 31-column log of all six activities. `clean` leaves out the stays that are never valid.
+
+    The result equals `attach_case_ids` over the `activity_tables`. Ids and validity are applied to the
+    registrations instead of to the events, so each charted row is shuffled only once.
+    """
     heavy = heavy_stays(tables) if heavy is None else heavy
     stays = tables["edstays"]
-    charted = chart_events(labelled_charts(tables), registrations(stays), heavy)
-    events = union_all([*milestone_events(tables, heavy).values(), charted])
-    ids = case_ids(stays)
+    ids = case_ids(stays).drop("subject_id")
     if clean:
         ids = ids.join(valid_stays(stays).hint("shuffle_hash"), "stay_id", "left_semi")
-    return conform_events(attach_case_ids(events, ids, heavy))
+    stays = materialize(salted_join(stays.drop("hadm_id"), ids, STAY, "inner", heavy))
+    charted = chart_events(labelled_charts(tables), registrations(stays), heavy)
+    return conform_events(union_all([*milestone_events({**tables, "edstays": stays}, heavy).values(), charted]))
 
 
 def clean_event_log(log: DataFrame, stays: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """Keep the events of the stays that have a valid registration."""
     valid = valid_stays(stays).select("stay_id").distinct()
-    return salted_join(log, valid, STAY, "left_semi", heavy, ["timestamps"])
+    return lookup_join(log, valid, STAY, "left_semi", heavy)
 
 
 def in_log_order(log: DataFrame) -> DataFrame:
-    """Sort a built log by stay and time. Simultaneous events follow the order of a typical visit."""
-    rank = F.array_position(F.lit([ENTER, TRIAGE, *CHART_ACTIVITIES.values(), DISCHARGE]), F.col("activity"))
-    return log.orderBy("stay_id", F.asc_nulls_last("timestamps"), rank)
+    """Sort a built log by stay and time. Ties follow the order of a typical visit, and are the same on every run."""
+    ties = {"_rank": F.array_position(F.lit(list(ACTIVITIES)), F.col("activity")), "_content": F.xxhash64(*log.columns)}
+    return log.withColumns(ties).orderBy("stay_id", F.asc_nulls_last("timestamps"), *ties).drop(*ties)

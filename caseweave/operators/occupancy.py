@@ -13,15 +13,16 @@ from caseweave.functions.numbers import whole_division
 from caseweave.functions.times import SECONDS_PER, clock_seconds, elapsed, from_clock_seconds, shift_time
 from caseweave.operators.ordering import Ordering, following, running_sum
 from caseweave.operators.percentiles import percentile_threshold
-from caseweave.operators.skew import lookup_join
+from caseweave.operators.skew import task_count
 from caseweave.sources.storage import materialize
 
 # The percentile of the load from which the department counts as crowded.
 CROWDED_QUANTILE = 0.75
 
-# The time tree of `peak_concurrency`: seconds at the bottom, 32 cells to a parent, and room for 30,000 years.
-CELL_BITS = 5
-LEVELS = 8
+# The time tree of `peak_concurrency`: seconds at the bottom, 16 cells to a parent, and room for 30,000 years.
+CELL_BITS = 4
+CELLS = 1 << CELL_BITS
+LEVELS = 10
 
 
 def occupancy_timeline(intervals: DataFrame, case: Sequence[str]) -> DataFrame:
@@ -43,26 +44,26 @@ def peak_concurrency(intervals: DataFrame, case: Sequence[str]) -> DataFrame:
     of the load. Instead the timeline is reduced to a tree of maxima over ever longer cells of time, and each
     interval looks at no more than two nodes per level: a handful of rows, however long or crowded it is.
     """
-    tree = materialize(_maxima_tree(occupancy_timeline(intervals, case)))
-    inside = "transform(cells, cell -> IF(cell.number BETWEEN first_cell AND last_cell, cell.peak, NULL))"
+    # The few nodes near the root serve all intervals, so each level is salted by as much as it is narrower.
+    copies = f"int(least(shiftleft(1L, level * {CELL_BITS}), {task_count(intervals.sparkSession)}))"
+    tree = _maxima_tree(occupancy_timeline(intervals, case)).withColumn("salt", F.expr(f"explode(sequence(0, {copies} - 1))"))
+    visits = _tree_visits(intervals, case).withColumn("salt", F.pmod(F.hash(*case), F.expr(copies)))
     return (
-        lookup_join(_tree_visits(intervals, case), tree, ["level", "parent"])
-        .select(*case, F.expr(f"array_max({inside}) AS peak"))
+        visits.join(tree.hint("shuffle_hash"), ["level", "parent", "salt"])
         .groupBy(*case)
-        .agg(F.max("peak").alias("concurrency"))
+        .agg(F.expr("max(array_max(slice(peaks, first_slot + 1, last_slot - first_slot + 1))) AS concurrency"))
     )
 
 
 def _maxima_tree(timeline: DataFrame) -> DataFrame:
-    """One row per level and parent, with the number and peak of each of its `cells` that holds a point."""
-    levels = timeline.select(
-        "occupancy", clock_seconds(F.col("ts")).alias("second"), F.expr(f"explode(sequence(0, {LEVELS - 1})) AS level")
-    )
+    """One row per level and parent that holds a point, with the `peaks` of its cells."""
+    peaks = ", ".join(f"max(IF(cell % {CELLS} = {slot}, occupancy, NULL))" for slot in range(CELLS))
+    cells = ", ".join(f"shiftright(clock, {level * CELL_BITS})" for level in range(LEVELS))
     return (
-        levels.groupBy("level", F.expr(f"shiftright(second, level * {CELL_BITS}) AS number"))
-        .agg(F.max("occupancy").alias("peak"))
-        .groupBy("level", F.shiftright("number", CELL_BITS).alias("parent"))
-        .agg(F.collect_list(F.struct("number", "peak")).alias("cells"))
+        timeline.select("occupancy", clock_seconds(F.col("ts")).alias("clock"))
+        .selectExpr("occupancy", f"posexplode(array({cells})) AS (level, cell)")
+        .groupBy("level", F.shiftright("cell", CELL_BITS).alias("parent"))
+        .agg(F.expr(f"array({peaks}) AS peaks"))
     )
 
 
@@ -72,7 +73,7 @@ def _tree_visits(intervals: DataFrame, case: Sequence[str]) -> DataFrame:
     Parents between those two lie wholly inside the interval, so they are cells of the next level's range.
     """
     bits = f"level * {CELL_BITS}"
-    ends = f"array(shiftright(first_cell, {CELL_BITS}), shiftright(last_cell, {CELL_BITS}))"
+    left, right = (f"shiftright({end}_cell, {CELL_BITS})" for end in ("first", "last"))
     return (
         intervals.where("arrival <= departure")
         .select(
@@ -84,7 +85,9 @@ def _tree_visits(intervals: DataFrame, case: Sequence[str]) -> DataFrame:
         .withColumn("first_cell", F.expr(f"shiftright(first_second - 1, {bits}) + 1"))
         .withColumn("last_cell", F.expr(f"shiftright(last_second + 1, {bits}) - 1"))
         .where("first_cell <= last_cell")
-        .withColumn("parent", F.expr(f"explode(array_distinct({ends}))"))
+        .withColumn("parent", F.expr(f"explode(IF({left} = {right}, array({left}), array({left}, {right})))"))
+        .withColumn("first_slot", F.expr(f"int(greatest(first_cell - parent * {CELLS}, 0))"))
+        .withColumn("last_slot", F.expr(f"int(least(last_cell - parent * {CELLS}, {CELLS - 1}))"))
     )
 
 

@@ -160,8 +160,8 @@ class Ordering:
 
     def sort_fields(self) -> list[Column]:
         """Fields of a struct that sorts like the rows. Structs put nulls first, so each gets a flag."""
-        fields = [field for name in self.order for field in (F.isnull(name), F.col(name))]
-        return [field.alias(f"sort_{index}") for index, field in enumerate(fields)]
+        fields = [field for name in self.order for field in (f"`{name}` IS NULL", f"`{name}`")]
+        return [F.expr(f"{field} AS sort_{index}") for index, field in enumerate(fields)]
 
     def scan(self, rows: DataFrame, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
         """Add one column per measure. `within` names further columns that subdivide each group.
@@ -173,7 +173,7 @@ class Ordering:
             windows = Windows.over(groups, self.order)
             return rows.withColumns({name: measure.local(windows) for name, measure in measures.items()})
 
-        segmented = rows.withColumn(SEGMENT, self._segment)
+        segmented = self._with_segments(rows)
         carried = self._carried(segmented, groups, measures)
         same_segment = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in groups]
         same_segment.append(F.col(SEGMENT) == F.col(f"_of_{SEGMENT}"))
@@ -200,20 +200,26 @@ class Ordering:
             )
         )
 
+    def _with_segments(self, rows: DataFrame) -> DataFrame:
+        """A row's segment is the number of cuts at or before its place. Other groups lie between two cuts.
+
+        The binary search is one projection per step, which keeps it inside generated code.
+        """
+        cuts, n_cuts = self._cuts
+        rows = rows.withColumns({"_place": self._place, "_cuts": cuts, SEGMENT: F.lit(0)})
+        for stride in [1 << bit for bit in reversed(range(n_cuts.bit_length()))]:
+            step = f"{SEGMENT} + IF(get(_cuts, {SEGMENT} + {stride - 1}) <= _place, {stride}, 0)"
+            rows = rows.withColumn(SEGMENT, F.expr(step))
+        return rows.drop("_place", "_cuts")
+
     @cached_property
-    def _segment(self) -> Column:
-        """The number of cuts at or before a row of a heavy group, by binary search; -1 in other groups."""
+    def _place(self) -> Column:
+        """A row's group and sort key. Its fields are nullable like the cuts', so comparing them needs no cast."""
         place = F.struct(self.heavy.key_hash().alias("key_hash"), *self.sort_fields())
-        cuts, n_cuts = self._sample_cuts(place)
-        strides = F.lit([1 << bit for bit in reversed(range(max(n_cuts, 1).bit_length()))])
-        cuts_passed = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed),
-        )
-        return F.when(self.heavy.holds_row(), cuts_passed).otherwise(-1)
+        return place.cast(self._rows.select(place).schema[0].dataType.toNullable())
 
-    def _sample_cuts(self, place: Column) -> tuple[Column, int]:
+    @cached_property
+    def _cuts(self) -> tuple[Column, int]:
         """Evenly spaced places among the heavy rows, as a sorted literal array, and their number.
 
         The sample has `SAMPLES_PER_SEGMENT` rows per segment, so the cluster's size bounds it. A literal
@@ -222,7 +228,7 @@ class Ordering:
         rate = min(1.0, SAMPLES_PER_SEGMENT / self.heavy.rows_per_part)
         spacing = max(1, round(self.heavy.rows_per_part * rate))
         sample = self._rows.select(*self.keys, *self.order).where(self.heavy.holds_row()).sample(rate, seed=0)
-        places = F.sort_array(F.collect_list(place))
+        places = F.sort_array(F.collect_list(self._place))
         cuts = sample.agg(F.filter(places, lambda _, index: (index + 1) % spacing == 0).alias("cuts"))
         text, n_cuts = cuts.select(F.to_json("cuts", EXACT_JSON_TIMES), F.size("cuts")).first()
         return F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, EXACT_JSON_TIMES)), n_cuts

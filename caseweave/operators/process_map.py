@@ -14,6 +14,7 @@ from caseweave.functions.times import SECONDS_PER, elapsed, floor_time
 from caseweave.operators.event_log import EventLog
 from caseweave.operators.ordering import following, previous, running_sum
 from caseweave.operators.percentiles import histogram, known_count, known_mean, summarize
+from caseweave.operators.reports import side_by_side
 
 EDGE = ["kind", "src", "dst"]
 IS_STEP = "kind = 'step'"
@@ -89,9 +90,7 @@ def transition_quantiles(log: EventLog, quantiles: dict[str, float], accuracy: i
 def timed_map(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     """`directly_follows` with the columns of `transition_times`, which are null for edges without gaps."""
     times = transition_times(log, by).withColumn("kind", F.lit("step"))
-    both = directly_follows(log, by).unionByName(times, allowMissingColumns=True)
-    keys = [*by, *EDGE]
-    return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in both.columns if name not in keys])
+    return side_by_side([directly_follows(log, by), times], [*by, *EDGE])
 
 
 def _with_cohort_size(edges: DataFrame, by: Sequence[str]) -> DataFrame:

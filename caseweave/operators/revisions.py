@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseweave.operators.log_build import STAY, Tables, build_event_log, conform_events, heavy_stays
-from caseweave.operators.skew import HeavyKeys, salted_join
+from caseweave.operators.log_build import STAY, Tables, build_event_log, conform_events
+from caseweave.operators.skew import HeavyKeys, fits_broadcast
 from caseweave.sources.keyed_table import KeyedTable
 from caseweave.sources.schemas import SOURCE_COLUMNS, TABLE_SCHEMAS
 from caseweave.sources.storage import materialize
@@ -33,7 +33,7 @@ class StayStore:
 
     def reset(self, stays: DataFrame) -> None:
         """Start from these unrevised stays."""
-        self._table.write_snapshot(conform_events(stays, REVISION_SCHEMA), self._table.next_version())
+        self._table.write_snapshot(conform_events(stays, REVISION_SCHEMA), self._table.next_batch())
 
     def apply(self, revisions: DataFrame) -> None:
         """Apply a batch of updates, inserts and deletes, wholly or not at all."""
@@ -43,7 +43,7 @@ class StayStore:
             .join(applied.select("stay_id", F.struct(*RECENCY).alias("applied")), "stay_id", "left")
             .where(F.col("applied").isNull() | (F.struct(*RECENCY) > F.col("applied")))
         )
-        self._table.replace(newer, self._table.next_version())
+        self._table.replace(newer, self._table.next_batch())
 
     def read(self) -> DataFrame:
         """The current stays, each with the `revision_id` that made it, if any."""
@@ -55,9 +55,10 @@ def refresh_log(log: KeyedTable, tables: Tables, revisions: DataFrame, heavy: He
 
     A winning revision stands for its whole stay, so `revisions` must hold each stay's latest one.
     """
-    heavy = heavy_stays(tables) if heavy is None else heavy
     winners = materialize(latest_revisions(revisions))
     revised = winners.select("stay_id")
-    affected = {name: salted_join(table, revised, STAY, "left_semi", heavy) for name, table in tables.items()}
-    affected["edstays"] = winners.where(~F.col("is_deleted")).select(*SOURCE_COLUMNS["edstays"])
-    log.replace(build_event_log(affected, clean=True, heavy=heavy), log.next_version(), revised)
+    affected = {**tables, "edstays": winners.where(~F.col("is_deleted")).select(*SOURCE_COLUMNS["edstays"])}
+    # The build's joins drop other stays' rows anyway. A short list of stays does so before any shuffle.
+    if fits_broadcast(revised):
+        affected = {name: table.join(F.broadcast(revised), STAY, "left_semi") for name, table in affected.items()}
+    log.replace(build_event_log(affected, clean=True, heavy=heavy), log.next_batch(), revised)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 HEAVY_ROWS_SETTING = "spark.caseweave.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 20_000
 BROADCAST_BYTES_SETTING = "spark.caseweave.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Sampled rows that a key at the limit is expected to show. A key of twice that size is missed once in 10^8.
 SAMPLES_AT_LIMIT = 50
@@ -120,8 +120,10 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a stored or materialized table that is usually small: broadcast if it is, salted if not."""
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
+) -> DataFrame:
+    """Join to a cheaply read table that is often small: broadcast if it measures so, salted if not."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, heavy)

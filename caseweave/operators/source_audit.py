@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from caseweave.functions.numbers import total
 from caseweave.operators.event_log import time_column
-from caseweave.operators.log_build import STAY, Tables, heavy_stays, stay_bounds, union_all
+from caseweave.operators.log_build import STAY, Tables, heavy_stays, stay_bounds
+from caseweave.operators.reports import union_all
 from caseweave.operators.skew import salted_join
 from caseweave.sources.tables import small_table
 

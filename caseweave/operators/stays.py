@@ -63,3 +63,9 @@ def with_concurrency(stays: DataFrame) -> DataFrame:
     """Add each stay's peak `concurrency` among these stays; null if it is open or reversed. Materialized."""
     stays = materialize(stays)
     return materialize(stays.join(peak_concurrency(stays, ["stay_id"]).hint("shuffle_hash"), "stay_id", "left"))
+
+
+def peaked_stays(log: EventLog, *attributes: str) -> DataFrame:
+    """The triaged stays that have a peak `concurrency`, with their times and these `ZONE_COLUMNS`. Materialized."""
+    stays = zoned_stays(log).select("stay_id", "arrival", "departure", *attributes)
+    return with_concurrency(stays.where("arrival <= departure"))

@@ -11,7 +11,8 @@ from caseweave.activities import ACTIVITIES, DISCHARGE, ENTER
 from caseweave.concurrency import run_concurrently
 from caseweave.operators import log_build, statistics
 from caseweave.operators.event_log import as_event_log
-from caseweave.operators.log_build import STAY, union_all
+from caseweave.operators.log_build import STAY
+from caseweave.operators.reports import side_by_side, union_all
 from caseweave.operators.revisions import StayStore, refresh_log
 from caseweave.operators.skew import salted_join
 from caseweave.operators.source_audit import audit_sources
@@ -75,6 +76,17 @@ def build_event_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_stage(log_build.in_log_order(collected), output_dir, "event_log")
 
 
+def _build_in_stages(run: StagedRun, tables: log_build.Tables) -> DataFrame:
+    heavy = log_build.heavy_stays(tables)
+    parts = {_activity_table_name(label): events for label, events in log_build.activity_tables(tables, heavy).items()}
+    parts["case_ids"] = log_build.case_ids(tables["edstays"])
+    stored = run_concurrently({name: partial(run.table, name, partial(parts.get, name)) for name in parts})
+    ids = stored.pop("case_ids")
+    events = union_all(stored.values())
+    raw = run.table("raw_log", lambda: log_build.conform_events(log_build.attach_case_ids(events, ids, heavy)))
+    return run.table("clean_log", partial(log_build.clean_event_log, raw, tables["edstays"], heavy))
+
+
 def build_clean_event_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, source_format: str = "parquet"
 ) -> DataFrame:
@@ -86,16 +98,10 @@ def build_clean_event_log(
     output_dir = output_folder(spark, output_dir, "clean-event-log")
     read = {"parquet": partial(read_sources, check=True), "csv": read_source_tables}[source_format]
     tables = read(spark, data_dir)
-    heavy = log_build.heavy_stays(tables)
-    first_stages = {_activity_table_name(name): events for name, events in log_build.activity_tables(tables, heavy).items()}
-    first_stages["case_ids"] = log_build.case_ids(tables["edstays"])
-
     with StagedRun(spark, output_dir, [f"{data_dir}/{name}.{source_format}" for name in SOURCE_COLUMNS]) as run:
-        stored = run_concurrently({name: partial(run.table, name, rows) for name, rows in first_stages.items()})
-        ids = stored.pop("case_ids")
-        raw = run.table("raw_log", log_build.conform_events(log_build.attach_case_ids(union_all(stored.values()), ids, heavy)))
-        clean = run.table("clean_log", log_build.clean_event_log(raw, tables["edstays"], heavy))
-        ends = statistics.activity_counts(as_event_log(clean, "stay_id", "activity", "timestamps"), [ENTER, DISCHARGE])
+        clean = _build_in_stages(run, tables)
+        log = as_event_log(clean, "stay_id", "activity", "timestamps")
+        ends = partial(statistics.activity_counts, log, [ENTER, DISCHARGE])
         export = partial(export_csv, log_build.in_log_order(clean), output_dir, "clean_log_csv")
         last_stages = {
             "report": partial(run.table, "arrivals_and_discharges", ends),
@@ -121,7 +127,7 @@ def profile_log_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     log = as_event_log(staged, ["stage", "stay_id"], "activity", "timestamps")
     sizes = materialize(statistics.case_sizes(log))
     counts = statistics.log_summary(log, ["stage"], n_arrivals=ENTER, n_discharges=DISCHARGE)
-    # The parts are merged by `max`. Only the raw patients come twice, and the registered ones are the larger count.
+    # Only the raw patients come twice, and the registered ones are the larger count.
     parts = [
         counts,
         statistics.patient_count(tables["edstays"]).withColumn("stage", F.lit("raw")),
@@ -129,9 +135,7 @@ def profile_log_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
         statistics.case_duration_stats(sizes, ["stage"]),
         small_table(spark, [("clean",)], "stage string"),
     ]
-    figures = union_all(parts)
-    profile = figures.groupBy("stage").agg(*[F.max(name).alias(name) for name in figures.columns[1:]])
-    return profile.fillna(0, counts.columns[1:])
+    return side_by_side(parts, ["stage"]).fillna(0, counts.columns[1:])
 
 
 def discharges_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +167,7 @@ def refresh_log_after_revisions(spark: SparkSession, data_dir: str, output_dir:
     tables = read_sources(spark, data_dir)
     heavy = log_build.heavy_stays(tables)
     log = KeyedTable(spark, f"{output_folder(spark, output_dir, 'refreshed-log')}/clean_log", LOG_SCHEMA, STAY)
-    log.write_snapshot(log_build.build_event_log(tables, clean=True, heavy=heavy), log.next_version())
+    log.write_snapshot(log_build.build_event_log(tables, clean=True, heavy=heavy), log.next_batch())
     refresh_log(log, tables, read_table(spark, data_dir, "stay_revisions"), heavy)
     return log.read()
 

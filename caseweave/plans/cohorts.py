@@ -16,12 +16,12 @@ from caseweave.operators.occupancy import flag_crowded
 from caseweave.operators.percentiles import histogram, known_count, known_mean, summarize, weight_where
 from caseweave.operators.statistics import distribution
 from caseweave.operators.stays import ZONE_COLUMNS, is_triaged, stay_attributes, stay_log, stay_sizes, with_concurrency, zoned_stays
-from caseweave.plans.inputs import read_stay_log
+from caseweave.plans.inputs import locate_log, read_stay_log
 from caseweave.sources.csv import export_csv, read_exported_log
 from caseweave.sources.schemas import require_columns
 from caseweave.sources.staged_run import StagedRun
 from caseweave.sources.storage import materialize, output_folder
-from caseweave.sources.tables import table_path, write_stage
+from caseweave.sources.tables import write_stage
 
 logger = logging.getLogger(__name__)
 
@@ -70,8 +70,8 @@ def _sampling_frame(log: EventLog) -> DataFrame:
 
 def _draw_and_store(log: EventLog, stays: DataFrame, fraction: float, seed: int, output_dir: str) -> DataFrame:
     draw = materialize(sampling.stratified_case_sample(stays, log.case, "acuity_case", fraction, seed))
-    sampled = log.join_cases(draw.where("sampled").select("stay_id", "acuity_case"))
-    write_stage(_log_columns(log, sampled), output_dir, "sampled_log")
+    sampled = _with_attributes(log, draw.where("sampled").select("stay_id", "acuity_case"))
+    write_stage(sampled.drop("ts"), output_dir, "sampled_log")
     return draw
 
 
@@ -108,22 +108,23 @@ def sample_log_to_event_budget(
     return strata.select(*strata.columns[:-1], share("sampled_cases").alias("sampled_share"), "sampled_events")
 
 
-def _log_columns(log: EventLog, enriched: EventLog) -> DataFrame:
-    """The log's own columns in their order, then the case attributes that `enriched` adds."""
-    return enriched.events.select(*dict.fromkeys([*log.events.columns, *enriched.events.columns])).drop("ts")
+def _with_attributes(log: EventLog, stays: DataFrame) -> DataFrame:
+    """The events of stored or materialized stays: the log's columns in their order, then the stays' attributes."""
+    return log.look_up_cases(stays).events.select(*dict.fromkeys([*log.events.columns, *stays.columns]))
+
+
+def _as_exported(events: DataFrame) -> DataFrame:
+    return events.withColumn("timestamps", format_timestamp(F.col("ts"))).drop("ts")
 
 
 def _export(log: EventLog, stays: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Export the events of these stays with their attributes, times in one layout. Returns the events."""
-    enriched = log.join_cases(stays)
-    events = enriched.events.withColumn("timestamps", format_timestamp(F.col("ts")))
-    in_order = events.sortWithinPartitions(*log.case, *log.tie_break)
-    export_csv(_log_columns(log, enriched.with_events(in_order)), output_dir, name)
+    events = _with_attributes(log, stays)
+    export_csv(_as_exported(events), output_dir, name)
     return events
 
 
 def _export_acuity(log: EventLog, acuity: int, output_dir: str) -> DataFrame:
-    stays = cases.first_case_attribute(log, "acuity").where(F.col("acuity_case") == acuity)
+    stays = materialize(cases.first_case_attribute(log, "acuity").where(F.col("acuity_case") == acuity))
     return _export(log, stays, output_dir, f"acuity_{acuity}_csv")
 
 
@@ -145,7 +146,7 @@ def export_acuity_cohort(
 ) -> DataFrame:
     """Export and return all events of the stays whose first recorded acuity is `acuity`, with repaired times."""
     log = read_stay_log(spark, data_dir)
-    return _log_columns(log, log.with_events(_export_acuity(log, acuity, output_folder(spark, output_dir, "acuity-cohort"))))
+    return _as_exported(_export_acuity(log, acuity, output_folder(spark, output_dir, "acuity-cohort")))
 
 
 def export_los_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -188,7 +189,7 @@ def run_cohort_study(
     `event_budget`, zones and crowding are studied on a sample. A stopped run redoes only its unfinished exports.
     """
     output_dir = output_folder(spark, output_dir, "cohort-study")
-    log_path = log_path or table_path(data_dir, "eventlog")
+    log_path = locate_log(spark, data_dir, log_path)
     rows = read_exported_log(spark, log_path, log_format)
     require_columns(rows, STUDY_COLUMNS, "The log of a cohort study")
     log = stay_log(rows)

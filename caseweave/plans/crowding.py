@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from caseweave.activities import DISCHARGE, ENTER, VITAL_CHECK
 from caseweave.operators import occupancy
 from caseweave.operators.cases import case_intervals
-from caseweave.operators.event_log import EventLog
 from caseweave.operators.percentiles import histogram, known_count, summarize, weight_where
 from caseweave.operators.process_map import steps
 from caseweave.operators.statistics import cohort_mix
-from caseweave.operators.stays import with_concurrency, zoned_stays
+from caseweave.operators.stays import peaked_stays
 from caseweave.plans.inputs import read_stay_log
 from caseweave.sources.storage import materialize
 
@@ -19,12 +18,6 @@ def _intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_intervals(read_stay_log(spark, data_dir), ENTER, DISCHARGE)
 
 
-def _peaks(log: EventLog, *attributes: str) -> DataFrame:
-    """The triaged stays that have a peak concurrency, with these of their attributes."""
-    stays = zoned_stays(log).select("stay_id", "arrival", "departure", *attributes)
-    return with_concurrency(stays.where("arrival <= departure"))
-
-
 def occupancy_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number of patients present after every arrival and departure."""
     return occupancy.occupancy_timeline(materialize(_intervals(spark, data_dir)), ["stay_id"])
@@ -40,9 +33,15 @@ def crowding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.crowding_episodes(_intervals(spark, data_dir))
 
 
+def stay_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each ended, triaged stay its zone, its peak number of concurrent patients and its crowded flag."""
+    stays, _ = occupancy.flag_crowded(peaked_stays(read_stay_log(spark, data_dir), "zone"))
+    return stays
+
+
 def disposition_by_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mix of dispositions, such as admissions, between crowded and other stays."""
-    stays, _ = occupancy.flag_crowded(_peaks(read_stay_log(spark, data_dir), "disposition_case"))
+    stays, _ = occupancy.flag_crowded(peaked_stays(read_stay_log(spark, data_dir), "disposition_case"))
     return cohort_mix(stays, "crowded_flag", "disposition_case")
 
 
@@ -50,7 +49,7 @@ def vital_gaps_by_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether grave patients keep their shorter intervals between vital-sign checks when it is crowded."""
     log = read_stay_log(spark, data_dir)
     cohort = ["crowded_flag", "acuity_group"]
-    stays, _ = occupancy.flag_crowded(_peaks(log, "acuity_group"))
+    stays, _ = occupancy.flag_crowded(peaked_stays(log, "acuity_group"))
     gaps = steps(log.join_cases(stays.select("stay_id", *cohort)), cohort).where(
         (F.col("src") == VITAL_CHECK) & (F.col("dst") == VITAL_CHECK) & F.col("gap_s").isNotNull()
     )
@@ -62,7 +61,7 @@ def vital_gaps_by_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_crowding_threshold(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Estimate the crowding threshold from a quantile summary, and count the stays that reach the estimate."""
-    peaks = _peaks(read_stay_log(spark, data_dir))
+    peaks = peaked_stays(read_stay_log(spark, data_dir))
     # The stays on both sides of the wanted rank are interpolated, as for the exact threshold.
     n_cases = peaks.count()
     rank, weight = divmod(occupancy.CROWDED_QUANTILE * max(n_cases - 1, 0), 1)

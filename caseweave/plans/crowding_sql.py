@@ -50,3 +50,8 @@ SELECT crowded_flag, acuity_group, count(DISTINCT stay_id) AS n_cases, count(gap
        quantile_cont(gap_s, 0.5) AS median_gap_s
 FROM crowding LEFT JOIN (FROM trace WHERE src = 'Vital sign check' AND dst = src) USING (stay_id)
 WHERE crowded_flag IS NOT NULL GROUP BY ALL"""
+
+STAY_CROWDING = f"""
+WITH {CROWDING}
+SELECT stay_id, arrival, departure, zone, concurrency, threshold, crowded_flag
+FROM crowding WHERE concurrency IS NOT NULL"""

@@ -1,5 +1,6 @@
 """Jobs that discover process models, and the study that compares the three miners."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,15 @@ from caseweave.mining.inductive import discover_inductive
 from caseweave.mining.nets import collect_net, describe_stored_net, load_net, store_net
 from caseweave.mining.trees import tree_json, tree_net
 from caseweave.operators.event_log import EventLog, as_event_log
-from caseweave.operators.log_build import union_all
 from caseweave.operators.process_map import edge_counts
+from caseweave.operators.reports import union_all
 from caseweave.operators.stays import triaged
-from caseweave.plans.inputs import BY_PATHWAY, read_pathway_log, read_stay_log
+from caseweave.plans.inputs import BY_PATHWAY, locate_log, read_pathway_log, read_stay_log
 from caseweave.sources.csv import read_exported_log
 from caseweave.sources.schemas import require_columns
 from caseweave.sources.staged_run import StagedRun
 from caseweave.sources.storage import materialize, output_folder
-from caseweave.sources.tables import table_path, write_stage
+from caseweave.sources.tables import write_stage
 
 
 def _store_alpha(edges: DataFrame, folder: str) -> None:
@@ -78,6 +79,12 @@ def discover_heuristics_net(spark: SparkSession, data_dir: str, output_dir: str
     return describe_stored_net(spark, output_dir)
 
 
+def discover_heuristics_per_pathway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine a heuristics net for every workflow: one row per transition, its places as JSON lists."""
+    transitions = heuristics.discover_heuristics(read_pathway_log(spark, data_dir), BY_PATHWAY)
+    return transitions.withColumns({side: F.to_json(side) for side in ("inputs", "outputs")})
+
+
 def discover_inductive_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mine and store a process tree that fits every triaged stay, and its net.
 
@@ -101,6 +108,12 @@ def discover_inductive_per_pathway(spark: SparkSession, data_dir: str) -> DataFr
     return sizes.join(tree_json(discover_inductive(log, BY_PATHWAY), BY_PATHWAY), BY_PATHWAY)
 
 
+def _mine_and_score(run: StagedRun, log: EventLog, miner: str, store_model: Callable[[str], object]) -> DataFrame:
+    folder = f"{run.output_dir}/{miner}"
+    run.stage(miner, partial(store_model, folder))
+    return run.table(f"{miner}/scores", lambda: compare_models(log, {miner: load_net(run.spark, folder)}))
+
+
 def run_mining_study(
     spark: SparkSession,
     data_dir: str | None = None,
@@ -117,20 +130,19 @@ def run_mining_study(
     folder with its net, its graph or tree, and its `scores`. A stopped run redoes only unfinished miners and scores.
     """
     output_dir = output_folder(spark, output_dir, "mining-study")
-    log_path = log_path or table_path(data_dir, "eventlog")
+    log_path = locate_log(spark, data_dir, log_path)
     rows = read_exported_log(spark, log_path, log_format)
     require_columns(rows, [case, activity, time, "acuity"], "The log of a mining study")
     whole_log = as_event_log(rows, case, activity, time, "event_id")
 
     with StagedRun(spark, output_dir, [log_path], case=case, activity=activity, time=time) as run:
-        log = whole_log.with_events(run.table("events", triaged(whole_log).events.select(case, "activity", "ts", "event_id")))
-
-        def mine_and_score(miner: str, mine, source: DataFrame | EventLog) -> DataFrame:
-            folder = f"{output_dir}/{miner}"
-            run.stage(miner, partial(mine, source, folder))
-            return run.table(f"{miner}/scores", lambda: compare_models(log, {miner: load_net(spark, folder)}))
-
-        edges = run.table("edges", edge_counts(log))
-        miners = {"alpha": (_store_alpha, edges), "heuristics": (_store_heuristics, edges), "inductive": (_store_inductive, log)}
-        scores = run_concurrently({miner: partial(mine_and_score, miner, *work) for miner, work in miners.items()})
+        events = run.table("events", lambda: triaged(whole_log).events.select(case, "activity", "ts", "event_id"))
+        log = whole_log.with_events(events)
+        edges = run.table("edges", partial(edge_counts, log))
+        miners = {
+            "alpha": partial(_store_alpha, edges),
+            "heuristics": partial(_store_heuristics, edges),
+            "inductive": partial(_store_inductive, log),
+        }
+        scores = run_concurrently({name: partial(_mine_and_score, run, log, name, miners[name]) for name in miners})
     return union_all(scores.values()).withColumnRenamed("net", "miner")

@@ -5,7 +5,8 @@ from pyspark.sql import SparkSession
 from caseweave.mining.nets import PetriNet, collect_nets
 from caseweave.operators.event_log import EventLog
 from caseweave.operators.stays import pathway_log, stay_log
-from caseweave.sources.tables import read_table
+from caseweave.sources.tables import read_table, table_path
+from caseweave.sources.versions import current_version
 
 BY_ACUITY = ["acuity_case"]
 BY_PATHWAY = ["pathway"]
@@ -24,3 +25,12 @@ def read_pathway_log(spark: SparkSession, data_dir: str) -> EventLog:
 def read_care_nets(spark: SparkSession, data_dir: str) -> dict[str, PetriNet]:
     """The hand-drawn nets of intended care, by name."""
     return collect_nets(read_table(spark, data_dir, "care_nets"))
+
+
+def locate_log(spark: SparkSession, data_dir: str | None, log_path: str | None) -> str:
+    """The files of a study's log: `log_path`, which may be another job's output, or else the `eventlog` table."""
+    if log_path is not None:
+        return current_version(spark, log_path) or log_path
+    if data_dir is None:
+        raise ValueError("A study needs either data_dir or log_path")
+    return table_path(data_dir, "eventlog")

@@ -1,17 +1,17 @@
 """Jobs that tidy, convert and profile an event log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caseweave.activities import ENTER
 from caseweave.functions.times import parse_timestamp
 from caseweave.operators import event_log, sketches, statistics
 from caseweave.operators.cases import drop_before_start
+from caseweave.operators.reports import side_by_side
 from caseweave.operators.skew import spread
 from caseweave.plans.inputs import read_stay_log
 from caseweave.sources.csv import WRITE_OPTIONS, export_csv, read_event_log
 from caseweave.sources.schemas import COLUMN_TYPES, LOG_ATTRIBUTES
-from caseweave.sources.storage import output_folder
+from caseweave.sources.storage import materialize, output_folder
 from caseweave.sources.tables import read_table, write_stage
 
 
@@ -23,7 +23,7 @@ def drop_events_before_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the log as CSV and load it again by its schema. Only empty text changes: it comes back as null."""
-    log = spread(read_table(spark, data_dir, "eventlog")).withColumn("timestamps", parse_timestamp(F.col("timestamps")))
+    log = spread(read_table(spark, data_dir, "eventlog")).withColumn("timestamps", parse_timestamp("timestamps"))
     path = export_csv(log, output_folder(spark, output_dir, "log-export"), "event_log_csv")
     return read_event_log(spark, path, log.schema, WRITE_OPTIONS["lineSep"])
 
@@ -48,6 +48,14 @@ def collapse_simultaneous_events(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def profile_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report an exported log's patients, stays, events and activities, and its stays' lengths and durations."""
+    log = read_stay_log(spark, data_dir)
+    sizes = materialize(statistics.case_sizes(log))
+    parts = [statistics.log_summary(log), statistics.events_per_case_stats(sizes), statistics.case_duration_stats(sizes)]
+    return side_by_side(parts, [])
+
+
 def activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each activity's events, stays and repetitions, and so compare arrivals with discharges."""
     return statistics.activity_profile(read_stay_log(spark, data_dir))

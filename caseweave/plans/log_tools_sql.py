@@ -1,6 +1,6 @@
 """The results of the jobs that tidy and profile a log, in DuckDB SQL."""
 
-from caseweave.plans.inputs_sql import STAY_LOG, parsed
+from caseweave.plans.inputs_sql import STAY_LOG, parsed, seconds
 from caseweave.sources.schemas import COLUMN_TYPES, LOG_ATTRIBUTES
 
 _NUMBERS = [name for name in LOG_ATTRIBUTES if name in COLUMN_TYPES]
@@ -37,3 +37,13 @@ SELECT activity, sum(n)::BIGINT AS n_events, sum(n) / (SELECT count(*) FROM even
        count(*) AS n_cases, (SELECT count(DISTINCT stay_id) FROM eventlog) - count(*) AS cases_without,
        count(*) FILTER (n > 1) AS repeat_cases, max(n) AS max_per_case, quantile_cont(n, 0.5) AS median_per_case
 FROM (SELECT activity, stay_id, count(*) AS n FROM eventlog GROUP BY ALL) GROUP BY 1"""
+
+LOG_PROFILE = f"""
+WITH {STAY_LOG}
+SELECT (SELECT count(DISTINCT subject_id) FROM log) AS n_patients, count(*) AS n_cases,
+       (SELECT count(*) FROM log) AS n_events, (SELECT count(DISTINCT activity) FROM log) AS n_activities,
+       min(n) AS min_events, max(n) AS max_events,
+       ((200 * sum(n) + count(*)) // (2 * count(*))) / 100 AS mean_events, quantile_cont(n, 0.5) AS median_events,
+       min(s) AS min_duration_s, max(s) AS max_duration_s, avg(s) AS mean_duration_s,
+       quantile_cont(s, 0.5) AS median_duration_s
+FROM (SELECT count(*) AS n, {seconds("min(ts)", "max(ts)")} AS s FROM log GROUP BY stay_id)"""

@@ -9,9 +9,10 @@ from caseweave.activities import DISCHARGE, DISPENSATION, ENTER, TRIAGE, VITAL_C
 from caseweave.operators import markov, timing
 from caseweave.operators import process_map as maps
 from caseweave.operators.cases import activity_case_attribute, filter_cohort
-from caseweave.operators.event_log import EventLog, as_event_log
+from caseweave.operators.event_log import EventLog, as_event_log, time_column
+from caseweave.operators.occupancy import flag_crowded
 from caseweave.operators.percentiles import histogram, known_count, summarize
-from caseweave.operators.stays import is_triaged, triaged, zoned_stays
+from caseweave.operators.stays import is_triaged, peaked_stays, triaged, zoned_stays
 from caseweave.plans.inputs import BY_ACUITY, BY_PATHWAY, read_pathway_log, read_stay_log
 from caseweave.sources.storage import materialize
 from caseweave.sources.tables import table_path
@@ -22,6 +23,12 @@ def process_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.timed_map(read_stay_log(spark, data_dir)).select(*maps.EDGE, "n", "n_cases", "mean_gap_s", "median_gap_s")
 
 
+def process_map_by_acuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the patient flow of each acuity on its own, as a viewer would from that cohort's export."""
+    edges = maps.timed_map(triaged(read_stay_log(spark, data_dir)), BY_ACUITY)
+    return edges.select(*BY_ACUITY, *maps.EDGE, "n", "n_cases", "mean_gap_s", "median_gap_s")
+
+
 def generic_log_process_map(
     spark: SparkSession,
     data_dir: str,
@@ -33,10 +40,12 @@ def generic_log_process_map(
     daily_cases: bool = True,
 ) -> DataFrame:
     """Map the process of the timed rows of any table; by default, of what each user does within a day."""
-    rows = as_event_log(spark.read.parquet(table_path(data_dir, table)), case, activity, time).events.where("ts IS NOT NULL")
+    # The row number tells exact copies apart, so that even a mass of them can be cut into segments.
+    rows = spark.read.parquet(table_path(data_dir, table)).withColumn("file_row", F.col("_metadata.row_index"))
+    rows = rows.withColumn("ts", time_column(rows, time)).where("ts IS NOT NULL")
     if daily_cases:
         rows, case = rows.withColumn("case_day", F.col("ts").cast("date")), [*case, "case_day"]
-    log = as_event_log(rows, case, "activity", "ts", tie_break)
+    log = as_event_log(rows, case, activity, "ts", [*tie_break, "file_row"])
     return maps.timed_map(log).select(*maps.EDGE, "n", "n_cases", "median_gap_s")
 
 
@@ -79,6 +88,14 @@ def compare_home_admitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compare(log, activity_case_attribute(log, DISCHARGE, "disposition"), "disposition_case", "HOME", "ADMITTED")
 
 
+def compare_calm_crowded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare, edge by edge, the maps of stays in a calm and in a crowded department."""
+    log = read_stay_log(spark, data_dir)
+    stays, _ = flag_crowded(peaked_stays(log))
+    labelled = stays.withColumn("load", F.expr("IF(crowded_flag, 'crowded', 'calm')"))
+    return _compare(log, labelled, "load", "calm", "crowded")
+
+
 def bottleneck_edges(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Rank the transitions that take the most total time in each acuity by length-of-stay zone."""
     log = read_stay_log(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of the process-map jobs, in DuckDB SQL."""
 
-from caseweave.plans.inputs_sql import STAY_LOG, seconds
+from caseweave.plans.inputs_sql import CROWDING, STAY_LOG, seconds
 
 
 def _edges(case: str) -> str:
@@ -17,6 +17,12 @@ SELECT kind, src, dst, count(*) AS n, count(DISTINCT case_key) AS n_cases, avg(g
        quantile_cont(gap_s, 0.5) AS median_gap_s
 FROM edges GROUP BY ALL"""
 
+PROCESS_MAP_BY_ACUITY = f"""
+WITH {STAY_LOG}, {_edges("stay_id")}
+SELECT acuity_case, kind, src, dst, count(*) AS n, count(DISTINCT case_key) AS n_cases, avg(gap_s) AS mean_gap_s,
+       quantile_cont(gap_s, 0.5) AS median_gap_s
+FROM edges JOIN triaged ON case_key = stay_id GROUP BY ALL"""
+
 DAILY_USER_MAP = f"""
 WITH trace AS (
     SELECT *, lag(event_type) OVER w AS src, event_type AS dst, lead(event_type) OVER w AS next_activity,
@@ -49,7 +55,7 @@ SELECT acuity_case, count(DISTINCT stay_id) AS n_cases,
 FROM trace JOIN triaged USING (stay_id) GROUP BY 1"""
 
 
-def _comparison(cohorts: str, a: str, b: str) -> str:
+def _comparison(cohorts: str, a: str, b: str, shared: str = STAY_LOG) -> str:
     def share(name: str) -> str:
         size = f"(SELECT greatest(count(*), 1) FROM cohorts WHERE cohort = '{name.upper()}')"
         return f"count(DISTINCT stay_id) FILTER (cohort = '{name.upper()}') / {size}"
@@ -58,7 +64,7 @@ def _comparison(cohorts: str, a: str, b: str) -> str:
         return f"quantile_cont(gap_s, 0.5) FILTER (cohort = '{name.upper()}')"
 
     return f"""
-WITH {STAY_LOG}, cohorts AS ({cohorts})
+WITH {shared}, cohorts AS ({cohorts})
 SELECT src, dst, {share(a)} AS share_{a}, {share(b)} AS share_{b}, {share(b)} - {share(a)} AS share_diff,
        {median(a)} AS median_{a}_s, {median(b)} AS median_{b}_s, {median(b)} - {median(a)} AS median_diff_s
 FROM trace JOIN cohorts USING (stay_id)
@@ -69,6 +75,13 @@ Q1_AGAINST_Q4 = _comparison("SELECT stay_id, zone AS cohort FROM triaged", "q1",
 
 HOME_AGAINST_ADMITTED = _comparison("SELECT stay_id, disposition_case AS cohort FROM stays", "home", "admitted")
 
+CALM_AGAINST_CROWDED = _comparison(
+    "SELECT stay_id, IF(crowded_flag, 'CROWDED', 'CALM') AS cohort FROM crowding WHERE concurrency IS NOT NULL",
+    "calm",
+    "crowded",
+    CROWDING,
+)
+
 BOTTLENECKS = f"""
 WITH {STAY_LOG},
 edges AS (

@@ -17,7 +17,7 @@ from caseweave.plans.inputs import BY_PATHWAY, read_pathway_log, read_stay_log
 from caseweave.prediction import state_models
 from caseweave.prediction.clustering import cluster_by_intensity
 from caseweave.prediction.running_cases import HISTORY_STATE, PROGRESS_STATE, with_history, with_progress
-from caseweave.prediction.triage import fit_triage_model, score_stays, triage_table
+from caseweave.prediction.triage import fit_triage_model, score_stays, store_triage_model, triage_table
 from caseweave.sources.storage import materialize, output_folder
 from caseweave.sources.tables import write_stage
 
@@ -32,7 +32,7 @@ def _split(start: str, test_from: str) -> Column:
 def _fit_and_score(stays: DataFrame, outcome: str, output_dir: str) -> DataFrame:
     stays = materialize(stays)
     model = fit_triage_model(stays.where("split = 'train'"), outcome)
-    model.write().overwrite().save(f"{output_dir}/model")
+    store_triage_model(stays.sparkSession, model, output_dir)
     return score_stays(stays, model)
 
 

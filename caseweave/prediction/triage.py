@@ -1,17 +1,19 @@
 """Logistic regression on what is known about a patient at triage."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseweave.activities import ENTER, MILESTONES, TRIAGE
+from caseweave.functions.cohorts import ACUITY_LEVELS
 from caseweave.operators.cases import case_table, length_of_stay, on_first
 from caseweave.operators.event_log import EventLog, filter_activities
 from caseweave.operators.stays import stay_attributes
 from caseweave.sources.schemas import VITALS
+from caseweave.sources.storage import materialize
 from caseweave.sources.tables import small_table
+from caseweave.sources.versions import current_version, mark_complete, new_version
 
 # Each measurement with an adult's usual value and spread. Temperatures below 50 are taken to be Celsius.
 MEASUREMENTS = {
@@ -27,18 +29,19 @@ MEASUREMENTS = {
 # A reading this many spreads away is a recording error, such as a slipped decimal point, and counts as missing.
 IMPLAUSIBLE = 5
 
-TOKEN_SLOTS = 2_048
+TOKEN_SLOTS = 256
 L2_PENALTY = 0.005
 
 
 def triage_table(log: EventLog) -> DataFrame:
     """One row per stay with an arrival: what was known at its first triage, and how the stay ended."""
-    attributes = {
+    stays = case_table(
+        filter_activities(log, MILESTONES),
         **stay_attributes(log),
-        **{name: on_first(log, ENTER, name) for name in ("gender", "arrival_transport")},
-        **{name: on_first(log, TRIAGE, name) for name in (*VITALS, "pain", "chiefcomplaint")},
-    }
-    return length_of_stay(case_table(filter_activities(log, MILESTONES), **attributes).where("arrival IS NOT NULL"))
+        at_door=on_first(log, ENTER, F.struct("gender", "arrival_transport")),
+        at_triage=on_first(log, TRIAGE, F.struct(*VITALS, "pain", "chiefcomplaint")),
+    )
+    return length_of_stay(stays.where("arrival IS NOT NULL").select("*", "at_door.*", "at_triage.*").drop("at_door", "at_triage"))
 
 
 def _with_features(stays: DataFrame) -> DataFrame:
@@ -47,7 +50,8 @@ def _with_features(stays: DataFrame) -> DataFrame:
     numbers = [f"IF(abs({score}) < {IMPLAUSIBLE}, {score}, 0)" for score in scores]
     numbers += [f"coalesce({wave}(hour(arrival) * pi() / 12), 0)" for wave in ("sin", "cos")]
     numbers += ["log1p(coalesce(recent_arrivals, 0))"] if "recent_arrivals" in stays.columns else []
-    categories = [f"concat_ws('=', '{name}', string({name}))" for name in ("acuity_case", "gender", "arrival_transport")]
+    numbers += [f"int(acuity_case <=> {level})" for level in ACUITY_LEVELS]
+    categories = [f"concat_ws('=', '{name}', {name})" for name in ("gender", "arrival_transport")]
     words = r"regexp_extract_all(lower(coalesce(chiefcomplaint, '')), r'\p{L}+', 0)"
     names = [f"_number_{index}" for index in range(len(numbers))]
     encoded = stays.selectExpr(
@@ -57,7 +61,7 @@ def _with_features(stays: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[*names, "_hashed"], outputCol="features").transform(hashed)
 
 
-def fit_triage_model(stays: DataFrame, outcome: str) -> LogisticRegressionModel:
+def fit_triage_model(stays: DataFrame, outcome: str) -> GeneralizedLinearRegressionModel:
     """Learn a boolean outcome from the stays of a `triage_table` that have it, and `recent_arrivals` if present.
 
     One blank stay of each outcome is added as a prior, so the fit is defined even if an outcome never occurs.
@@ -65,10 +69,23 @@ def fit_triage_model(stays: DataFrame, outcome: str) -> LogisticRegressionModel:
     prior = small_table(stays.sparkSession, [(True,), (False,)], f"{outcome} boolean")
     examples = stays.where(F.col(outcome).isNotNull()).unionByName(prior, allowMissingColumns=True)
     labelled = _with_features(examples).select("features", F.col(outcome).cast("double").alias("label"))
-    return LogisticRegression(regParam=L2_PENALTY, standardization=False, tol=1e-4).fit(labelled)
+    # With this few features, reweighted least squares needs a handful of passes where L-BFGS needs dozens.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=L2_PENALTY, tol=1e-3, predictionCol="probability")
+    return regression.fit(materialize(labelled))
+
+
+def store_triage_model(spark: SparkSession, model: GeneralizedLinearRegressionModel, output_dir: str) -> None:
+    """Replace the `model` inside a folder."""
+    path = new_version(spark, f"{output_dir}/model")
+    model.save(path)
+    mark_complete(spark, path)
+
+
+def load_triage_model(spark: SparkSession, output_dir: str) -> GeneralizedLinearRegressionModel:
+    """Read back what `store_triage_model` wrote."""
+    return GeneralizedLinearRegressionModel.load(current_version(spark, f"{output_dir}/model"))
 
 
-def score_stays(stays: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def score_stays(stays: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
     """Add the `probability` of the model's outcome. Missing inputs count as usual ones."""
-    scored = model.transform(_with_features(stays))
-    return scored.select(*stays.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    return model.transform(_with_features(stays)).select(*stays.columns, "probability")

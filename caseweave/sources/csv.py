@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caseweave.functions.times import TIME_LAYOUT
 from caseweave.operators.ordering import Ordering, position
 from caseweave.sources.schemas import SOURCE_COLUMNS, TABLE_SCHEMAS, schema_of
 from caseweave.sources.storage import materialize
+from caseweave.sources.versions import WRITE_MARKER, new_version
 
 DIALECT = {
     "header": True,
@@ -14,7 +16,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "timestampNTZFormat": TIME_LAYOUT}
 
 # A quoted field may hold a line break, so a file can't be split between tasks. Exports keep files small.
 READ_OPTIONS = {**DIALECT, "multiLine": True, "mode": "FAILFAST"}
@@ -23,8 +25,8 @@ ROWS_PER_FILE = 1_000_000
 
 def export_csv(rows: DataFrame, output_dir: str, name: str) -> str:
     """Write rows as the CSV folder `name` inside `output_dir`, replacing an earlier export. Returns its path."""
-    path = f"{output_dir}/{name}"
-    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    path = new_version(rows.sparkSession, f"{output_dir}/{name}")
+    rows.write.options(**WRITE_OPTIONS, **WRITE_MARKER, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return path
 
 

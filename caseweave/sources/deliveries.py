@@ -4,17 +4,19 @@ Spark's CSV reader repairs broken quoting and reads a quoted empty field as null
 first and keep the second, so records are checked and split by the RFC 4180 grammar as regular expressions.
 """
 
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseweave.concurrency import run_concurrently
+from caseweave.operators.reports import union_all
 from caseweave.operators.skew import spread
 from caseweave.sources.schemas import LOG_ATTRIBUTES, SOURCE_COLUMNS, schema_of
-from caseweave.sources.storage import exists, materialize
-from caseweave.sources.tables import write_stage
+from caseweave.sources.storage import materialize
+from caseweave.sources.tables import read_stage, write_stage
+from caseweave.sources.versions import current_version
 
 QUARANTINE = "quarantine"
 RECORD_SCHEMA = schema_of(["subject_id", "hadm_id", "stay_id", "intime", "outtime", "charttime", *LOG_ATTRIBUTES])
@@ -43,7 +45,7 @@ def _typed(field: T.StructField) -> str:
     return f"try_cast({digits} AS {field.dataType.simpleString()})"
 
 
-def _unquote(field):
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
@@ -78,10 +80,9 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
 
 def _append_new_lines(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     spark = rows.sparkSession
-    if exists(spark, f"{output_dir}/{name}"):
-        stored = spark.read.schema("line_id long").parquet(f"{output_dir}/{name}")
-        rows = rows.join(stored, "line_id", "left_anti")
-    return write_stage(rows.hint("rebalance"), output_dir, name, mode="append")
+    if current_version(spark, f"{output_dir}/{name}"):
+        rows = rows.join(read_stage(spark, output_dir, name, "line_id long"), "line_id", "left_anti")
+    return write_stage(rows.hint("rebalance"), output_dir, name, append=True)
 
 
 def load_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -104,5 +105,4 @@ def load_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
 
     parts = [stored[QUARANTINE].withColumnRenamed("reason", "status")]
     parts += [stored[table].selectExpr("*", f"'{table}' AS table_name", "'loaded' AS status") for table in SOURCE_COLUMNS]
-    everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return everything.select("line_id", "table_name", "status", *RECORD_SCHEMA.names)
+    return union_all(parts).select("line_id", "table_name", "status", *RECORD_SCHEMA.names)

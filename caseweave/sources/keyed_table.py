@@ -1,14 +1,17 @@
-"""Upserts on plain Parquet: numbered folders of changes, and a view of the latest rows of each key."""
+"""Upserts on plain Parquet: numbered batches of changes, and a view of the latest rows of each key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseweave.operators.skew import salted_join
-from caseweave.sources.storage import exists, list_names
-from caseweave.sources.tables import small_table
+from caseweave.operators.skew import fits_broadcast, salted_join
+from caseweave.sources.storage import list_names
+from caseweave.sources.tables import small_table, write_stage
+from caseweave.sources.versions import current_version
 
 SNAPSHOTS = "snapshots"
 CHANGES = "changes"
@@ -17,10 +20,8 @@ CHANGES = "changes"
 class KeyedTable:
     """A stored table in which the rows of a key are replaced together.
 
-    Every write is one new `version=N` folder and counts only once its `_SUCCESS` marker is there, so readers
-    see all of a change or none of it, and writing a version again is harmless. A change costs what it changes.
-    After `max_changes` of them the next write is a full snapshot, which keeps reads short. Folders older than
-    the latest snapshot are no longer read and are left to the storage's retention rules.
+    Every batch is one stored stage, so readers see all of it or none of it, and writing it again is harmless. A
+    batch costs what it changes. After `max_changes` of them the next one is a full snapshot, which keeps reads short.
     """
 
     def __init__(
@@ -32,68 +33,61 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_changes = max_changes
 
-    def next_version(self) -> int:
-        """The number after the last committed version."""
-        return max(self._committed(SNAPSHOTS, None, limit=1) + self._committed(CHANGES, None, limit=1), default=-1) + 1
+    def next_batch(self) -> int:
+        """The number after the last stored batch."""
+        snapshot, changes = self._live_batches(None)
+        return max([*snapshot, *changes], default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the table held before a version was written."""
-        snapshot, changes = self._live_versions(before)
-        rows = self._load(SNAPSHOTS, snapshot, self.schema).drop("version")
+        """The current rows, or those that the table held before a batch was written."""
+        snapshot, changes = self._live_batches(before)
+        if not snapshot:
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*snapshot.values())
         if not changes:
             return rows
-        with_marker = T.StructType([*self.schema, T.StructField("_removed", T.BooleanType())])
-        changed = self._load(CHANGES, changes, with_marker)
-        newest = changed.groupBy(*self.keys).agg(F.max("version").alias("version"))
+        reader = self.spark.read.schema(T.StructType([*self.schema, T.StructField("_removed", T.BooleanType())]))
+        batches = [reader.parquet(path).withColumn("_batch", F.lit(batch)) for batch, path in changes.items()]
+        changed = reduce(DataFrame.union, batches)
+        join, newest = salted_join, changed.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
+        if fits_broadcast(newest):
+            join, newest = DataFrame.join, F.broadcast(newest)
         current = changed.where(~F.col("_removed"))
         if len(changes) > 1:
-            current = salted_join(current, newest, [*self.keys, "version"], "left_semi")
-        untouched = salted_join(rows, newest.select(*self.keys), self.keys, "left_anti")
-        return untouched.select(*self.schema.names).unionByName(current.select(*self.schema.names))
+            current = join(current, newest, [*self.keys, "_batch"], "left_semi")
+        untouched = join(rows, newest.select(*self.keys), self.keys, "left_anti")
+        return untouched.select(*self.schema.names).union(current.select(*self.schema.names))
 
-    def write_snapshot(self, rows: DataFrame, version: int) -> None:
+    def write_snapshot(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows.select(*self.schema.names), SNAPSHOTS, version)
+        self._commit(rows.select(*self.schema.names), SNAPSHOTS, batch)
 
-    def replace(self, rows: DataFrame, version: int, keys: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: int, keys: DataFrame | None = None) -> None:
         """Replace the rows of every key in `rows`. Distinct `keys`, if given, list those and keys left empty."""
         rows = rows.select(*self.schema.names)
-        snapshot, changes = self._live_versions(version)
+        snapshot, changes = self._live_batches(batch)
         if not snapshot:
-            self.write_snapshot(rows, version)
-        elif len(changes) >= self.max_changes:
-            replaced = rows.select(*self.keys).distinct() if keys is None else keys
-            kept = salted_join(self.read(version), replaced, self.keys, "left_anti")
-            self.write_snapshot(kept.unionByName(rows), version)
-        else:
-            change = rows.withColumn("_removed", F.lit(False))
-            if keys is not None:
-                change = change.unionByName(keys.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-            self._commit(change, CHANGES, version)
-
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{kind}/version={version}", mode="overwrite")
-
-    def _load(self, kind: str, versions: list[int], schema: T.StructType) -> DataFrame:
-        if not versions:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}")
-        return reader.parquet(*[f"{self.folder}/{kind}/version={version}" for version in versions])
-
-    def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes after it."""
-        snapshot = self._committed(SNAPSHOTS, before, limit=1)
-        return snapshot, self._committed(CHANGES, before, after=max(snapshot, default=-1))
-
-    def _committed(self, kind: str, before: int | None, after: int = -1, limit: int | None = None) -> list[int]:
-        """Committed versions strictly between `after` and `before`, newest first."""
-        names = [name for name in list_names(self.spark, f"{self.folder}/{kind}") if name.startswith("version=")]
-        committed = []
-        for version in sorted((int(name.removeprefix("version=")) for name in names), reverse=True):
-            if version <= after or len(committed) == limit:
-                break
-            in_range = before is None or version < before
-            if in_range and exists(self.spark, f"{self.folder}/{kind}/version={version}/_SUCCESS"):
-                committed.append(version)
-        return committed
+            self.write_snapshot(rows, batch)
+            return
+        change = rows.withColumn("_removed", F.lit(False))
+        if keys is not None:
+            change = change.unionByName(keys.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        self._commit(change, CHANGES, batch)
+        if len(changes) >= self.max_changes:
+            self.write_snapshot(self.read(before=batch + 1), batch)
+
+    def _commit(self, rows: DataFrame, kind: str, batch: int) -> None:
+        write_stage(rows, f"{self.folder}/{kind}", str(batch))
+
+    def _live_batches(self, before: int | None) -> tuple[dict[int, str], dict[int, str]]:
+        """The paths of the latest snapshot, if there is one, and of the changes after it, by batch."""
+        snapshot = dict(islice(self._stored(SNAPSHOTS, before), 1))
+        start = max(snapshot, default=-1)
+        return snapshot, dict(takewhile(lambda change: change[0] > start, self._stored(CHANGES, before)))
+
+    def _stored(self, kind: str, before: int | None) -> Iterator[tuple[int, str]]:
+        """The complete batches and their paths, newest first."""
+        numbers = [int(name) for name in list_names(self.spark, f"{self.folder}/{kind}") if name.isdigit()]
+        for batch in sorted((number for number in numbers if before is None or number < before), reverse=True):
+            if path := current_version(self.spark, f"{self.folder}/{kind}/{batch}"):
+                yield batch, path

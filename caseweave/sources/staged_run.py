@@ -1,67 +1,57 @@
 """Jobs of several stored stages that can be resumed after a stop."""
 
-import json
 import logging
-import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseweave.sources.storage import exists, fingerprint, read_text, write_text
-from caseweave.sources.tables import write_stage
+from caseweave.sources.tables import read_stage, write_stage
+from caseweave.sources.versions import all_versions, is_complete, mark_complete, new_version
 
 logger = logging.getLogger(__name__)
 
 
 class StagedRun:
-    """Notes in `<output_dir>/_progress.json` which stages are finished. Use it as a context manager.
+    """Notes under `<output_dir>/_runs` which stages are finished. Use it as a context manager.
 
-    A run that stopped is resumed if its inputs and settings are unchanged. After a complete run, or with
-    other inputs, every stage is made anew.
+    A run that stopped is resumed if its inputs and settings are unchanged. After a complete run, or with other
+    inputs, every stage is made anew.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, inputs: Sequence[str], **settings):
         self.spark = spark
         self.output_dir = output_dir
-        self._progress_path = f"{output_dir}/_progress.json"
-        self._identity = repr(([fingerprint(spark, path) for path in inputs], sorted(settings.items())))
-        self._lock = threading.Lock()
-        self._finished = self._stages_to_keep()
+        self._notes = self._resume_or_start("\n".join([*[fingerprint(spark, path) for path in inputs], repr(settings)]))
 
     def __enter__(self) -> "StagedRun":
-        self._save(complete=False)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None:
-            self._save(complete=True)
+            mark_complete(self.spark, self._notes)
 
     def stage(self, name: str, work: Callable[[], object]) -> None:
         """Do the work unless the stopped run had finished it."""
-        if name in self._finished:
+        note = f"{self._notes}/{name}.finished"
+        if exists(self.spark, note):
             logger.info("Stage %s is kept from the stopped run", name)
-            return
-        work()
-        with self._lock:
-            self._finished.append(name)
-            self._save(complete=False)
+        else:
+            work()
+            write_text(self.spark, note, "")
 
-    def table(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
-        """A stage that stores one table, which is returned. Pass a function if planning the rows already runs jobs."""
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A stage that stores one table, which is returned."""
         written = []
-        self.stage(name, lambda: written.append(write_stage(rows() if callable(rows) else rows, self.output_dir, name)))
-        return written[0] if written else self.spark.read.parquet(f"{self.output_dir}/{name}")
-
-    def _stages_to_keep(self) -> list[str]:
-        if not exists(self.spark, self._progress_path):
-            return []
-        try:
-            progress = json.loads(read_text(self.spark, self._progress_path))
-        except json.JSONDecodeError:
-            logger.warning("The progress file was cut off by the stop, so the run starts over")
-            return []
-        return [] if progress["complete"] or progress["identity"] != self._identity else progress["finished"]
-
-    def _save(self, complete: bool) -> None:
-        progress = {"identity": self._identity, "finished": self._finished, "complete": complete}
-        write_text(self.spark, self._progress_path, json.dumps(progress, indent=2))
+        self.stage(name, lambda: written.append(write_stage(build(), self.output_dir, name)))
+        return written[0] if written else read_stage(self.spark, self.output_dir, name)
+
+    def _resume_or_start(self, identity: str) -> str:
+        runs = f"{self.output_dir}/_runs"
+        for last in all_versions(self.spark, runs)[-1:]:
+            stopped = exists(self.spark, f"{last}/inputs.txt") and not is_complete(self.spark, last)
+            if stopped and read_text(self.spark, f"{last}/inputs.txt") == identity:
+                return last
+        notes = new_version(self.spark, runs)
+        write_text(self.spark, f"{notes}/inputs.txt", identity)
+        return notes

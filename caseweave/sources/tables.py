@@ -10,7 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from caseweave.concurrency import run_concurrently
 from caseweave.sources.schemas import SOURCE_COLUMNS, TABLE_SCHEMAS, require_schema
-from caseweave.sources.storage import shared_folder
+from caseweave.sources.storage import qualified, shared_folder
+from caseweave.sources.versions import WRITE_MARKER, current_version, new_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,18 +40,34 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
 
 
 def write_stage(
-    rows: DataFrame, output_dir: str, name: str, mode: str = "overwrite", namespace: str | None = None
+    rows: DataFrame, output_dir: str, name: str, append: bool = False, namespace: str | None = None
 ) -> DataFrame:
-    """Replace or append to the Parquet table `name` inside `output_dir`, and return the stored table.
+    """Replace, or `append` to, the Parquet table `name` inside `output_dir`, and return the stored table.
 
-    With a `namespace`, which is created if missing, the table is also entered in the session's catalog.
+    With a `namespace`, which is created if missing, the session's catalog is pointed at the table too.
     """
-    spark = rows.sparkSession
-    path = f"{output_dir}/{name}"
-    if namespace is None:
-        rows.write.mode(mode).parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-    location = f"{shared_folder(spark)}/{namespace}.db".replace("'", "\\'")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", {"name": namespace})
-    rows.write.saveAsTable(f"{namespace}.{name}", format="parquet", mode=mode, path=path)
-    return spark.table(f"{namespace}.{name}")
+    spark, folder = rows.sparkSession, f"{output_dir}/{name}"
+    current = current_version(spark, folder) if append else None
+    path = current or new_version(spark, folder)
+    rows.write.options(**WRITE_MARKER).parquet(path, mode="append" if current else "errorifexists")
+    if namespace is not None:
+        _register(spark, namespace, name, rows.schema, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def read_stage(spark: SparkSession, output_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """The current version of a table that `write_stage` stored."""
+    path = current_version(spark, f"{output_dir}/{name}")
+    if path is None:
+        raise FileNotFoundError(f"No complete table {name} in {output_dir}")
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+
+
+def _register(spark: SparkSession, namespace: str, name: str, schema: T.StructType, path: str) -> None:
+    table = f"{namespace}.{name}"
+    home = f"{shared_folder(spark)}/{namespace}.db"
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": namespace, "path": home})
+    if spark.catalog.tableExists(table):
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": table, "path": qualified(spark, path)})
+    else:
+        spark.catalog.createTable(table, qualified(spark, path), "parquet", schema)

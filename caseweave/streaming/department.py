@@ -21,9 +21,8 @@ def stream_hourly_activity(
 ) -> DataFrame:
     """Keep exact counts of events and of active stays per clock hour and activity."""
     output_dir = output_folder(spark, output_dir, "hourly-activity")
-    events = stay_log(read_feed(spark, data_dir, "eventlog", files_per_batch)).events
+    events = stay_log(read_feed(spark, data_dir, "eventlog", files_per_batch)).events.where("ts IS NOT NULL")
     hourly = events.select(floor_time(F.col("ts"), SECONDS_PER["hour"]).alias("hour_start"), "activity", "stay_id")
-    hourly = hourly.where("hour_start IS NOT NULL")
     # A stream has no distinct count, so each stay's first event of the hour is sent along a second time.
     marked = hourly.withColumn("is_new_case", F.lit(False)).union(hourly.dropDuplicates().withColumn("is_new_case", F.lit(True)))
     counts = marked.groupBy("hour_start", "activity").agg(

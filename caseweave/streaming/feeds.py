@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from caseweave.operators.skew import salted_join
 from caseweave.sources.keyed_table import KeyedTable
 from caseweave.sources.schemas import TABLE_SCHEMAS
-from caseweave.sources.storage import is_file
-from caseweave.sources.tables import table_path, write_stage
+from caseweave.sources.storage import is_file, materialize
+from caseweave.sources.tables import table_path
 
 # Stored events are grouped in blocks of 4,096 case ids. A batch that touches few blocks reads only those.
 CASE_BLOCK_BITS = 12
@@ -59,14 +59,16 @@ def record_events(batch: DataFrame, batch_id: int, folder: str, case: Sequence[s
     """Add a batch to the event history. Returns the earlier events of the cases it touches, and its own.
 
     A late event can change a trace anywhere, so jobs on traces keep the events. They are stored as rows, not as one
-    state value per case, so that a case of any length stays spread over tasks. The last case column is a number.
+    state value per case, so that a case of any length stays spread over tasks. Events have a unique id,
+    and the last case column is a number.
     """
-    blocked = batch.withColumn("case_block", F.shiftright(case[-1], CASE_BLOCK_BITS))
-    new = write_stage(blocked.sortWithinPartitions("case_block"), folder, f"batch={batch_id}")
+    new = materialize(batch.withColumns({"case_block": F.shiftright(case[-1], CASE_BLOCK_BITS), "batch": F.lit(batch_id)}))
+    new.sortWithinPartitions("case_block").write.parquet(folder, mode="append")
     if batch_id == 0:
         return new.limit(0), new
-    earlier = new.sparkSession.read.schema(new.schema).parquet(folder).where(F.col("batch") < batch_id).drop("batch")
+    earlier = new.sparkSession.read.schema(new.schema).parquet(folder).where(F.col("batch") < batch_id)
     blocks = new.select("case_block").distinct().limit(MAX_LISTED_BLOCKS + 1).collect()
     if len(blocks) <= MAX_LISTED_BLOCKS:
         earlier = earlier.where(F.col("case_block").isin([block for (block,) in blocks]))
-    return salted_join(earlier, new.select(*case).distinct(), case, "left_semi"), new
+    # A batch that was redone after a crash is in the history twice.
+    return materialize(salted_join(earlier, new.select(*case).distinct(), case, "left_semi").distinct()), new

@@ -23,7 +23,7 @@ def stream_log_ingest(
     """
     output_dir = output_folder(spark, output_dir, "log-ingest")
     events = read_feed(spark, data_dir, "eventlog", files_per_batch)
-    time = parse_timestamp(F.col("timestamps"))
+    time = parse_timestamp("timestamps")
     timed = events.withColumn("timestamps", time).where("timestamps IS NOT NULL")
     timed = timed.withColumn("event_date", F.col("timestamps").cast("date")).hint("rebalance", "event_date")
     untimed = events.where(time.isNull()).withColumn("reason", F.expr("IF(timestamps IS NULL, 'no_time', 'bad_time')"))

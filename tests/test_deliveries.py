@@ -10,7 +10,7 @@ import pytest
 from caseweave.plans.building import load_source_csv
 from caseweave.sources.deliveries import RECORD_SCHEMA, load_deliveries, parse_deliveries
 from caseweave.sources.schemas import SOURCE_COLUMNS, TABLE_SCHEMAS
-from caseweave.sources.tables import small_table
+from caseweave.sources.tables import read_stage, small_table
 from tests.helpers import assert_same_rows
 
 BITS = {"int": 32, "bigint": 64}
@@ -67,7 +67,7 @@ def test_realistic_deliveries(spark, medium_dir, tmp_path):
     lines = [tuple(row.values()) for row in pq.read_table(f"{medium_dir}/source_lines.parquet").to_pylist()]
     assert_same_rows(load_source_csv(spark, medium_dir, str(tmp_path)), expected_rows(lines))
     for table in SOURCE_COLUMNS:
-        assert spark.read.parquet(str(tmp_path / table)).drop("line_id").schema == TABLE_SCHEMAS[table]
+        assert read_stage(spark, tmp_path, table).drop("line_id").schema == TABLE_SCHEMAS[table]
 
 
 def test_each_kind_of_fault(spark):
@@ -109,7 +109,7 @@ def test_a_rerun_loads_only_new_lines(spark, tmp_path):
     both = [*first, (4, "diagnosis", "c.csv", 2, "1,2,1,x,9,t")]
     load_deliveries(delivery(spark, first), str(tmp_path))
     assert_same_rows(load_deliveries(delivery(spark, both), str(tmp_path)), expected_rows(both))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), [(3, "pyxis", "b.csv", 7, "1", "bad_shape")])
+    assert_same_rows(read_stage(spark, tmp_path, "quarantine"), [(3, "pyxis", "b.csv", 7, "1", "bad_shape")])
 
 
 @pytest.mark.parametrize("line, fields", [("a,,b", ["a", None, "b"]), ('"",""""', ["", '"']), ('"a"b', None)])

@@ -19,6 +19,7 @@ from caseweave.mining.trees import tree_json, tree_net
 from caseweave.operators.process_map import edge_counts
 from caseweave.plans import conformance, discovery
 from caseweave.plans.discovery_sql import DEPENDENCY_GRAPH
+from caseweave.sources.tables import read_stage
 from tests.brute_force import best_alignment, is_run, leaves
 from tests.helpers import as_rows, assert_matches_sql, assert_same_rows, log_of, run_sql, stay_traces
 
@@ -170,12 +171,21 @@ def test_workflow_trees_fit_their_traces(spark, request, tables):
         assert row.root_cut in (_allowed_operators(traces) or {"none"})
 
 
+def test_heuristics_nets_of_clean_workflows_have_their_parallel_branches(spark, medium_dir):
+    transitions = discovery.discover_heuristics_per_pathway(spark, medium_dir)
+    places = {side: F.from_json(side, "array<string>") for side in ("inputs", "outputs")}
+    net = collect_nets(transitions.withColumns({"net": F.col("pathway"), **places}))["lab_order"]
+    sql = "SELECT DISTINCT list(activity ORDER BY ts, step_id) FROM care_steps WHERE pathway = 'lab_order' GROUP BY case_id"
+    assert any(len(transition.outputs) > 1 for transition in net.transitions) and can_be_aligned(net)
+    assert all(best_alignment(net, trace)[0] == 0 for (trace,) in as_rows(run_sql(medium_dir, sql)))
+
+
 def test_a_stored_net_reads_back_the_same(spark, tmp_path):
     net = collect_net(discover_alpha(log_of(spark, {"p": ["abbc", "ac"]})))
     assert [step.label for step in net.transitions if not step.inputs + step.outputs] == ["b"]
     store_net(spark, net, str(tmp_path))
     assert load_net(spark, str(tmp_path)) == net
-    assert_same_rows(spark.read.parquet(str(tmp_path / "places")), [("source", 1, 0), ("sink", 0, 1), ("p1", 0, 0)])
+    assert_same_rows(read_stage(spark, tmp_path, "places"), [("source", 1, 0), ("sink", 0, 1), ("p1", 0, 0)])
 
 
 @pytest.mark.parametrize("job", [discovery.discover_heuristics_net, discovery.discover_inductive_model])
@@ -211,5 +221,5 @@ def test_mining_study(spark, request, tables, tmp_path):
     assert (best.replay_fitness, best.alignment_fitness, best.missing, best.remaining, best.log_moves) == (1, 1, 0, 0, 0)
     replayed = (alpha.num_traces, alpha.replay_fitness, alpha.missing, alpha.consumed, alpha.remaining, alpha.produced)
     assert_same_rows(conformance.alpha_replay_fitness(spark, data_dir), [replayed])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "heuristics/dependency_graph")), data_dir, DEPENDENCY_GRAPH)
-    assert (tmp_path / "inductive/process_tree/_SUCCESS").exists()
+    assert_matches_sql(read_stage(spark, tmp_path, "heuristics/dependency_graph"), data_dir, DEPENDENCY_GRAPH)
+    assert read_stage(spark, tmp_path, "inductive/process_tree").where("parent IS NULL").count() == 1

@@ -45,15 +45,18 @@ STATEMENTS = {
     crowding.occupancy_timeline: crowding_sql.OCCUPANCY_TIMELINE,
     crowding.hourly_census: crowding_sql.HOURLY_CENSUS,
     crowding.crowding_episodes: crowding_sql.CROWDING_EPISODES,
+    crowding.stay_crowding: crowding_sql.STAY_CROWDING,
     crowding.disposition_by_crowding: crowding_sql.DISPOSITION_BY_CROWDING,
     crowding.vital_gaps_by_crowding: crowding_sql.VITAL_GAPS_BY_CROWDING,
     maps.process_map: maps_sql.PROCESS_MAP,
+    maps.process_map_by_acuity: maps_sql.PROCESS_MAP_BY_ACUITY,
     maps.generic_log_process_map: maps_sql.DAILY_USER_MAP,
     maps.transition_times_by_acuity: maps_sql.TRANSITION_TIMES,
     maps.self_loop_rates_by_acuity: maps_sql.SELF_LOOP_RATES,
     maps.triage_to_discharge_rate: maps_sql.TRIAGE_TO_DISCHARGE_RATE,
     maps.compare_zones_q1_q4: maps_sql.Q1_AGAINST_Q4,
     maps.compare_home_admitted: maps_sql.HOME_AGAINST_ADMITTED,
+    maps.compare_calm_crowded: maps_sql.CALM_AGAINST_CROWDED,
     maps.bottleneck_edges: maps_sql.BOTTLENECKS,
     maps.eventually_follows: maps_sql.EVENTUALLY_FOLLOWS,
     maps.weekly_process_drift: maps_sql.WEEKLY_DRIFT,
@@ -70,6 +73,7 @@ STATEMENTS = {
     log_tools.log_attributes_as_text: log_tools_sql.ATTRIBUTES_AS_TEXT,
     log_tools.order_log: log_tools_sql.EVENT_POSITIONS,
     log_tools.collapse_simultaneous_events: log_tools_sql.COLLAPSED_EVENTS,
+    log_tools.profile_event_log: log_tools_sql.LOG_PROFILE,
     log_tools.activity_profile: log_tools_sql.ACTIVITY_PROFILE,
     patients.return_visits: patients_sql.RETURN_VISITS,
     patients.care_episodes: patients_sql.CARE_EPISODES,

@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 
 from caseweave.activities import DISCHARGE, DISPENSATION, VITAL_CHECK
 from caseweave.plans import predictions
@@ -15,7 +14,8 @@ from caseweave.plans.inputs_sql import PATHWAY_LOG, STAY_LOG, seconds
 from caseweave.prediction import state_models
 from caseweave.prediction.clustering import cluster_by_intensity
 from caseweave.prediction.running_cases import HISTORY_STATE, with_history
-from caseweave.prediction.triage import score_stays, triage_table
+from caseweave.prediction.triage import load_triage_model, score_stays, triage_table
+from caseweave.sources.tables import read_stage
 from tests.helpers import as_rows, assert_matches_sql, assert_same_rows, log_of, run_sql
 from tests.messy_tables import write_table
 
@@ -82,7 +82,7 @@ def test_next_activity_beats_the_commonest_successor(spark, medium_dir, tmp_path
     # The stored model predicts the same for cases that are still running, so it has used no later step.
     running = read_pathway_log(spark, medium_dir)
     running = running.where(running.events.ts.cast("string") < "2024-03-15 12:00")
-    model = spark.read.parquet(str(tmp_path / "model"))
+    model = read_stage(spark, tmp_path, "model")
     again = state_models.predict(with_history(running), model, ["pathway", *HISTORY_STATE], default="")
     assert set(as_rows(again.select("step_id", "prediction"))) < set(zip(scored.step_id, scored.predicted))
 
@@ -90,7 +90,7 @@ def test_next_activity_beats_the_commonest_successor(spark, medium_dir, tmp_path
 def test_a_stored_triage_model_scores_new_stays(spark, small_dir, tmp_path):
     fitted = predictions.predict_admission(spark, small_dir, str(tmp_path)).select("stay_id", "probability")
     unlabelled = triage_table(read_stay_log(spark, small_dir)).drop("disposition_case", "departure", "los_min")
-    scored = score_stays(unlabelled, LogisticRegressionModel.load(str(tmp_path / "model")))
+    scored = score_stays(unlabelled, load_triage_model(spark, tmp_path))
     assert_same_rows(scored.select("stay_id", "probability"), as_rows(fitted))
 
 

@@ -69,9 +69,9 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, messy_d
         deliver(messy_dir, feed_dir, delivery)
     commit = KeyedTable._commit
 
-    def commit_and_crash(table, rows, kind, version):
-        commit(table, rows, kind, version)
-        if version == 1:
+    def commit_and_crash(table, rows, kind, batch):
+        commit(table, rows, kind, batch)
+        if batch == 1:
             raise RuntimeError("simulated crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
