@@ -6,7 +6,18 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
-from caseweave.plans import building, cohorts, conformance, crowding, discovery, log_tools, maps, patients, predictions, variants
+from caseweave.plans import (
+    building,
+    cohorts,
+    conformance,
+    crowding,
+    discovery,
+    log_tools,
+    maps,
+    patients,
+    predictions,
+    variants,
+)
 from caseweave.session import build_session
 from caseweave.streaming import department, ingest, monitoring, processes
 
@@ -49,7 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
-        command.add_argument("--result-dir", help="a new folder for the result as Parquet; default: show its first rows")
+        command.add_argument(
+            "--result-dir", help="a new folder for the result as Parquet; default: show its first rows"
+        )
     return parser
 
 

@@ -38,7 +38,9 @@ class _Report(NamedTuple):
 
 _MOVE_COUNTS = _Report(walks.move_counts, ", ".join(f"{kind} long" for kind in MOVE_KINDS))
 _MOVE_TEXTS = _Report(walks.move_texts, "moves string")
-_TOKENS = _Report(walks.token_counts, "produced long, consumed long, unknown_events long, changes array<long>, lows array<long>")
+_TOKENS = _Report(
+    walks.token_counts, "produced long, consumed long, unknown_events long, changes array<long>, lows array<long>"
+)
 
 
 def align(log: EventLog, nets: dict[str, PetriNet], with_moves: bool = False) -> DataFrame:
@@ -74,7 +76,9 @@ def estimate_fitness(log: EventLog, nets: dict[str, PetriNet], error: float = 0.
     lots = 1 << 40
     drawn = log.where(F.pmod(F.xxhash64(*log.case), F.lit(lots)) < lots * needed / max(n_cases, 1))
     return align(drawn, nets).groupBy("net").agg(
-        F.lit(n_cases).cast("long").alias("num_traces"), F.avg("fitness").alias("approx_fitness"), F.count("*").alias("n_aligned")
+        F.lit(n_cases).cast("long").alias("num_traces"),
+        F.avg("fitness").alias("approx_fitness"),
+        F.count("*").alias("n_aligned"),
     )
 
 
@@ -142,7 +146,9 @@ def _walk_pieces(pieces: DataFrame, case: list[str], tables: dict[str, StepTable
 
     def states(batch: pa.RecordBatch, column: str) -> np.ndarray:
         shape = len(batch), len(tables)
-        return batch[column].flatten().to_numpy().reshape(shape) if column in batch.column_names else np.zeros(shape, int)
+        return batch[column].flatten().to_numpy().reshape(shape) if column in batch.column_names else np.zeros(
+            shape, int
+        )
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in walks.slices(whole, n_states)):
@@ -151,7 +157,9 @@ def _walk_pieces(pieces: DataFrame, case: list[str], tables: dict[str, StepTable
                 taken = walks.cheapest_walk(table, events, entries[:, index], exits[:, index])
                 columns = {key: batch[key] for key in [*case, "piece"]}
                 columns["net"] = pa.repeat(name, len(batch))
-                columns["shortest_run"] = pa.repeat(pa.scalar(table.shortest_run if table.is_exact else None, pa.int64()), len(batch))
+                columns["shortest_run"] = pa.repeat(
+                    pa.scalar(table.shortest_run if table.is_exact else None, pa.int64()), len(batch)
+                )
                 for report in reports:
                     columns |= report.read(table, events, taken)
                 yield pa.record_batch(columns)
@@ -211,4 +219,6 @@ def _add_up_pieces(walked: DataFrame, case: list[str]) -> DataFrame:
 def _continue_balances(before: Column, piece: Column) -> Column:
     changes = F.zip_with(before["changes"], piece["changes"], lambda a, b: a + b)
     shifted = F.zip_with(before["changes"], piece["lows"], lambda a, b: a + b)
-    return F.struct(changes.alias("changes"), F.zip_with(before["lows"], shifted, lambda a, b: F.least(a, b)).alias("lows"))
+    return F.struct(
+        changes.alias("changes"), F.zip_with(before["lows"], shifted, lambda a, b: F.least(a, b)).alias("lows")
+    )

@@ -21,7 +21,9 @@ def footprint(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     """For every ordered pair `(a, b)` of a process's activities, the counts both ways and their `relation`."""
     edges = materialize(edge_counts(log, by))
     alphabets = edges.where("kind != 'end'").groupBy(*by).agg(F.collect_set("dst").alias("alphabet"))
-    cells = alphabets.selectExpr("*", "explode(alphabet) AS a").selectExpr(*by, "a", "explode(alphabet) AS b", "0L", "0L")
+    cells = alphabets.selectExpr("*", "explode(alphabet) AS a").selectExpr(
+        *by, "a", "explode(alphabet) AS b", "0L", "0L"
+    )
     counts = edges.where(IS_STEP).selectExpr(*by, "stack(2, src, dst, n, 0L, dst, src, 0L, n) AS (a, b, n_ab, n_ba)")
     relation = """CASE WHEN n_ab > 0 AND n_ba > 0 THEN 'parallel' WHEN n_ab > 0 THEN 'causes'
                        WHEN n_ba > 0 THEN 'caused_by' ELSE 'unrelated' END"""
@@ -31,7 +33,9 @@ def footprint(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
 
 def alpha_places(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The places of `edge_counts`: their `kind` and the sorted activities that fill and drain them."""
-    return solve_per_group(edges.select(*by, *EDGE), by, _places, "kind string, inputs array<string>, outputs array<string>")
+    return solve_per_group(
+        edges.select(*by, *EDGE), by, _places, "kind string, inputs array<string>, outputs array<string>"
+    )
 
 
 def alpha_net(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

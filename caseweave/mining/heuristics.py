@@ -40,7 +40,10 @@ def _is_strong(dependency: float, loop_two: float) -> Column:
 
 
 def dependency_graph(
-    scored: DataFrame, by: Sequence[str] = (), dependency: float = DEPENDENCY_THRESHOLD, loop_two: float = LOOP_THRESHOLD
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    dependency: float = DEPENDENCY_THRESHOLD,
+    loop_two: float = LOOP_THRESHOLD,
 ) -> DataFrame:
     """The edges between activities in `score_edges` that reach either threshold."""
     strong = scored.where(IS_STEP).where(_is_strong(dependency, loop_two))
@@ -62,7 +65,9 @@ def _unordered(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return edges.where(IS_STEP).select(*by, F.least("src", "dst").alias("b"), F.greatest("src", "dst").alias("c"), "n")
 
 
-def branch_pairs(scored: DataFrame, graph: DataFrame, by: Sequence[str] = (), and_threshold: float = AND_THRESHOLD) -> DataFrame:
+def branch_pairs(
+    scored: DataFrame, graph: DataFrame, by: Sequence[str] = (), and_threshold: float = AND_THRESHOLD
+) -> DataFrame:
     """Class each two branches `b < c` of a split or join of `a` in `graph` as 'AND' or 'XOR'.
 
     Branches that often follow each other directly run side by side. `scored` supplies those counts.
@@ -77,7 +82,10 @@ def branch_pairs(scored: DataFrame, graph: DataFrame, by: Sequence[str] = (), an
 
 
 def splits_and_joins(
-    log: EventLog, by: Sequence[str] = (), dependency: float = DEPENDENCY_THRESHOLD, and_threshold: float = AND_THRESHOLD
+    log: EventLog,
+    by: Sequence[str] = (),
+    dependency: float = DEPENDENCY_THRESHOLD,
+    and_threshold: float = AND_THRESHOLD,
 ) -> DataFrame:
     """`branch_pairs` for the dependencies between different activities of a log."""
     scored = materialize(score_edges(edge_counts(log, by), by))
@@ -86,7 +94,10 @@ def splits_and_joins(
 
 
 def heuristics_net(
-    scored: DataFrame, by: Sequence[str] = (), dependency: float = DEPENDENCY_THRESHOLD, and_threshold: float = AND_THRESHOLD
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    dependency: float = DEPENDENCY_THRESHOLD,
+    and_threshold: float = AND_THRESHOLD,
 ) -> DataFrame:
     """The net of `score_edges`, which is read several times: one transition per activity, and silent routing.
 
@@ -106,7 +117,10 @@ def heuristics_net(
 
 
 def discover_heuristics(
-    log: EventLog, by: Sequence[str] = (), dependency: float = DEPENDENCY_THRESHOLD, and_threshold: float = AND_THRESHOLD
+    log: EventLog,
+    by: Sequence[str] = (),
+    dependency: float = DEPENDENCY_THRESHOLD,
+    and_threshold: float = AND_THRESHOLD,
 ) -> DataFrame:
     """The heuristics net of a log, as a transition table."""
     return heuristics_net(materialize(score_edges(edge_counts(log, by), by)), by, dependency, and_threshold)

@@ -186,13 +186,18 @@ def _fall_through(path: str, summary: Summary, edges: Edges) -> list[Node]:
     """Without a cut: set one activity aside as concurrent, else loop silently, else allow any order."""
     activities = activities_of(edges)
     first, second = f"{path}.0", f"{path}.1"
+    if len(activities) == 1 and not summary.repeated:
+        return [Node(path, letter=min(activities))]
     if len(activities) == 1:
-        letter = min(activities)
-        return [Node(path, "loop"), Node(first, letter=letter), Node(second)] if summary.repeated else [Node(path, letter=letter)]
+        return [Node(path, "loop"), Node(first, letter=min(activities)), Node(second)]
     for activity in sorted(activities):
         if find_cut(summary.edges(without=activity)):
             aside = {activity}
-            return [Node(path, "and"), _open_node(first, activities, aside), _open_node(second, activities, activities - aside)]
+            return [
+                Node(path, "and"),
+                _open_node(first, activities, aside),
+                _open_node(second, activities, activities - aside),
+            ]
     starts, ends = starts_and_ends(edges)
     for leaving in (ends, activities):
         if any(a in leaving and b in starts for a, b in edges):

@@ -100,7 +100,9 @@ def _stored_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
 def load_net(spark: SparkSession, folder: str) -> PetriNet:
     """Read back what `store_net` wrote."""
     _, transitions, arcs = _stored_tables(spark, folder)
-    sides = [F.expr(f"collect_list(place) FILTER (WHERE direction = '{side}') AS {side}s") for side in ("input", "output")]
+    sides = [
+        F.expr(f"collect_list(place) FILTER (WHERE direction = '{side}') AS {side}s") for side in ("input", "output")
+    ]
     parts = transitions.unionByName(arcs, allowMissingColumns=True)
     return collect_net(parts.groupBy("transition_id").agg(F.max("label").alias("label"), *sides))
 

@@ -65,7 +65,9 @@ class _Balances:
 
     def per_case(self, log: EventLog) -> tuple[DataFrame, dict[tuple[str, str], str]]:
         """One row per case with its final counts, and the SQL for the tokens that each net's places were missing."""
-        low_points = {(name, place): self.low_point(net, place) for name, net in self.nets.items() for place in net.places}
+        low_points = {
+            (name, place): self.low_point(net, place) for name, net in self.nets.items() for place in net.places
+        }
         # Places that are wired alike share one aggregate.
         lowest = {sql: f"_lowest_{index}" for index, sql in enumerate(dict.fromkeys(low_points.values()))}
         aggregates = [f"max({name}) AS {name}" for name in ["position", *self.counters]]
@@ -77,7 +79,9 @@ class _Balances:
         return self.count_labels(log).groupBy(*log.case).agg(*map(F.expr, aggregates)), missing
 
 
-def _unpivot(rows: DataFrame, keep: Sequence[str], names: dict[str, list[str]], values: list[list[str]], columns: str) -> DataFrame:
+def _unpivot(
+    rows: DataFrame, keep: Sequence[str], names: dict[str, list[str]], values: list[list[str]], columns: str
+) -> DataFrame:
     """One row per entry of `values`, a list of SQL for the `columns`, labelled with that entry of each of `names`."""
     entries = [f"{index}, {', '.join(entry)}" for index, entry in enumerate(values)]
     entries = entries or [", ".join(["-1", *["0L" for _ in columns.split(",")]])]

@@ -151,7 +151,9 @@ def _options(net: PetriNet, graph: MarkingGraph, marking: Marking) -> list[list[
     empty = {place for place, tokens in zip(net.places, marking) if not tokens}
     candidates = {}
     for label in net.labels:
-        closest = min((step for step in net.transitions if step.label == label), key=lambda step: len(empty & {*step.inputs}))
+        closest = min(
+            (step for step in net.transitions if step.label == label), key=lambda step: len(empty & {*step.inputs})
+        )
         candidates[label] = {marking: (LOG_MOVE, Step("log", (), closest))}
     for reached, (weight, moves) in nearby.items():
         for transition, after in graph[reached]:
@@ -162,7 +164,11 @@ def _options(net: PetriNet, graph: MarkingGraph, marking: Marking) -> list[list[
         rivals = _cheapest_moves(graph, {after: weight for after, (weight, _) in steps.items()})
         options.append([(after, *steps[after]) for after in steps if not rivals[after][1]])
     weight, moves = nearby.get(_marking(net, SINK), (0, ()))
-    return [*options, [(marking, LOG_MOVE, Step("log", (), None))], [(_marking(net, SOURCE), weight, Step("end", moves, None))]]
+    return [
+        *options,
+        [(marking, LOG_MOVE, Step("log", (), None))],
+        [(_marking(net, SOURCE), weight, Step("end", moves, None))],
+    ]
 
 
 def step_table(net: PetriNet) -> StepTable:
@@ -179,7 +185,11 @@ def step_table(net: PetriNet) -> StepTable:
                 states.append(after)
     shape = max(len(options) for by_symbol in by_state for options in by_symbol), len(by_state[0]), len(states)
     # Cells with fewer options than others repeat theirs.
-    cells = [by_state[state][symbol][option % len(by_state[state][symbol])] for option, symbol, state in np.ndindex(shape)]
+    cells = [
+        by_state[state][symbol][option % len(by_state[state][symbol])] for option, symbol, state in np.ndindex(shape)
+    ]
     targets, weights, steps = zip(*cells)
     target = np.reshape([numbers[after] for after in targets], shape)
-    return StepTable(net, verdict == "finite" and has_run, target, np.reshape(weights, shape).astype(np.int64), list(steps))
+    return StepTable(
+        net, verdict == "finite" and has_run, target, np.reshape(weights, shape).astype(np.int64), list(steps)
+    )

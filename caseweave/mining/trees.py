@@ -18,7 +18,9 @@ Tree = str | None | list
 
 def tree_json(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per process: `n_activities`, the kind of its `root_cut` or 'none', and the `tree` as JSON."""
-    return solve_per_group(nodes.select(*by, *NODE_COLUMNS), by, _describe, "n_activities long, root_cut string, tree string")
+    return solve_per_group(
+        nodes.select(*by, *NODE_COLUMNS), by, _describe, "n_activities long, root_cut string, tree string"
+    )
 
 
 def tree_net(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +67,9 @@ def _wire(tree: Tree, start: str, end: str, new_places: Iterator[str]) -> Iterat
             blocks = [(child, *ends) for child, ends in zip(children, pairwise(places))]
         case ["loop", body, *ways_back]:
             top, bottom = next(new_places), next(new_places)
-            blocks = [(None, start, top), (body, top, bottom), *[(way, bottom, top) for way in ways_back], (None, bottom, end)]
+            blocks = [
+                (None, start, top), (body, top, bottom), *[(way, bottom, top) for way in ways_back], (None, bottom, end)
+            ]
         case ["and", *children]:
             blocks = [_parallel_block(child, new_places) for child in children]
             yield None, [start], [first for _, first, _ in blocks]

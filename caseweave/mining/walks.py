@@ -102,7 +102,9 @@ def move_texts(table: StepTable, pieces: Pieces, taken: np.ndarray) -> dict[str,
 
     def text(step: Step) -> str:
         pairs = [(SKIP, move.transition_id) for move in step.model_moves]
-        return _json_items([*pairs, (step.transition.label, step.transition.transition_id)] if step.kind == "sync" else pairs)
+        return _json_items(
+            [*pairs, (step.transition.label, step.transition.transition_id)] if step.kind == "sync" else pairs
+        )
 
     texts = pa.array([*map(text, table.steps), *[_json_items([(word, SKIP)]) for word in pieces.words]])
     is_skipped = np.array([step.kind == "log" for step in table.steps])[taken]

@@ -44,7 +44,9 @@ class EventLog:
 
     def look_up_cases(self, cases: DataFrame) -> "EventLog":
         """An inner `join_cases` with a stored or materialized table. If that is small, the events aren't shuffled."""
-        return self.with_events(self.events.join(F.broadcast(cases), self.case)) if fits_broadcast(cases) else self.join_cases(cases)
+        if fits_broadcast(cases):
+            return self.with_events(self.events.join(F.broadcast(cases), self.case))
+        return self.join_cases(cases)
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

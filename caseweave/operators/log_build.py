@@ -70,7 +70,9 @@ def stay_bounds(stays: DataFrame) -> DataFrame:
 
 
 def _stay_events(stays: DataFrame, activity: str, time: str, attributes: list[str]) -> DataFrame:
-    return stays.select(*IDS, time_column(stays, time).alias("timestamps"), F.lit(activity).alias("activity"), *attributes)
+    return stays.select(
+        *IDS, time_column(stays, time).alias("timestamps"), F.lit(activity).alias("activity"), *attributes
+    )
 
 
 def enter_events(stays: DataFrame) -> DataFrame:

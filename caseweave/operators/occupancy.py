@@ -46,7 +46,9 @@ def peak_concurrency(intervals: DataFrame, case: Sequence[str]) -> DataFrame:
     """
     # The few nodes near the root serve all intervals, so each level is salted by as much as it is narrower.
     copies = f"int(least(shiftleft(1L, level * {CELL_BITS}), {task_count(intervals.sparkSession)}))"
-    tree = _maxima_tree(occupancy_timeline(intervals, case)).withColumn("salt", F.expr(f"explode(sequence(0, {copies} - 1))"))
+    tree = _maxima_tree(occupancy_timeline(intervals, case)).withColumn(
+        "salt", F.expr(f"explode(sequence(0, {copies} - 1))")
+    )
     visits = _tree_visits(intervals, case).withColumn("salt", F.pmod(F.hash(*case), F.expr(copies)))
     return (
         visits.join(tree.hint("shuffle_hash"), ["level", "parent", "salt"])
@@ -109,7 +111,9 @@ def hourly_census(intervals: DataFrame) -> DataFrame:
     """The load of every clock hour in which someone is present: from arrival up to, but not at, departure."""
     hour = SECONDS_PER["hour"]
     changes = _census_changes(intervals)
-    plateaus = Ordering(changes, [], ["ts"]).scan(changes, census=running_sum(F.col("change")), until=following(F.col("ts")))
+    plateaus = Ordering(changes, [], ["ts"]).scan(
+        changes, census=running_sum(F.col("change")), until=following(F.col("ts"))
+    )
     last_instant = F.col("until") - F.expr("INTERVAL '0.000001' SECOND")
     hours = F.sequence(*[whole_division(clock_seconds(time), hour) for time in (F.col("ts"), last_instant)])
     start = F.col("hour_start")

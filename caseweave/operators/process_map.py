@@ -39,7 +39,9 @@ def edge_counts(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     """Each edge's occurrences `n`, and `n_returns`, those after which the case goes straight back to `src`."""
     activity = F.col("activity")
     entering = log.scan(_src=previous(activity), _next=following(activity)).groupBy(*by, "_src", "activity").agg(
-        F.count("*").alias("n"), F.expr("count_if(_next = _src) AS n_returns"), F.expr("count_if(_next IS NULL) AS n_ends")
+        F.count("*").alias("n"),
+        F.expr("count_if(_next = _src) AS n_returns"),
+        F.expr("count_if(_next IS NULL) AS n_ends"),
     )
     both_edges = """stack(2,
         IF(_src IS NULL, 'start', 'step'), coalesce(_src, ''), activity, n, n_returns,
@@ -56,7 +58,9 @@ def case_edges(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     entering = "struct(IF(_src IS NULL, 'start', 'step') AS kind, coalesce(_src, '') AS src, activity AS dst)"
     leaving = "struct('end' AS kind, activity AS src, '' AS dst)"
     case = _case_columns(log, by)
-    edges = events.select(*case, "ts", F.expr(f"inline(IF(_next IS NULL, array({entering}, {leaving}), array({entering})))"))
+    edges = events.select(
+        *case, "ts", F.expr(f"inline(IF(_next IS NULL, array({entering}, {leaving}), array({entering})))")
+    )
     return edges.groupBy(*case, *EDGE).agg(F.count("*").alias("n"), F.min("ts").alias("ts"))
 
 

@@ -18,7 +18,9 @@ def sampling_fraction(cases: DataFrame, target_rows: int = EVENT_BUDGET) -> floa
     return min(1.0, target_rows / n_events) if n_events else 1.0
 
 
-def stratified_case_sample(cases: DataFrame, case: Sequence[str], by: str, fraction: float, seed: int = SEED) -> DataFrame:
+def stratified_case_sample(
+    cases: DataFrame, case: Sequence[str], by: str, fraction: float, seed: int = SEED
+) -> DataFrame:
     """Mark exactly `fraction` of each stratum, rounded half to even, as `sampled`.
 
     Cases are ranked by a seeded hash of their id, so the draw ignores row order and partitioning. Adds

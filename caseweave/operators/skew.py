@@ -34,9 +34,9 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. A large scan is left alone."""
+    """Deal a small scan, whose rows may all lie in one row group, out to every core. A large scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def _key_hash(key_types: dict[str, str]) -> Column:

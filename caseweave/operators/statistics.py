@@ -16,7 +16,9 @@ def patient_count(rows: DataFrame, patient: str = "subject_id") -> DataFrame:
     return rows.agg(F.count_distinct(patient).alias("n_patients"))
 
 
-def log_summary(log: EventLog, by: Sequence[str] = (), patient: str = "subject_id", **counted_activities: str) -> DataFrame:
+def log_summary(
+    log: EventLog, by: Sequence[str] = (), patient: str = "subject_id", **counted_activities: str
+) -> DataFrame:
     """Exact counts of patients, cases, events, activities and each named activity. `by` is part of the case."""
     groups = log.events.groupBy(*log.case, patient, "activity").count()
     return groups.groupBy(*by).agg(
@@ -24,7 +26,10 @@ def log_summary(log: EventLog, by: Sequence[str] = (), patient: str = "subject_i
         F.count_distinct(*log.case).alias("n_cases"),
         total("count").alias("n_events"),
         F.count_distinct("activity").alias("n_activities"),
-        *[total(F.when(F.col("activity") == label, F.col("count"))).alias(name) for name, label in counted_activities.items()],
+        *[
+            total(F.when(F.col("activity") == label, F.col("count"))).alias(name)
+            for name, label in counted_activities.items()
+        ],
     )
 
 

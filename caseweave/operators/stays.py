@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from caseweave.activities import DISCHARGE, ENTER, MILESTONES, TRIAGE
 from caseweave.functions.cohorts import ACUITY_LEVELS, acuity_group, los_group, zone
-from caseweave.operators.cases import activity_case_attribute, case_table, earliest, filter_cohort, latest, length_of_stay, on_first
+from caseweave.operators.cases import (
+    activity_case_attribute,
+    case_table,
+    earliest,
+    filter_cohort,
+    latest,
+    length_of_stay,
+    on_first,
+)
 from caseweave.operators.event_log import EventLog, as_event_log, filter_activities
 from caseweave.operators.occupancy import peak_concurrency
 from caseweave.sources.storage import materialize

@@ -38,7 +38,8 @@ def nearest_readings(moments: DataFrame, readings: DataFrame, keys: Sequence[str
     """
     reading = F.struct(*[name for name in readings.columns if name not in keys])
     merged = moments.withColumn("_is_moment", F.lit(True)).unionByName(
-        readings.select(*keys, "ts", F.lit(False).alias("_is_moment"), reading.alias("_reading")), allowMissingColumns=True
+        readings.select(*keys, "ts", F.lit(False).alias("_is_moment"), reading.alias("_reading")),
+        allowMissingColumns=True,
     )
     merged = materialize(merged)
     around = Ordering(merged, keys, ["ts", "_is_moment"]).scan(

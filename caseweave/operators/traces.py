@@ -39,7 +39,9 @@ def trace_pieces(log: EventLog) -> DataFrame:
         place = ordering.sort_fields()
         marks = [F.lit(0).cast("long").alias("piece"), F.lit(True).alias("is_last")]
     activities = F.sort_array(F.collect_list(F.struct(*place, "activity")))["activity"]
-    return pieces.agg(*marks, activities.alias("activities"), F.min("ts").alias("start_time"), F.max("ts").alias("end_time"))
+    return pieces.agg(
+        *marks, activities.alias("activities"), F.min("ts").alias("start_time"), F.max("ts").alias("end_time")
+    )
 
 
 def in_piece_order(value: Column) -> Column:
@@ -123,7 +125,9 @@ def frequent_variants(log: EventLog, min_share: float, error: float) -> DataFram
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total_cases")
     )
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {min(tracked, math.ceil(2 / cutoff))}))", "total_cases")
+        merged.selectExpr(
+            f"inline(approx_top_k_estimate(sketch, {min(tracked, math.ceil(2 / cutoff))}))", "total_cases"
+        )
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("total_cases") * cutoff))
         .select(F.col("item").alias("variant"), F.col("count").alias("approx_cases"), "total_cases")
     )

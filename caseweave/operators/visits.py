@@ -28,12 +28,12 @@ def look_back(stays: DataFrame, keys: Sequence[str], hours: int) -> DataFrame:
     """
     # The rank orders the marks of one instant: departures, then arrivals that look, then the count's changes.
     marks = f"""stack(4,
-        departure, 0, 0,
-        arrival, 1, 0,
-        arrival, 2, 1,
-        arrival + INTERVAL '{hours}' HOUR, 3, -1
-    ) AS (_at, _rank, _change)"""
-    timeline = stays.selectExpr("*", marks)
+        departure, 0, 0, NULL,
+        arrival, 1, 0, _stay,
+        arrival, 2, 1, NULL,
+        arrival + INTERVAL '{hours}' HOUR, 3, -1, NULL
+    ) AS (_at, _rank, _change, _looking_stay)"""
+    timeline = stays.withColumn("_stay", F.struct("*")).selectExpr(*keys, "stay_id", marks)
     looks = F.col("_rank") == 1
     seen = Ordering(timeline, keys, ["_at", "_rank", "stay_id"]).scan(
         timeline,
@@ -41,7 +41,7 @@ def look_back(stays: DataFrame, keys: Sequence[str], hours: int) -> DataFrame:
         last_departure=earlier_max(F.when(F.col("_rank") == 0, F.col("_at"))),
         n_recent=running_sum(F.col("_change")),
     )
-    return seen.where(looks).drop("_at", "_rank", "_change")
+    return seen.where(looks).select("_looking_stay.*", "visit_no", "last_departure", "n_recent")
 
 
 def visit_history(stays: DataFrame, return_hours: int = RETURN_HOURS, history_hours: int = HISTORY_HOURS) -> DataFrame:
@@ -56,7 +56,9 @@ def _return_chains(stays: DataFrame, return_hours: int) -> DataFrame:
     linkable = "subject_id IS NOT NULL AND (arrival < departure) IS TRUE"
     visits = stays.where(linkable)
     by_patient = Ordering(visits, ["subject_id"], ["arrival", "stay_id"])
-    reached = by_patient.scan(visits, _reach=earlier_max(shift_time(F.col("departure"), return_hours * SECONDS_PER["hour"])))
+    reached = by_patient.scan(
+        visits, _reach=earlier_max(shift_time(F.col("departure"), return_hours * SECONDS_PER["hour"]))
+    )
     heads = reached.withColumn("_head", F.expr("IF(arrival <= _reach, NULL, stay_id)"))
     chained = by_patient.scan(heads, _last_head=last_known(F.col("_head")))
     loners = stays.where(f"NOT ({linkable})").selectExpr("stay_id", "hadm_id", "stay_id AS episode")

@@ -30,7 +30,9 @@ logger = logging.getLogger(__name__)
 
 def load_source_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered CSV records into six typed tables and a quarantine. Returns every line with its `status`."""
-    return load_deliveries(read_table(spark, data_dir, "source_lines"), output_folder(spark, output_dir, "source-tables"))
+    return load_deliveries(
+        read_table(spark, data_dir, "source_lines"), output_folder(spark, output_dir, "source-tables")
+    )
 
 
 def extract_case_ids(
@@ -57,7 +59,9 @@ def build_activity_tables(spark: SparkSession, data_dir: str, output_dir: str |
         }
     )
     kept = [events.selectExpr("activity", "stay_id", "timestamps IS NULL AS is_untimed") for events in stored.values()]
-    charted = log_build.match_chart(log_build.labelled_charts(tables), log_build.registrations(tables["edstays"]), heavy)
+    charted = log_build.match_chart(
+        log_build.labelled_charts(tables), log_build.registrations(tables["edstays"]), heavy
+    )
     cut = charted.where(log_build.is_late()).selectExpr("activity", "true AS is_cut")
     every_activity = small_table(spark, [(activity,) for activity in ACTIVITIES], "activity string")
     return union_all([*kept, cut, every_activity]).groupBy("activity").agg(
@@ -143,7 +147,8 @@ def discharges_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: read_table(spark, data_dir, name) for name in ("edstays", "diagnosis")}
     discharges = log_build.discharge_events(tables["edstays"])
     heavy = log_build.heavy_stays(tables)
-    return log_build.attach_primary_diagnosis(discharges, tables["diagnosis"], keep_unmatched=True, heavy=heavy).drop("activity")
+    diagnosed = log_build.attach_primary_diagnosis(discharges, tables["diagnosis"], keep_unmatched=True, heavy=heavy)
+    return diagnosed.drop("activity")
 
 
 def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +156,9 @@ def source_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sources(read_sources(spark, data_dir))
 
 
-def merge_stay_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def merge_stay_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Store the stays and apply the revision feed to them, in batches by order of receipt. Returns the result."""
     store = StayStore(spark, f"{output_folder(spark, output_dir, 'revised-stays')}/stays")
     store.reset(read_table(spark, data_dir, "edstays"))

@@ -131,7 +131,7 @@ stays AS (
            max(timestamps) FILTER (activity = 'Discharge from the ED') AS departure
     FROM raw SEMI JOIN valid USING (stay_id) GROUP BY stay_id
 )
-SELECT IF({seconds("arrival", "departure")} <= 30000, IF(acuity_case <= 2, 'Q1', 'Q2'), IF(acuity_case <= 2, 'Q4', 'Q3'))
-           AS zone,
+SELECT IF({seconds("arrival", "departure")} <= 500 * 60,
+          IF(acuity_case <= 2, 'Q1', 'Q2'), IF(acuity_case <= 2, 'Q4', 'Q3')) AS zone,
        count(*) AS n_cases, count(*) / sum(count(*)) OVER () AS share
 FROM stays WHERE acuity_case BETWEEN 1 AND 5 GROUP BY 1"""

@@ -15,7 +15,15 @@ from caseweave.operators.event_log import EventLog, preview
 from caseweave.operators.occupancy import flag_crowded
 from caseweave.operators.percentiles import histogram, known_count, known_mean, summarize, weight_where
 from caseweave.operators.statistics import distribution
-from caseweave.operators.stays import ZONE_COLUMNS, is_triaged, stay_attributes, stay_log, stay_sizes, with_concurrency, zoned_stays
+from caseweave.operators.stays import (
+    ZONE_COLUMNS,
+    is_triaged,
+    stay_attributes,
+    stay_log,
+    stay_sizes,
+    with_concurrency,
+    zoned_stays,
+)
 from caseweave.plans.inputs import locate_log, read_stay_log
 from caseweave.sources.csv import export_csv, read_exported_log
 from caseweave.sources.schemas import require_columns
@@ -39,7 +47,9 @@ def case_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_acuity": cases.first_known(log, "acuity"),
         **stay_attributes(log),
     }
-    stays = cases.case_table(log, **described, duration_s=elapsed(F.min("ts"), F.max("ts")).cast("long"), n_events=F.count("*"))
+    stays = cases.case_table(
+        log, **described, duration_s=elapsed(F.min("ts"), F.max("ts")).cast("long"), n_events=F.count("*")
+    )
     return cases.length_of_stay(stays).select("stay_id", *described, "los_min", "duration_s", "n_events")
 
 
@@ -51,7 +61,9 @@ def acuity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def los_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the length of stay of each acuity and of 'all' triaged stays, with exact percentiles."""
     stays = zoned_stays(read_stay_log(spark, data_dir))
-    lengths = histogram(stays.withColumn("cohort", F.expr("explode(array(string(acuity_case), 'all'))")), "los_min", ["cohort"])
+    lengths = histogram(
+        stays.withColumn("cohort", F.expr("explode(array(string(acuity_case), 'all'))")), "los_min", ["cohort"]
+    )
     percentiles = {f"p{percent}_min": percent / 100 for percent in (25, 50, 75, 95)}
     return summarize(
         lengths,
@@ -93,7 +105,10 @@ def sample_log_to_event_budget(
     event_budget: int = sampling.EVENT_BUDGET,
     seed: int = sampling.SEED,
 ) -> DataFrame:
-    """Store about `event_budget` events of whole stays as `sampled_log`, keeping the acuity mix, and report the draw."""
+    """Store about `event_budget` events of whole stays as `sampled_log`, keeping the acuity mix.
+
+    Returns the size of the draw per acuity.
+    """
     log = read_stay_log(spark, data_dir)
     stays = _sampling_frame(log)
     fraction = sampling.sampling_fraction(stays, event_budget)
@@ -134,10 +149,16 @@ def _export_zones(log: EventLog, stays: DataFrame, output_dir: str) -> DataFrame
 
 def _export_crowding(log: EventLog, stays: DataFrame, output_dir: str) -> DataFrame:
     flagged, threshold = flag_crowded(with_concurrency(stays))
-    events = _export(log, flagged.select("stay_id", *ZONE_COLUMNS, "concurrency", "crowded_flag"), output_dir, "crowding_csv")
+    events = _export(
+        log, flagged.select("stay_id", *ZONE_COLUMNS, "concurrency", "crowded_flag"), output_dir, "crowding_csv"
+    )
     if logger.isEnabledFor(logging.INFO):
         first_rows = preview(log.with_events(events), ["event_id", "stay_id", "concurrency", "crowded_flag"])
-        logger.info("A stay is crowded from %s patients. First rows:\n%s", threshold, first_rows.toPandas().to_string(index=False))
+        logger.info(
+            "A stay is crowded from %s patients. First rows:\n%s",
+            threshold,
+            first_rows.toPandas().to_string(index=False),
+        )
     return events.withColumn("threshold", F.lit(threshold).cast("long"))
 
 
@@ -170,7 +191,9 @@ def _study_stays(log: EventLog, event_budget: int | None, seed: int) -> DataFram
     if event_budget is None:
         return zoned_stays(log)
     stays = _sampling_frame(log)
-    draw = sampling.stratified_case_sample(stays, log.case, "acuity_case", sampling.sampling_fraction(stays, event_budget), seed)
+    draw = sampling.stratified_case_sample(
+        stays, log.case, "acuity_case", sampling.sampling_fraction(stays, event_budget), seed
+    )
     return zoned_stays(cases.select_cases(log, draw.where("sampled")))
 
 

@@ -38,7 +38,8 @@ arcs AS (
 ), {_REPLAY}"""
 
 _TOTALS = "avg(fitness) AS log_fitness, " + ", ".join(
-    f"coalesce(sum({name}), 0)::BIGINT AS total_{name}_tokens" for name in ("missing", "consumed", "remaining", "produced")
+    f"coalesce(sum({name}), 0)::BIGINT AS total_{name}_tokens"
+    for name in ("missing", "consumed", "remaining", "produced")
 )
 
 ALPHA_REPLAY_TOTALS = f"""
@@ -58,7 +59,8 @@ PLACE_DEVIATIONS = f"""
 WITH {CARE_REPLAY},
 places AS (SELECT net, place FROM arcs UNION SELECT net, unnest(['source', 'sink']) FROM nets)
 SELECT net, place, coalesce(sum(missing), 0)::BIGINT AS missing, coalesce(sum(remaining), 0)::BIGINT AS remaining,
-       count(*) FILTER (ledgers.missing > 0) AS cases_missing, count(*) FILTER (ledgers.remaining > 0) AS cases_remaining
+       count(*) FILTER (ledgers.missing > 0) AS cases_missing,
+       count(*) FILTER (ledgers.remaining > 0) AS cases_remaining
 FROM places LEFT JOIN ledgers USING (net, place) GROUP BY 1, 2"""
 
 REPLAY_BY_ACUITY = f"""

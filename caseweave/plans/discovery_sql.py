@@ -25,7 +25,8 @@ effects AS (
     ) GROUP BY ALL
 ),
 pairs AS (
-    SELECT pathway, inputs, members AS outputs FROM effects JOIN sides USING (pathway) WHERE list_has_all(caused, members)
+    SELECT pathway, inputs, members AS outputs
+    FROM effects JOIN sides USING (pathway) WHERE list_has_all(caused, members)
 ),
 places AS (
     SELECT pathway, 'inner' AS kind, inputs, outputs FROM pairs p WHERE NOT EXISTS (

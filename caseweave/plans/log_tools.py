@@ -31,7 +31,9 @@ def log_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
 def log_attributes_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the log's numeric attributes as text, for tools that take only text attributes."""
     numeric = [name for name in LOG_ATTRIBUTES if name in COLUMN_TYPES]
-    return event_log.attributes_as_text(read_table(spark, data_dir, "eventlog").select("event_id", *numeric), keep=["event_id"])
+    return event_log.attributes_as_text(
+        read_table(spark, data_dir, "eventlog").select("event_id", *numeric), keep=["event_id"]
+    )
 
 
 def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,12 @@ def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_simultaneous_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge rows charted at one instant, such as a medicine list, so that they stop inflating loops."""
     return event_log.collapse_simultaneous(read_stay_log(spark, data_dir), "event_id", "name").selectExpr(
-        "event_id", "stay_id", "activity", "ts AS timestamps", "n_rows", "IF(size(name) > 0, array_join(name, '|'), NULL) AS names"
+        "event_id",
+        "stay_id",
+        "activity",
+        "ts AS timestamps",
+        "n_rows",
+        "IF(size(name) > 0, array_join(name, '|'), NULL) AS names",
     )
 
 
@@ -52,7 +59,9 @@ def profile_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report an exported log's patients, stays, events and activities, and its stays' lengths and durations."""
     log = read_stay_log(spark, data_dir)
     sizes = materialize(statistics.case_sizes(log))
-    parts = [statistics.log_summary(log), statistics.events_per_case_stats(sizes), statistics.case_duration_stats(sizes)]
+    parts = [
+        statistics.log_summary(log), statistics.events_per_case_stats(sizes), statistics.case_duration_stats(sizes)
+    ]
     return side_by_side(parts, [])
 
 
@@ -64,4 +73,6 @@ def activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_log_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store mergeable `daily_summaries`, and estimate from them the stays and patients per day, month and overall."""
     daily = sketches.daily_summaries(read_stay_log(spark, data_dir))
-    return sketches.estimate_periods(write_stage(daily, output_folder(spark, output_dir, "log-profile"), "daily_summaries"))
+    return sketches.estimate_periods(
+        write_stage(daily, output_folder(spark, output_dir, "log-profile"), "daily_summaries")
+    )

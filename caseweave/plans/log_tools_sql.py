@@ -14,7 +14,9 @@ WHERE (ts < arrival) IS NOT TRUE"""
 _EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in _TEXTS)
 RELOADED_LOG = f"SELECT * REPLACE ({parsed('timestamps')} AS timestamps, {_EMPTY_AS_NULL}) FROM eventlog"
 
-_AS_TEXT = ", ".join(f"IF({name} = 0, '0', regexp_replace({name}::VARCHAR, '[.]0$', '')) AS {name}" for name in _NUMBERS)
+_AS_TEXT = ", ".join(
+    f"IF({name} = 0, '0', regexp_replace({name}::VARCHAR, '[.]0$', '')) AS {name}" for name in _NUMBERS
+)
 ATTRIBUTES_AS_TEXT = f"""
 SELECT event_id, replace(replace(COLUMNS(* EXCLUDE (event_id)), 'nan', 'NaN'), 'inf', 'Infinity')
 FROM (SELECT event_id, {_AS_TEXT} FROM eventlog)"""

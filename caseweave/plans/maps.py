@@ -20,7 +20,9 @@ from caseweave.sources.tables import table_path
 
 def process_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the patient flow: each start, step and end edge with its frequency and waiting time."""
-    return maps.timed_map(read_stay_log(spark, data_dir)).select(*maps.EDGE, "n", "n_cases", "mean_gap_s", "median_gap_s")
+    return maps.timed_map(read_stay_log(spark, data_dir)).select(
+        *maps.EDGE, "n", "n_cases", "mean_gap_s", "median_gap_s"
+    )
 
 
 def process_map_by_acuity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,9 @@ def approx_transition_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def self_loop_rates_by_acuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give, per acuity, the share of stays and of events in which an activity directly follows itself."""
     rates = maps.self_loop_rate(triaged(read_stay_log(spark, data_dir)), BY_ACUITY)
-    return rates.select(*BY_ACUITY, "activity", "n_cases", "loop_cases", "case_rate", "n_events", "n_loops", "event_rate")
+    return rates.select(
+        *BY_ACUITY, "activity", "n_cases", "loop_cases", "case_rate", "n_events", "n_loops", "event_rate"
+    )
 
 
 def triage_to_discharge_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +75,12 @@ def triage_to_discharge_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare(log: EventLog, stays: DataFrame, attribute: str, a: str, b: str) -> DataFrame:
-    compared = maps.compare_cohorts(filter_cohort(log, stays.select("stay_id", attribute), attribute, [a, b]), attribute, a, b)
-    names = {"share_a": f"share_{a}", "share_b": f"share_{b}", "median_a_s": f"median_{a}_s", "median_b_s": f"median_{b}_s"}
+    compared = maps.compare_cohorts(
+        filter_cohort(log, stays.select("stay_id", attribute), attribute, [a, b]), attribute, a, b
+    )
+    names = {
+        "share_a": f"share_{a}", "share_b": f"share_{b}", "median_a_s": f"median_{a}_s", "median_b_s": f"median_{b}_s"
+    }
     return compared.withColumnsRenamed({old: new.lower() for old, new in names.items()})
 
 
@@ -129,7 +137,9 @@ def treatment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_stay_log(spark, data_dir)
     stays = activity_case_attribute(log, TRIAGE, "acuity").where(is_triaged())
     cycles = materialize(timing.cycles(log.join_cases(stays), DISPENSATION, VITAL_CHECK, BY_ACUITY))
-    lengths = summarize(histogram(cycles, "cycle_s", BY_ACUITY), BY_ACUITY, {"median_cycle_s": 0.5}, known_count().alias("n_cycles"))
+    lengths = summarize(
+        histogram(cycles, "cycle_s", BY_ACUITY), BY_ACUITY, {"median_cycle_s": 0.5}, known_count().alias("n_cycles")
+    )
     return (
         stays.groupBy(*BY_ACUITY)
         .agg(F.count("*").alias("n_cases"))
@@ -142,7 +152,9 @@ def treatment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_first_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per acuity the wait from arrival to the first event of every other activity."""
     log = read_stay_log(spark, data_dir)
-    waits = timing.first_waits(log.join_cases(zoned_stays(log).select("stay_id", "arrival", *BY_ACUITY)), "arrival", BY_ACUITY)
+    waits = timing.first_waits(
+        log.join_cases(zoned_stays(log).select("stay_id", "arrival", *BY_ACUITY)), "arrival", BY_ACUITY
+    )
     groups = [*BY_ACUITY, "activity"]
     percentiles = {"median_wait_min": 0.5, "p90_wait_min": 0.9}
     summary = summarize(histogram(waits, "wait_min", groups), groups, percentiles, known_count().alias("n_cases"))

@@ -16,7 +16,9 @@ from caseweave.sources.tables import read_table
 def _visits(spark: SparkSession, data_dir: str, *ids: str) -> DataFrame:
     """Each stay's times and these ids. Where its events disagree on an id, the lowest counts."""
     lowest = {name: F.min(name) for name in ids}
-    return materialize(case_table(read_stay_log(spark, data_dir), **lowest, arrival=earliest(ENTER), departure=latest(DISCHARGE)))
+    return materialize(
+        case_table(read_stay_log(spark, data_dir), **lowest, arrival=earliest(ENTER), departure=latest(DISCHARGE))
+    )
 
 
 def return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,9 @@ def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def vitals_around_dispensation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every dispensation with the heart rate at the nearest vital-sign checks before and after it."""
     doses = timed_chart(read_table(spark, data_dir, "pyxis")).groupBy("stay_id", "ts").agg(F.count("*").alias("n_rows"))
-    checks = timed_chart(read_table(spark, data_dir, "vitalsign")).groupBy("stay_id", "ts").agg(F.max("heartrate").alias("heartrate"))
+    checks = timed_chart(read_table(spark, data_dir, "vitalsign")).groupBy("stay_id", "ts").agg(
+        F.max("heartrate").alias("heartrate")
+    )
     return nearest_readings(doses, checks, ["stay_id"]).selectExpr(
         "stay_id",
         "ts AS dispensed_at",

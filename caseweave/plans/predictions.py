@@ -36,7 +36,9 @@ def _fit_and_score(stays: DataFrame, outcome: str, output_dir: str) -> DataFrame
     return score_stays(stays, model)
 
 
-def predict_admission(spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: str = TEST_FROM) -> DataFrame:
+def predict_admission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: str = TEST_FROM
+) -> DataFrame:
     """Predict at triage the probability that a patient will be admitted."""
     admitted = (F.col("disposition_case") == "ADMITTED").alias("admitted")
     stays = triage_table(read_stay_log(spark, data_dir)).select("*", _split("arrival", test_from), admitted)
@@ -62,7 +64,9 @@ def predict_remaining_time(
     log = read_stay_log(spark, data_dir)
     running = log.join_cases(case_intervals(log, ENTER, DISCHARGE)).where(F.expr("ts >= arrival AND ts < departure"))
     remaining = elapsed(F.col("ts"), F.col("departure"), "minute").alias("remaining_min")
-    events = materialize(with_progress(running).select("event_id", "stay_id", _split("arrival", test_from), remaining, *PROGRESS_STATE))
+    events = materialize(
+        with_progress(running).select("event_id", "stay_id", _split("arrival", test_from), remaining, *PROGRESS_STATE)
+    )
     model = state_models.fit_median(events.where("split = 'train'"), PROGRESS_STATE, "remaining_min", min_examples=100)
     stored = write_stage(model, output_folder(spark, output_dir, "remaining-time"), "model")
     scored = state_models.predict(events, stored, PROGRESS_STATE, default=0.0)
@@ -80,7 +84,8 @@ def predict_next_activity(
     steps = materialize(steps.select("step_id", _split("started_at", test_from), "next_activity", *state))
     model = state_models.fit_commonest(steps.where("split = 'train'"), state, "next_activity")
     stored = write_stage(model, output_folder(spark, output_dir, "next-activity"), "model")
-    return state_models.predict(steps, stored, state, default="").drop(*state).withColumnRenamed("prediction", "predicted")
+    scored = state_models.predict(steps, stored, state, default="")
+    return scored.drop(*state).withColumnRenamed("prediction", "predicted")
 
 
 def cluster_cases(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -20,11 +20,17 @@ def trace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct trace with its frequency, rank and cumulative coverage."""
     ranked = traces.rank_variants(traces.variants(traces.traces(read_stay_log(spark, data_dir))))
     return ranked.selectExpr(
-        "variant", "n_cases", "n_cases / total_cases AS share", "variant_rank", "covered / total_cases AS cumulative_share"
+        "variant",
+        "n_cases",
+        "n_cases / total_cases AS share",
+        "variant_rank",
+        "covered / total_cases AS cumulative_share",
     )
 
 
-def approx_frequent_variants(spark: SparkSession, data_dir: str, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
+def approx_frequent_variants(
+    spark: SparkSession, data_dir: str, min_share: float = 0.005, error: float = 0.001
+) -> DataFrame:
     """Find the variants that hold at least `min_share` of the stays, with estimated counts."""
     return traces.frequent_variants(read_stay_log(spark, data_dir), min_share, error)
 
@@ -37,7 +43,9 @@ def variant_coverage_filter(spark: SparkSession, data_dir: str, coverage: float
 
 def nearest_frequent_variant(spark: SparkSession, data_dir: str, n_prototypes: int = 20) -> DataFrame:
     """Group the long tail of stays by the frequent variant that each most resembles."""
-    return traces.nearest_prototypes(read_stay_log(spark, data_dir), n_prototypes).select("stay_id", "prototype_rank", "distance")
+    return traces.nearest_prototypes(read_stay_log(spark, data_dir), n_prototypes).select(
+        "stay_id", "prototype_rank", "distance"
+    )
 
 
 def filter_activities(spark: SparkSession, data_dir: str, labels: Sequence[str] = MILESTONES) -> DataFrame:

@@ -31,7 +31,9 @@ def _cluster_profiles(profiles: DataFrame, counts: list[str], k: int, seed: int)
     # On rare starts a cluster ends up empty; another start cures that.
     for attempt in range(ATTEMPTS):
         k_means = KMeans(k=k, initMode="random", seed=seed + attempt, maxIter=100, tol=0.01, weightCol="n_cases")
-        clustered = materialize(k_means.fit(points).transform(points).select(*counts, F.col("prediction").alias("cluster")))
+        clustered = materialize(
+            k_means.fit(points).transform(points).select(*counts, F.col("prediction").alias("cluster"))
+        )
         if clustered.select("cluster").distinct().count() == k:
             return clustered
     raise RuntimeError(f"k-means left a cluster empty in each of {ATTEMPTS} attempts")

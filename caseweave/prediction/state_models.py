@@ -7,13 +7,13 @@ prediction of the deepest part that the model knows, so unseen states fall back
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseweave.operators.skew import fits_broadcast, salted_join
 
 
-def _counts_by_depth(examples: DataFrame, state: Sequence[str], outcome) -> DataFrame:
+def _counts_by_depth(examples: DataFrame, state: Sequence[str], outcome: Column) -> DataFrame:
     """How often each outcome followed each leading part of a state. Rows are counted before they are repeated."""
     counts = examples.groupBy(*state, outcome.alias("outcome")).count()
     deepened = counts.withColumn("depth", F.explode(F.lit(list(range(len(state) + 1)))))
@@ -22,7 +22,8 @@ def _counts_by_depth(examples: DataFrame, state: Sequence[str], outcome) -> Data
 
 def fit_commonest(examples: DataFrame, state: Sequence[str], outcome: str) -> DataFrame:
     """A model that predicts each state's most frequent outcome, the lowest one in a tie."""
-    counts = _counts_by_depth(examples, state, F.col(outcome)).groupBy("depth", *state, "outcome").agg(F.sum("count").alias("n"))
+    by_depth = _counts_by_depth(examples, state, F.col(outcome))
+    counts = by_depth.groupBy("depth", *state, "outcome").agg(F.sum("count").alias("n"))
     commonest = F.min_by("outcome", F.struct(-F.col("n"), "outcome"))
     return counts.groupBy("depth", *state).agg(commonest.alias("prediction"), F.sum("n").alias("n_examples"))
 
@@ -39,7 +40,7 @@ def fit_median(examples: DataFrame, state: Sequence[str], outcome: str, min_exam
     return medians.where((F.col("n_examples") >= min_examples) | (F.col("depth") == 0))
 
 
-def predict(rows: DataFrame, model: DataFrame, state: Sequence[str], default) -> DataFrame:
+def predict(rows: DataFrame, model: DataFrame, state: Sequence[str], default: str | float) -> DataFrame:
     """Add a stored model's `prediction`; `default` stands in if the model saw no examples at all."""
     is_small = fits_broadcast(model)
     scored = rows

@@ -41,7 +41,9 @@ def triage_table(log: EventLog) -> DataFrame:
         at_door=on_first(log, ENTER, F.struct("gender", "arrival_transport")),
         at_triage=on_first(log, TRIAGE, F.struct(*VITALS, "pain", "chiefcomplaint")),
     )
-    return length_of_stay(stays.where("arrival IS NOT NULL").select("*", "at_door.*", "at_triage.*").drop("at_door", "at_triage"))
+    return length_of_stay(
+        stays.where("arrival IS NOT NULL").select("*", "at_door.*", "at_triage.*").drop("at_door", "at_triage")
+    )
 
 
 def _with_features(stays: DataFrame) -> DataFrame:
@@ -55,7 +57,9 @@ def _with_features(stays: DataFrame) -> DataFrame:
     words = r"regexp_extract_all(lower(coalesce(chiefcomplaint, '')), r'\p{L}+', 0)"
     names = [f"_number_{index}" for index in range(len(numbers))]
     encoded = stays.selectExpr(
-        "*", f"array({', '.join(categories)}) || {words} AS _tokens", *[f"{sql} AS {name}" for sql, name in zip(numbers, names)]
+        "*",
+        f"array({', '.join(categories)}) || {words} AS _tokens",
+        *[f"{sql} AS {name}" for sql, name in zip(numbers, names)],
     )
     hashed = HashingTF(inputCol="_tokens", outputCol="_hashed", numFeatures=TOKEN_SLOTS, binary=True).transform(encoded)
     return VectorAssembler(inputCols=[*names, "_hashed"], outputCol="features").transform(hashed)
@@ -70,7 +74,9 @@ def fit_triage_model(stays: DataFrame, outcome: str) -> GeneralizedLinearRegress
     examples = stays.where(F.col(outcome).isNotNull()).unionByName(prior, allowMissingColumns=True)
     labelled = _with_features(examples).select("features", F.col(outcome).cast("double").alias("label"))
     # With this few features, reweighted least squares needs a handful of passes where L-BFGS needs dozens.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=L2_PENALTY, tol=1e-3, predictionCol="probability")
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=L2_PENALTY, tol=1e-3, predictionCol="probability"
+    )
     return regression.fit(materialize(labelled))
 
 

@@ -1,6 +1,6 @@
 """CSV files as databases and process-map viewers exchange them: a header, doubled quotes, no trimming."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ from caseweave.sources.versions import WRITE_MARKER, new_version
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -41,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_sep: str
     return rows.withColumns({field.name: _whole_number(field) for field in whole})
 
 
-def _whole_number(field: T.StructField):
+def _whole_number(field: T.StructField) -> Column:
     text, kind = f"`{field.name}`", field.dataType.simpleString()
     return F.expr(f"CAST(IF(contains({text}, '.'), regexp_replace({text}, '[.]0*$', ''), {text}) AS {kind})")
 

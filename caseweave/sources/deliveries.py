@@ -101,8 +101,12 @@ def load_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
     targets[QUARANTINE] = parsed.where(~loaded).select(
         "line_id", "table_name", "file_name", "line_no", "line", F.col("status").alias("reason")
     )
-    stored = run_concurrently({name: partial(_append_new_lines, rows, output_dir, name) for name, rows in targets.items()})
+    stored = run_concurrently(
+        {name: partial(_append_new_lines, rows, output_dir, name) for name, rows in targets.items()}
+    )
 
     parts = [stored[QUARANTINE].withColumnRenamed("reason", "status")]
-    parts += [stored[table].selectExpr("*", f"'{table}' AS table_name", "'loaded' AS status") for table in SOURCE_COLUMNS]
+    parts += [
+        stored[table].selectExpr("*", f"'{table}' AS table_name", "'loaded' AS status") for table in SOURCE_COLUMNS
+    ]
     return union_all(parts).select("line_id", "table_name", "status", *RECORD_SCHEMA.names)

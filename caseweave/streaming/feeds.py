@@ -33,7 +33,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: in
 
 
 def _drain(writer: DataStreamWriter, output_dir: str, name: str) -> None:
-    writer.option("checkpointLocation", f"{output_dir}/_checkpoints/{name}").trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/_checkpoints/{name}")
+    query.awaitTermination()
 
 
 def for_each_batch(stream: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -62,7 +63,9 @@ def record_events(batch: DataFrame, batch_id: int, folder: str, case: Sequence[s
     state value per case, so that a case of any length stays spread over tasks. Events have a unique id,
     and the last case column is a number.
     """
-    new = materialize(batch.withColumns({"case_block": F.shiftright(case[-1], CASE_BLOCK_BITS), "batch": F.lit(batch_id)}))
+    new = materialize(
+        batch.withColumns({"case_block": F.shiftright(case[-1], CASE_BLOCK_BITS), "batch": F.lit(batch_id)})
+    )
     new.sortWithinPartitions("case_block").write.parquet(folder, mode="append")
     if batch_id == 0:
         return new.limit(0), new

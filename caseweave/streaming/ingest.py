@@ -35,7 +35,9 @@ def stream_log_ingest(
     )
     identity = ["event_id", "stay_id", "activity"]
     accepted = stored["log"].selectExpr(*identity, "timestamps", "event_date", "'stored' AS status")
-    return accepted.unionByName(stored["quarantine"].selectExpr(*identity, "reason AS status"), allowMissingColumns=True)
+    return accepted.unionByName(
+        stored["quarantine"].selectExpr(*identity, "reason AS status"), allowMissingColumns=True
+    )
 
 
 def stream_chart_events(

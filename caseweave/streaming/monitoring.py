@@ -22,7 +22,9 @@ def _slot(seconds: int) -> Column:
 def _followup(dispensed_at: Column) -> Column:
     checks = F.filter("checks", lambda check: (check > dispensed_at) & (check <= shift_time(dispensed_at, FOLLOWUP_S)))
     return F.struct(
-        dispensed_at.alias("dispensed_at"), F.size(checks).cast("long").alias("n_checks"), F.array_min(checks).alias("first_check_at")
+        dispensed_at.alias("dispensed_at"),
+        F.size(checks).cast("long").alias("n_checks"),
+        F.array_min(checks).alias("first_check_at"),
     )
 
 
@@ -42,7 +44,9 @@ def stream_dispensation_followup(
         checks.select("stay_id", F.explode(F.array(slot - 1, slot)).alias("slot"), F.col("ts").alias("check")),
         allowMissingColumns=True,
     )
-    slots = both.groupBy("stay_id", "slot").agg(F.collect_set("dose").alias("doses"), F.collect_set("check").alias("checks"))
+    slots = both.groupBy("stay_id", "slot").agg(
+        F.collect_set("dose").alias("doses"), F.collect_set("check").alias("checks")
+    )
     followups = slots.select("stay_id", F.inline(F.transform("doses", _followup)))
     return upsert_into_table(followups, output_dir, "followups", ["stay_id", "dispensed_at"])
 

@@ -60,5 +60,7 @@ def stream_conformance_alerts(
         alerts.replace(violations, batch_id, keys=new.select("stay_id").distinct())
 
     events = stay_log(read_feed(spark, data_dir, "eventlog", files_per_batch)).events
-    for_each_batch(events.selectExpr("event_id", "stay_id", "activity", "ts AS timestamps"), output_dir, "alerts", update_alerts)
+    for_each_batch(
+        events.selectExpr("event_id", "stay_id", "activity", "ts AS timestamps"), output_dir, "alerts", update_alerts
+    )
     return alerts.read()

@@ -22,7 +22,10 @@ FROM log WHERE ts IS NOT NULL GROUP BY ALL"""
 
 CASE_STATES = f"""
 WITH {STAY_LOG},
-newest AS (SELECT stay_id, max(ts) AS last_time, arg_max(activity, pos) AS last_activity FROM trace WHERE ts IS NOT NULL GROUP BY 1)
+newest AS (
+    SELECT stay_id, max(ts) AS last_time, arg_max(activity, pos) AS last_activity
+    FROM trace WHERE ts IS NOT NULL GROUP BY 1
+)
 SELECT stay_id, n_events, arrival, departure, acuity_case, last_time, last_activity,
        CASE WHEN departure IS NOT NULL THEN 'discharged' WHEN arrival IS NULL THEN 'unknown'
             WHEN last_time > arrival + INTERVAL 500 MINUTE THEN 'overdue' ELSE 'open' END AS status
@@ -39,7 +42,8 @@ PATHWAY_MAPS = f"WITH {PATHWAY_LOG} SELECT * FROM follows"
 CONFORMANCE_ALERTS = f"""
 WITH {CARE_REPLAY}
 SELECT net, stay_id, event_id, activity, pos AS position
-FROM (SELECT net, stay_id, min(pos) AS pos FROM tokens WHERE balance < 0 GROUP BY ALL) JOIN trace USING (stay_id, pos)"""
+FROM (SELECT net, stay_id, min(pos) AS pos FROM tokens WHERE balance < 0 GROUP BY ALL)
+JOIN trace USING (stay_id, pos)"""
 
 DISPENSATION_FOLLOWUPS = f"""
 SELECT d.stay_id, d.ts AS dispensed_at, count(DISTINCT c.ts) AS n_checks, min(c.ts) AS first_check_at
@@ -53,4 +57,5 @@ WITH marked AS (
     FROM {timed_chart("vitalsign")}
 )
 SELECT stay_id, first_at, max(ts) AS last_at, count(*) AS n_checks, max(heartrate) AS max_heartrate
-FROM (SELECT *, max(IF(opens, ts, NULL)) OVER (PARTITION BY stay_id ORDER BY ts) AS first_at FROM marked) GROUP BY 1, 2"""
+FROM (SELECT *, max(IF(opens, ts, NULL)) OVER (PARTITION BY stay_id ORDER BY ts) AS first_at FROM marked)
+GROUP BY 1, 2"""

@@ -35,7 +35,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (
+            math.isnan(actual) and math.isnan(expected)
+        )
     return actual == expected
 
 
@@ -52,14 +54,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Equal in column names, types and rows."""
     expected = run_sql(data_dir, sql)
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert result.schema.simpleString() == schema.simpleString(), f"{result.schema.simpleString()} != {schema.simpleString()}"
+    got, wanted = result.schema.simpleString(), schema.simpleString()
+    assert got == wanted, f"got {got}, expected {wanted}"
     assert_same_rows(result, as_rows(expected))
 
 
 def stay_traces(data_dir: str, stays: str = "stays") -> dict[int, list[str]]:
     """The trace of each of the 'stays', or of the 'triaged' ones, by stay id."""
-    sql = f"WITH {STAY_LOG} SELECT stay_id, list(activity ORDER BY pos) FROM trace SEMI JOIN {stays} USING (stay_id) GROUP BY 1"
-    return dict(as_rows(run_sql(data_dir, sql)))
+    sql = f"SELECT stay_id, list(activity ORDER BY pos) FROM trace SEMI JOIN {stays} USING (stay_id) GROUP BY 1"
+    return dict(as_rows(run_sql(data_dir, f"WITH {STAY_LOG} {sql}")))
 
 
 def log_of(spark: SparkSession, traces_by_process: dict[str, Sequence[Sequence[str]]]) -> EventLog:

@@ -19,7 +19,9 @@ BIG_ID = 2**60
 SPRING_NIGHT = datetime.datetime(2024, 3, 10, 1, 0)
 
 # Deliberately unreadable times and awkward values.
-BAD_TIMES = [None, "", "2024", "2024-02-30", " 2024-03-10", "2024-03-10T01:00:00", "2024-03-10 24:00:00", "2024-03-10\n"]
+BAD_TIMES = [
+    None, "", "2024", "2024-02-30", " 2024-03-10", "2024-03-10T01:00:00", "2024-03-10 24:00:00", "2024-03-10\n"
+]
 TEXTS = [None, "", " padded ", "007", 'say "ah", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "é€😀", "HOME"]
 DOUBLES = [None, 0.0, -0.0, 0.5, 37.0, 98.6, 986.0, float("nan"), float("inf"), float("-inf")]
 
@@ -89,7 +91,9 @@ class MessyRows:
             "stay_revisions": self.with_repeats([self.revision(number) for number in range(30)]),
             "eventlog": self.event_log(),
             "care_steps": self.care_steps(),
-            "care_nets": [dict(zip(SCHEMAS["care_nets"].names, (number, *row))) for number, row in enumerate(transitions)],
+            "care_nets": [
+                dict(zip(SCHEMAS["care_nets"].names, (number, *row))) for number, row in enumerate(transitions)
+            ],
             "events": self.with_repeats([self.user_event() for _ in range(150)]),
             "source_lines": [],
         }
@@ -152,7 +156,8 @@ class MessyRows:
             plan += [(self.pick(*labels), start - 1, max(start, end) + 1) for _ in range(n_others)]
             for activity, first, last in plan:
                 outcome = self.pick("HOME", "HOME", "ADMITTED", "ADMITTED", "home", None)
-                events.append(self.row("eventlog", **ids, activity=activity, timestamps=self.time_text(first, last), disposition=outcome))
+                time = self.time_text(first, last)
+                events.append(self.row("eventlog", **ids, activity=activity, timestamps=time, disposition=outcome))
                 if stay == 7 and activity == TRIAGE:
                     events[-1]["acuity"] = 2
         numbered = [{**event, "event_id": BIG_ID + number} for number, event in enumerate(self.with_repeats(events))]
@@ -167,7 +172,9 @@ class MessyRows:
                 "pathway": pathway,
                 "case_id": case % 30,
                 "activity": activity,
-                "ts": self.pick(None, *[self.time(0, 20)] * 9) if pathway == "noisy" else self.time(3 * index, 3 * index + 2),
+                "ts": self.pick(None, *[self.time(0, 20)] * 9)
+                if pathway == "noisy"
+                else self.time(3 * index, 3 * index + 2),
             }
             for case, (pathway, trace) in enumerate(traces)
             for index, activity in enumerate(trace)

@@ -130,7 +130,8 @@ def test_comparison_reports_what_cannot_be_aligned(spark):
     }
     rows = {row.net: row for row in compare_models(log_of(spark, {"p": ["ab", "abb"]}), nets).collect()}
     dead, flooding = rows["no run"], rows["floods its sink"]
-    assert (dead.failed_traces, dead.alignment_fitness, dead.sync_moves, dead.n_events, dead.missing) == (2, None, 0, 5, 3)
+    assert (dead.failed_traces, dead.alignment_fitness, dead.sync_moves) == (2, None, 0)
+    assert (dead.n_events, dead.missing) == (5, 3)
     assert (flooding.failed_traces, flooding.sync_moves, flooding.log_moves) == (0, 4, 1)
     assert flooding.alignment_fitness == pytest.approx((1 + 0.8) / 2)
 

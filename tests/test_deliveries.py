@@ -49,7 +49,9 @@ def read_line(table: str, line: str) -> tuple[str, dict]:
         if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text):
             return "bad_number", {}
         record[name] = float(text) if kind == "double" else int(Decimal(text))
-        if kind in BITS and (record[name] != Decimal(text) or not -(2 ** (BITS[kind] - 1)) <= record[name] < 2 ** (BITS[kind] - 1)):
+        if kind in BITS and (
+            record[name] != Decimal(text) or not -(2 ** (BITS[kind] - 1)) <= record[name] < 2 ** (BITS[kind] - 1)
+        ):
             return "bad_number", {}
     return "loaded", record
 
@@ -94,7 +96,9 @@ def test_each_kind_of_fault(spark):
 def test_random_records(spark):
     draw = random.Random(0)
     good = ["", "1", "-7", '"3"', "4.000", "007"]
-    odd = ['""', '"a,b"', '"x""y"', '"\n"', "1.5", "1e3", "+1", ".5", "5.", " ", '"', 'a"', "é😀", "1\n", "9" * 19, "a,b"]
+    odd = [
+        '""', '"a,b"', '"x""y"', '"\n"', "1.5", "1e3", "+1", ".5", "5.", " ", '"', 'a"', "é😀", "1\n", "9" * 19, "a,b"
+    ]
     lines = []
     for number in range(3_000):
         table = draw.choice([*SOURCE_COLUMNS, "Triage"])
@@ -105,7 +109,11 @@ def test_random_records(spark):
 
 
 def test_a_rerun_loads_only_new_lines(spark, tmp_path):
-    first = [(1, "diagnosis", "a.csv", 1, "header"), (2, "diagnosis", "a.csv", 2, "1,2,1,x,9,t"), (3, "pyxis", "b.csv", 7, "1")]
+    first = [
+        (1, "diagnosis", "a.csv", 1, "header"),
+        (2, "diagnosis", "a.csv", 2, "1,2,1,x,9,t"),
+        (3, "pyxis", "b.csv", 7, "1"),
+    ]
     both = [*first, (4, "diagnosis", "c.csv", 2, "1,2,1,x,9,t")]
     load_deliveries(delivery(spark, first), str(tmp_path))
     assert_same_rows(load_deliveries(delivery(spark, both), str(tmp_path)), expected_rows(both))

@@ -31,7 +31,8 @@ def random_logs(seed: int) -> dict[str, list[list[str]]]:
     draw = random.Random(seed)
     return {
         f"log {number}": [
-            draw.choices("abcdef"[: 2 + number % 5], k=draw.choice([1, 2, 3, 4, 5, 16])) for _ in range(draw.randint(1, 4))
+            draw.choices("abcdef"[: 2 + number % 5], k=draw.choice([1, 2, 3, 4, 5, 16]))
+            for _ in range(draw.randint(1, 4))
         ]
         for number in range(150)
     }
@@ -48,7 +49,11 @@ def mined_trees(spark, logs) -> dict:
 
 def test_all_miners_explain_the_textbook_log(spark):
     log = log_of(spark, {"p": TEXTBOOK})
-    mined = {"alpha": discover_alpha(log), "heuristics": heuristics.discover_heuristics(log), "inductive": tree_net(discover_inductive(log))}
+    mined = {
+        "alpha": discover_alpha(log),
+        "heuristics": heuristics.discover_heuristics(log),
+        "inductive": tree_net(discover_inductive(log)),
+    }
     nets = {name: collect_net(transitions) for name, transitions in mined.items()}
     assert_same_rows(compare_models(log, nets).select("replay_fitness", "alignment_fitness"), [(1.0, 1.0)] * 3)
     words = [word for length in range(5) for word in product("abcde", repeat=length)]
@@ -88,7 +93,11 @@ def test_alpha_places_are_the_maximal_pairs(spark):
     for name, traces in logs.items():
         follows = {edge for trace in traces for edge in pairwise(trace)}
         sides = [set(side) for side in subsets(set().union(*traces)) if not follows & set(product(side, side))]
-        pairs = [(a, b) for a, b in product(sides, sides) if set(product(a, b)) <= follows and not follows & set(product(b, a))]
+        pairs = [
+            (a, b)
+            for a, b in product(sides, sides)
+            if set(product(a, b)) <= follows and not follows & set(product(b, a))
+        ]
         maximal = [(a, b) for a, b in pairs if sum(a <= wider_a and b <= wider_b for wider_a, wider_b in pairs) == 1]
         expected += [(name, "inner", sorted(a), sorted(b)) for a, b in maximal]
     assert_same_rows(alpha_places(edge_counts(log_of(spark, logs), BY), BY).where("kind = 'inner'"), expected)
@@ -143,7 +152,9 @@ def _allowed_operators(traces: list[list[str]]) -> set[str]:
             "xor": not edges & (onward | back),
             "seq": onward <= paths and not back & paths,
             "and": onward | back <= edges and all(part & side for part in (first, second) for side in (starts, ends)),
-            "loop": starts | ends <= first and edges & (onward | back) == {*product(ends, entered), *product(left, starts)},
+            "loop": starts | ends <= first and edges & (onward | back) == {
+                *product(ends, entered), *product(left, starts)
+            },
         }
         allowed |= {operator for operator, is_cut in holds.items() if is_cut}
     return allowed
@@ -153,7 +164,9 @@ def test_the_first_possible_cut_is_taken():
     for traces in chain.from_iterable(random_logs(seed).values() for seed in range(20)):
         cut = find_cut({edge for trace in traces for edge in pairwise(["|", *trace, "|"])})
         allowed = _allowed_operators(traces)
-        assert (cut and cut[0]) == next((operator for operator in ("xor", "seq", "and", "loop") if operator in allowed), None)
+        assert (cut and cut[0]) == next(
+            (operator for operator in ("xor", "seq", "and", "loop") if operator in allowed), None
+        )
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
@@ -175,7 +188,7 @@ def test_heuristics_nets_of_clean_workflows_have_their_parallel_branches(spark,
     transitions = discovery.discover_heuristics_per_pathway(spark, medium_dir)
     places = {side: F.from_json(side, "array<string>") for side in ("inputs", "outputs")}
     net = collect_nets(transitions.withColumns({"net": F.col("pathway"), **places}))["lab_order"]
-    sql = "SELECT DISTINCT list(activity ORDER BY ts, step_id) FROM care_steps WHERE pathway = 'lab_order' GROUP BY case_id"
+    sql = "SELECT list(activity ORDER BY ts, step_id) FROM care_steps WHERE pathway = 'lab_order' GROUP BY case_id"
     assert any(len(transition.outputs) > 1 for transition in net.transitions) and can_be_aligned(net)
     assert all(best_alignment(net, trace)[0] == 0 for (trace,) in as_rows(run_sql(medium_dir, sql)))
 
@@ -195,7 +208,9 @@ def test_discovery_jobs_return_the_net_they_store(spark, small_dir, tmp_path, jo
     assert can_be_aligned(net)
     assert net.labels == sorted(set().union(*stay_traces(small_dir, "triaged").values()))
     assert sorted(row.name for row in elements if row.element == "place") == sorted(net.places)
-    assert sum(row.element == "arc" for row in elements) == sum(len(step.inputs + step.outputs) for step in net.transitions)
+    assert sum(row.element == "arc" for row in elements) == sum(
+        len(step.inputs + step.outputs) for step in net.transitions
+    )
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
@@ -218,7 +233,8 @@ def test_mining_study(spark, request, tables, tmp_path):
         assert row.alignment_fitness == pytest.approx(sum(fitness) / len(traces))
         assert row.sync_moves + row.log_moves == row.n_events
     best, alpha = scores["inductive"], scores["alpha"]
-    assert (best.replay_fitness, best.alignment_fitness, best.missing, best.remaining, best.log_moves) == (1, 1, 0, 0, 0)
+    assert best.replay_fitness == best.alignment_fitness == 1
+    assert best.missing == best.remaining == best.log_moves == 0
     replayed = (alpha.num_traces, alpha.replay_fitness, alpha.missing, alpha.consumed, alpha.remaining, alpha.produced)
     assert_same_rows(conformance.alpha_replay_fitness(spark, data_dir), [replayed])
     assert_matches_sql(read_stage(spark, tmp_path, "heuristics/dependency_graph"), data_dir, DEPENDENCY_GRAPH)

@@ -28,7 +28,9 @@ def test_distinct_counts_per_period(spark, data_dir, tmp_path):
     FROM (SELECT *, unnest([strftime(ts, '%Y-%m-%d'), strftime(ts, '%Y-%m'), 'all']) AS period FROM log)
     WHERE ts IS NOT NULL GROUP BY 1"""
     exact = {period: counts for period, *counts in as_rows(run_sql(data_dir, sql))}
-    estimated = {period: counts for period, *counts in as_rows(log_tools.approx_log_profile(spark, data_dir, str(tmp_path)))}
+    estimated = {
+        period: counts for period, *counts in as_rows(log_tools.approx_log_profile(spark, data_dir, str(tmp_path)))
+    }
     assert estimated.keys() == exact.keys()
     for period, counts in estimated.items():
         assert counts[0] == exact[period][0]
@@ -53,9 +55,12 @@ def test_gap_quantiles(spark, data_dir):
 def test_frequent_variants(spark, data_dir):
     exact = Counter(map(",".join, stay_traces(data_dir).values()))
     rows = as_rows(variants.approx_frequent_variants(spark, data_dir))
-    assert {variant for variant, n in exact.items() if n >= 0.005 * exact.total()} <= {variant for variant, _, _ in rows}
+    assert {variant for variant, n in exact.items() if n >= 0.005 * exact.total()} <= {
+        variant for variant, _, _ in rows
+    }
     for variant, estimate, total in rows:
-        assert total == exact.total() and exact[variant] >= 0.004 * total and abs(estimate - exact[variant]) <= 0.001 * total
+        assert total == exact.total() and exact[variant] >= 0.004 * total
+        assert abs(estimate - exact[variant]) <= 0.001 * total
 
 
 def test_frequent_variants_among_more_than_a_sketch_holds(spark, tight_limits):

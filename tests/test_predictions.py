@@ -55,7 +55,9 @@ def test_every_row_gets_its_label_and_a_prediction(spark, request, tight_limits,
         assert isinstance(prediction, str) or 0 <= prediction < float("inf")
 
 
-@pytest.mark.parametrize("job, outcome", [(predictions.predict_admission, "admitted"), (predictions.predict_prolonged_stay, "prolonged")])
+@pytest.mark.parametrize(
+    "job, outcome", [(predictions.predict_admission, "admitted"), (predictions.predict_prolonged_stay, "prolonged")]
+)
 def test_triage_models_rank_held_out_stays(spark, medium_dir, job, outcome):
     held_out = to_pandas(job(spark, medium_dir).where(f"split = 'test' AND {outcome} IS NOT NULL"))
     positive, negative = (held_out.probability[held_out[outcome] == label].to_numpy() for label in (True, False))
@@ -76,7 +78,8 @@ def test_next_activity_beats_the_commonest_successor(spark, medium_dir, tmp_path
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     commonest = train.groupby(["pathway", "activity"]).next_activity.agg(lambda seen: seen.mode()[0]).rename("baseline")
     test = test.join(commonest, on=["pathway", "activity"])
-    assert (test.predicted == test.next_activity).mean() >= (test.baseline.fillna("") == test.next_activity).mean() + 0.03
+    baseline = (test.baseline.fillna("") == test.next_activity).mean()
+    assert (test.predicted == test.next_activity).mean() >= baseline + 0.03
     assert set(scored.predicted) <= set(train.next_activity)
 
     # The stored model predicts the same for cases that are still running, so it has used no later step.
@@ -96,10 +99,18 @@ def test_a_stored_triage_model_scores_new_stays(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize("job", list(KNOWN_COLUMNS)[:3], ids=lambda job: job.__name__)
 def test_outcomes_of_held_out_stays_change_no_prediction(spark, small_dir, tmp_path, job):
-    held_out = {stay for (stay,) in as_rows(run_sql(small_dir, f"WITH {STAY_LOG} SELECT stay_id FROM stays WHERE arrival >= '2024-03-01'"))}
+    held_out = {
+        stay
+        for (stay,) in as_rows(
+            run_sql(small_dir, f"WITH {STAY_LOG} SELECT stay_id FROM stays WHERE arrival >= '2024-03-01'")
+        )
+    }
     ending = {"disposition": "ADMITTED", "timestamps": str(datetime.date(2024, 6, 1)), "hadm_id": 1}
     events = pq.read_table(f"{small_dir}/eventlog.parquet").to_pylist()
-    altered = [{**event, **ending} if event["stay_id"] in held_out and event["activity"] == DISCHARGE else event for event in events]
+    altered = [
+        {**event, **ending} if event["stay_id"] in held_out and event["activity"] == DISCHARGE else event
+        for event in events
+    ]
     write_table(tmp_path, "eventlog", altered)
     before, after = ({row[0]: row[-1] for row in as_rows(job(spark, folder))} for folder in (small_dir, str(tmp_path)))
     shared = before.keys() & after.keys()

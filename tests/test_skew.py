@@ -88,7 +88,9 @@ def test_percentiles_are_exact_among_many_close_values(spark):
     }
     fractions = {f"p{index}": q for index, q in enumerate([0.0, 0.25, 0.5, 0.9, 0.999, 1.0])}
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None]]
-    summary = summarize(histogram(small_table(spark, rows, "name string, x double"), "x", ["name"]), ["name"], fractions)
+    summary = summarize(
+        histogram(small_table(spark, rows, "name string, x double"), "x", ["name"]), ["name"], fractions
+    )
     expected = [(name, *np.quantile(values, list(fractions.values())).tolist()) for name, values in groups.items()]
     assert_same_rows(summary, expected)
 

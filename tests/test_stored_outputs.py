@@ -50,7 +50,9 @@ def test_a_rerun_replaces_the_catalog_table(spark, small_dir, messy_dir, tmp_pat
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     write_stage(spark.range(2), tmp_path, "numbers")
     with pytest.raises(Exception, match="simulated stop"):
-        write_stage(spark.range(9).selectExpr("IF(id < 8, id, raise_error('simulated stop')) AS id"), tmp_path, "numbers")
+        write_stage(
+            spark.range(9).selectExpr("IF(id < 8, id, raise_error('simulated stop')) AS id"), tmp_path, "numbers"
+        )
     assert_same_rows(read_stage(spark, tmp_path, "numbers"), [(0,), (1,)])
     assert_same_rows(write_stage(spark.range(1), tmp_path, "numbers", append=True), [(0,), (0,), (1,)])
 
@@ -121,7 +123,8 @@ def test_from_csv_sources_through_both_studies(spark, small_dir, tmp_path, monke
         study(discovery.run_mining_study, "cohorts/los_zones_csv", "mining")
     scores = study(discovery.run_mining_study, "cohorts/los_zones_csv", "mining")
     assert [(row.num_traces, row.n_events) for row in scores] == [(zones.total(), len(zoned))] * 3
-    assert times_written(spark, tmp_path / "mining", "alpha/places", "heuristics/scores", "inductive/scores") == [1, 1, 1]
+    stages = ["alpha/places", "heuristics/scores", "inductive/scores"]
+    assert times_written(spark, tmp_path / "mining", *stages) == [1, 1, 1]
 
 
 def test_the_cohort_study_redoes_only_unfinished_exports(spark, messy_dir, tmp_path, monkeypatch, caplog):
@@ -132,7 +135,9 @@ def test_the_cohort_study_redoes_only_unfinished_exports(spark, messy_dir, tmp_p
         cohorts.run_cohort_study(spark, messy_dir, str(tmp_path))
     assert times_written(spark, tmp_path, "acuity_3_csv", "los_zones_csv", "crowding_csv") == [1, 1, 1]
 
-    complaints = run_sql(messy_dir, f"SELECT event_id::VARCHAR, coalesce(chiefcomplaint, '') FROM ({cohorts_sql.ACUITY_COHORT})")
+    complaints = run_sql(
+        messy_dir, f"SELECT event_id::VARCHAR, coalesce(chiefcomplaint, '') FROM ({cohorts_sql.ACUITY_COHORT})"
+    )
     exported = [(row["event_id"], row["chiefcomplaint"]) for row in exported_rows(spark, tmp_path / "acuity_3_csv")]
     assert_same_rows(exported, as_rows(complaints))
     crowded, expected = exported_rows(spark, tmp_path / "crowding_csv"), run_sql(messy_dir, cohorts_sql.CROWDED_EVENTS)
@@ -181,7 +186,9 @@ def test_a_draw_depends_on_the_seed_alone(spark):
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     draw = random.Random(0)
     texts = ["".join(draw.choices('a ,"\\\n\r\t#\x00é\ufeff', k=draw.randint(1, 6))) for _ in range(5_000)]
-    rows = small_table(spark, [(number, text, text) for number, text in enumerate(texts)], "id long, a string, b string")
+    rows = small_table(
+        spark, [(number, text, text) for number, text in enumerate(texts)], "id long, a string, b string"
+    )
     assert_same_rows(read_event_log(spark, export_csv(rows, tmp_path, "texts"), rows.schema, "\n"), as_rows(rows))
 
 
@@ -198,7 +205,9 @@ def test_csv_types_are_declared_or_inferred(spark, tmp_path):
 def test_revisions_apply_in_any_order_and_twice(spark, messy_dir, tmp_path):
     store = StayStore(spark, str(tmp_path))
     store.reset(read_table(spark, messy_dir, "edstays"))
-    newest_first = as_rows(read_table(spark, messy_dir, "stay_revisions").orderBy(F.desc("revised_at"), F.desc("revision_id")))
+    newest_first = as_rows(
+        read_table(spark, messy_dir, "stay_revisions").orderBy(F.desc("revised_at"), F.desc("revision_id"))
+    )
     for batch in (newest_first[:12], newest_first[12:], newest_first[5:20]):
         store.apply(small_table(spark, batch, REVISION_SCHEMA))
     assert_matches_sql(store.read(), messy_dir, building_sql.REVISED_STAYS)
