@@ -98,12 +98,13 @@ def heuristics_net(
     by: Sequence[str] = (),
     dependency: float = DEPENDENCY_THRESHOLD,
     and_threshold: float = AND_THRESHOLD,
+    links_exclude_and: bool = True,
 ) -> DataFrame:
     """The net of `score_edges`, which is read several times: one transition per activity, and silent routing.
 
-    Besides the strong edges, each activity keeps its best way in and out, so that none is cut off. Two branches
-    that the graph itself links, in sequence or in a loop, stay exclusive whatever their AND measure: the link
-    already explains why they follow each other, and a second token would never be collected.
+    Besides the strong edges, each activity keeps its best way in and out, so that none is cut off. By default,
+    two branches that the graph itself links, in sequence or in a loop, stay exclusive whatever their AND measure:
+    the link already explains why they follow each other, and a second token would pile up uncollected.
     """
     rank = F.expr(f"IF({IS_STEP} AND src = dst, NULL, dependency)")
     best_out = F.max(rank).over(Window.partitionBy(*by, F.col("kind") == "start", "src"))
@@ -111,7 +112,8 @@ def heuristics_net(
     kept = _is_strong(dependency, LOOP_THRESHOLD) | (rank == best_out) | (rank == best_in)
     graph = materialize(scored.withColumn("_kept", kept).where("_kept"))
     parallel = branch_pairs(scored, graph, by, and_threshold).where("kind = 'AND'")
-    parallel = parallel.join(_unordered(graph, by), [*by, "b", "c"], "left_anti")
+    if links_exclude_and:
+        parallel = parallel.join(_unordered(graph, by), [*by, "b", "c"], "left_anti")
     facts = _branches(graph, by).unionByName(parallel, allowMissingColumns=True).select(*by, "a", "side", "b", "c")
     return solve_per_group(facts, by, _transitions, TRANSITION_SCHEMA)
 

@@ -1,6 +1,9 @@
 """Logistic regression on what is known about a patient at triage."""
 
+from itertools import product
+
 from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +53,8 @@ def _with_features(stays: DataFrame) -> DataFrame:
     """The encoding has no fitted parts, so the regression's coefficients are the whole model."""
     scores = [f"({reading} - {usual}) / {spread}" for reading, (usual, spread) in MEASUREMENTS.items()]
     numbers = [f"IF(abs({score}) < {IMPLAUSIBLE}, {score}, 0)" for score in scores]
-    numbers += [f"coalesce({wave}(hour(arrival) * pi() / 12), 0)" for wave in ("sin", "cos")]
-    numbers += ["log1p(coalesce(recent_arrivals, 0))"] if "recent_arrivals" in stays.columns else []
+    numbers += [f"{wave}(hour(arrival) * pi() / 12)" for wave in ("sin", "cos")]
+    numbers += ["log1p(recent_arrivals)"] if "recent_arrivals" in stays.columns else []
     numbers += [f"int(acuity_case <=> {level})" for level in ACUITY_LEVELS]
     categories = [f"concat_ws('=', '{name}', {name})" for name in ("gender", "arrival_transport")]
     words = r"regexp_extract_all(lower(coalesce(chiefcomplaint, '')), r'\p{L}+', 0)"
@@ -68,16 +71,19 @@ def _with_features(stays: DataFrame) -> DataFrame:
 def fit_triage_model(stays: DataFrame, outcome: str) -> GeneralizedLinearRegressionModel:
     """Learn a boolean outcome from the stays of a `triage_table` that have it, and `recent_arrivals` if present.
 
-    One blank stay of each outcome is added as a prior, so the fit is defined even if an outcome never occurs.
+    Four faint examples are added as a prior. They keep the fit defined if an outcome never occurs, and keep its
+    equations solvable if a feature never varies.
     """
-    prior = small_table(stays.sparkSession, [(True,), (False,)], f"{outcome} boolean")
-    examples = stays.where(F.col(outcome).isNotNull()).unionByName(prior, allowMissingColumns=True)
-    labelled = _with_features(examples).select("features", F.col(outcome).cast("double").alias("label"))
+    examples = _with_features(stays.where(F.col(outcome).isNotNull()))
+    labelled = examples.select("features", F.col(outcome).cast("double").alias("label"))
+    n_features = labelled.schema["features"].metadata["ml_attr"]["num_attrs"]
+    faint = small_table(stays.sparkSession, product([0.0, 0.01], [0.0, 1.0]), "level double, label double")
+    prior = faint.select(array_to_vector(F.array_repeat("level", n_features)), "label").coalesce(1)
     # With this few features, reweighted least squares needs a handful of passes where L-BFGS needs dozens.
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=L2_PENALTY, tol=1e-3, predictionCol="probability"
     )
-    return regression.fit(materialize(labelled))
+    return regression.fit(materialize(labelled.union(prior)))
 
 
 def store_triage_model(spark: SparkSession, model: GeneralizedLinearRegressionModel, output_dir: str) -> None:

@@ -88,6 +88,13 @@ def test_heuristics_nets_cover_loops_skips_and_parallel_ends(spark):
     assert best_alignment(nets["parallel start"], "ac")[0] == best_alignment(nets["parallel end"], "ab")[0] == 1
 
 
+def test_an_optional_step_is_no_parallel_branch(spark):
+    scored = heuristics.score_edges(edge_counts(log_of(spark, {"p": ["abc"] * 9 + ["ac"]})))
+    by_measure_alone = collect_net(heuristics.heuristics_net(scored, links_exclude_and=False))
+    assert best_alignment(by_measure_alone, "ac")[0] == 1
+    assert best_alignment(collect_net(heuristics.heuristics_net(scored)), "ac")[0] == 0
+
+
 def test_alpha_places_are_the_maximal_pairs(spark):
     logs, expected = random_logs(3), []
     for name, traces in logs.items():
