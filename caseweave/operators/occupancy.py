@@ -44,12 +44,11 @@ def peak_concurrency(intervals: DataFrame, case: Sequence[str]) -> DataFrame:
     of the load. Instead the timeline is reduced to a tree of maxima over ever longer cells of time, and each
     interval looks at no more than two nodes per level: a handful of rows, however long or crowded it is.
     """
-    # The few nodes near the root serve all intervals, so each level is salted by as much as it is narrower.
-    copies = f"int(least(shiftleft(1L, level * {CELL_BITS}), {task_count(intervals.sparkSession)}))"
-    tree = _maxima_tree(occupancy_timeline(intervals, case)).withColumn(
-        "salt", F.expr(f"explode(sequence(0, {copies} - 1))")
-    )
-    visits = _tree_visits(intervals, case).withColumn("salt", F.pmod(F.hash(*case), F.expr(copies)))
+    # The few nodes near the root serve all intervals, so the higher a level, the more it is salted.
+    copies = F.expr(f"int(least(ceil(pow(8, level - 1)), {task_count(intervals.sparkSession)}))")
+    tree = _maxima_tree(occupancy_timeline(intervals, case))
+    tree = tree.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    visits = _tree_visits(intervals, case).withColumn("salt", F.pmod(F.hash(*case), copies))
     return (
         visits.join(tree.hint("shuffle_hash"), ["level", "parent", "salt"])
         .groupBy(*case)

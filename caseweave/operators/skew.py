@@ -114,9 +114,13 @@ def salted_join(
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a stored or materialized table against the broadcast limit."""
+    """Measure a table's rows, as they lie in memory, against the broadcast limit. This reads the table once."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    fixed = f"{8 * (len(lookup.columns) + 2)}L"
+    texts = [f"`{name}`" for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    texts += [f"to_json(`{name}`)" for name, kind in lookup.dtypes if kind.startswith(("array", "map", "struct"))]
+    row_bytes = " + ".join([fixed, *[f"coalesce(octet_length({text}), 0)" for text in texts]])
+    size = lookup.selectExpr(f"sum({row_bytes})").first()[0]
     return (size or 0) <= limit
 
 

@@ -60,6 +60,12 @@ def leaves(tree) -> list[str]:
 
 def is_run(tree, trace: Sequence[str]) -> bool:
     """Whether a tree in which each activity is one leaf can produce the trace."""
+    match tree:
+        case ["xor", *children]:
+            return any(is_run(child, trace) for child in children)
+        case ["and", *children]:
+            shares = [[activity for activity in trace if activity in own] for own in map(leaves, children)]
+            return sum(map(len, shares)) == len(trace) and all(map(is_run, children, shares))
     return len(trace) in _stops(tree, list(trace), {0})
 
 
@@ -80,12 +86,7 @@ def _stops(tree, trace: list[str], starts: set[int]) -> set[int]:
                 stops |= fresh
                 fresh = _stops(["seq", ["xor", *ways_back], body], trace, fresh) - stops
             return stops
-        case ["and", *children]:
-            stops, own = set(), set(leaves(tree))
-            for start in starts:
-                limit = next((index for index in range(start, len(trace)) if trace[index] not in own), len(trace))
-                for stop in set(range(start, limit + 1)) - stops:
-                    if all(is_run(child, [a for a in trace[start:stop] if a in leaves(child)]) for child in children):
-                        stops.add(stop)
-            return stops
+        case ["and", *_]:
+            spans = [(start, stop) for start in starts for stop in range(start, len(trace) + 1)]
+            return {stop for start, stop in spans if is_run(tree, trace[start:stop])}
     return {start + 1 for start in starts if trace[start : start + 1] == [tree]}

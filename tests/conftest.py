@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Hundreds of tiny jobs end sooner than the optimizing compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -67,3 +69,22 @@ def any_limits(request):
     """Run a test once on each path."""
     if request.param == "tight limits":
         request.getfixturevalue("tight_limits")
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def check_job(request, outcomes):
+    """Apply a check to the test's `job`. Tiny jobs leave the cores idle, so a test's first case checks them all."""
+
+    def run(check) -> None:
+        if request.function not in outcomes:
+            jobs = [item.callspec.params["job"] for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes[request.function] = {job: pool.submit(check, job) for job in jobs}
+        outcomes[request.function][request.node.callspec.params["job"]].result()
+
+    return run

@@ -7,11 +7,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from caseweave.operators.event_log import as_event_log
 from caseweave.operators.sketches import estimate_range
 from caseweave.operators.traces import frequent_variants
 from caseweave.plans import crowding, log_tools, maps, variants
 from caseweave.plans.inputs_sql import CROWDING, STAY_LOG
-from tests.helpers import as_rows, log_of, run_sql, stay_traces
+from caseweave.sources.tables import read_stage
+from tests.helpers import as_rows, run_sql, stay_traces
 
 
 @pytest.fixture(params=["medium_dir", "messy_dir", "empty_dir"])
@@ -35,7 +37,7 @@ def test_distinct_counts_per_period(spark, data_dir, tmp_path):
     for period, counts in estimated.items():
         assert counts[0] == exact[period][0]
         assert counts[1:] == pytest.approx(exact[period][1:], rel=0.05, abs=2)
-    summaries = spark.read.parquet(str(tmp_path / "daily_summaries"))
+    summaries = read_stage(spark, tmp_path, "daily_summaries")
     march = estimate_range(summaries, datetime.date(2024, 3, 1), datetime.date(2024, 3, 31)).first()
     assert list(march) == pytest.approx(exact.get("2024-03", [0, 0, 0]), rel=0.05, abs=2)
 
@@ -64,10 +66,12 @@ def test_frequent_variants(spark, data_dir):
 
 
 def test_frequent_variants_among_more_than_a_sketch_holds(spark, tight_limits):
-    rare = [str(number) for number in range(20_000)]
-    log = log_of(spark, {"p": [*rare, *["ab"] * 110, *["ba"] * 75, "x" * 40]})
+    # One-event cases: 110 of 'a', 75 of 'b' and 20,000 unique ones. The last case has 40 events.
+    activity = "CASE WHEN id < 110 THEN 'a' WHEN id < 185 THEN 'b' ELSE string(id) END AS activity"
+    events = spark.range(20_225).selectExpr("id", "least(id, 20185) AS case_id", activity, "'2024-01-01' AS time")
+    log = as_event_log(events, "case_id", "activity", "time", "id")
     [(variant, estimate, total)] = as_rows(frequent_variants(log, min_share=0.005, error=0.001))
-    assert (variant, total) == ("a,b", 20_186) and abs(estimate - 110) <= 0.0005 * total
+    assert (variant, total) == ("a", 20_186) and abs(estimate - 110) <= 0.0005 * total
 
 
 def test_crowding_threshold(spark, data_dir):

@@ -1,5 +1,7 @@
 """Every batch job whose result SQL can state is held against that statement."""
 
+from functools import partial
+
 import pytest
 
 from caseweave.plans import (
@@ -92,19 +94,26 @@ STATEMENTS = {
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+def agrees_with_sql(spark, data_dir: str, job) -> None:
+    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+
+
 @every_job
-def test_on_realistic_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, STATEMENTS[job])
+def test_on_realistic_tables(spark, medium_dir, check_job, job):
+    check_job(partial(agrees_with_sql, spark, medium_dir))
 
 
 @every_job
-def test_on_messy_tables_with_heavy_keys(spark, messy_dir, tight_limits, job):
-    assert_matches_sql(job(spark, messy_dir), messy_dir, STATEMENTS[job])
+def test_on_messy_tables_with_heavy_keys(spark, messy_dir, tight_limits, check_job, job):
+    check_job(partial(agrees_with_sql, spark, messy_dir))
 
 
 @every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    if job is discovery.discover_alpha_net:
-        assert_same_rows(job(spark, empty_dir), [("source", "", ""), ("sink", "", "")])
-    else:
-        assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+def test_on_empty_tables(spark, empty_dir, check_job, job):
+    def check(job) -> None:
+        if job is discovery.discover_alpha_net:
+            assert_same_rows(job(spark, empty_dir), [("source", "", ""), ("sink", "", "")])
+        else:
+            agrees_with_sql(spark, empty_dir, job)
+
+    check_job(check)

@@ -45,14 +45,16 @@ def to_pandas(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
 @pytest.mark.parametrize("job", KNOWN_COLUMNS, ids=lambda job: job.__name__)
-def test_every_row_gets_its_label_and_a_prediction(spark, request, tight_limits, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    scored = job(spark, data_dir)
-    assert_matches_sql(scored.select(scored.columns[:-1]), data_dir, KNOWN_COLUMNS[job])
-    for (prediction,) in as_rows(scored.select(scored.columns[-1])):
-        assert isinstance(prediction, str) or 0 <= prediction < float("inf")
+def test_every_row_gets_its_label_and_a_prediction(spark, messy_dir, empty_dir, tight_limits, check_job, job):
+    def check(job) -> None:
+        for data_dir in (messy_dir, empty_dir):
+            scored = job(spark, data_dir)
+            assert_matches_sql(scored.select(scored.columns[:-1]), data_dir, KNOWN_COLUMNS[job])
+            for (prediction,) in as_rows(scored.select(scored.columns[-1])):
+                assert isinstance(prediction, str) or 0 <= prediction < float("inf")
+
+    check_job(check)
 
 
 @pytest.mark.parametrize(

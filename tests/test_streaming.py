@@ -1,6 +1,7 @@
 """The streaming jobs end in the batch result, whatever the order, batching and stops."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -42,42 +43,53 @@ def deliver(source_dir: str, feed_dir: Path, delivery: int) -> None:
         write_table(feed_dir, name, pq.read_table(f"{source_dir}/{name}.parquet").to_pylist())
 
 
+def agrees_with_sql(spark, data_dir: str, job) -> None:
+    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+
+
 @every_job
-def test_one_batch_of_realistic_rows(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, STATEMENTS[job])
+def test_one_batch_of_realistic_rows(spark, medium_dir, check_job, job):
+    check_job(partial(agrees_with_sql, spark, medium_dir))
 
 
 @every_job
-def test_an_empty_feed(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+def test_an_empty_feed(spark, empty_dir, check_job, job):
+    check_job(partial(agrees_with_sql, spark, empty_dir))
 
 
 @every_job
-def test_shuffled_batches_with_a_restart(spark, messy_dir, tmp_path, tight_limits, job):
-    feed_dir, output_dir = tmp_path / "feed", str(tmp_path / "out")
-    deliver(messy_dir, feed_dir, 0)
-    assert_matches_sql(job(spark, str(feed_dir), output_dir), feed_dir, STATEMENTS[job])
-    deliver(messy_dir, feed_dir, 1)
-    deliver(messy_dir, feed_dir, 2)
-    assert_matches_sql(job(spark, str(feed_dir), output_dir, files_per_batch=1), messy_dir, STATEMENTS[job])
+def test_shuffled_batches_with_a_restart(spark, messy_dir, tmp_path, tight_limits, check_job, job):
+    def check(job) -> None:
+        feed_dir, output_dir = tmp_path / job.__name__ / "feed", str(tmp_path / job.__name__ / "out")
+        deliver(messy_dir, feed_dir, 0)
+        assert_matches_sql(job(spark, str(feed_dir), output_dir), feed_dir, STATEMENTS[job])
+        deliver(messy_dir, feed_dir, 1)
+        deliver(messy_dir, feed_dir, 2)
+        assert_matches_sql(job(spark, str(feed_dir), output_dir, files_per_batch=1), messy_dir, STATEMENTS[job])
+
+    check_job(check)
 
 
 @pytest.mark.parametrize("job", UPSERTING, ids=lambda job: job.__name__)
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, messy_dir, tmp_path, monkeypatch, job):
-    feed_dir, output_dir = tmp_path / "feed", str(tmp_path / "out")
+def test_a_stored_but_unacknowledged_batch_counts_once(spark, messy_dir, tmp_path, monkeypatch, check_job, job):
+    feed_dir, commit, crashed = tmp_path / "feed", KeyedTable._commit, set()
     for delivery in range(N_DELIVERIES):
         deliver(messy_dir, feed_dir, delivery)
-    commit = KeyedTable._commit
 
-    def commit_and_crash(table, rows, kind, batch):
+    def commit_and_crash_once(table, rows, kind, batch):
         commit(table, rows, kind, batch)
-        if batch == 1:
+        if batch == 1 and Path(table.folder).parent not in crashed:
+            crashed.add(Path(table.folder).parent)
             raise RuntimeError("simulated crash")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-        patch.setattr(KeyedTable, "_commit", commit_and_crash)
-        job(spark, str(feed_dir), output_dir, files_per_batch=1)
-    assert_matches_sql(job(spark, str(feed_dir), output_dir, files_per_batch=1), messy_dir, STATEMENTS[job])
+    def check(job) -> None:
+        start = partial(job, spark, str(feed_dir), str(tmp_path / job.__name__), files_per_batch=1)
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            start()
+        assert_matches_sql(start(), messy_dir, STATEMENTS[job])
+
+    monkeypatch.setattr(KeyedTable, "_commit", commit_and_crash_once)
+    check_job(check)
 
 
 def test_ingest_keeps_all_columns_and_the_raw_text(spark, messy_dir, tmp_path):
