@@ -40,14 +40,19 @@ class EventLog:
 
     def join_cases(self, cases: DataFrame, how: str = "inner") -> "EventLog":
         """Join a table with few rows per case to the events, spreading very long cases over many tasks."""
-        return self.with_events(salted_join(self.events, cases, self.case, how, self.ordering.heavy, self.tie_break))
+        events = self._without_attributes_of(cases)
+        return self.with_events(salted_join(events, cases, self.case, how, self.ordering.heavy, self.tie_break))
 
     def look_up_cases(self, cases: DataFrame) -> "EventLog":
         """An inner `join_cases` with a stored or materialized table. If that is small, the events aren't shuffled."""
         if fits_broadcast(cases):
-            return self.with_events(self.events.join(F.broadcast(cases), self.case))
+            return self.with_events(self._without_attributes_of(cases).join(F.broadcast(cases), self.case))
         return self.join_cases(cases)
 
+    def _without_attributes_of(self, cases: DataFrame) -> DataFrame:
+        """A log that was enriched before gets its case attributes replaced."""
+        return self.events.drop(*[name for name in cases.columns if name not in self.case])
+
 
 def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caseweave.operators.skew import HeavyKeys, find_heavy_keys
+from caseweave.operators.skew import HeavyKeys, find_heavy_keys, fits_broadcast
+from caseweave.sources.storage import materialize
 
 SEGMENT = "_segment"
 SAMPLES_PER_SEGMENT = 16
@@ -175,10 +176,14 @@ class Ordering:
 
         segmented = self._with_segments(rows)
         carried = self._carried(segmented, groups, measures)
+        # One row per segment is at most the heavy keys plus the cuts. With `within` the size has to be measured.
+        if within:
+            carried = materialize(carried)
+        if not within or fits_broadcast(carried):
+            carried = F.broadcast(carried)
         same_segment = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in groups]
         same_segment.append(F.col(SEGMENT) == F.col(f"_of_{SEGMENT}"))
-        # Without `within` there is one carried row per segment: at most the heavy keys plus the cuts.
-        joined = segmented.join(carried if within else F.broadcast(carried), same_segment, "left")
+        joined = segmented.join(carried, same_segment, "left")
         windows = Windows.over([*groups, SEGMENT], self.order)
         merged = {
             name: measure.merge(measure.local(windows), F.col(f"_carried_{name}"), windows)

@@ -149,16 +149,11 @@ def _export_zones(log: EventLog, stays: DataFrame, output_dir: str) -> DataFrame
 
 def _export_crowding(log: EventLog, stays: DataFrame, output_dir: str) -> DataFrame:
     flagged, threshold = flag_crowded(with_concurrency(stays))
-    events = _export(
-        log, flagged.select("stay_id", *ZONE_COLUMNS, "concurrency", "crowded_flag"), output_dir, "crowding_csv"
-    )
+    crowding = ["concurrency", "crowded_flag"]
+    events = _export(log, flagged.select("stay_id", *ZONE_COLUMNS, *crowding), output_dir, "crowding_csv")
     if logger.isEnabledFor(logging.INFO):
-        first_rows = preview(log.with_events(events), ["event_id", "stay_id", "concurrency", "crowded_flag"])
-        logger.info(
-            "A stay is crowded from %s patients. First rows:\n%s",
-            threshold,
-            first_rows.toPandas().to_string(index=False),
-        )
+        first_rows = preview(log.with_events(events), ["event_id", "stay_id", *crowding]).collect()
+        logger.info("A stay is crowded from %s patients. First rows:\n%s", threshold, "\n".join(map(str, first_rows)))
     return events.withColumn("threshold", F.lit(threshold).cast("long"))
 
 
@@ -191,9 +186,8 @@ def _study_stays(log: EventLog, event_budget: int | None, seed: int) -> DataFram
     if event_budget is None:
         return zoned_stays(log)
     stays = _sampling_frame(log)
-    draw = sampling.stratified_case_sample(
-        stays, log.case, "acuity_case", sampling.sampling_fraction(stays, event_budget), seed
-    )
+    fraction = sampling.sampling_fraction(stays, event_budget)
+    draw = sampling.stratified_case_sample(stays, log.case, "acuity_case", fraction, seed)
     return zoned_stays(cases.select_cases(log, draw.where("sampled")))
 
 
@@ -215,8 +209,9 @@ def run_cohort_study(
     log_path = locate_log(spark, data_dir, log_path)
     rows = read_exported_log(spark, log_path, log_format)
     require_columns(rows, STUDY_COLUMNS, "The log of a cohort study")
-    log = stay_log(rows)
     with StagedRun(spark, output_dir, [log_path], event_budget=event_budget, seed=seed) as run:
+        # Every export reads the log, so a CSV log is parsed once, into a table.
+        log = stay_log(run.table("parsed_log", lambda: rows) if log_format == "csv" else rows)
         stays = run.table("stays", partial(_study_stays, log, event_budget, seed))
         exports = {
             "acuity_export": partial(_export_acuity, log, EXPORTED_ACUITY, output_dir),

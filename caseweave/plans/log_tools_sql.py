@@ -49,3 +49,10 @@ SELECT (SELECT count(DISTINCT subject_id) FROM log) AS n_patients, count(*) AS n
        min(s) AS min_duration_s, max(s) AS max_duration_s, avg(s) AS mean_duration_s,
        quantile_cont(s, 0.5) AS median_duration_s
 FROM (SELECT count(*) AS n, {seconds("min(ts)", "max(ts)")} AS s FROM log GROUP BY stay_id)"""
+
+# The exact counts that `approx_log_profile` estimates.
+PERIOD_COUNTS = f"""
+WITH {STAY_LOG}
+SELECT period, count(*) AS n_events, count(DISTINCT stay_id) AS n_cases, count(DISTINCT subject_id) AS n_patients
+FROM (SELECT *, unnest([strftime(ts, '%Y-%m-%d'), strftime(ts, '%Y-%m'), 'all']) AS period FROM log)
+WHERE ts IS NOT NULL GROUP BY 1"""

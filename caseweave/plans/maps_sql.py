@@ -1,6 +1,6 @@
 """The results of the process-map jobs, in DuckDB SQL."""
 
-from caseweave.plans.inputs_sql import CROWDING, STAY_LOG, seconds
+from caseweave.plans.inputs_sql import CROWDING, PATHWAY_LOG, STAY_LOG, seconds
 
 
 def _edges(case: str) -> str:
@@ -148,3 +148,14 @@ waits AS (
 SELECT acuity_case, activity, count(*) AS n_cases, count(*) / max(n_arrived) AS case_share,
        quantile_cont(minutes, 0.5) AS median_wait_min, quantile_cont(minutes, 0.9) AS p90_wait_min
 FROM waits GROUP BY 1, 2"""
+
+# The values whose quantiles `approx_transition_quantiles` estimates.
+SORTED_GAPS = f"""
+WITH {STAY_LOG}
+SELECT src, dst, list(gap_s ORDER BY gap_s) AS gaps FROM trace WHERE gap_s IS NOT NULL GROUP BY ALL"""
+
+# The terms of the equations that `expected_time_to_end` solves.
+STEPS_AFTER_EACH_ACTIVITY = f"""
+WITH {PATHWAY_LOG}
+SELECT pathway, activity, list(struct_pack(next_activity, gap_s := coalesce(next_gap_s, 0))) AS steps
+FROM trace GROUP BY ALL"""

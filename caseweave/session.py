@@ -2,22 +2,27 @@
 
 from pyspark.sql import SparkSession
 
+STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state is never expired, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.RocksDBStateStoreProvider",
     # The jobs share many stages, and building their plans is quicker without a call site on every column.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine the tables are small, and Spark's default split sizes would leave most cores idle.
+# On one machine the tables are small: state fits in memory, and the default split sizes would leave cores idle.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.HDFSBackedStateStoreProvider",
 }
 
 

@@ -1,4 +1,4 @@
-"""Estimates keep within their stated error."""
+"""Estimates keep within their stated error, and expectations solve their equations."""
 
 import datetime
 import math
@@ -10,8 +10,7 @@ import pytest
 from caseweave.operators.event_log import as_event_log
 from caseweave.operators.sketches import estimate_range
 from caseweave.operators.traces import frequent_variants
-from caseweave.plans import crowding, log_tools, maps, variants
-from caseweave.plans.inputs_sql import CROWDING, STAY_LOG
+from caseweave.plans import crowding, crowding_sql, log_tools, log_tools_sql, maps, maps_sql, variants
 from caseweave.sources.tables import read_stage
 from tests.helpers import as_rows, run_sql, stay_traces
 
@@ -24,12 +23,7 @@ def data_dir(request) -> str:
 
 
 def test_distinct_counts_per_period(spark, data_dir, tmp_path):
-    sql = f"""
-    WITH {STAY_LOG}
-    SELECT period, count(*), count(DISTINCT stay_id), count(DISTINCT subject_id)
-    FROM (SELECT *, unnest([strftime(ts, '%Y-%m-%d'), strftime(ts, '%Y-%m'), 'all']) AS period FROM log)
-    WHERE ts IS NOT NULL GROUP BY 1"""
-    exact = {period: counts for period, *counts in as_rows(run_sql(data_dir, sql))}
+    exact = {period: counts for period, *counts in as_rows(run_sql(data_dir, log_tools_sql.PERIOD_COUNTS))}
     estimated = {
         period: counts for period, *counts in as_rows(log_tools.approx_log_profile(spark, data_dir, str(tmp_path)))
     }
@@ -43,8 +37,7 @@ def test_distinct_counts_per_period(spark, data_dir, tmp_path):
 
 
 def test_gap_quantiles(spark, data_dir):
-    sql = f"WITH {STAY_LOG} SELECT src, dst, list(gap_s ORDER BY gap_s) FROM trace WHERE gap_s IS NOT NULL GROUP BY ALL"
-    exact = {(src, dst): gaps for src, dst, gaps in as_rows(run_sql(data_dir, sql))}
+    exact = {(src, dst): gaps for src, dst, gaps in as_rows(run_sql(data_dir, maps_sql.SORTED_GAPS))}
     rows = as_rows(maps.approx_transition_quantiles(spark, data_dir))
     assert {(src, dst): n for src, dst, n, *_ in rows} == {edge: len(gaps) for edge, gaps in exact.items()}
     for src, dst, n, *estimates in rows:
@@ -75,10 +68,23 @@ def test_frequent_variants_among_more_than_a_sketch_holds(spark, tight_limits):
 
 
 def test_crowding_threshold(spark, data_dir):
-    peaks = np.array([peak for (peak,) in as_rows(run_sql(data_dir, f"WITH {CROWDING} SELECT concurrency FROM peaks"))])
+    peaks = run_sql(data_dir, crowding_sql.STAY_CROWDING)["concurrency"].to_numpy()
     [(n_cases, threshold, crowded)] = as_rows(crowding.approx_crowding_threshold(spark, data_dir))
     if len(peaks) == 0:
         assert (n_cases, threshold, crowded) == (0, None, 0)
     else:
         assert math.floor(np.percentile(peaks, 74)) <= threshold <= math.ceil(np.percentile(peaks, 76))
         assert (n_cases, crowded) == (len(peaks), (peaks >= threshold).sum())
+
+
+def test_expected_remainders_solve_their_equations(spark, data_dir):
+    solved = {(row.pathway, row.activity): row for row in maps.expected_time_to_end(spark, data_dir).collect()}
+    equations = as_rows(run_sql(data_dir, maps_sql.STEPS_AFTER_EACH_ACTIVITY))
+    assert len(solved) == len(equations)
+    for pathway, activity, steps in equations:
+        row = solved[pathway, activity]
+        onward = [step for step in steps if step["next_activity"] is not None]
+        ahead = [(step["gap_s"], solved[pathway, step["next_activity"]]) for step in onward]
+        assert row.n == len(steps)
+        assert row.expected_steps * row.n == pytest.approx(sum(1 + later.expected_steps for _, later in ahead))
+        assert row.expected_seconds * row.n == pytest.approx(sum(gap + later.expected_seconds for gap, later in ahead))

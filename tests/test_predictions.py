@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from caseweave.activities import DISCHARGE, DISPENSATION, VITAL_CHECK
-from caseweave.plans import predictions
+from caseweave.plans import predictions, predictions_sql
 from caseweave.plans.inputs import read_pathway_log, read_stay_log
-from caseweave.plans.inputs_sql import PATHWAY_LOG, STAY_LOG, seconds
 from caseweave.prediction import state_models
 from caseweave.prediction.clustering import cluster_by_intensity
 from caseweave.prediction.running_cases import HISTORY_STATE, with_history
@@ -19,25 +18,11 @@ from caseweave.sources.tables import read_stage
 from tests.helpers import as_rows, assert_matches_sql, assert_same_rows, log_of, run_sql
 from tests.messy_tables import write_table
 
-SPLIT = "IF(arrival < '2024-03-01', 'train', 'test') AS split"
 KNOWN_COLUMNS = {
-    predictions.predict_admission: f"""
-        WITH {STAY_LOG}
-        SELECT stay_id, {SPLIT}, disposition_case = 'ADMITTED' AS admitted FROM stays WHERE arrival IS NOT NULL""",
-    predictions.predict_prolonged_stay: f"""
-        WITH {STAY_LOG}
-        SELECT stay_id, {SPLIT}, los_min > 500 AS prolonged, (
-            SELECT count(*) FROM stays o WHERE o.arrival < s.arrival AND o.arrival >= s.arrival - INTERVAL 4 HOUR
-        ) AS recent_arrivals
-        FROM stays s WHERE arrival IS NOT NULL""",
-    predictions.predict_remaining_time: f"""
-        WITH {STAY_LOG}
-        SELECT event_id, stay_id, {SPLIT}, {seconds("ts", "departure")} / 60 AS remaining_min
-        FROM log JOIN stays USING (stay_id) WHERE ts >= arrival AND ts < departure""",
-    predictions.predict_next_activity: f"""
-        WITH {PATHWAY_LOG}
-        SELECT step_id, {SPLIT}, coalesce(next_activity, '') AS next_activity
-        FROM (SELECT *, min(ts) OVER (PARTITION BY pathway, case_id) AS arrival FROM trace)""",
+    predictions.predict_admission: predictions_sql.ADMISSION_LABELS,
+    predictions.predict_prolonged_stay: predictions_sql.PROLONGED_STAY_LABELS,
+    predictions.predict_remaining_time: predictions_sql.REMAINING_TIMES,
+    predictions.predict_next_activity: predictions_sql.NEXT_ACTIVITIES,
 }
 
 
@@ -101,12 +86,8 @@ def test_a_stored_triage_model_scores_new_stays(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize("job", list(KNOWN_COLUMNS)[:3], ids=lambda job: job.__name__)
 def test_outcomes_of_held_out_stays_change_no_prediction(spark, small_dir, tmp_path, job):
-    held_out = {
-        stay
-        for (stay,) in as_rows(
-            run_sql(small_dir, f"WITH {STAY_LOG} SELECT stay_id FROM stays WHERE arrival >= '2024-03-01'")
-        )
-    }
+    labels = as_rows(run_sql(small_dir, predictions_sql.ADMISSION_LABELS))
+    held_out = {stay for stay, split, _ in labels if split == "test"}
     ending = {"disposition": "ADMITTED", "timestamps": str(datetime.date(2024, 6, 1)), "hadm_id": 1}
     events = pq.read_table(f"{small_dir}/eventlog.parquet").to_pylist()
     altered = [
@@ -121,7 +102,9 @@ def test_outcomes_of_held_out_stays_change_no_prediction(spark, small_dir, tmp_p
 
 
 def test_clusters_are_compact(spark, medium_dir):
-    stays = to_pandas(predictions.cluster_cases(spark, medium_dir))
+    clustered = predictions.cluster_cases(spark, medium_dir)
+    assert_matches_sql(clustered.drop("cluster"), medium_dir, predictions_sql.TREATMENT_COUNTS)
+    stays = to_pandas(clustered)
     counts = stays[["n_vitals", "n_reconciliations", "n_dispensations"]]
     points = np.log1p(counts.to_numpy())
     centres = np.array([points[stays.cluster == cluster].mean(axis=0) for cluster in range(5)])

@@ -115,6 +115,7 @@ def test_from_csv_sources_through_both_studies(spark, small_dir, tmp_path, monke
     zoned = exported_rows(spark, tmp_path / "cohorts/los_zones_csv")
     zones = Counter({row["stay_id"]: row["zone"] for row in zoned}.values())
     assert {row.value: row.n_cases for row in mix if row.attribute == "zone"} == zones
+    assert_same_rows(study(cohorts.run_cohort_study, "cohorts/crowding_csv", "again"), mix)
     exported = exported_rows(spark, tmp_path / "log/clean_log_csv")
     assert all(exported[int(row["event_id"]) - 1].items() <= row.items() for row in zoned)
 
