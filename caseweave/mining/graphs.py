@@ -5,13 +5,12 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 
 def reachable(start: Hashable, vertices: Iterable, linked: Callable[[Hashable, Hashable], bool]) -> set:
     """The vertices that links lead to from `start`, itself included."""
-    vertices, found, frontier = list(vertices), {start}, [start]
-    while frontier:
-        current = frontier.pop()
-        fresh = [vertex for vertex in vertices if vertex not in found and linked(current, vertex)]
-        found.update(fresh)
-        frontier.extend(fresh)
-    return found
+    unseen, found = set(vertices) - {start}, [start]
+    for current in found:
+        fresh = {vertex for vertex in unseen if linked(current, vertex)}
+        unseen -= fresh
+        found += fresh
+    return set(found)
 
 
 def components(vertices: Iterable, linked: Callable[[Hashable, Hashable], bool]) -> list[set]:

@@ -13,6 +13,7 @@ parallel node or a fall-through needs another pass.
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,12 +53,14 @@ class Summary(NamedTuple):
     runs: set[tuple[str, str, str]]
     repeated: set[str]
 
-    def edges(self, without: str | None = None) -> Edges:
-        """The directly-follows graph, optionally after deleting an activity from every trace."""
-        edges = {(activity, activity) for activity in self.repeated}
-        for before, activity, after in self.runs:
-            edges |= {(before, after)} if activity == without else {(before, activity), (activity, after)}
-        return {edge for edge in edges if without not in edge}
+    def edges(self) -> Edges:
+        """The directly-follows graph."""
+        adjacent = {edge for run in self.runs for edge in pairwise(run)}
+        return adjacent | {(activity, activity) for activity in self.repeated}
+
+    def bridges(self, activity: str) -> Edges:
+        """The edges that appear when an activity is deleted from every trace."""
+        return {(before, after) for before, middle, after in self.runs if middle == activity}
 
     def within(self, part: set[str]) -> "Summary":
         """The summary of the unbroken stretches of these activities."""
@@ -76,17 +79,16 @@ def discover_inductive(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     labels = pieces.select(*process, F.explode(F.array_distinct("activities")).alias("label"))
     alphabets = materialize(labels.groupBy(*process).agg(F.sort_array(F.collect_set("label")).alias("alphabet")))
     sublogs = _spell(pieces, alphabets, process)
-    finished = []
+    keys, finished = [*process, "sublog"], []
     while True:
-        sublogs = _with_lead(sublogs) if log.ordering.heavy else sublogs.withColumn("lead", F.lit(BREAK))
-        keys = [*process, "sublog"]
+        sublogs = materialize(_with_lead(sublogs) if log.ordering.heavy else sublogs.withColumn("lead", F.lit(BREAK)))
         nodes = materialize(solve_per_group(_summaries(sublogs, keys), keys, _grow_sublog, NODE_SCHEMA))
         nodes = nodes.withColumn("node", F.concat("sublog", "node"))
         finished.append(nodes.where("breaks IS NULL"))
         rules = nodes.where("breaks IS NOT NULL").select(*keys, "node", "breaks", "hidden")
         if rules.isEmpty():
             return _label_nodes(reduce(DataFrame.union, finished), alphabets, process).drop("_process")
-        sublogs = materialize(_divide(lookup_join(sublogs, rules, keys), process))
+        sublogs = _divide(lookup_join(sublogs, rules, keys), process)
 
 
 def _distinct_pieces(log: EventLog, by: Sequence[str], process: list[str]) -> DataFrame:
@@ -191,7 +193,7 @@ def _fall_through(path: str, summary: Summary, edges: Edges) -> list[Node]:
     if len(activities) == 1:
         return [Node(path, "loop"), Node(first, letter=min(activities)), Node(second)]
     for activity in sorted(activities):
-        if find_cut(summary.edges(without=activity)):
+        if find_cut({edge for edge in edges if activity not in edge} | summary.bridges(activity)):
             aside = {activity}
             return [
                 Node(path, "and"),

@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 
 from caseweave.functions.numbers import number_as_text
 from caseweave.functions.times import parse_timestamp
-from caseweave.operators.ordering import Measure, Ordering, position
+from caseweave.operators.ordering import Measure, Ordering, position, running_sum
 from caseweave.operators.skew import fits_broadcast, salted_join
 from caseweave.sources.schemas import require_columns
+from caseweave.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -93,11 +94,12 @@ def order_log(log: EventLog, by: str = "case") -> DataFrame:
 
 def number_events(log: EventLog) -> DataFrame:
     """Number the events from 1 within their case, through the log by case, and through the log by time."""
-    by_case = Ordering(log.events, [], [*log.case, *log.ordering.order])
-    by_time = Ordering(log.events, [], log.ordering.order)
-    numbered = log.scan(case_position=position())
-    numbered = by_case.scan(numbered, log_position=position())
-    return by_time.scan(numbered, time_position=position())
+    sizes = materialize(log.events.groupBy(*log.case).count())
+    ends = Ordering(sizes, [], log.case).scan(sizes, _end=running_sum(F.col("count")))
+    offsets = ends.select(*log.case, (F.col("_end") - F.col("count")).alias("_offset"))
+    by_time = Ordering(log.events, [], log.ordering.order).scan(log.events, time_position=position())
+    numbered = log.with_events(log.ordering.scan(by_time, case_position=position())).join_cases(offsets).events
+    return numbered.withColumn("log_position", F.col("_offset") + F.col("case_position")).drop("_offset")
 
 
 def preview(log: EventLog, columns: Sequence[str], n: int = 5) -> DataFrame:

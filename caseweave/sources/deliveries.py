@@ -28,12 +28,13 @@ DECIMAL_NUMBER = r"\A(-?[0-9]++(?:\.[0-9]++)?)\z"
 WHOLE_NUMBER = r"\A(-?[0-9]++)(?:\.0++)?\z"
 
 
-def _by_table(values: dict[str, int]) -> str:
-    return "CASE table_name " + " ".join(f"WHEN '{table}' THEN {value}" for table, value in values.items()) + " END"
+def _by_table(values: list[int]) -> str:
+    """SQL for a line's value among these, one per source table; null for an unknown table."""
+    return f"get(array({', '.join(map(str, values))}), table_index)"
 
 
 def _field_text(name: str) -> str:
-    positions = {table: columns.index(name) for table, columns in SOURCE_COLUMNS.items() if name in columns}
+    positions = [columns.index(name) if name in columns else -1 for columns in SOURCE_COLUMNS.values()]
     return f"get(fields, {_by_table(positions)})"
 
 
@@ -41,7 +42,7 @@ def _typed(field: T.StructField) -> str:
     if isinstance(field.dataType, T.StringType):
         return _field_text(field.name)
     pattern = WHOLE_NUMBER if isinstance(field.dataType, T.IntegralType) else DECIMAL_NUMBER
-    digits = f"nullif(regexp_extract({_field_text(field.name)}, r'{pattern}', 1), '')"
+    digits = f"regexp_extract({_field_text(field.name)}, r'{pattern}', 1)"
     return f"try_cast({digits} AS {field.dataType.simpleString()})"
 
 
@@ -57,13 +58,15 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     'bad_number'.
     """
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({FIELD})"))
-    split = lines.where(F.col("line_no") != 1).withColumn(
-        "fields", F.when(F.col("line").rlike(RECORD), F.transform(raw_fields, _unquote))
+    split = lines.where(F.col("line_no") != 1).select(
+        "*",
+        (F.array_position(F.lit(list(SOURCE_COLUMNS)), F.col("table_name")) - 1).cast("int").alias("table_index"),
+        F.when(F.col("line").rlike(RECORD), F.transform(raw_fields, _unquote)).alias("fields"),
     )
     record = ", ".join(f"{_typed(field)} AS {field.name}" for field in RECORD_SCHEMA)
     numbers = [field.name for field in RECORD_SCHEMA if isinstance(field.dataType, T.NumericType)]
     bad_number = " OR ".join(f"({_field_text(name)} IS NOT NULL AND record.{name} IS NULL)" for name in numbers)
-    width = F.expr(_by_table({table: len(columns) for table, columns in SOURCE_COLUMNS.items()}))
+    width = F.expr(_by_table([len(columns) for columns in SOURCE_COLUMNS.values()]))
     status = (
         F.when(width.isNull(), "unknown_table")
         .when(~F.array_size("fields").eqNullSafe(width), "bad_shape")
@@ -74,7 +77,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         split.withColumn("record", F.expr(f"struct({record})"))
         .withColumn("status", status)
         .withColumn("record", F.when(F.col("status") == "loaded", F.col("record")))
-        .drop("fields")
+        .drop("table_index", "fields")
     )
 
 
