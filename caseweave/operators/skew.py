@@ -39,8 +39,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
-def _key_hash(key_types: dict[str, str]) -> Column:
-    return F.xxhash64(F.lit(0), *[F.col(name).cast(kind) for name, kind in key_types.items()])
+def _key_hash_sql(key_types: dict[str, str]) -> str:
+    keys = [f"CAST(`{name}` AS {kind})" for name, kind in key_types.items()]
+    return f"xxhash64({', '.join(['0', *keys])})"
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,11 @@ class HeavyKeys:
 
     def key_hash(self) -> Column:
         """The number by which a row's key is known here."""
-        return _key_hash(self.key_types)
+        return F.expr(_key_hash_sql(self.key_types))
 
     def holds_row(self) -> Column:
         """Whether a row has one of the heavy keys."""
-        return self.key_hash().isin(list(self.rows_by_hash))
+        return F.expr(f"{_key_hash_sql(self.key_types)} IN ({', '.join(map(str, self.rows_by_hash))})")
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
@@ -78,7 +79,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     heaviest = (
         rows.select(*keys)
         .sample(rate, seed=0)
-        .groupBy(_key_hash(key_types).alias("key_hash"))
+        .groupBy(F.expr(_key_hash_sql(key_types)).alias("key_hash"))
         .count()
         .where(F.col("count") > limit * rate)
         .orderBy(F.desc("count"), "key_hash")

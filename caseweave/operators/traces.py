@@ -49,7 +49,8 @@ def in_piece_order(value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct("piece", value.alias("value"))))["value"]
 
 
-def _join_pieces(log: EventLog, pieces: DataFrame) -> DataFrame:
+def join_pieces(log: EventLog, pieces: DataFrame) -> DataFrame:
+    """The `traces` table of a log's `trace_pieces`."""
     text = F.array_join("activities", SEPARATOR)
     n_events = F.size("activities").cast("long")
     first, last = F.element_at("activities", 1), F.element_at("activities", -1)
@@ -73,7 +74,7 @@ def traces(log: EventLog) -> DataFrame:
     A very long case is sorted in parallel, but its trace is one value and has to fit in a row. Jobs that don't
     deliver traces work on `trace_pieces` instead.
     """
-    return _join_pieces(log, trace_pieces(log))
+    return join_pieces(log, trace_pieces(log))
 
 
 def variants(case_traces: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def frequent_variants(log: EventLog, min_share: float, error: float) -> DataFram
     if log.ordering.heavy:
         # Long traces only count towards the total, unless there are enough of them to make a frequent variant.
         long_share = case_traces.agg(F.avg(F.col("trace").isNull().cast("int"))).first()[0]
-        case_traces = _join_pieces(log, pieces) if (long_share or 0) >= min_share else case_traces
+        case_traces = join_pieces(log, pieces) if (long_share or 0) >= min_share else case_traces
     cutoff = min_share - error / 2
     # A sketch that tracks n items counts to within 2.7 / n of the total.
     tracked = math.ceil(5.4 / error)
@@ -133,45 +134,6 @@ def frequent_variants(log: EventLog, min_share: float, error: float) -> DataFram
     )
 
 
-def _top_variants(log: EventLog, pieces: DataFrame, k: int) -> list[list[str]]:
-    """The `k` most frequent activity sequences. Long traces are put together only if they could be among them."""
-
-    def top_of(case_traces: DataFrame):
-        counted = case_traces.groupBy("activities").count()
-        return counted.orderBy(F.desc("count"), F.array_join("activities", SEPARATOR), "activities").limit(k).collect()
-
-    top = top_of(pieces.where(IS_WHOLE))
-    cases_needed = top[-1]["count"] if len(top) == k else 1
-    if log.ordering.heavy and pieces.where("piece = 1").count() >= cases_needed:
-        top = top_of(_join_pieces(log, pieces))
-    return [row["activities"] for row in top]
-
-
-def nearest_prototypes(log: EventLog, n_prototypes: int) -> DataFrame:
-    """Each case's edit `distance` to the nearest of the most frequent variants, and that `prototype_rank`.
-
-    Traces are spelt with one letter per activity, so Spark's `levenshtein` compares them. Activities that no
-    prototype has can never match and share a letter.
-    """
-    pieces = materialize(trace_pieces(log))
-    prototypes = _top_variants(log, pieces, n_prototypes)
-    labels = sorted({activity for prototype in prototypes for activity in prototype})
-    letters = {label: chr(ord("A") + index) for index, label in enumerate(labels)}
-    letter_of = F.map_from_arrays(F.lit(labels), F.lit(list(letters.values()))).cast("map<string,string>")
-    word = F.array_join(F.transform("activities", lambda activity: letter_of[activity]), "", "?")
-    if log.ordering.heavy:
-        words = pieces.groupBy(*log.case).agg(F.array_join(in_piece_order(word), "").alias("word"))
-    else:
-        words = pieces.select(*log.case, word.alias("word"))
-
-    def compare(prototype: Column, index: Column) -> Column:
-        distance = F.when(prototype == F.col("word"), 0).otherwise(F.levenshtein(prototype, "word"))
-        return F.struct(distance.cast("long").alias("distance"), (index + 1).cast("long").alias("prototype_rank"))
-
-    spelt = F.lit(["".join(map(letters.get, prototype)) for prototype in prototypes]).cast("array<string>")
-    return words.select(*log.case, F.inline(F.array(F.array_min(F.transform(spelt, compare)))))
-
-
 def skeletons(log: EventLog, kept: EventLog) -> DataFrame:
     """The distinct traces that remain in `kept`, a filtered form of the log, with the events each one lost."""
     sizes = log.events.groupBy(*log.case).agg(F.count("*").alias("n_before"))

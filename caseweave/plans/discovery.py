@@ -86,13 +86,13 @@ def discover_heuristics_per_pathway(spark: SparkSession, data_dir: str) -> DataF
 
 
 def discover_inductive_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mine and store a process tree that fits every triaged stay, and its net.
+    """Mine and store a process tree that fits every stay, triaged or not, and its net.
 
     Returns the net's marked places, transitions and arcs, and the tree's operators and leaves with their parent as
     `src`.
     """
     output_dir = output_folder(spark, output_dir, "inductive-model")
-    nodes = _store_inductive(triaged(read_stay_log(spark, data_dir)), output_dir).selectExpr(
+    nodes = _store_inductive(read_stay_log(spark, data_dir), output_dir).selectExpr(
         "IF(operator IS NULL, 'tree_leaf', 'tree_operator') AS element",
         "node AS name",
         "coalesce(operator, label) AS label",

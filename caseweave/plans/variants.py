@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from caseweave.activities import MILESTONES
-from caseweave.operators import event_log, traces
+from caseweave.operators import event_log, prototypes, traces
 from caseweave.plans.inputs import read_stay_log
 
 
@@ -43,9 +43,7 @@ def variant_coverage_filter(spark: SparkSession, data_dir: str, coverage: float
 
 def nearest_frequent_variant(spark: SparkSession, data_dir: str, n_prototypes: int = 20) -> DataFrame:
     """Group the long tail of stays by the frequent variant that each most resembles."""
-    return traces.nearest_prototypes(read_stay_log(spark, data_dir), n_prototypes).select(
-        "stay_id", "prototype_rank", "distance"
-    )
+    return prototypes.nearest_prototypes(read_stay_log(spark, data_dir), n_prototypes)
 
 
 def filter_activities(spark: SparkSession, data_dir: str, labels: Sequence[str] = MILESTONES) -> DataFrame:

@@ -51,6 +51,16 @@ def play_tokens(net: PetriNet, trace: Sequence[str]) -> tuple[int, int, int, int
     return produced, consumed, missing, len(tokens)
 
 
+def edit_distance(trace: Sequence[str], other: Sequence[str]) -> int:
+    """The fewest insertions, deletions and substitutions between two traces."""
+    row = list(range(len(other) + 1))
+    for activity in trace:
+        above, row = row, [row[0] + 1]
+        for index, label in enumerate(other):
+            row.append(min(row[-1] + 1, above[index + 1] + 1, above[index] + (activity != label)))
+    return row[-1]
+
+
 def leaves(tree) -> list[str]:
     """The activities of a process tree, with repeats."""
     if isinstance(tree, list):

@@ -213,6 +213,8 @@ def test_discovery_jobs_return_the_net_they_store(spark, small_dir, tmp_path, jo
     elements = job(spark, small_dir, str(tmp_path)).collect()
     net = load_net(spark, str(tmp_path))
     assert can_be_aligned(net)
+    if job is discovery.discover_inductive_model:
+        assert all(best_alignment(net, trace)[0] == 0 for trace in stay_traces(small_dir).values())
     assert net.labels == sorted(set().union(*stay_traces(small_dir, "triaged").values()))
     assert sorted(row.name for row in elements if row.element == "place") == sorted(net.places)
     assert sum(row.element == "arc" for row in elements) == sum(

@@ -12,10 +12,12 @@ from caseweave.operators import ordering
 from caseweave.operators.components import connected_components
 from caseweave.operators.occupancy import occupancy_timeline, peak_concurrency
 from caseweave.operators.percentiles import histogram, summarize
+from caseweave.operators.prototypes import nearest_prototypes
 from caseweave.operators.skew import find_heavy_keys, salted_join
 from caseweave.operators.traces import trace_pieces
 from caseweave.plans import maps
 from caseweave.sources.tables import small_table
+from tests.brute_force import edit_distance
 from tests.helpers import as_rows, assert_same_rows, log_of
 
 
@@ -77,6 +79,19 @@ def test_long_traces_come_in_bounded_pieces(spark, tight_limits):
     assert max(len(piece.activities) for piece in pieces) <= 25
 
 
+@pytest.mark.parametrize("longest_prototype", [9, 40])
+def test_edit_distances_of_cut_traces_are_exact(spark, tight_limits, longest_prototype):
+    draw = random.Random(0)
+    prototypes = [draw.choices("abcd", k=length) for length in (2, 6, 8, longest_prototype)]
+    traces = [prototype for index, prototype in enumerate(prototypes) for _ in range(6 - index)]
+    traces += [draw.choices(draw.choice(["abcdx", "aaaab"]), k=draw.randint(5, 30)) for _ in range(60)]
+    expected = [
+        ("p", case, *min((edit_distance(trace, other), rank) for rank, other in enumerate(prototypes, start=1))[::-1])
+        for case, trace in enumerate(traces)
+    ]
+    assert_same_rows(nearest_prototypes(log_of(spark, {"p": traces}), len(prototypes)), expected)
+
+
 def test_percentiles_are_exact_among_many_close_values(spark):
     draw = np.random.default_rng(0)
     groups = {
