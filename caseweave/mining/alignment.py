@@ -133,7 +133,7 @@ def _walk(log: EventLog, tables: dict[str, StepTable], reports: list[_Report]) -
     # Few rows hold much work here, so their spread over the cores is not left to their size in bytes.
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     cut = pieces.where(f"NOT ({IS_WHOLE})").repartition(cores, *log.case, "piece")
-    anchored = cut.join(_states_at_cuts(cut, log.case, tables).hint("shuffle_hash"), [*log.case, "piece"])
+    anchored = cut.join(_states_at_cuts(cut, log.case, tables).hint("merge"), [*log.case, "piece"])
     return whole.unionByName(_add_up_pieces(_walk_pieces(anchored, log.case, tables, reports), log.case))
 
 

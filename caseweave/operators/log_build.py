@@ -131,7 +131,7 @@ def label_chart(chart: DataFrame, activity: str) -> DataFrame:
 def registrations(stays: DataFrame) -> DataFrame:
     """Each registration's ids with its stay's `end` and `is_valid`: all that a charted row needs."""
     bounds = stay_bounds(stays).select("stay_id", "end", "is_valid")
-    return stays.select(*IDS).join(bounds.hint("shuffle_hash"), "stay_id")
+    return stays.select(*IDS).join(bounds.hint("merge"), "stay_id")
 
 
 def is_late() -> Column:
@@ -222,7 +222,7 @@ def build_event_log(tables: Tables, clean: bool = False, heavy: HeavyKeys | None
     stays = tables["edstays"]
     ids = case_ids(stays).drop("subject_id")
     if clean:
-        ids = ids.join(valid_stays(stays).hint("shuffle_hash"), "stay_id", "left_semi")
+        ids = ids.join(valid_stays(stays).hint("merge"), "stay_id", "left_semi")
     stays = materialize(salted_join(stays.drop("hadm_id"), ids, STAY, "inner", heavy))
     charted = chart_events(labelled_charts(tables), registrations(stays), heavy)
     return conform_events(union_all([*milestone_events({**tables, "edstays": stays}, heavy).values(), charted]))

@@ -50,7 +50,7 @@ def peak_concurrency(intervals: DataFrame, case: Sequence[str]) -> DataFrame:
     tree = tree.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     visits = _tree_visits(intervals, case).withColumn("salt", F.pmod(F.hash(*case), copies))
     return (
-        visits.join(tree.hint("shuffle_hash"), ["level", "parent", "salt"])
+        visits.join(tree.hint("merge"), ["level", "parent", "salt"])
         .groupBy(*case)
         .agg(F.expr("max(array_max(slice(peaks, first_slot + 1, last_slot - first_slot + 1))) AS concurrency"))
     )

@@ -105,13 +105,14 @@ def salted_join(
     is 'inner', 'left', 'left_semi' or 'left_anti'. Pass `heavy` if it is known, to save the sampled scan.
     """
     heavy = find_heavy_keys(rows, keys) if heavy is None else heavy
+    # A merge join spills instead of relying on size estimates, and later windows on the keys reuse its shuffle.
     if not heavy:
-        return rows.join(lookup.hint("shuffle_hash"), list(keys), how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
     n_salts = math.ceil(max(heavy.rows_by_hash.values()) / heavy.rows_per_part)
     salts = F.when(heavy.holds_row(), n_salts).otherwise(1)
     rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.join(lookup.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
+    return rows.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:

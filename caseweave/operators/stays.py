@@ -70,7 +70,7 @@ def zoned_stays(log: EventLog) -> DataFrame:
 def with_concurrency(stays: DataFrame) -> DataFrame:
     """Add each stay's peak `concurrency` among these stays; null if it is open or reversed. Materialized."""
     stays = materialize(stays)
-    return materialize(stays.join(peak_concurrency(stays, ["stay_id"]).hint("shuffle_hash"), "stay_id", "left"))
+    return materialize(stays.join(peak_concurrency(stays, ["stay_id"]).hint("merge"), "stay_id", "left"))
 
 
 def peaked_stays(log: EventLog, *attributes: str) -> DataFrame:

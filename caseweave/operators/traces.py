@@ -137,7 +137,7 @@ def frequent_variants(log: EventLog, min_share: float, error: float) -> DataFram
 def skeletons(log: EventLog, kept: EventLog) -> DataFrame:
     """The distinct traces that remain in `kept`, a filtered form of the log, with the events each one lost."""
     sizes = log.events.groupBy(*log.case).agg(F.count("*").alias("n_before"))
-    remains = sizes.join(traces(kept).hint("shuffle_hash"), log.case, "left").fillna({"trace": "", "n_events": 0})
+    remains = sizes.join(traces(kept).hint("merge"), log.case, "left").fillna({"trace": "", "n_events": 0})
     return remains.groupBy(F.col("trace").alias("skeleton")).agg(
         F.count("*").alias("n_cases"),
         F.sum(F.col("n_before") - F.col("n_events")).alias("n_dropped"),

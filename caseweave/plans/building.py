@@ -30,9 +30,8 @@ logger = logging.getLogger(__name__)
 
 def load_source_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered CSV records into six typed tables and a quarantine. Returns every line with its `status`."""
-    return load_deliveries(
-        read_table(spark, data_dir, "source_lines"), output_folder(spark, output_dir, "source-tables")
-    )
+    lines = read_table(spark, data_dir, "source_lines")
+    return load_deliveries(lines, output_folder(spark, output_dir, "source-tables"))
 
 
 def extract_case_ids(
@@ -84,7 +83,7 @@ def _build_in_stages(run: StagedRun, tables: log_build.Tables) -> DataFrame:
     heavy = log_build.heavy_stays(tables)
     parts = {_activity_table_name(label): events for label, events in log_build.activity_tables(tables, heavy).items()}
     parts["case_ids"] = log_build.case_ids(tables["edstays"])
-    stored = run_concurrently({name: partial(run.table, name, partial(parts.get, name)) for name in parts})
+    stored = run_concurrently({name: partial(run.table, name, rows) for name, rows in parts.items()})
     ids = stored.pop("case_ids")
     events = union_all(stored.values())
     raw = run.table("raw_log", lambda: log_build.conform_events(log_build.attach_case_ids(events, ids, heavy)))
@@ -105,7 +104,7 @@ def build_clean_event_log(
     with StagedRun(spark, output_dir, [f"{data_dir}/{name}.{source_format}" for name in SOURCE_COLUMNS]) as run:
         clean = _build_in_stages(run, tables)
         log = as_event_log(clean, "stay_id", "activity", "timestamps")
-        ends = partial(statistics.activity_counts, log, [ENTER, DISCHARGE])
+        ends = statistics.activity_counts(log, [ENTER, DISCHARGE])
         export = partial(export_csv, log_build.in_log_order(clean), output_dir, "clean_log_csv")
         last_stages = {
             "report": partial(run.table, "arrivals_and_discharges", ends),

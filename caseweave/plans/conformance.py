@@ -37,7 +37,7 @@ def deviation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_fitness_by_acuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well the stays of each acuity keep to each plain care net."""
     acuities = activity_case_attribute(read_stay_log(spark, data_dir), TRIAGE, "acuity").where(is_triaged())
-    replayed = token_replay_cases(spark, data_dir).join(acuities.hint("shuffle_hash"), "stay_id")
+    replayed = token_replay_cases(spark, data_dir).join(acuities.hint("merge"), "stay_id")
     return replay.replay_summary(replayed, ["net", *BY_ACUITY])
 
 

@@ -15,7 +15,7 @@ from caseweave.operators.reports import union_all
 from caseweave.operators.skew import spread
 from caseweave.sources.schemas import LOG_ATTRIBUTES, SOURCE_COLUMNS, schema_of
 from caseweave.sources.storage import materialize
-from caseweave.sources.tables import read_stage, write_stage
+from caseweave.sources.tables import append_stage, read_stage
 from caseweave.sources.versions import current_version
 
 QUARANTINE = "quarantine"
@@ -85,7 +85,7 @@ def _append_new_lines(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     spark = rows.sparkSession
     if current_version(spark, f"{output_dir}/{name}"):
         rows = rows.join(read_stage(spark, output_dir, name, "line_id long"), "line_id", "left_anti")
-    return write_stage(rows.hint("rebalance"), output_dir, name, append=True)
+    return append_stage(rows.hint("rebalance"), output_dir, name)
 
 
 def load_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:

@@ -40,10 +40,14 @@ class StagedRun:
             work()
             write_text(self.spark, note, "")
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A stage that stores one table, which is returned."""
+    def table(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        """A stage that stores one table, which is returned. Pass a function if planning the rows already runs jobs."""
         written = []
-        self.stage(name, lambda: written.append(write_stage(build(), self.output_dir, name)))
+
+        def write() -> None:
+            written.append(write_stage(rows() if callable(rows) else rows, self.output_dir, name))
+
+        self.stage(name, write)
         return written[0] if written else read_stage(self.spark, self.output_dir, name)
 
     def _resume_or_start(self, identity: str) -> str:

@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from caseweave.concurrency import run_concurrently
 from caseweave.sources.schemas import SOURCE_COLUMNS, TABLE_SCHEMAS, require_schema
-from caseweave.sources.storage import qualified, shared_folder
-from caseweave.sources.versions import WRITE_MARKER, current_version, new_version
+from caseweave.sources.storage import qualified, shared_folder, write_text
+from caseweave.sources.versions import ADDITION_MARKER, WRITE_MARKER, current_parts, new_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,28 +39,34 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def write_stage(
-    rows: DataFrame, output_dir: str, name: str, append: bool = False, namespace: str | None = None
-) -> DataFrame:
-    """Replace, or `append` to, the Parquet table `name` inside `output_dir`, and return the stored table.
+def write_stage(rows: DataFrame, output_dir: str, name: str, namespace: str | None = None) -> DataFrame:
+    """Replace the Parquet table `name` inside `output_dir`, and return the stored table.
 
     With a `namespace`, which is created if missing, the session's catalog is pointed at the table too.
     """
-    spark, folder = rows.sparkSession, f"{output_dir}/{name}"
-    current = current_version(spark, folder) if append else None
-    path = current or new_version(spark, folder)
-    rows.write.options(**WRITE_MARKER).parquet(path, mode="append" if current else "errorifexists")
+    spark = rows.sparkSession
+    path = new_version(spark, f"{output_dir}/{name}")
+    rows.write.options(**WRITE_MARKER).parquet(path)
     if namespace is not None:
         _register(spark, namespace, name, rows.schema, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def read_stage(spark: SparkSession, output_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """The current version of a table that `write_stage` stored."""
-    path = current_version(spark, f"{output_dir}/{name}")
-    if path is None:
+def append_stage(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Add all of the rows to a stored table, or none if the job stops, and return the whole table."""
+    spark = rows.sparkSession
+    path = new_version(spark, f"{output_dir}/{name}")
+    write_text(spark, f"{path}/{ADDITION_MARKER}", "")
+    rows.write.options(**WRITE_MARKER).parquet(path, mode="append")
+    return read_stage(spark, output_dir, name, rows.schema)
+
+
+def read_stage(spark: SparkSession, output_dir: str, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """The current rows of a stored table."""
+    parts = current_parts(spark, f"{output_dir}/{name}")
+    if not parts:
         raise FileNotFoundError(f"No complete table {name} in {output_dir}")
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(*parts)
 
 
 def _register(spark: SparkSession, namespace: str, name: str, schema: T.StructType, path: str) -> None:

@@ -11,6 +11,9 @@ from caseweave.sources.storage import exists, list_names, write_text
 
 MARKER = "_SUCCESS"
 
+# Marks a version that adds rows to the one before it instead of replacing it.
+ADDITION_MARKER = "_ADDITION"
+
 # Makes Spark's writers leave the marker even on clusters that switch it off.
 WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -39,3 +42,14 @@ def mark_complete(spark: SparkSession, version: str) -> None:
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The path of an output's newest complete version, if it has one."""
     return next((path for path in reversed(all_versions(spark, folder)) if is_complete(spark, path)), None)
+
+
+def current_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The paths that hold a table's rows: its last complete replacement and the complete additions after that."""
+    parts = []
+    for path in reversed(all_versions(spark, folder)):
+        if is_complete(spark, path):
+            parts.append(path)
+            if not exists(spark, f"{path}/{ADDITION_MARKER}"):
+                break
+    return parts

@@ -19,7 +19,7 @@ from caseweave.sources.csv import export_csv, read_csv, read_event_log
 from caseweave.sources.keyed_table import KeyedTable
 from caseweave.sources.schemas import LOG_COLUMNS, LOG_SCHEMA, SOURCE_COLUMNS, SchemaError, schema_of
 from caseweave.sources.staged_run import StagedRun
-from caseweave.sources.tables import read_sources, read_stage, read_table, small_table, write_stage
+from caseweave.sources.tables import append_stage, read_sources, read_stage, read_table, small_table, write_stage
 from caseweave.sources.versions import all_versions, current_version
 from tests.helpers import as_rows, assert_matches_sql, assert_same_rows, run_sql
 
@@ -48,13 +48,15 @@ def test_a_rerun_replaces_the_catalog_table(spark, small_dir, messy_dir, tmp_pat
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('simulated stop')) AS id")
     write_stage(spark.range(2), tmp_path, "numbers")
-    with pytest.raises(Exception, match="simulated stop"):
-        write_stage(
-            spark.range(9).selectExpr("IF(id < 8, id, raise_error('simulated stop')) AS id"), tmp_path, "numbers"
-        )
+    for write in (write_stage, append_stage):
+        with pytest.raises(Exception, match="simulated stop"):
+            write(failing, tmp_path, "numbers")
     assert_same_rows(read_stage(spark, tmp_path, "numbers"), [(0,), (1,)])
-    assert_same_rows(write_stage(spark.range(1), tmp_path, "numbers", append=True), [(0,), (0,), (1,)])
+    assert_same_rows(append_stage(spark.range(1), tmp_path, "numbers"), [(0,), (0,), (1,)])
+    write_stage(spark.range(5, 6), tmp_path, "numbers")
+    assert_same_rows(read_stage(spark, tmp_path, "numbers"), [(5,)])
 
 
 def test_only_a_stopped_run_with_the_same_inputs_is_resumed(spark, tmp_path):
