@@ -19,13 +19,22 @@ from caseweave.functions.numbers import total
 from caseweave.mining import walks
 from caseweave.mining.nets import PetriNet
 from caseweave.mining.replay import TOKEN_COUNTS, replay_fitness
-from caseweave.mining.step_tables import MODEL_MOVE, SILENT_MOVE, UNREACHABLE, StepTable, can_be_aligned, step_table
+from caseweave.mining.step_tables import (
+    MAX_MARKINGS,
+    MODEL_MOVE,
+    SILENT_MOVE,
+    UNREACHABLE,
+    StepTable,
+    can_be_aligned,
+    step_table,
+)
 from caseweave.operators.event_log import EventLog
 from caseweave.operators.small_groups import solve_per_group
 from caseweave.operators.traces import IS_WHOLE, in_piece_order, trace_pieces
 from caseweave.sources.storage import materialize
 from caseweave.sources.tables import small_table
 
+MAX_MARKINGS_SETTING = "spark.caseweave.maxMarkings"
 MOVE_KINDS = ("sync_moves", "log_moves", "model_moves", "silent_moves")
 
 
@@ -49,7 +58,7 @@ def align(log: EventLog, nets: dict[str, PetriNet], with_moves: bool = False) ->
     Log-only and visible model-only moves cost 1. Ties go to fewer silent moves, then to fewer log moves. Nets that
     are unbounded or have no run are left out.
     """
-    tables = {name: step_table(net) for name, net in nets.items() if can_be_aligned(net)}
+    tables = _step_tables(log, {name: net for name, net in nets.items() if can_be_aligned(net, _max_markings(log))})
     walked = _with_cost(_walk(log, tables, [_MOVE_COUNTS, _MOVE_TEXTS] if with_moves else [_MOVE_COUNTS]))
     moves = ["'[' || substring(moves, 2) || ']' AS moves"] if with_moves else []
     return walked.select("net", *log.case, "cost", *MOVE_KINDS, "fitness", *map(F.expr, moves))
@@ -88,17 +97,17 @@ def guided_replay(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
     Every event fires a transition of its label, enabled or not. Which one, and which silent transitions fire in
     between, is read from a best alignment. Unlike a greedy choice, that never faults a trace that fits.
     """
-    walked = _with_tokens(_walk(log, {name: step_table(net) for name, net in nets.items()}, [_TOKENS]))
+    walked = _with_tokens(_walk(log, _step_tables(log, nets), [_TOKENS]))
     return walked.select("net", *log.case, *TOKEN_COUNTS, "unknown_events", replay_fitness().alias("fitness"))
 
 
 def compare_models(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
     """One row per net with its replay and alignment results, from one pass over the log.
 
-    A net without a run, or with endless markings that could still finish, is replayed all the same; its traces
+    A net without a run, or with too many markings that could still finish, is replayed all the same; its traces
     are reported as `failed_traces` and left out of the alignment figures.
     """
-    tables = {name: step_table(net) for name, net in nets.items()}
+    tables = _step_tables(log, nets)
     walked = _with_cost(_with_tokens(_walk(log, tables, [_MOVE_COUNTS, _TOKENS])))
     every_net = small_table(log.events.sparkSession, [(name,) for name in nets], "net string")
     is_aligned = F.col("shortest_run").isNotNull()
@@ -113,6 +122,14 @@ def compare_models(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
     )
 
 
+def _max_markings(log: EventLog) -> int:
+    return int(log.events.sparkSession.conf.get(MAX_MARKINGS_SETTING, str(MAX_MARKINGS)))
+
+
+def _step_tables(log: EventLog, nets: dict[str, PetriNet]) -> dict[str, StepTable]:
+    return {name: step_table(net, _max_markings(log)) for name, net in nets.items()}
+
+
 def _with_cost(walked: DataFrame) -> DataFrame:
     costed = walked.withColumn("cost", F.expr("log_moves + model_moves - silent_moves"))
     return costed.withColumn("fitness", F.expr("1 - cost / (sync_moves + log_moves + shortest_run)"))

@@ -20,7 +20,7 @@ MODEL_MOVE = 1 << 43
 LOG_MOVE = MODEL_MOVE + 1
 UNREACHABLE = 1 << 62
 
-# The most markings that are tabulated exactly, and how many of a larger or unbounded net's guide its replay.
+# The default for the most markings that are tabulated, and how many guide the replay of a larger or unbounded net.
 MAX_MARKINGS = 5_000
 GUIDE_MARKINGS = 200
 
@@ -68,7 +68,7 @@ def _marking(net: PetriNet, marked: str) -> Marking:
     return tuple(int(place == marked) for place in net.places)
 
 
-def _explore(net: PetriNet, skip_hopeless: bool) -> tuple[MarkingGraph, str]:
+def _explore(net: PetriNet, skip_hopeless: bool, max_markings: int) -> tuple[MarkingGraph, str]:
     """The reachable markings with the verdict 'finite', or the emptiest ones with 'unbounded' or 'too large'.
 
     A marking that exceeds one on its own path can be exceeded again forever. One with surplus tokens on a place
@@ -89,7 +89,7 @@ def _explore(net: PetriNet, skip_hopeless: bool) -> tuple[MarkingGraph, str]:
         return False
 
     graph, frontier, is_bounded = {}, [(1, *parents)], True
-    while frontier and len(graph) < (MAX_MARKINGS if is_bounded else GUIDE_MARKINGS):
+    while frontier and len(graph) < (max_markings if is_bounded else GUIDE_MARKINGS):
         _, marking = heapq.heappop(frontier)
         graph[marking] = []
         for transition in [step for step in net.transitions if all(marking[place] for place in needs[step])]:
@@ -112,11 +112,11 @@ def _among(graph: MarkingGraph, kept: set[Marking]) -> MarkingGraph:
     return {marking: [firing for firing in graph[marking] if firing[1] in kept] for marking in kept}
 
 
-def can_be_aligned(net: PetriNet) -> bool:
+def can_be_aligned(net: PetriNet, max_markings: int = MAX_MARKINGS) -> bool:
     """Whether the net is bounded and has a run. A net that is too large to tell is an error, not a no."""
-    graph, verdict = _explore(net, skip_hopeless=False)
+    graph, verdict = _explore(net, skip_hopeless=False, max_markings=max_markings)
     if verdict == "too large":
-        raise ValueError(f"A net has more than {MAX_MARKINGS} markings, too many for alignments")
+        raise ValueError(f"A net has more than {max_markings} markings; raise spark.caseweave.maxMarkings to align it")
     return verdict == "finite" and _marking(net, SINK) in graph
 
 
@@ -171,9 +171,9 @@ def _options(net: PetriNet, graph: MarkingGraph, marking: Marking) -> list[list[
     ]
 
 
-def step_table(net: PetriNet) -> StepTable:
+def step_table(net: PetriNet, max_markings: int = MAX_MARKINGS) -> StepTable:
     """Tabulate a net. The result is exact if the net has a run and finitely many markings that aren't hopeless."""
-    graph, verdict = _explore(net, skip_hopeless=True)
+    graph, verdict = _explore(net, skip_hopeless=True, max_markings=max_markings)
     has_run = _marking(net, SINK) in graph
     graph = _leading_to(graph, _marking(net, SINK)) if has_run else graph
     states, by_state = [_marking(net, SOURCE)], []

@@ -5,8 +5,7 @@ import random
 
 import pytest
 
-from caseweave.mining import step_tables
-from caseweave.mining.alignment import align, compare_models, estimate_fitness, guided_replay
+from caseweave.mining.alignment import MAX_MARKINGS_SETTING, align, compare_models, estimate_fitness, guided_replay
 from caseweave.mining.nets import PetriNet, Transition
 from caseweave.mining.replay import plain_nets, token_replay
 from caseweave.mining.step_tables import can_be_aligned
@@ -117,10 +116,25 @@ def test_unbounded_and_dead_nets_are_left_out(spark, messy_dir, tight_limits):
         assert_best_alignment(row, nets[row.net], traces[row.stay_id])
 
 
-def test_a_net_too_large_to_explore_is_an_error(monkeypatch):
-    monkeypatch.setattr(step_tables, "MAX_MARKINGS", 3)
-    with pytest.raises(ValueError, match="markings"):
-        can_be_aligned(net_of(("a", "source", "p"), ("b", "p", "q"), ("c", "q", "sink")))
+def test_a_net_too_large_to_explore_is_never_dropped_in_silence(spark):
+    log = log_of(spark, {"p": ["abc"]})
+    nets = {"line": net_of(("a", "source", "p"), ("b", "p", "q"), ("c", "q", "sink"))}
+    spark.conf.set(MAX_MARKINGS_SETTING, "3")
+    try:
+        with pytest.raises(ValueError, match="markings"):
+            align(log, nets)
+        assert_same_rows(compare_models(log, nets).select("replay_fitness", "failed_traces"), [(1.0, 1)])
+    finally:
+        spark.conf.unset(MAX_MARKINGS_SETTING)
+
+
+def test_a_net_with_eight_parallel_branches(spark):
+    branches = [(label, f"before_{label}", f"after_{label}") for label in "abcdefgh"]
+    _, starts, ends = map(" ".join, zip(*branches))
+    net = net_of((None, "source", starts), *branches, (None, ends, "sink"))
+    traces = ["hgfedcba", "abc", "aabbccddeeffgghh", "x"]
+    for row in align(log_of(spark, {"p": traces}), {"wide": net}, with_moves=True).collect():
+        assert_best_alignment(row, net, list(traces[row.case_id]))
 
 
 def test_comparison_reports_what_cannot_be_aligned(spark):

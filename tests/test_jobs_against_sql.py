@@ -117,3 +117,27 @@ def test_on_empty_tables(spark, empty_dir, check_job, job):
             agrees_with_sql(spark, empty_dir, job)
 
     check_job(check)
+
+
+# Jobs without a statement that no other test runs on empty tables, and the rows that they then return.
+ROWS_FROM_NOTHING = {
+    building.load_source_csv: 0,
+    cohorts.stratified_case_sample: 0,
+    conformance.token_replay_silent_nets: 0,
+    conformance.align_cases: 0,
+    conformance.compare_nets_by_alignment: 0,
+    conformance.approx_alignment_fitness: 0,
+    discovery.discover_heuristics_per_pathway: 0,
+    discovery.discover_inductive_per_pathway: 0,
+    discovery.discover_heuristics_net: 2,
+    discovery.discover_inductive_model: 5,
+    discovery.run_mining_study: 3,
+}
+
+
+@pytest.mark.parametrize("job", ROWS_FROM_NOTHING, ids=lambda job: job.__name__)
+def test_other_jobs_on_empty_tables(spark, empty_dir, check_job, job):
+    def check(job) -> None:
+        assert len(job(spark, empty_dir).collect()) == ROWS_FROM_NOTHING[job]
+
+    check_job(check)
