@@ -9,10 +9,12 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseweave.functions.numbers import total
 from caseweave.mining.graphs import maximal_cliques
 from caseweave.mining.nets import SINK, SOURCE, TRANSITION_SCHEMA
 from caseweave.operators.event_log import EventLog
 from caseweave.operators.process_map import EDGE, IS_STEP, edge_counts
+from caseweave.operators.reports import union_all
 from caseweave.operators.small_groups import solve_per_group
 from caseweave.sources.storage import materialize
 
@@ -21,13 +23,11 @@ def footprint(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     """For every ordered pair `(a, b)` of a process's activities, the counts both ways and their `relation`."""
     edges = materialize(edge_counts(log, by))
     alphabets = edges.where("kind != 'end'").groupBy(*by).agg(F.collect_set("dst").alias("alphabet"))
-    cells = alphabets.selectExpr("*", "explode(alphabet) AS a").selectExpr(
-        *by, "a", "explode(alphabet) AS b", "0L", "0L"
-    )
+    cells = alphabets.withColumn("a", F.explode("alphabet")).select(*by, "a", F.explode("alphabet").alias("b"))
     counts = edges.where(IS_STEP).selectExpr(*by, "stack(2, src, dst, n, 0L, dst, src, 0L, n) AS (a, b, n_ab, n_ba)")
     relation = """CASE WHEN n_ab > 0 AND n_ba > 0 THEN 'parallel' WHEN n_ab > 0 THEN 'causes'
                        WHEN n_ba > 0 THEN 'caused_by' ELSE 'unrelated' END"""
-    matrix = counts.union(cells).groupBy(*by, "a", "b").agg(F.sum("n_ab").alias("n_ab"), F.sum("n_ba").alias("n_ba"))
+    matrix = union_all([counts, cells]).groupBy(*by, "a", "b").agg(*[total(n).alias(n) for n in ("n_ab", "n_ba")])
     return matrix.withColumn("relation", F.expr(relation))
 
 

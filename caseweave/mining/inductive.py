@@ -1,7 +1,8 @@
 """The inductive miner: a process tree that fits every trace, for any number of processes at once.
 
 The sublogs of all open tree nodes are one distributed table. A trace is spelt with one letter per activity and
-ends with `BREAK`, so that dividing a sublog is two regular-expression replacements. Each pass
+ends with `BREAK`, so that dividing a sublog is two regular-expression replacements: `breaks` turns the loop
+`abrab|` into its body's traces `ab|ab|`, and `hidden` reduces the parallel `bac|` to the branch `ac|`. Each pass
 
 1. reduces every sublog to its distinct letter triples and doubled letters,
 2. grows the tree from that summary as far as it carries, and
@@ -99,6 +100,7 @@ def _distinct_pieces(log: EventLog, by: Sequence[str], process: list[str]) -> Da
 
 
 def _spell(pieces: DataFrame, alphabets: DataFrame, process: list[str]) -> DataFrame:
+    """The root sublogs. An activity's letter is the code point at its index in the process's alphabet."""
     letter = f"decode(unhex(lpad(hex({FIRST_LETTER} + index), 4, '0')), 'UTF-16BE')"
     checked = f"IF(index < {N_LETTERS}, {letter}, raise_error('A process has over {N_LETTERS} activities'))"
     spellings = alphabets.select(
@@ -127,6 +129,7 @@ def _with_lead(sublogs: DataFrame) -> DataFrame:
 
 
 def _summaries(sublogs: DataFrame, keys: list[str]) -> DataFrame:
+    """Each sublog's distinct doubled `letters`, where two breaks are an empty trace, and its triples of runs."""
     text = F.concat("lead", "text")
     doubles = F.regexp_extract_all(text, F.lit(r"(?s)(.)\1"), 0)
     triples = F.regexp_extract_all(_without_repeats(text), F.lit(r"(?s)(?=(...))"), 1)

@@ -7,6 +7,7 @@ from caseweave.activities import DISCHARGE, ENTER, TRIAGE
 from caseweave.functions.cohorts import NORMAL_STAY_MINUTES
 from caseweave.functions.times import SECONDS_PER, elapsed, floor_time
 from caseweave.operators.cases import case_intervals, case_table, earliest, latest, on_first
+from caseweave.operators.reports import union_all
 from caseweave.operators.stays import stay_log
 from caseweave.sources.keyed_table import KeyedTable
 from caseweave.sources.storage import materialize, output_folder
@@ -24,9 +25,8 @@ def stream_hourly_activity(
     events = stay_log(read_feed(spark, data_dir, "eventlog", files_per_batch)).events.where("ts IS NOT NULL")
     hourly = events.select(floor_time(F.col("ts"), SECONDS_PER["hour"]).alias("hour_start"), "activity", "stay_id")
     # A stream has no distinct count, so each stay's first event of the hour is sent along a second time.
-    marked = hourly.withColumn("is_new_case", F.lit(False)).union(
-        hourly.dropDuplicates().withColumn("is_new_case", F.lit(True))
-    )
+    firsts = hourly.dropDuplicates().withColumn("is_new_case", F.lit(True))
+    marked = hourly.withColumn("is_new_case", F.lit(False)).union(firsts)
     counts = marked.groupBy("hour_start", "activity").agg(
         F.expr("count_if(NOT is_new_case) AS n_events"), F.expr("count_if(is_new_case) AS n_cases")
     )
@@ -81,12 +81,9 @@ def stream_census(
     def correct_series(moved: DataFrame, batch_id: int) -> None:
         moved = materialize(moved)
         outdated = intervals.read(before=batch_id).join(moved, "stay_id", "left_semi")
-        changes = series.read(before=batch_id).drop("census").union(_period_changes(moved, 1)).union(
-            _period_changes(outdated, -1)
-        )
-        periods = changes.groupBy("period_start").agg(
-            *[F.sum(name).alias(name) for name in ("n_arrivals", "n_departures")]
-        )
+        changes = union_all([series.read(before=batch_id), _period_changes(moved, 1), _period_changes(outdated, -1)])
+        sums = [F.sum(name).alias(name) for name in ("n_arrivals", "n_departures")]
+        periods = changes.groupBy("period_start").agg(*sums)
         # The series has 35,000 rows a year whatever the load, so one window can run over it.
         census = F.sum(F.expr("n_arrivals - n_departures")).over(Window.orderBy("period_start"))
         series.write_snapshot(periods.where("n_arrivals + n_departures > 0").withColumn("census", census), batch_id)
