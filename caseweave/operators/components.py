@@ -1,62 +1,64 @@
 """Connected components of a graph whose nodes are 64-bit ids."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseweave.operators.skew import heavy_row_limit, salted_join
+from caseweave.operators.skew import find_heavy_keys, fits_broadcast, salted_join
 from caseweave.sources.storage import materialize
 
-# A graph of up to this many times the heavy-key limit in edges is finished by one task.
-EDGES_PER_HEAVY_ROW = 10
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the edges `(a, b)` with `a != b` its `component`, the id of one of its members.
 
-    Each pass merges every node into the neighbour, or itself, with the lowest hash. That shrinks any graph, a
-    long chain too, by a constant factor on average (Boegeholz, Brand and Todor, 2020). Passes repeat until the
-    counted remainder fits in a task.
+    Each pass merges every node into the one with the lowest hash among those that a batch of edges connects it
+    to, which include its neighbours. That shrinks any graph, a long chain too, by at least a constant factor on
+    average (Boegeholz, Brand and Todor, 2020). Passes repeat until no edge is left.
     """
-    small_enough = EDGES_PER_HEAVY_ROW * heavy_row_limit(edges.sparkSession)
     merges = []
+    edges = materialize(edges.select("a", "b").where("a != b"))
     for seed in count():
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.count() <= small_enough:
+        ranked = edges.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
+        offers = ranked.mapInArrow(_lowest_connected, "node long, other long, rank long")
+        merges.append(materialize(offers.groupBy("node").agg(F.min_by("other", "rank").alias("component"))))
+        merged = relabel(edges, ["a", "b"], merges[-1]).where("a != b")
+        edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if not edges.count():
             break
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        lowest = F.min_by("other", F.xxhash64(F.lit(seed), "other"))
-        merges.append(materialize(neighbours.groupBy("node").agg(lowest.alias("component"))))
-        edges = relabel(materialize(relabel(edges, "a", merges[-1])), "b", merges[-1])
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node long, component long"))
+    labels = merges.pop()
     for merge in reversed(merges):
-        labels = materialize(relabel(merge, "component", labels))
+        labels = materialize(relabel(merge, ["component"], labels))
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the node ids in a column by their `component`. Nodes without a label keep their id."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = salted_join(rows, lookup, [column], "left", spread_by=rows.columns)
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
+def relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the node ids in the columns by their `component`. Nodes without a label keep their id."""
+    small = fits_broadcast(labels)
+    result = rows
+    for column in columns:
+        lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+        if small:
+            joined = result.join(F.broadcast(lookup), column, "left")
+        else:
+            joined = salted_join(result, lookup, [column], "left", find_heavy_keys(rows, [column]), rows.columns)
+        result = joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    return result
 
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
+def _lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch of ranked edges, the lowest-ranked node that those edges connect it to."""
     for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
+        a, b, rank_a, rank_b = (column.to_numpy() for column in batch.columns)
+        ranks, first_seen, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
+        nodes, ends = np.concatenate([a, b])[first_seen], ends.reshape(2, len(a))
+        roots = np.arange(len(nodes))
+        while ((pairs := roots[ends])[0] != pairs[1]).any():
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while ((higher := roots[roots]) != roots).any():
+                roots = higher
+        yield pa.record_batch({"node": nodes, "other": nodes[roots], "rank": ranks[roots]})

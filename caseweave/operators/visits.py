@@ -75,6 +75,6 @@ def link_episodes(stays: DataFrame, return_hours: int = RETURN_HOURS) -> DataFra
     admitted = chained.where("hadm_id IS NOT NULL").select("hadm_id", F.col("episode").alias("a"))
     anchors = admitted.groupBy("hadm_id").agg(F.min("a").alias("b"), F.max("a").alias("_last")).where("b != _last")
     links = salted_join(admitted, anchors, ["hadm_id"], spread_by=["a"])
-    members = materialize(relabel(chained.drop("hadm_id"), "episode", connected_components(links)))
+    members = materialize(relabel(chained.drop("hadm_id"), ["episode"], connected_components(links)))
     episodes = members.groupBy("episode").agg(F.min("stay_id").alias("episode_id"), F.count("*").alias("episode_size"))
     return salted_join(members, episodes, ["episode"], spread_by=["stay_id"]).drop("episode")
