@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseweave.sources.storage import size_in_bytes
+
 HEAVY_ROWS_SETTING = "spark.caseweave.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 20_000
 BROADCAST_BYTES_SETTING = "spark.caseweave.broadcastBytes"
@@ -21,6 +23,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SAMPLES_AT_LIMIT = 50
 PARTS_PER_TASK = 4
 MAX_PARTS = 16_384
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def heavy_row_limit(spark: SparkSession) -> int:
@@ -34,9 +37,11 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan, whose rows may all lie in one row group, out to every core. A large scan is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    """Deal a scan of a few small files, each perhaps one row group, out to every core. Others are left alone."""
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    is_small = 0 < len(files) < cores and sum(size_in_bytes(spark, path) for path in files) <= ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def _key_hash_sql(key_types: dict[str, str]) -> str:

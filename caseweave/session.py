@@ -1,5 +1,7 @@
 """A Spark session with settings that suit the jobs. Any other session gives the same results."""
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
@@ -31,3 +33,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     local = LOCAL_SETTINGS if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName("caseweave").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_default(spark: SparkSession, name: str) -> str | None:
+    """A temporary folder that stands in for an unset one if the session runs on one machine; on a cluster, None."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] != "local":
+        return None
+    return f"{tempfile.gettempdir()}/caseweave-{context.applicationId}/{name}"

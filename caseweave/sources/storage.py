@@ -1,31 +1,43 @@
 """The cluster's shared folder, and small file operations on any Hadoop file system."""
 
-import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseweave.session import local_default
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.caseweave.outputDir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a session on one machine may leave that unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or local_default(spark, "shared")
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="caseweave-")
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder, for intermediate results that nobody needs after the run."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where outputs go that were given no folder: apart from the checkpoints, which may be cleared at any time."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or local_default(spark, "outputs")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/caseweave").rstrip("/")
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The caller's output folder or, without one, a new folder for this run inside the shared folder."""
+    """The caller's output folder or, without one, a new folder for this run under `output_root`."""
     if output_dir is not None:
         return str(output_dir).rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    return f"{output_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,6 +69,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def size_in_bytes(spark: SparkSession, uri: str) -> int:
+    """The length of a file, given as the escaped URI that `DataFrame.inputFiles` lists."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names inside a folder that match a glob pattern; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

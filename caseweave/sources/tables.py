@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from caseweave.concurrency import run_concurrently
 from caseweave.sources.schemas import SOURCE_COLUMNS, TABLE_SCHEMAS, require_schema
-from caseweave.sources.storage import qualified, shared_folder, write_text
+from caseweave.sources.storage import output_root, qualified, write_text
 from caseweave.sources.versions import ADDITION_MARKER, WRITE_MARKER, current_parts, new_version
 
 
@@ -71,7 +71,7 @@ def read_stage(spark: SparkSession, output_dir: str, name: str, schema: T.Struct
 
 def _register(spark: SparkSession, namespace: str, name: str, schema: T.StructType, path: str) -> None:
     table = f"{namespace}.{name}"
-    home = f"{shared_folder(spark)}/{namespace}.db"
+    home = f"{output_root(spark)}/{namespace}.db"
     spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": namespace, "path": home})
     if spark.catalog.tableExists(table):
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": table, "path": qualified(spark, path)})
