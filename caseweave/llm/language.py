@@ -21,6 +21,7 @@ DOCUMENT_NGRAMS = 300
 # More than there are languages. It bounds the model when a column that holds something else is passed as the label.
 MAX_LANGUAGES = 10_000
 RANKING_SALTS = 64
+COUNTED_AT_ONCE = 4 << 20
 
 BITS = 21
 CHARACTER = (1 << BITS) - 1
@@ -126,11 +127,21 @@ def _count_ngrams(data: bytes, letters: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts. A language's texts are counted many at a time, which leaves few rows to add up."""
     letters = _letter_table()
+    waiting, n_bytes = defaultdict(list), 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        while waiting:
+            language, texts = waiting.popitem()
+            ngrams, counts = _count_ngrams(b" ".join(texts), letters)
+            yield pa.record_batch({"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams, "n": counts})
+
     for batch in batches:
-        texts = defaultdict(list)
         for language, data in zip(values(batch["lang"]), values(batch["text"])):
-            texts[language].append(data)
-        for language, own in texts.items():
-            ngrams, counts = _count_ngrams(b" ".join(own), letters)
-            yield pa.record_batch({"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams, "n": counts})
+            waiting[language].append(data)
+            n_bytes += len(data) + 1
+            if n_bytes >= COUNTED_AT_ONCE:
+                yield from counted()
+                n_bytes = 0
+    yield from counted()
