@@ -1,55 +1,40 @@
-"""Optimal alignments (Adriansyah, van Dongen and van der Aalst, 2011) and the token replay that they guide.
+"""Optimal alignments (Adriansyah, van Dongen and van der Aalst, 2011), the replay that they guide, and precision.
 
-Spark orders the traces and deals them out; each task walks its batch through the nets' step tables. A trace that
-is cut into pieces is still aligned exactly and in parallel: each piece first gives its weights between all
-states, a short fold per case picks the states at the cuts, and the pieces are then walked like whole traces.
+`nets` maps names to nets. With `by`, the case columns that tell processes apart, its keys are those columns' values
+followed by the name, and each case meets only the nets of its own process.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseweave.functions.numbers import total
 from caseweave.mining import walks
+from caseweave.mining.markings import can_be_aligned
 from caseweave.mining.nets import PetriNet
 from caseweave.mining.replay import TOKEN_COUNTS, replay_fitness
-from caseweave.mining.step_tables import (
-    MAX_MARKINGS,
-    MODEL_MOVE,
-    SILENT_MOVE,
-    UNREACHABLE,
-    StepTable,
-    can_be_aligned,
-    step_table,
-)
+from caseweave.mining.trace_walks import Report, walk_traces
 from caseweave.operators.event_log import EventLog
-from caseweave.operators.small_groups import solve_per_group
-from caseweave.operators.traces import IS_WHOLE, in_piece_order, trace_pieces
-from caseweave.sources.storage import materialize
+from caseweave.operators.reports import union_all
+from caseweave.operators.traces import in_piece_order
 from caseweave.sources.tables import small_table
 
-MAX_MARKINGS_SETTING = "spark.caseweave.maxMarkings"
 MOVE_KINDS = ("sync_moves", "log_moves", "model_moves", "silent_moves")
 
-
-class _Report(NamedTuple):
-    """Something to read off each walk, and the columns that it gives."""
-
-    read: Callable[[StepTable, walks.Pieces, np.ndarray], dict]
-    schema: str
-
-
-_MOVE_COUNTS = _Report(walks.move_counts, ", ".join(f"{kind} long" for kind in MOVE_KINDS))
-_MOVE_TEXTS = _Report(walks.move_texts, "moves string")
-_TOKENS = _Report(
+_MOVE_COUNTS = Report(walks.move_counts, ", ".join(f"{kind} long" for kind in MOVE_KINDS))
+_MOVE_TEXTS = Report(walks.move_texts, "moves string")
+_TOKENS = Report(
     walks.token_counts, "produced long, consumed long, unknown_events long, changes array<long>, lows array<long>"
 )
+_BY_ACTIVITY = Report(
+    walks.moves_by_activity,
+    "by_activity array<struct<activity: string, sync_moves: long, log_moves: long, model_moves: long>>",
+)
+_HISTORIES = Report(walks.histories, "judged array<struct<high: long, low: long, n_allowed: long, symbol: long>>")
 
 
 def align(log: EventLog, nets: dict[str, PetriNet], with_moves: bool = False) -> DataFrame:
@@ -58,12 +43,35 @@ def align(log: EventLog, nets: dict[str, PetriNet], with_moves: bool = False) ->
     Log-only and visible model-only moves cost 1. Ties go to fewer silent moves, then to fewer log moves. Nets that
     are unbounded or have no run are left out.
     """
-    tables = _step_tables(log, {name: net for name, net in nets.items() if can_be_aligned(net, _max_markings(log))})
-    walked = _with_cost(_walk(log, tables, [_MOVE_COUNTS, _MOVE_TEXTS] if with_moves else [_MOVE_COUNTS]))
+    reports = [_MOVE_COUNTS, _MOVE_TEXTS] if with_moves else [_MOVE_COUNTS]
+    walked = _with_cost(walk_traces(log, nets, "align", reports, combine=_add_up_pieces))
     moves = ["'[' || substring(moves, 2) || ']' AS moves"] if with_moves else []
     return walked.select("net", *log.case, "cost", *MOVE_KINDS, "fitness", *map(F.expr, moves))
 
 
+def deviations(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
+    """Per `net` that `align` keeps and `activity`, its moves by kind and the cases with a log or model move.
+
+    Where alignments still tie, fewer log moves and then fewer model moves on the first activities by code point win.
+    """
+    kinds = MOVE_KINDS[:3]
+    moves = walk_traces(log, nets, "align", [_BY_ACTIVITY], by_activity=True)
+    moves = moves.select("net", *log.case, F.inline("by_activity"))
+    if log.ordering.heavy:
+        moves = moves.groupBy("net", *log.case, "activity").agg(*[F.sum(kind).alias(kind) for kind in kinds])
+
+    def kept_labels(names: pa.Array) -> pa.Array:
+        labels = [nets[name].labels if can_be_aligned(nets[name]) else [] for name in names.to_pylist()]
+        return pa.array(labels, pa.list_(pa.string()))
+
+    labelled = F.explode(F.arrow_udf(kept_labels, "array<string>")("net"))
+    return union_all([moves, _net_keys(log, nets).withColumn("activity", labelled)]).groupBy("net", "activity").agg(
+        *[total(kind).alias(kind) for kind in kinds],
+        F.expr("count_if(log_moves > 0) AS cases_log_move"),
+        F.expr("count_if(model_moves > 0) AS cases_model_move"),
+    )
+
+
 def alignment_summary(aligned: DataFrame, by: Sequence[str] = ("net",)) -> DataFrame:
     """Trace counts, mean fitness and move totals, with each case counted once."""
     return aligned.groupBy(*by).agg(
@@ -95,39 +103,70 @@ def guided_replay(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
     """Token replay on any net, with the columns of `token_replay`, and its results where the net is plain.
 
     Every event fires a transition of its label, enabled or not. Which one, and which silent transitions fire in
-    between, is read from a best alignment. Unlike a greedy choice, that never faults a trace that fits.
+    between, is read from a best alignment, so a trace that fits is not faulted. On a net that is unbounded or has
+    no run, a run that matches the trace is looked for, and without one each event takes the fewest silent steps.
+    That search misses only runs in which silent transitions alone stock a place with tokens for later events.
     """
-    walked = _with_tokens(_walk(log, _step_tables(log, nets), [_TOKENS]))
+    walked = _with_tokens(walk_traces(log, nets, "replay", [_TOKENS], combine=_add_up_pieces))
     return walked.select("net", *log.case, *TOKEN_COUNTS, "unknown_events", replay_fitness().alias("fitness"))
 
 
-def compare_models(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
-    """One row per net with its replay and alignment results, from one pass over the log.
+def score_cases(log: EventLog, nets: dict, by: Sequence[str] = ()) -> DataFrame:
+    """Per `net` and case, from one pass: `status`, `n_events`, both fitnesses, and the token and move counts.
 
-    A net without a run, or with too many markings that could still finish, is replayed all the same; its traces
-    are reported as `failed_traces` and left out of the alignment figures.
+    The status is 'aligned' unless a place besides the sink is 'unbounded' or the net has 'no_run'. Such a net is
+    replayed all the same, but its `alignment_fitness` is null.
     """
-    tables = _step_tables(log, nets)
-    walked = _with_cost(_with_tokens(_walk(log, tables, [_MOVE_COUNTS, _TOKENS])))
-    every_net = small_table(log.events.sparkSession, [(name,) for name in nets], "net string")
-    is_aligned = F.col("shortest_run").isNotNull()
-    return walked.unionByName(every_net, allowMissingColumns=True).groupBy("net").agg(
-        F.count("cost").alias("num_traces"),
-        total(F.expr("sync_moves + log_moves")).alias("n_events"),
-        F.avg(replay_fitness()).alias("replay_fitness"),
+    walked = walk_traces(log, nets, "replay", [_MOVE_COUNTS, _TOKENS], by, combine=_add_up_pieces)
+    scored = _with_cost(_with_tokens(walked)).withColumnRenamed("fitness", "alignment_fitness")
+    return scored.withColumns({"n_events": F.expr("sync_moves + log_moves"), "replay_fitness": replay_fitness()})
+
+
+def compare_models(log: EventLog, nets: dict, by: Sequence[str] = ()) -> DataFrame:
+    """One row per net with the means and totals of `score_cases`. Traces that can't be aligned are `failed_traces`."""
+    is_aligned = F.col("status") == "aligned"
+    return union_all([score_cases(log, nets, by), _net_keys(log, nets, by)]).groupBy(*by, "net").agg(
+        F.count("status").alias("num_traces"),
+        total("n_events").alias("n_events"),
+        F.avg("replay_fitness").alias("replay_fitness"),
         *[total(name).alias(name) for name in TOKEN_COUNTS],
-        F.avg("fitness").alias("alignment_fitness"),
-        *[total(F.when(is_aligned, F.col(kind))).alias(kind) for kind in ("sync_moves", "log_moves", "model_moves")],
-        (F.count("cost") - F.count("fitness")).alias("failed_traces"),
+        F.avg("alignment_fitness").alias("alignment_fitness"),
+        *[total(F.when(is_aligned, F.col(kind))).alias(kind) for kind in MOVE_KINDS[:3]],
+        F.count_if(~is_aligned).alias("failed_traces"),
     )
 
 
-def _max_markings(log: EventLog) -> int:
-    return int(log.events.sparkSession.conf.get(MAX_MARKINGS_SETTING, str(MAX_MARKINGS)))
+def precision(log: EventLog, nets: dict, by: Sequence[str] = ()) -> DataFrame:
+    """Per net, of any kind, how little it allows that the log never does (Munoz-Gama and Carmona, 2010).
+
+    An event is judged if the net can fire the activities before it. `allowed` sums the labels that could come next
+    there, and `escaping` those of them that no event with the same history has.
+    """
+
+    def with_earlier_pieces(walked: DataFrame, case: list[str]) -> DataFrame:
+        earlier = Window.partitionBy(*case, "net").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+        return walked.withColumn("earlier", F.bit_xor("digest").over(earlier))
+
+    walked = walk_traces(log, nets, "follow", [_HISTORIES], by, combine=with_earlier_pieces)
+    keys, earlier = [*by, "net"], ["earlier"] if log.ordering.heavy else []
+    states = walked.select(*keys, *earlier, F.inline("judged")).groupBy(*keys, *earlier, "high", "low", "n_allowed")
+    states = states.agg(F.count("*").alias("n_judged"), F.count_distinct("symbol").alias("n_seen"))
+    sizes = log.events.groupBy(*by).agg(F.count("*").alias("n_events"))
+    names = F.lit(sorted({key[-1] if by else key for key in nets})).cast("array<string>")
+    listed = _net_keys(log, nets, by).withColumn("is_listed", F.lit(True))
+    totals = union_all([states, sizes.withColumn("net", F.explode(names)), listed]).groupBy(*keys).agg(
+        total("n_events").alias("n_events"),
+        total("n_judged").alias("n_judged"),
+        total(F.expr("n_judged * n_allowed")).alias("allowed"),
+        total(F.expr("n_judged * (n_allowed - n_seen)")).alias("escaping"),
+        F.bool_or("is_listed").alias("is_listed"),
+    )
+    return totals.where("is_listed").selectExpr("* EXCEPT (is_listed)", "1 - escaping / greatest(allowed, 1) precision")
 
 
-def _step_tables(log: EventLog, nets: dict[str, PetriNet]) -> dict[str, StepTable]:
-    return {name: step_table(net, _max_markings(log)) for name, net in nets.items()}
+def _net_keys(log: EventLog, nets: dict, by: Sequence[str] = ()) -> DataFrame:
+    schema = T.StructType([*log.events.select(*by).schema, T.StructField("net", T.StringType())])
+    return small_table(log.events.sparkSession, [key if by else (key,) for key in nets], schema)
 
 
 def _with_cost(walked: DataFrame) -> DataFrame:
@@ -140,89 +179,10 @@ def _with_tokens(walked: DataFrame) -> DataFrame:
     return counted.withColumn("remaining", F.expr("produced + missing - consumed"))
 
 
-def _walk(log: EventLog, tables: dict[str, StepTable], reports: list[_Report]) -> DataFrame:
-    """One row per net and case with the reports' columns and the net's `shortest_run`, null if it isn't exact."""
-    pieces = trace_pieces(log).select(*log.case, "piece", "is_last", "activities")
-    if not log.ordering.heavy:
-        return _walk_pieces(pieces, log.case, tables, reports).drop("piece")
-    pieces = materialize(pieces)
-    whole = _walk_pieces(pieces.where(IS_WHOLE), log.case, tables, reports).drop("piece")
-    # Few rows hold much work here, so their spread over the cores is not left to their size in bytes.
-    cores = pieces.sparkSession.sparkContext.defaultParallelism
-    cut = pieces.where(f"NOT ({IS_WHOLE})").repartition(cores, *log.case, "piece")
-    anchored = cut.join(_states_at_cuts(cut, log.case, tables).hint("merge"), [*log.case, "piece"])
-    return whole.unionByName(_add_up_pieces(_walk_pieces(anchored, log.case, tables, reports), log.case))
-
-
-def _piece_schema(pieces: DataFrame, case: list[str], rest: str) -> T.StructType:
-    return T.StructType([*pieces.select(*case, "piece").schema.toNullable(), *T.StructType.fromDDL(rest)])
-
-
-def _walk_pieces(pieces: DataFrame, case: list[str], tables: dict[str, StepTable], reports: list[_Report]) -> DataFrame:
-    n_states = max((table.n_states for table in tables.values()), default=1)
-
-    def states(batch: pa.RecordBatch, column: str) -> np.ndarray:
-        shape = len(batch), len(tables)
-        return batch[column].flatten().to_numpy().reshape(shape) if column in batch.column_names else np.zeros(
-            shape, int
-        )
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in walks.slices(whole, n_states)):
-            events, entries, exits = walks.Pieces(batch), states(batch, "entries"), states(batch, "exits")
-            for index, (name, table) in enumerate(tables.items()):
-                taken = walks.cheapest_walk(table, events, entries[:, index], exits[:, index])
-                columns = {key: batch[key] for key in [*case, "piece"]}
-                columns["net"] = pa.repeat(name, len(batch))
-                columns["shortest_run"] = pa.repeat(
-                    pa.scalar(table.shortest_run if table.is_exact else None, pa.int64()), len(batch)
-                )
-                for report in reports:
-                    columns |= report.read(table, events, taken)
-                yield pa.record_batch(columns)
-
-    columns = ", ".join(["net string, shortest_run long", *[report.schema for report in reports]])
-    return pieces.mapInArrow(walk, _piece_schema(pieces, case, columns))
-
-
-def _states_at_cuts(cut: DataFrame, case: list[str], tables: dict[str, StepTable]) -> DataFrame:
-    """For each piece, the states in which a best alignment enters and leaves it, as arrays in the nets' order."""
-    n_states = max((table.n_states for table in tables.values()), default=1)
-
-    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in walks.slices(whole, n_states)):
-            events, keys = walks.Pieces(batch), {key: batch[key] for key in [*case, "piece"]}
-            for index, table in enumerate(tables.values()):
-                weights = walks.as_lists(walks.transfer_weights(table, events))
-                yield pa.record_batch({**keys, "net_index": pa.repeat(index, len(batch)), "weights": weights})
-
-    transfers = cut.mapInArrow(tabulate, _piece_schema(cut, case, "net_index long, weights array<long>"))
-    chosen = solve_per_group(transfers, [*case, "net_index"], _fold_transfers, "piece long, entry int, exit int")
-    by_net = F.sort_array(F.collect_list(F.struct("net_index", "entry", "exit")))
-    return chosen.groupBy(*case, "piece").agg(by_net["entry"].alias("entries"), by_net["exit"].alias("exits"))
-
-
-def _fold_transfers(transfers: list[tuple[int, list[int]]]) -> Iterator[tuple[int, int, int]]:
-    """Weights are widened to Python integers first, because a whole case can overflow their 64-bit packing."""
-    n_states = math.isqrt(len(transfers[0][1]))
-    ahead = np.array([0, *[math.inf] * (n_states - 1)], dtype=object)
-    best_exits = []
-    for _, flat in reversed(transfers):
-        packed = np.array(flat, dtype=object).reshape(n_states, n_states)
-        wide = (packed // MODEL_MOVE << 128) + (packed % MODEL_MOVE // SILENT_MOVE << 64) + packed % SILENT_MOVE
-        totals = np.where(packed >= UNREACHABLE, math.inf, wide) + ahead
-        best_exits.append(totals.argmin(axis=1))
-        ahead = totals.min(axis=1)
-    state = 0
-    for (piece, _), exits in zip(transfers, reversed(best_exits)):
-        yield piece, state, int(exits[state])
-        state = int(exits[state])
-
-
 def _add_up_pieces(walked: DataFrame, case: list[str]) -> DataFrame:
     """Counts add up and texts are joined. A place's lowest balance in a piece is shifted by all changes before it."""
-    keys = [*case, "net", "shortest_run"]
-    counts = [name for name, kind in walked.dtypes if kind == "bigint" and name not in [*keys, "piece"]]
+    keys = [*case, "net", "status", "shortest_run"]
+    counts = [name for name, kind in walked.dtypes if kind == "bigint" and name not in [*keys, "piece", "digest"]]
     merged = [F.sum(name).alias(name) for name in counts]
     if "moves" in walked.columns:
         merged.append(F.array_join(in_piece_order(F.col("moves")), "").alias("moves"))

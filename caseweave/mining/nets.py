@@ -5,6 +5,7 @@ it as one row per transition; a null label is silent. It is stored as places, tr
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,9 +26,6 @@ STORED_SCHEMAS = {
     "arcs": "place string, transition_id long, direction string",
 }
 
-# Conformance jobs ship their nets with every task, so a table beyond this size is refused.
-MAX_TRANSITIONS = 100_000
-
 
 class Transition(NamedTuple):
     """Takes one token from each input place and puts one on each output place."""
@@ -61,15 +59,16 @@ class PetriNet:
         return len(self.labels) == len(self.transitions)
 
 
-def collect_nets(transitions: DataFrame) -> dict[str, PetriNet]:
-    """The nets of a transition table, by their name in the `net` column. Null and repeated places add nothing."""
-    rows = transitions.select("net", *Transition._fields).orderBy("transition_id").limit(MAX_TRANSITIONS + 1).collect()
-    if len(rows) > MAX_TRANSITIONS:
-        raise ValueError(f"The nets have more than {MAX_TRANSITIONS} transitions; check them in smaller sets")
+def collect_nets(transitions: DataFrame, by: Sequence[str] = ()) -> dict:
+    """The nets of a transition table, by their name in the `net` column. Null and repeated places add nothing.
+
+    With `by`, the columns that tell processes apart, a net's key is their values followed by its name.
+    """
     by_net = defaultdict(list)
-    for name, transition_id, label, *sides in rows:
-        by_net[name].append(Transition(transition_id, label, *[tuple(sorted(set(side) - {None})) for side in sides]))
-    return {name: PetriNet(tuple(by_net[name])) for name in sorted(by_net)}
+    for *key, transition_id, label, inputs, outputs in transitions.select(*by, "net", *Transition._fields).collect():
+        sides = [tuple(sorted(set(side) - {None})) for side in (inputs, outputs)]
+        by_net[tuple(key) if by else key[0]].append(Transition(transition_id, label, *sides))
+    return {key: PetriNet(tuple(sorted(by_net[key], key=lambda step: step.transition_id))) for key in sorted(by_net)}
 
 
 def collect_net(transitions: DataFrame) -> PetriNet:

@@ -1,31 +1,13 @@
-"""A net as a lookup table of alignment steps, made once so that no trace needs a search of its own.
+"""What one event can do to a net's state, worked out in each task when a trace first needs it and then looked up."""
 
-From a marking, an event is either skipped or matched after some model-only moves. A model-only move that could
-as well wait is never worth making early, so only a few steps per marking and label remain, and only the few
-markings that those steps lead to become states of the table.
-"""
-
-import heapq
+import json
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
-from caseweave.mining.nets import SINK, SOURCE, PetriNet, Transition
-
-# One integer ranks alignments by cost, then silent moves, then log moves, each in its own bits.
-SILENT_MOVE = 1 << 18
-MODEL_MOVE = 1 << 43
-LOG_MOVE = MODEL_MOVE + 1
-UNREACHABLE = 1 << 62
-
-# The default for the most markings that are tabulated, and how many guide the replay of a larger or unbounded net.
-MAX_MARKINGS = 5_000
-GUIDE_MARKINGS = 200
-
-Marking = tuple[int, ...]
-MarkingGraph = dict[Marking, list[tuple[Transition, Marking]]]
+from caseweave.mining.markings import Marking, Searcher, Weight
+from caseweave.mining.nets import PetriNet, Transition
 
 
 class Step(NamedTuple):
@@ -35,161 +17,126 @@ class Step(NamedTuple):
     """
 
     kind: str
-    model_moves: tuple[Transition, ...]
-    transition: Transition | None
+    model_moves: tuple[Transition, ...] = ()
+    transition: Transition | None = None
+    n_allowed: int = -1
 
 
 @dataclass(frozen=True)
-class StepTable:
-    """`target` and `weight` are indexed by option, symbol and state; `steps` lists the same cells flat.
+class Mode:
+    """How a trace is walked.
 
-    The symbols are the net's labels, then any other label, then the end of the trace. A trace starts in state 0
-    and its end leads back there. Unless `is_exact`, the table covers only part of the net or the net has no run.
+    'fit' matches every event after silent moves only, and 'align' may also skip events and visible transitions, up
+    to `max_cost`. 'greedy' takes the cheapest fitting step or else skips, and 'forced' always skips, so both always
+    reach the end. 'prefix' follows all markings that explain the events so far, and counts the labels they allow.
     """
 
-    net: PetriNet
-    is_exact: bool
-    target: np.ndarray
-    weight: np.ndarray
-    steps: list[Step]
-
-    @property
-    def n_states(self) -> int:
-        """The number of markings that an alignment can rest in."""
-        return self.target.shape[2]
-
-    @property
-    def shortest_run(self) -> int:
-        """The fewest visible transitions in any run: the cost of the empty trace."""
-        return int(self.weight[0, -1, 0] // MODEL_MOVE)
+    name: str
+    max_cost: float = np.inf
 
 
-def _marking(net: PetriNet, marked: str) -> Marking:
-    return tuple(int(place == marked) for place in net.places)
+class StepTable:
+    """The options of each (state, symbol) seen so far, as ranges of `steps` with their `target` state and `weight`.
 
+    The symbols are the net's labels, then any other label, then the end of the trace. A trace starts in state 0 and
+    its end leads back there. Weights compare by cost, then silent moves, then log moves. With `by_activity`, the
+    log moves and then the model moves of each label break the remaining ties.
+    """
 
-def _explore(net: PetriNet, skip_hopeless: bool, max_markings: int) -> tuple[MarkingGraph, str]:
-    """The reachable markings with the verdict 'finite', or the emptiest ones with 'unbounded' or 'too large'.
+    def __init__(self, net: PetriNet, mode: str, by_activity: bool = False):
+        self.net, self.labels, self.mode = net, net.labels, mode
+        self._searcher = Searcher(net, may_stop_anywhere=mode == "prefix", is_finite=mode == "align")
+        self._labelled = [[step for step in net.transitions if step.label == label] for label in self.labels]
+        self._nothing = (0,) * (3 + 2 * len(self.labels) * by_activity)
+        self._prices = {step: self._weight(1) for step in net.transitions if step.label is None}
+        if mode == "align":
+            for symbol, steps in enumerate(self._labelled):
+                self._prices |= dict.fromkeys(steps, self._weight(0, 3 + len(self.labels) + symbol))
+        self._states, self._numbers, self._successors = [], {}, {}
+        self._number((self._searcher.initial,) if mode == "prefix" else self._searcher.initial)
+        self.steps: list[Step] = []
+        self.target, self.weight = np.empty(0, np.int64), np.empty((0, len(self._nothing)), np.int64)
+        self._ranges = np.empty((0, 2), np.int64)
+
+    def name_of(self, state: int) -> str:
+        """A state in a form that other tasks understand."""
+        return json.dumps(self._states[state]) if state else ""
+
+    def state_named(self, name: str) -> int:
+        """The inverse of `name_of`."""
+        if not name:
+            return 0
+        return self._number(tuple(tuple(part) if isinstance(part, list) else part for part in json.loads(name)))
 
-    A marking that exceeds one on its own path can be exceeded again forever. One with surplus tokens on a place
-    that nothing drains is hopeless: it can't lead to the final marking.
-    """
-    places, goal = net.places, _marking(net, SINK)
-    drained = {place for transition in net.transitions for place in transition.inputs}
-    traps = [index for index, place in enumerate(places) if skip_hopeless and place not in drained]
-    needs = {step: [places.index(place) for place in step.inputs] for step in net.transitions}
-    effects = {step: [(place in step.outputs) - (place in step.inputs) for place in places] for step in net.transitions}
-    parents = {_marking(net, SOURCE): None}
-
-    def exceeds_ancestor(marking: Marking, ancestor: Marking | None) -> bool:
-        while ancestor is not None:
-            if all(map(int.__ge__, marking, ancestor)) and all(marking[trap] == ancestor[trap] for trap in traps):
-                return True
-            ancestor = parents[ancestor]
-        return False
-
-    graph, frontier, is_bounded = {}, [(1, *parents)], True
-    while frontier and len(graph) < (max_markings if is_bounded else GUIDE_MARKINGS):
-        _, marking = heapq.heappop(frontier)
-        graph[marking] = []
-        for transition in [step for step in net.transitions if all(marking[place] for place in needs[step])]:
-            after = tuple(map(int.__add__, marking, effects[transition]))
-            if any(after[trap] > goal[trap] for trap in traps):
-                continue
-            if after not in parents:
-                if exceeds_ancestor(after, marking):
-                    is_bounded = False
-                    continue
-                parents[after] = marking
-                heapq.heappush(frontier, (sum(after), after))
-            graph[marking].append((transition, after))
-    if is_bounded and not frontier:
-        return graph, "finite"
-    return _among(graph, set(islice(graph, GUIDE_MARKINGS))), "too large" if is_bounded else "unbounded"
-
-
-def _among(graph: MarkingGraph, kept: set[Marking]) -> MarkingGraph:
-    return {marking: [firing for firing in graph[marking] if firing[1] in kept] for marking in kept}
-
-
-def can_be_aligned(net: PetriNet, max_markings: int = MAX_MARKINGS) -> bool:
-    """Whether the net is bounded and has a run. A net that is too large to tell is an error, not a no."""
-    graph, verdict = _explore(net, skip_hopeless=False, max_markings=max_markings)
-    if verdict == "too large":
-        raise ValueError(f"A net has more than {max_markings} markings; raise spark.caseweave.maxMarkings to align it")
-    return verdict == "finite" and _marking(net, SINK) in graph
-
-
-def _leading_to(graph: MarkingGraph, goal: Marking) -> MarkingGraph:
-    """The part of the graph from which `goal` can be reached."""
-    backward = {marking: [] for marking in graph}
-    for marking, firings in graph.items():
-        for transition, after in firings:
-            backward[after].append((transition, marking))
-    return _among(graph, set(_cheapest_moves(backward, {goal: 0})))
-
-
-def _cheapest_moves(graph: MarkingGraph, origins: dict[Marking, int]) -> dict[Marking, tuple[int, tuple]]:
-    """Dijkstra over model-only moves: each marking's weight and moves. In a tie, arriving beats starting there."""
-    found = {}
-    frontier = sorted((weight, True, marking, 0, ()) for marking, weight in origins.items())
-    n_pushed = 0
-    while frontier:
-        weight, _, marking, _, moves = heapq.heappop(frontier)
-        if marking not in found:
-            found[marking] = weight, moves
-            for transition, after in graph[marking]:
-                n_pushed += 1
-                price = SILENT_MOVE if transition.label is None else MODEL_MOVE
-                heapq.heappush(frontier, (weight + price, False, after, n_pushed, (*moves, transition)))
-    return found
-
-
-def _options(net: PetriNet, graph: MarkingGraph, marking: Marking) -> list[list[tuple[Marking, int, Step]]]:
-    """For each symbol, the steps from a marking that no other step followed by model-only moves can equal."""
-    nearby = _cheapest_moves(graph, {marking: 0})
-    empty = {place for place, tokens in zip(net.places, marking) if not tokens}
-    candidates = {}
-    for label in net.labels:
-        closest = min(
-            (step for step in net.transitions if step.label == label), key=lambda step: len(empty & {*step.inputs})
-        )
-        candidates[label] = {marking: (LOG_MOVE, Step("log", (), closest))}
-    for reached, (weight, moves) in nearby.items():
-        for transition, after in graph[reached]:
-            if transition.label is not None and weight < candidates[transition.label].get(after, [UNREACHABLE])[0]:
-                candidates[transition.label][after] = weight, Step("sync", moves, transition)
-    options = []
-    for steps in candidates.values():
-        rivals = _cheapest_moves(graph, {after: weight for after, (weight, _) in steps.items()})
-        options.append([(after, *steps[after]) for after in steps if not rivals[after][1]])
-    weight, moves = nearby.get(_marking(net, SINK), (0, ()))
-    return [
-        *options,
-        [(marking, LOG_MOVE, Step("log", (), None))],
-        [(_marking(net, SOURCE), weight, Step("end", moves, None))],
-    ]
-
-
-def step_table(net: PetriNet, max_markings: int = MAX_MARKINGS) -> StepTable:
-    """Tabulate a net. The result is exact if the net has a run and finitely many markings that aren't hopeless."""
-    graph, verdict = _explore(net, skip_hopeless=True, max_markings=max_markings)
-    has_run = _marking(net, SINK) in graph
-    graph = _leading_to(graph, _marking(net, SINK)) if has_run else graph
-    states, by_state = [_marking(net, SOURCE)], []
-    numbers = {states[0]: 0}
-    for marking in states:
-        by_state.append(_options(net, graph, marking))
-        for after in [after for options in by_state[-1] for after, _, _ in options]:
-            if numbers.setdefault(after, len(states)) == len(states):
-                states.append(after)
-    shape = max(len(options) for by_symbol in by_state for options in by_symbol), len(by_state[0]), len(states)
-    # Cells with fewer options than others repeat theirs.
-    cells = [
-        by_state[state][symbol][option % len(by_state[state][symbol])] for option, symbol, state in np.ndindex(shape)
-    ]
-    targets, weights, steps = zip(*cells)
-    target = np.reshape([numbers[after] for after in targets], shape)
-    return StepTable(
-        net, verdict == "finite" and has_run, target, np.reshape(weights, shape).astype(np.int64), list(steps)
-    )
+    def shortest_run(self) -> int:
+        """In the mode 'align', the fewest visible transitions in any run: the cost of the empty trace."""
+        first, _ = self.options(np.array([0]), np.array([len(self.labels) + 1]))
+        return int(self.weight[first[0], 0])
+
+    def options(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each state and symbol, the index of its first step and the number of its steps."""
+        n_symbols = len(self.labels) + 2
+        if (n_new := len(self._states) * n_symbols - len(self._ranges)) > 0:
+            self._ranges = np.vstack([self._ranges, np.full((n_new + len(self._ranges), 2), -1)])
+        cells = states * n_symbols + symbols
+        ranges = self._ranges.take(cells, axis=0)
+        if (unknown := cells[ranges[:, 0] < 0]).size:
+            found = []
+            for cell in sorted(set(unknown.tolist())):
+                state, symbol = divmod(cell, n_symbols)
+                own = (self._follow if self.mode == "prefix" else self._expand)(self._states[state], symbol)
+                self._ranges[cell] = len(self.steps) + len(found), len(own)
+                found += own
+            if found:
+                targets, weights, steps = zip(*found)
+                self.target = np.concatenate([self.target, [self._number(target) for target in targets]])
+                self.weight = np.vstack([self.weight, weights])
+                self.steps += steps
+            ranges = self._ranges.take(cells, axis=0)
+        return ranges[:, 0], ranges[:, 1]
+
+    def _number(self, state: tuple) -> int:
+        if self._numbers.setdefault(state, len(self._states)) == len(self._states):
+            self._states.append(state)
+        return self._numbers[state]
+
+    def _weight(self, *counted: int) -> Weight:
+        return tuple(int(index in counted) for index in range(len(self._nothing)))
+
+    def _matches(self, marking: Marking, symbol: int) -> list[tuple[Marking, Weight, Step]]:
+        return [
+            (after, weight, Step("sync", moves, transition))
+            for transition in self._labelled[symbol]
+            for reached, weight, moves in self._searcher.ways(marking, transition, self._prices, self._nothing)
+            if (after := self._searcher.fire(reached, transition))
+        ]
+
+    def _expand(self, marking: Marking, symbol: int) -> list[tuple[Marking, Weight, Step]]:
+        searcher, must_go_on = self._searcher, self.mode in ("greedy", "forced")
+        # Every walk skips the events that the net doesn't know, so they need no weight.
+        if symbol == len(self.labels):
+            return [(marking, self._nothing, Step("log"))]
+        if symbol > len(self.labels):
+            for _, weight, moves in searcher.ways(marking, None, self._prices, self._nothing):
+                return [(searcher.initial, weight, Step("end", moves))]
+            return [(searcher.initial, self._nothing, Step("end"))] * must_go_on
+        closest = min(self._labelled[symbol], key=lambda transition: len(searcher.lacking(marking, transition)))
+        options = [] if self.mode == "forced" else self._matches(marking, symbol)
+        if self.mode != "fit":
+            options.append((marking, self._weight(0, 2, 3 + symbol), Step("log", (), closest)))
+        cheapest = {}
+        for option in sorted(options, key=lambda option: option[1]):
+            cheapest.setdefault(option[0], option)
+        return list(cheapest.values())[: 1 if must_go_on else None]
+
+    def _follow(self, markings: tuple[Marking, ...], symbol: int) -> list[tuple[tuple, Weight, Step]]:
+        if symbol > len(self.labels):
+            return [(self._states[0], self._nothing, Step("end"))]
+        if markings not in self._successors:
+            self._successors[markings] = [
+                tuple(sorted({after for marking in markings for after, _, _ in self._matches(marking, label)}))
+                for label in range(len(self.labels))
+            ] + [()]
+        after = self._successors[markings]
+        n_allowed = sum(map(bool, after)) if markings else -1
+        return [(after[symbol], self._nothing, Step("sync" if after[symbol] else "log", n_allowed=n_allowed))]

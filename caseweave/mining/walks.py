@@ -2,25 +2,24 @@
 
 import json
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from caseweave.mining.nets import SINK, SOURCE, Transition
-from caseweave.mining.step_tables import SILENT_MOVE, UNREACHABLE, Step, StepTable
+from caseweave.mining.step_tables import Step, StepTable
 
 SKIP = ">>"
 
-# A walk keeps one weight per event and state. Batches are sliced to about this many: 64 MB.
-CELLS_PER_SLICE = 8_000_000
+# A walk remembers how it came to each state after each event. Beyond this many, its pieces are walked in two halves.
+MAX_REMEMBERED = 4_000_000
 
 
-def slices(batch: pa.RecordBatch, n_states: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch whose walks fit the memory budget."""
-    cells = (pc.list_value_length(batch["activities"]).to_numpy().astype(np.int64) + n_states) * n_states
-    _, firsts, sizes = np.unique(np.cumsum(cells) // CELLS_PER_SLICE, return_index=True, return_counts=True)
-    return (batch.slice(first, size) for first, size in zip(firsts, sizes))
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, one range after the other."""
+    return np.arange(lengths.sum()) + (starts - lengths.cumsum() + lengths).repeat(lengths)
 
 
 class Pieces:
@@ -33,19 +32,12 @@ class Pieces:
         self.words = encoded.dictionary.to_pylist()
         self.codes = np.insert(encoded.indices.to_numpy(), np.cumsum(n_events)[is_last], len(self.words))
         self.is_first = batch["piece"].to_numpy() == 0
-        lengths = n_events + is_last
-        if lengths.max() >= SILENT_MOVE:
-            raise ValueError(f"A trace piece has {lengths.max()} events; lower spark.caseweave.heavyKeyRows")
-        self.offsets = np.concatenate([[0], np.cumsum(lengths)])
-        # With the longest pieces first, those that reach a position are always a leading slice.
-        self.order = np.argsort(-lengths, kind="stable")
-        n_reaching = np.searchsorted(-lengths[self.order], -np.arange(lengths.max()))
-        starts = self.offsets[self.order]
-        self.by_position = [starts[:n] + position for position, n in enumerate(n_reaching)]
+        self.lengths = n_events.astype(np.int64) + is_last
+        self.offsets = np.concatenate([[0], np.cumsum(self.lengths)])
 
     def symbols(self, table: StepTable) -> np.ndarray:
         """Each event's symbol in a step table."""
-        known = {label: symbol for symbol, label in enumerate(table.net.labels)}
+        known = {label: symbol for symbol, label in enumerate(table.labels)}
         return np.array([*[known.get(word, len(known)) for word in self.words], len(known) + 1])[self.codes]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
@@ -53,36 +45,66 @@ class Pieces:
         return np.add.reduceat(values, self.offsets[:-1], dtype=np.int64)
 
 
-def _step_back(table: StepTable, symbols: np.ndarray, ahead: np.ndarray) -> None:
-    """Turn the least weights ahead of one event per leading piece, by state, into those before it."""
-    rows = np.arange(len(symbols))[:, None]
-    ahead[: len(symbols)] = (table.weight[:, symbols, :, None] + ahead[rows, table.target[:, symbols]]).min(axis=0)
-
-
-def transfer_weights(table: StepTable, pieces: Pieces) -> np.ndarray:
-    """Per piece, the least weight from every entry state to every exit state, flattened."""
-    symbols, n_pieces = pieces.symbols(table), len(pieces.order)
-    ahead = np.tile(np.where(np.eye(table.n_states), 0, UNREACHABLE), (n_pieces, 1, 1))
-    for events in reversed(pieces.by_position):
-        _step_back(table, symbols[events], ahead)
-    return ahead[np.argsort(pieces.order)].reshape(n_pieces, -1)
-
-
-def cheapest_walk(table: StepTable, pieces: Pieces, entries: np.ndarray, exits: np.ndarray) -> np.ndarray:
-    """Each event's index into `table.steps` on a cheapest walk between its piece's entry and exit state."""
-    symbols = pieces.symbols(table)
-    ahead = np.where(np.arange(table.n_states) == exits[pieces.order, None], 0, UNREACHABLE)[:, :, None]
-    after_event = np.empty((len(symbols), table.n_states), dtype=np.int64)
-    for events in reversed(pieces.by_position):
-        after_event[events] = ahead[: len(events), :, 0]
-        _step_back(table, symbols[events], ahead)
-
-    targets, weights = (cells.reshape(len(cells), -1) for cells in (table.target, table.weight))
-    taken, states = np.empty(len(symbols), dtype=np.int64), entries[pieces.order]
-    for events in pieces.by_position:
-        cells = symbols[events] * table.n_states + states[: len(events)]
-        best = (weights[:, cells] + after_event[events, targets[:, cells]]).argmin(axis=0)
-        taken[events], states = best * targets.shape[1] + cells, targets[best, cells]
+def _lightest(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Ascending, the index of each key's least weight. Ties go to the first, whatever else is in the batch."""
+    order = keys.argsort(kind="stable")
+    for column in range(weights.shape[1] + 1):
+        is_first, ordered = np.ones(len(order), bool), keys[order]
+        is_first[1:] = ordered[1:] != ordered[:-1]
+        if column == weights.shape[1] or is_first.all():
+            return np.sort(order[is_first])
+        values = weights[order, column]
+        order = order[values == np.minimum.reduceat(values, is_first.nonzero()[0])[is_first.cumsum() - 1]]
+
+
+def sweep(
+    table: StepTable, pieces: Pieces, entries: np.ndarray, max_cost: float, chosen: np.ndarray | None = None
+) -> Iterator[tuple[list, list]]:
+    """Advance all pieces event by event from their entry states, keeping the lightest way to each state reached.
+
+    For each group of pieces walked together, gives two lists by position: every way's (parent way, step), and the
+    (way, piece, state, weight) of those that end there.
+    """
+    chosen = np.arange(len(entries)) if chosen is None else chosen
+    symbols, trail, ends, n_remembered = pieces.symbols(table), [], [], 0
+    ways, lanes, states = np.arange(len(chosen)), chosen, entries[chosen]
+    weights = np.zeros((len(chosen), table.weight.shape[1]), np.int64)
+    while len(ways):
+        first, n_options = table.options(states, symbols[pieces.offsets[lanes] + len(trail)])
+        if n_remembered + n_options.sum() > MAX_REMEMBERED and len(chosen) > 1:
+            trail = ends = None
+            for half in np.array_split(chosen, 2):
+                yield from sweep(table, pieces, entries, max_cost, half)
+            return
+        parents, steps = np.arange(len(ways)).repeat(n_options), _ranges(first, n_options)
+        weights = weights.take(parents, axis=0) + table.weight.take(steps, axis=0)
+        best = _lightest(lanes[parents] << 32 | table.target[steps], weights)
+        best = best[weights[best, 0] <= max_cost]
+        parents, steps, weights = parents[best], steps[best], weights.take(best, axis=0)
+        trail.append((ways[parents], steps))
+        n_remembered += len(steps)
+        lanes, states = lanes[parents], table.target[steps]
+        is_over = pieces.lengths[lanes] == len(trail)
+        over, ways = is_over.nonzero()[0], (~is_over).nonzero()[0]
+        ends.append((over, lanes[over], states[over], weights.take(over, axis=0)))
+        lanes, states, weights = lanes[ways], states[ways], weights.take(ways, axis=0)
+    yield trail, ends
+
+
+def cheapest_walk(
+    table: StepTable, pieces: Pieces, entries: np.ndarray, exits: np.ndarray, max_cost: float
+) -> np.ndarray:
+    """Each event's index into `table.steps` on a cheapest walk from its piece's entry to its exit; -1 without one."""
+    taken = np.full(pieces.offsets[-1], -1)
+    for trail, ends in sweep(table, pieces, entries, max_cost):
+        ways = lanes = np.empty(0, np.int64)
+        for position in reversed(range(len(trail))):
+            (parents, steps), (ended, ended_lanes, states, _) = trail[position], ends[position]
+            if len(ended):
+                arrived = states == exits[ended_lanes]
+                ways, lanes = np.concatenate([ways, ended[arrived]]), np.concatenate([lanes, ended_lanes[arrived]])
+            taken[pieces.offsets[lanes] + position] = steps[ways]
+            ways = parents[ways]
     return taken
 
 
@@ -97,6 +119,42 @@ def move_counts(table: StepTable, pieces: Pieces, taken: np.ndarray) -> dict[str
     return {name: pieces.sums(np.array(counts)[taken]) for name, counts in per_step.items()}
 
 
+def moves_by_activity(table: StepTable, pieces: Pieces, taken: np.ndarray) -> dict[str, pa.Array]:
+    """Per piece, a list of the activities that it moves on, with their synchronous, log and visible model moves."""
+    names = list(dict.fromkeys([*pieces.words, *table.labels]))
+    owners = np.arange(len(pieces.lengths)).repeat(pieces.lengths) * len(names)
+    kinds = np.array([("sync", "log", "end").index(step.kind) for step in table.steps])[taken]
+    moved = [[names.index(move.label) for move in step.model_moves if move.label is not None] for step in table.steps]
+    moved = pa.array(moved, pa.list_(pa.int64())).take(taken)
+    model_cells = owners[moved.value_parent_indices().to_numpy()] + moved.flatten().to_numpy()
+    cells, rows = np.unique(np.concatenate([(owners + pieces.codes)[kinds < 2], model_cells]), return_inverse=True)
+    kinds = np.concatenate([kinds[kinds < 2], np.full(len(model_cells), 2)])
+    counts = [np.bincount(rows[kinds == kind], minlength=len(cells)) for kind in range(3)]
+    fields = ["activity", "sync_moves", "log_moves", "model_moves"]
+    entries = pa.StructArray.from_arrays([pa.array(names).take(cells % len(names)), *counts], fields)
+    offsets = cells.searchsorted(np.arange(len(pieces.offsets)) * len(names))
+    return {"by_activity": pa.ListArray.from_arrays(offsets, entries)}
+
+
+def histories(table: StepTable, pieces: Pieces, taken: np.ndarray) -> dict[str, pa.Array]:
+    """Per piece, its events whose history fits, with the number of labels allowed there and their own if it is one.
+
+    A history is known by two sums of hashes of the piece's earlier activities and their positions.
+    """
+    digests = b"".join(blake2b(word.encode(), digest_size=16).digest() for word in [*pieces.words, ""])
+    positions = _ranges(np.zeros_like(pieces.lengths), pieces.lengths)
+    mixed = np.frombuffer(digests, "<u8").reshape(-1, 2)[pieces.codes] + positions.astype(np.uint64)[:, None]
+    # The finalizer of the SplitMix64 generator.
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    before = mixed.cumsum(axis=0) - mixed
+    high, low = (before - before[np.arange(len(before)) - positions]).view(np.int64).T
+    n_allowed, is_allowed = np.array([(step.n_allowed, step.kind == "sync") for step in table.steps])[taken].T
+    columns = [high, low, n_allowed, pa.array(pieces.symbols(table), mask=is_allowed == 0)]
+    entries = pa.StructArray.from_arrays(columns, ["high", "low", "n_allowed", "symbol"]).filter(n_allowed >= 0)
+    return {"judged": pa.ListArray.from_arrays(np.concatenate([[0], pieces.sums(n_allowed >= 0).cumsum()]), entries)}
+
+
 def move_texts(table: StepTable, pieces: Pieces, taken: np.ndarray) -> dict[str, pa.Array]:
     """Per piece, its `moves` as JSON pairs of activity and transition id, each preceded by a comma."""
 

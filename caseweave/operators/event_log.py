@@ -19,17 +19,23 @@ from caseweave.sources.storage import materialize
 class EventLog:
     """Events with an `activity`, a time `ts` and any other columns.
 
-    A case's trace is its events ordered by `ts`, with unknown times last, and then by `tie_break`.
+    A case's trace is its events ordered by `ts`, with unknown times last, and then by `tie_break`. `pieces`
+    holds the log's `trace_pieces` once they are stored, so that several operators share them.
     """
 
     events: DataFrame
     case: list[str]
     tie_break: list[str]
     ordering: Ordering
+    pieces: DataFrame | None = None
 
     def with_events(self, events: DataFrame) -> "EventLog":
         """The same roles over a filtered or enriched form of the events."""
-        return replace(self, events=events)
+        return replace(self, events=events, pieces=None)
+
+    def with_pieces(self, pieces: DataFrame) -> "EventLog":
+        """The same log, with its `trace_pieces` stored."""
+        return replace(self, pieces=pieces)
 
     def where(self, condition: Column) -> "EventLog":
         """Keep the events that meet a condition."""

@@ -25,6 +25,8 @@ def trace_pieces(log: EventLog) -> DataFrame:
     Every trace is one piece unless the log has heavy cases. Then pieces are about the square root of the
     longest case, which bounds both a piece and the number of pieces in a case.
     """
+    if log.pieces is not None:
+        return log.pieces
     ordering = log.ordering
     if ordering.heavy:
         longest = max(ordering.heavy.rows_by_hash.values())
@@ -44,6 +46,11 @@ def trace_pieces(log: EventLog) -> DataFrame:
     )
 
 
+def with_stored_pieces(log: EventLog) -> EventLog:
+    """The log with its `trace_pieces` computed once."""
+    return log if log.pieces is not None else log.with_pieces(materialize(trace_pieces(log)))
+
+
 def in_piece_order(value: Column) -> Column:
     """Aggregate over a case's pieces: their values as an array, in trace order."""
     return F.sort_array(F.collect_list(F.struct("piece", value.alias("value"))))["value"]
@@ -97,8 +104,10 @@ def keep_frequent_variants(log: EventLog, coverage: float) -> EventLog:
     case_traces = materialize(traces(log).select(*log.case, "trace"))
     ranked = rank_variants(variants(case_traces))
     kept = ranked.where(F.col("covered") - F.col("n_cases") < F.col("total_cases") * coverage)
-    kept = kept.select(F.col("variant").alias("trace"), "variant_rank")
-    return log.join_cases(salted_join(case_traces, kept, ["trace"], spread_by=log.case).drop("trace"))
+    # The texts are needed to rank ties. The way back to the cases takes only their digests.
+    kept = kept.select(F.unhex(F.sha2("variant", 256)).alias("_digest"), "variant_rank")
+    cases = case_traces.select(*log.case, F.unhex(F.sha2("trace", 256)).alias("_digest"))
+    return log.join_cases(salted_join(cases, kept, ["_digest"], spread_by=log.case).drop("_digest"))
 
 
 def frequent_variants(log: EventLog, min_share: float, error: float) -> DataFrame:

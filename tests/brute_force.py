@@ -14,6 +14,16 @@ def fire(marking: Sequence[str], transition: Transition) -> tuple[str, ...] | No
     return tuple(sorted([*(Counter(marking) - Counter(transition.inputs)).elements(), *transition.outputs]))
 
 
+def reachable_markings(net: PetriNet, limit: int) -> set[tuple[str, ...]] | None:
+    """All markings, or None if there are more than `limit`."""
+    found = [("source",)]
+    for marking in found:
+        found += {fire(marking, transition) for transition in net.transitions} - {None, *found}
+        if len(found) > limit:
+            return None
+    return set(found)
+
+
 def best_alignment(net: PetriNet, trace: Sequence[str]) -> tuple[int, int, int]:
     """The least (cost, silent moves, log moves), by Dijkstra over positions and markings."""
     frontier, done = [(0, 0, 0, 0, ("source",))], set()

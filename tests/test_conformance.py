@@ -5,13 +5,13 @@ import random
 
 import pytest
 
-from caseweave.mining.alignment import MAX_MARKINGS_SETTING, align, compare_models, estimate_fitness, guided_replay
+from caseweave.mining.alignment import align, compare_models, estimate_fitness, guided_replay
+from caseweave.mining.markings import can_be_aligned, diagnose
 from caseweave.mining.nets import PetriNet, Transition
 from caseweave.mining.replay import plain_nets, token_replay
-from caseweave.mining.step_tables import can_be_aligned
 from caseweave.plans import conformance
 from caseweave.plans.inputs import read_care_nets, read_stay_log
-from tests.brute_force import best_alignment, fire, play_tokens
+from tests.brute_force import best_alignment, fire, play_tokens, reachable_markings
 from tests.helpers import as_rows, assert_same_rows, log_of, stay_traces
 
 
@@ -25,12 +25,16 @@ def net_of(*transitions: tuple[str | None, str, str]) -> PetriNet:
     )
 
 
+def random_net(draw: random.Random) -> PetriNet:
+    sides = [" ".join(draw.sample("pqrs", draw.choice([1, 1, 2]))) for _ in range(14)]
+    wiring = [("source", sides[0]), (sides[1], "sink"), *zip(sides[2::2], sides[3::2])]
+    return net_of(*[(draw.choice([None, "a", "b", "c"]), *places) for places in wiring])
+
+
 def random_nets(draw: random.Random, how_many: int) -> dict[str, PetriNet]:
     nets = {}
     while len(nets) < how_many:
-        sides = [" ".join(draw.sample("pqrs", draw.choice([1, 1, 2]))) for _ in range(14)]
-        wiring = [("source", sides[0]), (sides[1], "sink"), *zip(sides[2::2], sides[3::2])]
-        net = net_of(*[(draw.choice([None, "a", "b", "c"]), *places) for places in wiring])
+        net = random_net(draw)
         if can_be_aligned(net):
             nets[f"net {len(nets)}"] = net
     return nets
@@ -116,16 +120,31 @@ def test_unbounded_and_dead_nets_are_left_out(spark, messy_dir, tight_limits):
         assert_best_alignment(row, nets[row.net], traces[row.stay_id])
 
 
-def test_a_net_too_large_to_explore_is_never_dropped_in_silence(spark):
-    log = log_of(spark, {"p": ["abc"]})
-    nets = {"line": net_of(("a", "source", "p"), ("b", "p", "q"), ("c", "q", "sink"))}
-    spark.conf.set(MAX_MARKINGS_SETTING, "3")
-    try:
-        with pytest.raises(ValueError, match="markings"):
-            align(log, nets)
-        assert_same_rows(compare_models(log, nets).select("replay_fitness", "failed_traces"), [(1.0, 1)])
-    finally:
-        spark.conf.unset(MAX_MARKINGS_SETTING)
+def test_boundedness_and_runs_are_decided_as_by_listing_the_markings():
+    draw = random.Random(3)
+    for net in [random_net(draw) for _ in range(300)]:
+        markings = reachable_markings(net, limit=150)
+        expected = "unbounded" if markings is None else "aligned" if ("sink",) in markings else "no_run"
+        assert diagnose(net).status == expected
+
+
+def test_a_net_with_millions_of_markings(spark, any_limits):
+    labels = "abcdefghijklmnopqrstuvw"
+    branches = [(label, f"before_{label}", f"after_{label}") for label in labels]
+    _, starts, ends = map(" ".join, zip(*branches))
+    nets = {"wide": net_of((None, "source", starts), *branches, (None, ends, "sink"))}
+    log = log_of(spark, {"p": [labels, labels[::-1]]})
+    assert_same_rows(align(log, nets).select("cost", "fitness"), [(0, 1.0)] * 2)
+    assert_same_rows(guided_replay(log, nets).select("missing", "remaining"), [(0, 0)] * 2)
+    if not log.ordering.heavy:
+        assert_same_rows(align(log_of(spark, {"p": [labels[1:] + "w"]}), nets).select("cost"), [(2,)])
+
+
+def test_fitting_traces_replay_without_fault_on_unbounded_nets(spark, any_limits):
+    wiring = [("s", "source", "p"), (None, "q", "r"), ("b", "r", ""), ("e", "p", "sink")]
+    nets = {"visible": net_of(*wiring, ("a", "p", "p q")), "silent": net_of(*wiring, (None, "p", "p q"))}
+    rows = guided_replay(log_of(spark, {"p": ["sabe", "s" + "a" * 6 + "b" * 6 + "e", "sbe"]}), nets).collect()
+    assert len(rows) == 6 and {(row.net, row.case_id) for row in rows if row.fitness < 1} == {("visible", 2)}
 
 
 def test_a_net_with_eight_parallel_branches(spark):
