@@ -1,26 +1,41 @@
 """The heuristics miner (Weijters, van der Aalst and Alves de Medeiros, 2006).
 
-Everything after `edge_counts` works on one row per pair of activities. `by` names the columns that tell
-processes apart.
+The dependency graph comes from one row per pair of activities. Which of its branches run side by side is read from
+the cases (Weijters and Ribeiro, 2011). `by` names the columns that tell processes apart.
 """
 
-from collections import defaultdict
+import json
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from caseweave.mining.graphs import maximal_cliques
-from caseweave.mining.nets import SINK, SOURCE, TRANSITION_SCHEMA
+from caseweave.mining.markings import diagnose, essential_markings
+from caseweave.mining.nets import SINK, SOURCE, TRANSITION_SCHEMA, PetriNet, Transition
 from caseweave.operators.event_log import EventLog
 from caseweave.operators.process_map import IS_STEP, edge_counts
+from caseweave.operators.skew import lookup_join
 from caseweave.operators.small_groups import solve_per_group
+from caseweave.operators.traces import trace_pieces
 from caseweave.sources.storage import materialize
 
 # The customary thresholds of the dependency, length-two-loop and AND measures.
 DEPENDENCY_THRESHOLD = 0.5
 LOOP_THRESHOLD = 0.5
 AND_THRESHOLD = 0.65
+# A way to enter or leave an activity is noise below this share of the activity's events.
+BINDING_SHARE = 0.02
+# Rare edges between parallel branches multiply tokens. A model counts as tangled by them if, once its well-formed
+# blocks are collapsed, it still has more than this many markings per activity.
+TANGLE = 30
+
+# An activity, its side ('split' or 'join') and the branches that it uses together. None lies outside the trace.
+Binding = tuple[str | None, str, tuple[str | None, ...]]
 
 
 def score_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -94,51 +109,117 @@ def splits_and_joins(
 
 
 def heuristics_net(
+    log: EventLog,
     scored: DataFrame,
     by: Sequence[str] = (),
     dependency: float = DEPENDENCY_THRESHOLD,
-    and_threshold: float = AND_THRESHOLD,
-    links_exclude_and: bool = True,
+    binding_share: float = BINDING_SHARE,
 ) -> DataFrame:
-    """The net of `score_edges`, which is read several times: one transition per activity, and silent routing.
+    """The net of a log and its `score_edges`: one transition per activity, silent routing, and the net's `status`.
 
-    Besides the strong edges, each activity keeps its best way in and out, so that none is cut off. By default,
-    two branches that the graph itself links, in sequence or in a loop, stay exclusive whatever their AND measure:
-    the link already explains why they follow each other, and a second token would pile up uncollected.
+    Besides the strong edges, each activity keeps its best way in and out, so that none is cut off. Going back and
+    forth makes a loop only between activities that don't repeat by themselves. Splits and joins are the sets of
+    edges that cases use together, so they match. The status is 'aligned', or 'no_run' if the net can't finish.
     """
-    rank = F.expr(f"IF({IS_STEP} AND src = dst, NULL, dependency)")
-    best_out = F.max(rank).over(Window.partitionBy(*by, F.col("kind") == "start", "src"))
-    best_in = F.max(rank).over(Window.partitionBy(*by, F.col("kind") == "end", "dst"))
-    kept = _is_strong(dependency, LOOP_THRESHOLD) | (rank == best_out) | (rank == best_in)
-    graph = materialize(scored.withColumn("_kept", kept).where("_kept"))
-    parallel = branch_pairs(scored, graph, by, and_threshold).where("kind = 'AND'")
-    if links_exclude_and:
-        parallel = parallel.join(_unordered(graph, by), [*by, "b", "c"], "left_anti")
-    facts = _branches(graph, by).unionByName(parallel, allowMissingColumns=True).select(*by, "a", "side", "b", "c")
-    return solve_per_group(facts, by, _transitions, TRANSITION_SCHEMA)
+    is_self_loop = F.expr(f"{IS_STEP} AND src = dst")
+    rank = F.when(~is_self_loop, F.col("dependency"))
+    leaving = Window.partitionBy(*by, F.col("kind") == "start", "src")
+    entering = Window.partitionBy(*by, F.col("kind") == "end", "dst")
+    repeats = [F.sum(F.when(is_self_loop, F.col("n")).otherwise(0)).over(side) for side in (leaving, entering)]
+    is_short_loop = (F.col("loop_two") >= LOOP_THRESHOLD) & (F.greatest(*repeats) < F.col("n") * dependency)
+    is_best = (rank == F.max(rank).over(leaving)) | (rank == F.max(rank).over(entering))
+    graph = scored.withColumn("_kept", (F.col("dependency") >= dependency) | is_short_loop | is_best).where("_kept")
+
+    # The constant gives a log of one process a key to join on.
+    process = [F.lit(0).alias("_process"), *by]
+    edge = F.expr("array(IF(kind = 'start', NULL, src), IF(kind = 'end', NULL, dst))")
+    graphs = materialize(graph.groupBy(*process).agg(F.to_json(F.collect_list(edge)).alias("_edges")))
+    variants = trace_pieces(log).groupBy(*process, F.expr("piece = 0 AS is_first"), "is_last", "activities").count()
+    variants = lookup_join(variants, graphs, ["_process", *by])
+    variants = variants.select(*by, "_edges", "is_first", "is_last", "activities", "count")
+    fields = T.StructType.fromDDL("a string, side string, branches array<string>, n long")
+    schema = T.StructType([*variants.select(*by).schema.toNullable(), *fields])
+    bindings = variants.mapInArrow(partial(_count_bindings, to_arrow_schema(schema)), schema)
+    bindings = bindings.groupBy(*by, "a", "side", F.sort_array("branches").alias("branches")).agg(F.sum("n").alias("n"))
+    return solve_per_group(bindings, by, partial(_transitions, binding_share), f"{TRANSITION_SCHEMA}, status string")
 
 
 def discover_heuristics(
     log: EventLog,
     by: Sequence[str] = (),
     dependency: float = DEPENDENCY_THRESHOLD,
-    and_threshold: float = AND_THRESHOLD,
+    binding_share: float = BINDING_SHARE,
 ) -> DataFrame:
     """The heuristics net of a log, as a transition table."""
-    return heuristics_net(materialize(score_edges(edge_counts(log, by), by)), by, dependency, and_threshold)
+    return heuristics_net(log, score_edges(edge_counts(log, by), by), by, dependency, binding_share)
 
 
-def _transitions(facts: list[tuple]) -> list[tuple]:
-    partners = defaultdict(lambda: defaultdict(set))
-    for a, side, b, c in facts:
-        partners[a, side][b].update({c} - {None})
-        if c is not None:
-            partners[a, side][c].add(b)
-    return [(number, *transition) for number, transition in enumerate(_wire(partners), start=1)]
+def _count_bindings(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts, graphs = Counter(), {}
+        for *process, edges, is_first, is_last, activities, n in zip(*[column.to_pylist() for column in batch.columns]):
+            if edges not in graphs:
+                graphs[edges] = defaultdict(list)
+                for src, dst in json.loads(edges):
+                    graphs[edges][dst].append(src)
+            for binding in _bindings([None] * is_first + activities + [None] * is_last, graphs[edges]):
+                counts[(*process, *binding)] += n
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*key, n))) for key, n in counts.items()], schema)
 
 
-def _wire(partners: dict[tuple, dict]) -> Iterator[tuple]:
-    """An activity fires between its own two places. Each maximal set of parallel branches is one silent choice."""
+def _bindings(trace: list[str | None], causes: dict[str | None, list]) -> Iterator[Binding]:
+    """Each event takes a token from the latest event of each cause, unless it comes by way of another cause.
+
+    A piece of a cut trace is read by itself, so the tokens that cross a cut are not counted.
+    """
+    latest, ancestors, effects = {}, {}, defaultdict(list)
+    for index, activity in enumerate(trace):
+        since, reached, branches = latest.get(activity, 0), 1 << index, []
+        for cause in sorted([at for src in causes[activity] if (at := latest.get(src, -1)) >= since], reverse=True):
+            if not reached >> cause & 1:
+                reached |= ancestors[trace[cause]]
+                branches.append(trace[cause])
+                effects[cause].append(activity)
+        if branches:
+            yield activity, "join", tuple(branches)
+        latest[activity], ancestors[activity] = index, reached
+    for cause, branches in effects.items():
+        yield trace[cause], "split", tuple(branches)
+
+
+def _transitions(min_share: float, counted: list[tuple]) -> list[tuple]:
+    """Take in the frequent bindings, the commonest first, each unless it would spoil the net."""
+    totals, bindings = Counter(), []
+    for a, side, _, n in counted:
+        totals[a, side] += n
+    for a, side, branches, n in sorted(counted, key=lambda binding: -binding[-1]):
+        sizes = [totals[a, side], *[totals[b, "join" if side == "split" else "split"] for b in branches]]
+        # A single edge may be the usual way to a rare activity. Parallel branches must be usual for all of them.
+        is_frequent = n >= min_share * (min(sizes) if len(branches) == 1 else max(sizes))
+        if is_frequent:
+            bindings.append((a, side, branches))
+    net = _wire(_admit([], bindings), {a for a, _ in totals})
+    status = diagnose(net).status
+    return [(*transition, status) for transition in net.transitions]
+
+
+def _is_tangled(bindings: list[Binding]) -> bool:
+    """Whether the net has far more states than activities, or more tokens than its widest binding can collect."""
+    net, widest = _wire(bindings), max([1, *[len(branches) for _, _, branches in bindings]])
+    allowed = TANGLE * len(net.labels)
+    return any(number > allowed or sum(marking) > widest for number, marking in enumerate(essential_markings(net)))
+
+
+def _admit(kept: list[Binding], waiting: list[Binding]) -> list[Binding]:
+    """Few bindings tangle a net, so halving the list finds them with few checks."""
+    if not _is_tangled(kept + waiting):
+        return kept + waiting
+    half = len(waiting) // 2
+    return _admit(_admit(kept, waiting[:half]), waiting[half:]) if half else kept
+
+
+def _wire(bindings: list[Binding], activities: set = frozenset()) -> PetriNet:
+    """An activity fires between its own two places. Each binding is a silent transition to or from edge places."""
 
     def before(activity: str | None) -> str:
         return SINK if activity is None else f"before {activity!r}"
@@ -146,15 +227,16 @@ def _wire(partners: dict[tuple, dict]) -> Iterator[tuple]:
     def after(activity: str | None) -> str:
         return SOURCE if activity is None else f"after {activity!r}"
 
+    forked = {(a, b) for a, side, branches in bindings if side == "split" and len(branches) > 1 for b in branches}
+
     def between(src: str | None, dst: str | None) -> str:
-        return f"{after(src)}, {before(dst)}" if partners[src, "split"][dst] else after(src)
-
-    for activity in sorted({a for a, _ in partners} - {None}):
-        yield activity, [before(activity)], [after(activity)]
-    for (a, side), branches in partners.items():
-        choices = [sorted(clique) for clique in maximal_cliques(branches, frozenset(), set(branches), set())]
-        for choice in sorted(choices, key=repr):
-            if side == "join":
-                yield None, [between(b, a) for b in choice], [before(a)]
-            elif len(choice) > 1:
-                yield None, [after(a)], [between(a, b) for b in choice]
+        return f"{after(src)}, {before(dst)}" if (src, dst) in forked else after(src)
+
+    wired = [(a, [before(a)], [after(a)]) for a in sorted({*activities, *[a for a, _, _ in bindings]} - {None})]
+    for a, side, branches in sorted(bindings, key=repr):
+        if side == "join":
+            wired.append((None, [between(b, a) for b in branches], [before(a)]))
+        elif (a, branches[0]) in forked:
+            wired.append((None, [after(a)], [between(a, b) for b in branches]))
+    numbered = enumerate(wired, start=1)
+    return PetriNet(tuple(Transition(number, label, *map(tuple, sides)) for number, (label, *sides) in numbered))

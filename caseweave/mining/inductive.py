@@ -4,7 +4,7 @@ The sublogs of all open tree nodes are one distributed table. A trace is spelt w
 ends with `BREAK`, so that dividing a sublog is two regular-expression replacements: `breaks` turns the loop
 `abrab|` into its body's traces `ab|ab|`, and `hidden` reduces the parallel `bac|` to the branch `ac|`. Each pass
 
-1. reduces every sublog to its distinct letter triples and doubled letters,
+1. reduces every sublog to its distinct letter triples, doubled letters and letters that every trace has once,
 2. grows the tree from that summary as far as it carries, and
 3. rewrites the sublogs for the nodes that are still open.
 
@@ -49,10 +49,14 @@ NODE_SCHEMA = "node string, operator string, is_cut boolean, letter string, brea
 
 
 class Summary(NamedTuple):
-    """A sublog's runs of one activity with their two neighbours, and the activities that repeat at once."""
+    """A sublog's runs of one activity with their two neighbours, and the activities that repeat at once.
+
+    `once` are the activities that every trace has exactly once, or None if that takes another pass to tell.
+    """
 
     runs: set[tuple[str, str, str]]
     repeated: set[str]
+    once: set[str] | None = None
 
     def edges(self) -> Edges:
         """The directly-follows graph."""
@@ -83,7 +87,8 @@ def discover_inductive(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     keys, finished = [*process, "sublog"], []
     while True:
         sublogs = materialize(_with_lead(sublogs) if log.ordering.heavy else sublogs.withColumn("lead", F.lit(BREAK)))
-        nodes = materialize(solve_per_group(_summaries(sublogs, keys), keys, _grow_sublog, NODE_SCHEMA))
+        summaries = _summaries(sublogs, keys, has_cut_traces=bool(log.ordering.heavy))
+        nodes = materialize(solve_per_group(summaries, keys, _grow_sublog, NODE_SCHEMA))
         nodes = nodes.withColumn("node", F.concat("sublog", "node"))
         finished.append(nodes.where("breaks IS NULL"))
         rules = nodes.where("breaks IS NOT NULL").select(*keys, "node", "breaks", "hidden")
@@ -128,12 +133,35 @@ def _with_lead(sublogs: DataFrame) -> DataFrame:
     return cut.join(leads, keys).unionByName(sublogs.where("trace IS NULL").withColumn("lead", F.lit(BREAK)))
 
 
-def _summaries(sublogs: DataFrame, keys: list[str]) -> DataFrame:
-    """Each sublog's distinct doubled `letters`, where two breaks are an empty trace, and its triples of runs."""
+def _summaries(sublogs: DataFrame, keys: list[str], has_cut_traces: bool) -> DataFrame:
+    """Each sublog's doubled `letters`, where two breaks are an empty trace, its triples of runs, and single letters.
+
+    A single letter's `count` is that of the traces that have it exactly once. For the break, those are all but the
+    empty ones.
+    """
     text = F.concat("lead", "text")
     doubles = F.regexp_extract_all(text, F.lit(r"(?s)(.)\1"), 0)
     triples = F.regexp_extract_all(_without_repeats(text), F.lit(r"(?s)(?=(...))"), 1)
-    return sublogs.select(*keys, F.explode(F.concat(doubles, triples)).alias("letters")).distinct()
+    letters = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)."), 0))
+    is_whole = F.col("trace").isNull() & (F.col("text") != BREAK)
+    singles = F.filter(letters, lambda letter: is_whole & (_occurrences(letter) == 1))
+    facts = sublogs.select(*keys, F.explode(F.concat(doubles, triples, singles)).alias("letters"))
+    if has_cut_traces:
+        cut = sublogs.where("trace IS NOT NULL")
+        breaks = cut.select(*keys, "trace", "piece", _occurrences(F.lit(BREAK)).alias("n"))
+        so_far = F.sum("n").over(Window.partitionBy("sublog", "trace").orderBy("piece"))
+        cut = cut.join(breaks.withColumn("n", so_far - F.col("n")), [*keys, "trace", "piece"])
+        stretches = F.posexplode(F.split("text", f"(?<=[{BREAK}])")).alias("k", "text")
+        counted = cut.select(*keys, "trace", "n", stretches).withColumn("letters", F.explode(letters))
+        counted = counted.groupBy(*keys, "trace", F.expr("n + k AS number"), "letters")
+        counted = counted.agg(F.sum(_occurrences(F.col("letters"))).alias("n"))
+        counted = counted.withColumn("kinds", F.count("*").over(Window.partitionBy("sublog", "trace", "number")))
+        facts = facts.union(counted.where("n = 1 AND kinds > 1").select(*keys, "letters"))
+    return facts.groupBy(*keys, "letters").count()
+
+
+def _occurrences(letter: Column) -> Column:
+    return F.length("text") - F.length(F.replace("text", letter))
 
 
 def _divide(ruled: DataFrame, process: list[str]) -> DataFrame:
@@ -161,10 +189,12 @@ def _label_nodes(nodes: DataFrame, alphabets: DataFrame, process: list[str]) ->
     )
 
 
-def _grow_sublog(rows: list[tuple[str]]) -> Iterator[Node]:
-    doubled = {letters[0] for (letters,) in rows if len(letters) == 2}
-    runs = {tuple(letters) for (letters,) in rows if len(letters) == 3 and letters[1] != BREAK}
-    return _grow("", Summary(runs, doubled - {BREAK}), has_empty_trace=BREAK in doubled)
+def _grow_sublog(rows: list[tuple[str, int]]) -> Iterator[Node]:
+    counts = dict(rows)
+    doubled = {letters[0] for letters in counts if len(letters) == 2}
+    runs = {tuple(letters) for letters in counts if len(letters) == 3 and letters[1] != BREAK}
+    once = {letters for letters, n in rows if len(letters) == 1 and n == counts[BREAK]}
+    return _grow("", Summary(runs, doubled - {BREAK}, once - {BREAK}), has_empty_trace=BREAK in doubled)
 
 
 def _grow(path: str, summary: Summary, has_empty_trace: bool) -> Iterator[Node]:
@@ -188,15 +218,17 @@ def _grow(path: str, summary: Summary, has_empty_trace: bool) -> Iterator[Node]:
 
 
 def _fall_through(path: str, summary: Summary, edges: Edges) -> list[Node]:
-    """Without a cut: set one activity aside as concurrent, else loop silently, else allow any order."""
+    """Without a cut: set an activity aside that occurs once or is concurrent, else loop, else allow any order."""
     activities = activities_of(edges)
     first, second = f"{path}.0", f"{path}.1"
     if len(activities) == 1 and not summary.repeated:
         return [Node(path, letter=min(activities))]
     if len(activities) == 1:
         return [Node(path, "loop"), Node(first, letter=min(activities)), Node(second)]
-    for activity in sorted(activities):
-        if find_cut({edge for edge in edges if activity not in edge} | summary.bridges(activity)):
+    if summary.once is None:
+        return [_open_node(path, activities, activities)]
+    for activity in sorted(summary.once or activities):
+        if summary.once or find_cut({edge for edge in edges if activity not in edge} | summary.bridges(activity)):
             aside = {activity}
             return [
                 Node(path, "and"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caseweave.activities import DISCHARGE, ENTER, MILESTONES, TRIAGE
 from caseweave.functions.cohorts import ACUITY_LEVELS, acuity_group, los_group, zone
+from caseweave.operators import sampling
 from caseweave.operators.cases import (
     activity_case_attribute,
     case_table,
@@ -13,6 +14,7 @@ from caseweave.operators.cases import (
     latest,
     length_of_stay,
     on_first,
+    select_cases,
 )
 from caseweave.operators.event_log import EventLog, as_event_log, filter_activities
 from caseweave.operators.occupancy import peak_concurrency
@@ -56,6 +58,16 @@ def stay_sizes(log: EventLog) -> DataFrame:
     return case_table(log, acuity_case=on_first(log, TRIAGE, "acuity"), n_events=F.count("*"))
 
 
+def within_budget(log: EventLog, event_budget: int | None, seed: int = sampling.SEED) -> EventLog:
+    """A draw of whole triaged stays with about this many events and the same acuity mix; without a budget, the log."""
+    if event_budget is None:
+        return log
+    stays = materialize(stay_sizes(log).where(is_triaged()))
+    fraction = sampling.sampling_fraction(stays, event_budget)
+    draw = sampling.stratified_case_sample(stays, log.case, "acuity_case", fraction, seed)
+    return select_cases(log, draw.where("sampled"))
+
+
 def with_zones(stays: DataFrame) -> DataFrame:
     """Add length of stay, groups and zone to stays that have `acuity_case`, `arrival` and `departure`."""
     groups = {"acuity_group": acuity_group(F.col("acuity_case")), "los_group": los_group(F.col("los_min"))}

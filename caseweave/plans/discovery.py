@@ -15,7 +15,9 @@ from caseweave.mining.trees import tree_json, tree_net
 from caseweave.operators.event_log import EventLog, as_event_log
 from caseweave.operators.process_map import edge_counts
 from caseweave.operators.reports import union_all
-from caseweave.operators.stays import triaged
+from caseweave.operators.skew import spread
+from caseweave.operators.stays import triaged, within_budget
+from caseweave.operators.traces import trace_pieces
 from caseweave.plans.inputs import BY_PATHWAY, locate_log, read_pathway_log, read_stay_log
 from caseweave.sources.csv import read_exported_log
 from caseweave.sources.schemas import require_columns
@@ -28,10 +30,17 @@ def _store_alpha(edges: DataFrame, folder: str) -> None:
     store_net(edges.sparkSession, collect_net(alpha.alpha_net(edges)), folder)
 
 
-def _store_heuristics(edges: DataFrame, folder: str) -> None:
-    scored = materialize(heuristics.score_edges(edges))
-    write_stage(heuristics.dependency_graph(scored), folder, "dependency_graph")
-    store_net(edges.sparkSession, collect_net(heuristics.heuristics_net(scored)), folder)
+def _store_heuristics(
+    log: EventLog,
+    edges: DataFrame,
+    folder: str,
+    dependency: float = heuristics.DEPENDENCY_THRESHOLD,
+    binding_share: float = heuristics.BINDING_SHARE,
+) -> None:
+    scored = heuristics.score_edges(edges)
+    write_stage(heuristics.dependency_graph(scored, dependency=dependency), folder, "dependency_graph")
+    net = collect_net(heuristics.heuristics_net(log, scored, (), dependency, binding_share))
+    store_net(edges.sparkSession, net, folder)
 
 
 def _store_inductive(log: EventLog, folder: str) -> DataFrame:
@@ -72,16 +81,32 @@ def heuristics_splits_and_joins(spark: SparkSession, data_dir: str) -> DataFrame
     return heuristics.splits_and_joins(read_pathway_log(spark, data_dir), BY_PATHWAY)
 
 
-def discover_heuristics_net(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def discover_heuristics_net(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dependency: float = heuristics.DEPENDENCY_THRESHOLD,
+    binding_share: float = heuristics.BINDING_SHARE,
+) -> DataFrame:
     """Mine and store the heuristics net of the triaged stays. Returns its marked places, transitions and arcs."""
     output_dir = output_folder(spark, output_dir, "heuristics-net")
-    _store_heuristics(edge_counts(triaged(read_stay_log(spark, data_dir))), output_dir)
+    log = triaged(read_stay_log(spark, data_dir))
+    _store_heuristics(log, materialize(edge_counts(log)), output_dir, dependency, binding_share)
     return describe_stored_net(spark, output_dir)
 
 
-def discover_heuristics_per_pathway(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine a heuristics net for every workflow: one row per transition, its places as JSON lists."""
-    transitions = heuristics.discover_heuristics(read_pathway_log(spark, data_dir), BY_PATHWAY)
+def discover_heuristics_per_pathway(
+    spark: SparkSession,
+    data_dir: str,
+    dependency: float = heuristics.DEPENDENCY_THRESHOLD,
+    binding_share: float = heuristics.BINDING_SHARE,
+) -> DataFrame:
+    """Mine a heuristics net for every workflow: one row per transition, its places as JSON lists.
+
+    `status` is 'no_run' for a net that cannot finish.
+    """
+    log = read_pathway_log(spark, data_dir)
+    transitions = heuristics.discover_heuristics(log, BY_PATHWAY, dependency, binding_share)
     return transitions.withColumns({side: F.to_json(side) for side in ("inputs", "outputs")})
 
 
@@ -123,25 +148,34 @@ def run_mining_study(
     case: str = "stay_id",
     activity: str = "activity",
     time: str = "timestamps",
+    triaged_only: bool = True,
+    event_budget: int | None = None,
 ) -> DataFrame:
     """Mine alpha, heuristics and inductive nets of the triaged stays, and score each by replay and by alignments.
 
     The log is the `eventlog` table of `data_dir`, or the 'parquet' or 'csv' log at `log_path`. Each miner gets a
     folder with its net, its graph or tree, and its `scores`. A stopped run redoes only unfinished miners and scores.
+    Without `triaged_only` all cases count and the log needs no acuity. An `event_budget` mines a sample of the stays.
     """
     output_dir = output_folder(spark, output_dir, "mining-study")
     log_path = locate_log(spark, data_dir, log_path)
     rows = read_exported_log(spark, log_path, log_format)
-    require_columns(rows, [case, activity, time, "acuity"], "The log of a mining study")
+    require_columns(rows, [case, activity, time, *["acuity"] * triaged_only], "The log of a mining study")
     whole_log = as_event_log(rows, case, activity, time, "event_id")
 
-    with StagedRun(spark, output_dir, [log_path], case=case, activity=activity, time=time) as run:
-        events = run.table("events", lambda: triaged(whole_log).events.select(case, "activity", "ts", "event_id"))
-        log = whole_log.with_events(events)
-        edges = run.table("edges", partial(edge_counts, log))
+    def studied_events() -> DataFrame:
+        drawn = within_budget(whole_log, event_budget)
+        return (triaged(drawn) if triaged_only else drawn).events.select(case, "activity", "ts", "event_id")
+
+    roles = case, activity, time
+    with StagedRun(spark, output_dir, [log_path], roles=roles, triaged_only=triaged_only, budget=event_budget) as run:
+        log = whole_log.with_events(run.table("events", studied_events))
+        stages = {"edges": partial(edge_counts, log), "traces": partial(trace_pieces, log)}
+        edges, pieces = run_concurrently({name: partial(run.table, name, stages[name]) for name in stages}).values()
+        log = log.with_pieces(spread(pieces))
         miners = {
             "alpha": partial(_store_alpha, edges),
-            "heuristics": partial(_store_heuristics, edges),
+            "heuristics": partial(_store_heuristics, log, edges),
             "inductive": partial(_store_inductive, log),
         }
         scores = run_concurrently({name: partial(_mine_and_score, run, log, name, miners[name]) for name in miners})

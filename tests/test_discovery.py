@@ -12,9 +12,9 @@ from caseweave.mining.alignment import align, compare_models
 from caseweave.mining.alpha import alpha_places, discover_alpha
 from caseweave.mining.cuts import find_cut
 from caseweave.mining.inductive import discover_inductive
+from caseweave.mining.markings import can_be_aligned
 from caseweave.mining.nets import collect_net, collect_nets, load_net, store_net
 from caseweave.mining.replay import token_replay
-from caseweave.mining.step_tables import can_be_aligned
 from caseweave.mining.trees import tree_json, tree_net
 from caseweave.operators.process_map import edge_counts
 from caseweave.plans import conformance, discovery
@@ -89,10 +89,14 @@ def test_heuristics_nets_cover_loops_skips_and_parallel_ends(spark):
 
 
 def test_an_optional_step_is_no_parallel_branch(spark):
-    scored = heuristics.score_edges(edge_counts(log_of(spark, {"p": ["abc"] * 9 + ["ac"]})))
-    by_measure_alone = collect_net(heuristics.heuristics_net(scored, links_exclude_and=False))
-    assert best_alignment(by_measure_alone, "ac")[0] == 1
-    assert best_alignment(collect_net(heuristics.heuristics_net(scored)), "ac")[0] == 0
+    net = collect_net(heuristics.discover_heuristics(log_of(spark, {"p": ["abc"] * 9 + ["ac"]})))
+    assert best_alignment(net, "ac")[0] == best_alignment(net, "abc")[0] == 0
+    assert all(len(transition.outputs) == 1 for transition in net.transitions)
+
+
+def test_a_heuristics_net_that_cannot_finish_says_so(spark):
+    transitions = heuristics.discover_heuristics(log_of(spark, {"p": TEXTBOOK}), binding_share=2)
+    assert {row.status for row in transitions.collect()} == {"no_run"}
 
 
 def test_alpha_places_are_the_maximal_pairs(spark):
@@ -118,6 +122,9 @@ def test_inductive_miner_recovers_known_trees(spark, any_limits):
         "silent loop": (["ab", "ab" * 20], ["loop", ["seq", "a", "b"], None]),
         "repeat": (["a", "a" * 30], ["loop", "a", None]),
         "single": (["a"], "a"),
+        "once": (["b" * 20 + "ab", "bab"], ["loop", ["loop", "b", None], "a"]),
+        "once, no cut": (["b" * 20 + "ab", "ba"], ["and", "a", ["loop", "b", None]]),
+        "once, deeper": (["s" + "b" * 20 + "ab", "sba"], ["seq", "s", ["and", "a", ["loop", "b", None]]]),
     }
     trees = mined_trees(spark, {name: traces for name, (traces, _) in known.items()})
     assert trees == {name: tree for name, (_, tree) in known.items()}
@@ -194,10 +201,15 @@ def test_workflow_trees_fit_their_traces(spark, request, tables):
 def test_heuristics_nets_of_clean_workflows_have_their_parallel_branches(spark, medium_dir):
     transitions = discovery.discover_heuristics_per_pathway(spark, medium_dir)
     places = {side: F.from_json(side, "array<string>") for side in ("inputs", "outputs")}
-    net = collect_nets(transitions.withColumns({"net": F.col("pathway"), **places}))["lab_order"]
-    sql = "SELECT list(activity ORDER BY ts, step_id) FROM care_steps WHERE pathway = 'lab_order' GROUP BY case_id"
-    assert any(len(transition.outputs) > 1 for transition in net.transitions) and can_be_aligned(net)
-    assert all(best_alignment(net, trace)[0] == 0 for (trace,) in as_rows(run_sql(medium_dir, sql)))
+    nets = collect_nets(transitions.withColumns({"net": F.col("pathway"), **places}))
+    sql = "SELECT pathway, list(activity ORDER BY ts NULLS LAST, step_id) FROM care_steps GROUP BY pathway, case_id"
+    cases = as_rows(run_sql(medium_dir, sql))
+    assert len(nets) == 8 and all(map(can_be_aligned, nets.values()))
+    widest = {name: max(len(transition.outputs) for transition in net.transitions) for name, net in nets.items()}
+    assert (widest["lab_order"], widest["imaging"], widest["room_turnover"]) == (2, 2, 3)
+    for name in nets.keys() - {"bed_request", "transfer_out"}:
+        variants = {tuple(trace) for pathway, trace in cases if pathway == name}
+        assert all(best_alignment(nets[name], trace)[0] == 0 for trace in variants), name
 
 
 def test_a_stored_net_reads_back_the_same(spark, tmp_path):
@@ -215,6 +227,7 @@ def test_discovery_jobs_return_the_net_they_store(spark, small_dir, tmp_path, jo
     assert can_be_aligned(net)
     if job is discovery.discover_inductive_model:
         assert all(best_alignment(net, trace)[0] == 0 for trace in stay_traces(small_dir).values())
+    assert any(len(transition.outputs) > 1 for transition in net.transitions)
     assert net.labels == sorted(set().union(*stay_traces(small_dir, "triaged").values()))
     assert sorted(row.name for row in elements if row.element == "place") == sorted(net.places)
     assert sum(row.element == "arc" for row in elements) == sum(
