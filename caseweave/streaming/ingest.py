@@ -1,5 +1,6 @@
 """Streams that append to stored logs."""
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from caseweave.activities import CHART_ACTIVITIES
 from caseweave.concurrency import run_concurrently
 from caseweave.functions.times import parse_timestamp
 from caseweave.operators.log_build import chart_events, heavy_stays, labelled_charts, registrations
-from caseweave.sources.storage import materialize, output_folder
-from caseweave.sources.tables import read_table
+from caseweave.sources.storage import exists, materialize, output_folder, read_text, write_text
+from caseweave.sources.tables import read_table, table_path
 from caseweave.streaming.feeds import append_to_table, read_feed
 
 
@@ -49,7 +50,15 @@ def stream_chart_events(
     """
     output_dir = output_folder(spark, output_dir, "chart-events")
     valid = materialize(registrations(read_table(spark, data_dir, "edstays")).where("is_valid"))
-    heavy = heavy_stays({name: read_table(spark, data_dir, name) for name in CHART_ACTIVITIES})
+    started, note = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%S}", f"{output_dir}/_last_start"
+    # Heavy stays are looked for only in the files that have come since the last start.
+    since = {"modifiedAfter": read_text(spark, note), "timeZone": "UTC"} if exists(spark, note) else {}
+    fresh = {
+        name: spark.read.options(**since).schema("stay_id long").parquet(table_path(data_dir, name))
+        for name in CHART_ACTIVITIES
+    }
+    heavy = heavy_stays(fresh)
     feeds = {name: read_feed(spark, data_dir, name, files_per_batch) for name in CHART_ACTIVITIES}
     events = append_to_table(chart_events(labelled_charts(feeds), valid, heavy), output_dir, "chart_events")
+    write_text(spark, note, started)
     return events.select("stay_id", "subject_id", "timestamps", "activity", "heartrate", "name")

@@ -1,11 +1,14 @@
 """Live checks on how closely patients are monitored."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseweave.functions.numbers import whole_division
 from caseweave.functions.times import SECONDS_PER, clock_seconds, shift_time
 from caseweave.operators.log_build import timed_chart
+from caseweave.operators.ordering import Ordering, earlier_max, running_sum
+from caseweave.operators.reports import union_all
+from caseweave.operators.skew import lookup_join
 from caseweave.sources.keyed_table import KeyedTable
 from caseweave.sources.storage import materialize, output_folder
 from caseweave.streaming.feeds import for_each_batch, read_feed, upsert_into_table
@@ -51,12 +54,18 @@ def stream_dispensation_followup(
     return upsert_into_table(followups, output_dir, "followups", ["stay_id", "dispensed_at"])
 
 
+def _days(margin_s: int) -> Column:
+    """One row for each day that a spell, widened on both sides, reaches into."""
+    ends = clock_seconds(F.col("first_at")) - margin_s, clock_seconds(F.col("last_at")) + margin_s
+    return F.explode(F.sequence(*[whole_division(end, 24 * SECONDS_PER["hour"]) for end in ends])).alias("day")
+
+
 def _merge_spells(spells: DataFrame) -> DataFrame:
-    """Join a stay's spells that overlap or lie within the gap. A stay has at most two spells per half hour."""
-    in_order = Window.partitionBy("stay_id").orderBy("first_at")
-    reach = F.max(shift_time(F.col("last_at"), SESSION_GAP_S)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = spells.withColumn("opens", F.when(F.col("first_at") <= reach, 0).otherwise(1))
-    return opens.withColumn("session", F.sum("opens").over(in_order)).groupBy("stay_id", "session").agg(
+    """Join a stay's spells that overlap or lie within the gap. A stay with very many is split over the tasks."""
+    in_order = Ordering(spells, ["stay_id"], ["first_at", "is_stored"])
+    reached = in_order.scan(spells, reach=earlier_max(shift_time(F.col("last_at"), SESSION_GAP_S)))
+    numbered = in_order.scan(reached, session=running_sum(F.expr("IF(first_at <= reach, 0, 1)")))
+    return numbered.groupBy("stay_id", "session").agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         F.sum("n_checks").alias("n_checks"),
@@ -70,10 +79,10 @@ def stream_monitoring_sessions(
     """Keep each stay's spells of vital-sign checks that lie at most 30 minutes apart, open spells included.
 
     Checks in the same half hour always share a spell, so a batch is reduced to half hours before its shuffle.
-    Those are merged with the stay's stored spells, which is how a late check joins two of them.
+    Those are merged with the stay's stored spells of the same days, which is how a late check joins two of them.
     """
     output_dir = output_folder(spark, output_dir, "monitoring-sessions")
-    sessions = KeyedTable(spark, f"{output_dir}/sessions", SESSION_SCHEMA, ["stay_id"])
+    sessions = KeyedTable(spark, f"{output_dir}/sessions", SESSION_SCHEMA, ["stay_id", "first_at"])
 
     def update_sessions(checks: DataFrame, batch_id: int) -> None:
         half_hours = checks.groupBy("stay_id", _slot(SESSION_GAP_S).alias("slot")).agg(
@@ -83,8 +92,11 @@ def stream_monitoring_sessions(
             F.max("heartrate").alias("max_heartrate"),
         )
         new = materialize(half_hours.drop("slot"))
-        stored = sessions.read(before=batch_id).join(new.select("stay_id").distinct(), "stay_id", "left_semi")
-        sessions.replace(_merge_spells(stored.unionByName(new)), batch_id)
+        touched = materialize(new.select("stay_id", _days(SESSION_GAP_S)).distinct())
+        stored = sessions.read(before=batch_id).select("*", _days(0))
+        nearby = lookup_join(stored, touched, touched.columns, "left_semi").drop("day").distinct()
+        spells = materialize(union_all([nearby.withColumn("is_stored", F.lit(True)), new]))
+        sessions.replace(_merge_spells(spells), batch_id, keys=spells.where("is_stored").select(*sessions.keys))
 
     feed = timed_chart(read_feed(spark, data_dir, "vitalsign", files_per_batch))
     for_each_batch(feed.select("stay_id", "ts", "heartrate"), output_dir, "sessions", update_sessions)

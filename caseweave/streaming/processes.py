@@ -10,7 +10,8 @@ from caseweave.operators.stays import pathway_log, stay_log
 from caseweave.sources.keyed_table import KeyedTable
 from caseweave.sources.storage import output_folder
 from caseweave.sources.tables import read_table
-from caseweave.streaming.feeds import for_each_batch, read_feed, record_events
+from caseweave.streaming.feeds import for_each_batch, read_feed
+from caseweave.streaming.history import record_events
 
 MAP_SCHEMA = "pathway string, src string, dst string, n long, n_cases long"
 ALERT_SCHEMA = "net string, stay_id long, event_id long, activity string, position long"
