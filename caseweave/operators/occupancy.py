@@ -13,7 +13,7 @@ from caseweave.functions.numbers import whole_division
 from caseweave.functions.times import SECONDS_PER, clock_seconds, elapsed, from_clock_seconds, shift_time
 from caseweave.operators.ordering import Ordering, following, running_sum
 from caseweave.operators.percentiles import percentile_threshold
-from caseweave.operators.skew import task_count
+from caseweave.operators.skew import task_count, task_count
 from caseweave.sources.storage import materialize
 
 # The percentile of the load from which the department counts as crowded.
@@ -24,6 +24,8 @@ CELL_BITS = 4
 CELLS = 1 << CELL_BITS
 LEVELS = 10
 
+HOURS_PER_BLOCK = 10_000
+
 
 def occupancy_timeline(intervals: DataFrame, case: Sequence[str]) -> DataFrame:
     """The `occupancy` after each arrival (`delta` 1) and departure (`delta` -1) at time `ts`.
@@ -114,11 +116,16 @@ def hourly_census(intervals: DataFrame) -> DataFrame:
         changes, census=running_sum(F.col("change")), until=following(F.col("ts"))
     )
     last_instant = F.col("until") - F.expr("INTERVAL '0.000001' SECOND")
-    hours = F.sequence(*[whole_division(clock_seconds(time), hour) for time in (F.col("ts"), last_instant)])
+    first, last = (whole_division(clock_seconds(time), hour) for time in (F.col("ts"), last_instant))
+    # A departure in the far future spans millions of hours, so those are dealt out in blocks before they are listed.
+    blocks = F.sequence(first, last, F.lit(HOURS_PER_BLOCK))
+    hours = F.sequence(F.col("block"), F.least(F.col("block") + HOURS_PER_BLOCK - 1, last))
     start = F.col("hour_start")
     seconds_inside = elapsed(F.greatest("ts", start), F.least("until", shift_time(start, hour)))
     return (
         plateaus.where("census > 0")
+        .withColumn("block", F.explode(blocks))
+        .repartition(task_count(intervals.sparkSession), "block")
         .withColumn("hour", F.explode(hours))
         .withColumn("hour_start", from_clock_seconds(F.col("hour") * hour))
         .groupBy("hour_start")

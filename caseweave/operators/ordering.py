@@ -17,6 +17,7 @@ from caseweave.sources.storage import materialize
 
 SEGMENT = "_segment"
 SAMPLES_PER_SEGMENT = 16
+CUT_TEXT_LENGTH = 1024
 EXACT_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -233,6 +234,9 @@ class Ordering:
         rate = min(1.0, SAMPLES_PER_SEGMENT / self.heavy.rows_per_part)
         spacing = max(1, round(self.heavy.rows_per_part * rate))
         sample = self._rows.select(*self.keys, *self.order).where(self.heavy.holds_row()).sample(rate, seed=0)
+        # A cut need not be an actual row, so long texts are shortened. That bounds the literal's size too.
+        texts = [name for name, kind in sample.dtypes if kind == "string" and name not in self.keys]
+        sample = sample.withColumns({name: F.left(name, F.lit(CUT_TEXT_LENGTH)) for name in texts})
         places = F.sort_array(F.collect_list(self._place))
         cuts = sample.agg(F.filter(places, lambda _, index: (index + 1) % spacing == 0).alias("cuts"))
         text, n_cuts = cuts.select(F.to_json("cuts", EXACT_JSON_TIMES), F.size("cuts")).first()

@@ -21,9 +21,16 @@ def log_summary(
 ) -> DataFrame:
     """Exact counts of patients, cases, events, activities and each named activity. `by` is part of the case."""
     groups = log.events.groupBy(*log.case, patient, "activity").count()
+    return summarize_counts(groups, log.case, by, patient, **counted_activities)
+
+
+def summarize_counts(
+    groups: DataFrame, case: Sequence[str], by: Sequence[str], patient: str = "subject_id", **counted_activities: str
+) -> DataFrame:
+    """The `log_summary` of events that are already reduced to a `count` per case, patient and activity."""
     return groups.groupBy(*by).agg(
         F.count_distinct(patient).alias("n_patients"),
-        F.count_distinct(*log.case).alias("n_cases"),
+        F.count_distinct(*case).alias("n_cases"),
         total("count").alias("n_events"),
         F.count_distinct("activity").alias("n_activities"),
         *[

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from caseweave.activities import ACTIVITIES, DISCHARGE, ENTER
 from caseweave.concurrency import run_concurrently
+from caseweave.functions.times import elapsed
 from caseweave.operators import log_build, statistics
 from caseweave.operators.event_log import as_event_log
 from caseweave.operators.log_build import STAY
 from caseweave.operators.reports import side_by_side, union_all
 from caseweave.operators.revisions import StayStore, refresh_log
-from caseweave.operators.skew import salted_join
+from caseweave.operators.skew import fits_broadcast, salted_join
 from caseweave.operators.source_audit import audit_sources
 from caseweave.operators.stays import is_triaged, with_zones
 from caseweave.sources.csv import export_csv, read_source_tables
@@ -86,21 +87,34 @@ def _build_in_stages(run: StagedRun, tables: log_build.Tables) -> DataFrame:
     stored = run_concurrently({name: partial(run.table, name, rows) for name, rows in parts.items()})
     ids = stored.pop("case_ids")
     events = union_all(stored.values())
-    raw = run.table("raw_log", lambda: log_build.conform_events(log_build.attach_case_ids(events, ids, heavy)))
-    return run.table("clean_log", partial(log_build.clean_event_log, raw, tables["edstays"], heavy))
+    # One join brings both the admission and the validity, so the log is shuffled at most once, and then stored.
+    validity = log_build.stay_bounds(tables["edstays"]).select("stay_id", "is_valid")
+    ids = materialize(ids.drop("subject_id").join(validity, "stay_id"))
+    if fits_broadcast(ids):
+        joined = events.drop("hadm_id").join(F.broadcast(ids), STAY)
+    else:
+        joined = run.table("matched_events", salted_join(events.drop("hadm_id"), ids, STAY, "inner", heavy))
+    logs = {"raw_log": joined, "clean_log": joined.where("is_valid")}
+    writes = {name: partial(run.table, name, log_build.conform_events(rows)) for name, rows in logs.items()}
+    return run_concurrently(writes)["clean_log"]
 
 
 def build_clean_event_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, source_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source_format: str = "parquet",
+    split_files: bool = False,
 ) -> DataFrame:
     """Run the whole build, from six 'parquet' or 'csv' source tables to the log of valid stays, which is returned.
 
     Stores `case_ids`, `activities/*`, `raw_log`, `clean_log`, the `arrivals_and_discharges` report and the ordered
     export `clean_log_csv`. A stopped run resumes at its first unfinished stage; a rerun replaces everything.
+    `split_files` reads each CSV file with many tasks, and refuses files that have a line break inside quotes.
     """
     output_dir = output_folder(spark, output_dir, "clean-event-log")
-    read = {"parquet": partial(read_sources, check=True), "csv": read_source_tables}[source_format]
-    tables = read(spark, data_dir)
+    read = {"parquet": partial(read_sources, check=True), "csv": partial(read_source_tables, split_files=split_files)}
+    tables = read[source_format](spark, data_dir)
     with StagedRun(spark, output_dir, [f"{data_dir}/{name}.{source_format}" for name in SOURCE_COLUMNS]) as run:
         clean = _build_in_stages(run, tables)
         log = as_event_log(clean, "stay_id", "activity", "timestamps")
@@ -124,12 +138,14 @@ def profile_log_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     heavy = log_build.heavy_stays(tables)
     raw = log_build.build_event_log(tables, heavy=heavy).select("stay_id", "subject_id", "activity", "timestamps")
     validity = log_build.stay_bounds(tables["edstays"]).select("stay_id", "is_valid")
-    staged = materialize(salted_join(raw, validity, STAY, "inner", heavy, ["timestamps"])).withColumn(
+    spans = [F.min("timestamps").alias("first"), F.max("timestamps").alias("last")]
+    groups = raw.groupBy("stay_id", "subject_id", "activity").agg(F.count("*").alias("count"), *spans)
+    staged = materialize(groups.join(validity, STAY)).withColumn(
         "stage", F.expr("explode(IF(is_valid, array('raw', 'clean'), array('raw')))")
     )
-    log = as_event_log(staged, ["stage", "stay_id"], "activity", "timestamps")
-    sizes = materialize(statistics.case_sizes(log))
-    counts = statistics.log_summary(log, ["stage"], n_arrivals=ENTER, n_discharges=DISCHARGE)
+    duration = elapsed(F.min("first"), F.max("last")).alias("duration_s")
+    sizes = materialize(staged.groupBy("stage", "stay_id").agg(F.sum("count").alias("n_events"), duration))
+    counts = statistics.summarize_counts(staged, STAY, ["stage"], n_arrivals=ENTER, n_discharges=DISCHARGE)
     # Only the raw patients come twice, and the registered ones are the larger count.
     parts = [
         counts,

@@ -1,6 +1,7 @@
 """Jobs that describe, sample and export cohorts of stays by acuity, length of stay and crowding."""
 
-import logging
+import sys
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from caseweave.operators import cases, sampling
 from caseweave.operators.event_log import EventLog, preview
 from caseweave.operators.occupancy import flag_crowded
 from caseweave.operators.percentiles import histogram, known_count, known_mean, summarize, weight_where
+from caseweave.operators.skew import fits_broadcast
 from caseweave.operators.statistics import distribution
 from caseweave.operators.stays import (
     ZONE_COLUMNS,
@@ -22,6 +24,7 @@ from caseweave.operators.stays import (
     stay_log,
     stay_sizes,
     with_concurrency,
+    within_budget,
     zoned_stays,
 )
 from caseweave.plans.inputs import locate_log, read_stay_log
@@ -31,12 +34,11 @@ from caseweave.sources.staged_run import StagedRun
 from caseweave.sources.storage import materialize, output_folder
 from caseweave.sources.tables import write_stage
 
-logger = logging.getLogger(__name__)
-
 STUDY_COLUMNS = ("stay_id", "activity", "timestamps", "acuity", "disposition")
 
 # The acuity whose stays are exported on their own: the middle of the scale, and the largest group.
 EXPORTED_ACUITY = 3
+CROWDING_COLUMNS = ("concurrency", "crowded_flag")
 
 
 def case_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,29 +134,24 @@ def _as_exported(events: DataFrame) -> DataFrame:
     return events.withColumn("timestamps", format_timestamp(F.col("ts"))).drop("ts")
 
 
-def _export(log: EventLog, stays: DataFrame, output_dir: str, name: str) -> DataFrame:
-    events = _with_attributes(log, stays)
-    export_csv(_as_exported(events), output_dir, name)
-    return events
+def _export(log: EventLog, events: DataFrame, attributes: Sequence[str], output_dir: str, name: str) -> None:
+    export_csv(_as_exported(events.select(*dict.fromkeys([*log.events.columns, *attributes]))), output_dir, name)
 
 
-def _export_acuity(log: EventLog, acuity: int, output_dir: str) -> DataFrame:
-    stays = materialize(cases.first_case_attribute(log, "acuity").where(F.col("acuity_case") == acuity))
-    return _export(log, stays, output_dir, f"acuity_{acuity}_csv")
+def _export_crowding(log: EventLog, events: DataFrame, output_dir: str) -> None:
+    _export(log, events, [*ZONE_COLUMNS, *CROWDING_COLUMNS], output_dir, "crowding_csv")
+    first_rows = preview(log.with_events(events), ["event_id", "stay_id", *CROWDING_COLUMNS, "threshold"]).collect()
+    threshold = first_rows[0].threshold if first_rows else None
+    print(f"A stay is crowded from {threshold} patients. First rows:", *first_rows, sep="\n", file=sys.stderr)
 
 
-def _export_zones(log: EventLog, stays: DataFrame, output_dir: str) -> DataFrame:
-    return _export(log, stays.select("stay_id", *ZONE_COLUMNS), output_dir, "los_zones_csv")
+def _of_acuity(log: EventLog, acuity: int) -> DataFrame:
+    return cases.first_case_attribute(log, "acuity").where(F.col("acuity_case") == acuity)
 
 
-def _export_crowding(log: EventLog, stays: DataFrame, output_dir: str) -> DataFrame:
-    flagged, threshold = flag_crowded(with_concurrency(stays))
-    crowding = ["concurrency", "crowded_flag"]
-    events = _export(log, flagged.select("stay_id", *ZONE_COLUMNS, *crowding), output_dir, "crowding_csv")
-    if logger.isEnabledFor(logging.INFO):
-        first_rows = preview(log.with_events(events), ["event_id", "stay_id", *crowding]).collect()
-        logger.info("A stay is crowded from %s patients. First rows:\n%s", threshold, "\n".join(map(str, first_rows)))
-    return events.withColumn("threshold", F.lit(threshold).cast("long"))
+def _crowded_stays(log: EventLog) -> DataFrame:
+    flagged, _ = flag_crowded(with_concurrency(zoned_stays(log)))
+    return flagged.select("stay_id", *ZONE_COLUMNS, *CROWDING_COLUMNS, "threshold")
 
 
 def export_acuity_cohort(
@@ -162,33 +159,37 @@ def export_acuity_cohort(
 ) -> DataFrame:
     """Export and return all events of the stays whose first recorded acuity is `acuity`, with repaired times."""
     log = read_stay_log(spark, data_dir)
-    return _as_exported(_export_acuity(log, acuity, output_folder(spark, output_dir, "acuity-cohort")))
+    events = _as_exported(_with_attributes(log, materialize(_of_acuity(log, acuity))))
+    export_csv(events, output_folder(spark, output_dir, "acuity-cohort"), f"acuity_{acuity}_csv")
+    return events
 
 
 def export_los_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the triaged stays' events with their stay's length, disposition and zone. Returns those additions."""
     log = read_stay_log(spark, data_dir)
-    events = _export_zones(log, materialize(zoned_stays(log)), output_folder(spark, output_dir, "los-zones"))
+    events = _with_attributes(log, materialize(zoned_stays(log).select("stay_id", *ZONE_COLUMNS)))
+    _export(log, events, ZONE_COLUMNS, output_folder(spark, output_dir, "los-zones"), "los_zones_csv")
     return events.select("event_id", "stay_id", F.col("ts").alias("timestamps"), "activity", *ZONE_COLUMNS)
 
 
 def export_crowding_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the triaged stays' events with their zone, peak concurrency and crowded flag.
 
-    Returns each event's crowding. The threshold and the first five rows are logged.
+    Returns each event's crowding. The threshold and the first five rows are shown on standard error.
     """
     log = read_stay_log(spark, data_dir)
-    events = _export_crowding(log, zoned_stays(log), output_folder(spark, output_dir, "crowding"))
+    events = _with_attributes(log, _crowded_stays(log))
+    _export_crowding(log, events, output_folder(spark, output_dir, "crowding"))
     return events.select("event_id", "stay_id", "concurrency", "threshold", "crowded_flag")
 
 
-def _study_stays(log: EventLog, event_budget: int | None, seed: int) -> DataFrame:
-    if event_budget is None:
-        return zoned_stays(log)
-    stays = _sampling_frame(log)
-    fraction = sampling.sampling_fraction(stays, event_budget)
-    draw = sampling.stratified_case_sample(stays, log.case, "acuity_case", fraction, seed)
-    return zoned_stays(cases.select_cases(log, draw.where("sampled")))
+def _studied_events(run: StagedRun, log: EventLog, stays: DataFrame, exported: DataFrame) -> DataFrame:
+    """The events with all that any export needs of their stay. A join that shuffles the log is stored."""
+    both = stays.join(exported.select("stay_id", F.lit(True).alias("_is_exported")), "stay_id", "full")
+    both = materialize(both)
+    if fits_broadcast(both):
+        return log.events.drop(*both.columns[1:]).join(F.broadcast(both), "stay_id")
+    return run.table("studied_events", lambda: log.join_cases(both).events)
 
 
 def run_cohort_study(
@@ -212,11 +213,18 @@ def run_cohort_study(
     with StagedRun(spark, output_dir, [log_path], event_budget=event_budget, seed=seed) as run:
         # Every export reads the log, so a CSV log is parsed once, into a table.
         log = stay_log(run.table("parsed_log", lambda: rows) if log_format == "csv" else rows)
-        stays = run.table("stays", partial(_study_stays, log, event_budget, seed))
+        tables = {
+            "stays": partial(run.table, "stays", lambda: _crowded_stays(within_budget(log, event_budget, seed))),
+            "exported": partial(materialize, _of_acuity(log, EXPORTED_ACUITY)),
+        }
+        stays, exported = run_concurrently(tables).values()
+        events = _studied_events(run, log, stays, exported)
+        cohort = events.where("_is_exported").withColumn("acuity_case", F.lit(EXPORTED_ACUITY))
+        zoned = events.where(is_triaged())
         exports = {
-            "acuity_export": partial(_export_acuity, log, EXPORTED_ACUITY, output_dir),
-            "zone_export": partial(_export_zones, log, stays, output_dir),
-            "crowding_export": partial(_export_crowding, log, stays, output_dir),
+            "acuity_export": partial(_export, log, cohort, ["acuity_case"], output_dir, f"acuity_{EXPORTED_ACUITY}_csv"),
+            "zone_export": partial(_export, log, zoned, ZONE_COLUMNS, output_dir, "los_zones_csv"),
+            "crowding_export": partial(_export_crowding, log, zoned, output_dir),
         }
         run_concurrently({name: partial(run.stage, name, export) for name, export in exports.items()})
     values = stays.unpivot([], ["los_group", "zone", "disposition_case"], "attribute", "value")

@@ -19,9 +19,13 @@ DIALECT = {
 }
 WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "timestampNTZFormat": TIME_LAYOUT}
 
-# A quoted field may hold a line break, so a file can't be split between tasks. Exports keep files small.
+# A quoted field may hold a line break, so by default a file isn't split between tasks. Exports keep files small.
 READ_OPTIONS = {**DIALECT, "multiLine": True, "mode": "FAILFAST"}
 ROWS_PER_FILE = 1_000_000
+HAS_OPEN_QUOTE = "(length(value) - length(replace(value, '\"'))) % 2 = 1"
+
+# The parser puts this noncharacter in unquoted empty fields, which lets the reader tell them from quoted ones.
+NULL_STAND_IN = "\ufdd0"
 
 
 def export_csv(rows: DataFrame, output_dir: str, name: str) -> str:
@@ -31,41 +35,56 @@ def export_csv(rows: DataFrame, output_dir: str, name: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_sep: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, line_sep: str | None = None, split_files: bool = False
+) -> DataFrame:
     """Read CSV fields by position, failing on a bad record. Whole numbers may be written as `3.0000`.
 
-    Line endings are detected unless `line_sep` names them.
+    An empty field is null, unless it is quoted and text. Line endings are detected unless `line_sep` names them.
+    `split_files` reads each file with many tasks. That needs one record a line, which is checked first.
     """
-    whole = [field for field in schema if isinstance(field.dataType, T.IntegralType)]
-    as_read = T.StructType([T.StructField(field.name, T.StringType()) if field in whole else field for field in schema])
-    rows = spark.read.options(**READ_OPTIONS).csv(path, schema=as_read, lineSep=line_sep)
-    return rows.withColumns({field.name: _whole_number(field) for field in whole})
+    if split_files and not spark.read.text(path, lineSep=line_sep).where(HAS_OPEN_QUOTE).isEmpty():
+        raise ValueError(f"{path} has a line break inside quotes, so its files can't be split")
+    numbers = [field for field in schema if isinstance(field.dataType, T.NumericType)]
+    as_read = [T.StructField(field.name, T.StringType()) if field in numbers else field for field in schema]
+    reader = spark.read.options(**READ_OPTIONS).options(multiLine=not split_files, nullValue=NULL_STAND_IN)
+    rows = reader.csv(path, schema=T.StructType(as_read), lineSep=line_sep)
+    return rows.withColumns({field.name: _number(field) for field in numbers})
 
 
-def _whole_number(field: T.StructField) -> Column:
-    text, kind = f"`{field.name}`", field.dataType.simpleString()
-    return F.expr(f"CAST(IF(contains({text}, '.'), regexp_replace({text}, '[.]0*$', ''), {text}) AS {kind})")
+def _number(field: T.StructField) -> Column:
+    text = f"nullif(`{field.name}`, '')"
+    if isinstance(field.dataType, T.IntegralType):
+        text = f"IF(contains({text}, '.'), regexp_replace({text}, '[.]0*$', ''), {text})"
+    return F.expr(f"CAST({text} AS {field.dataType.simpleString()})")
 
 
-def read_source_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+def read_source_tables(spark: SparkSession, csv_dir: str, split_files: bool = False) -> dict[str, DataFrame]:
     """The six source tables from `<csv_dir>/<table>.csv`, each a file or a folder of files."""
-    return {name: read_csv(spark, f"{csv_dir}/{name}.csv", TABLE_SCHEMAS[name]) for name in SOURCE_COLUMNS}
+    return {
+        name: read_csv(spark, f"{csv_dir}/{name}.csv", TABLE_SCHEMAS[name], split_files=split_files)
+        for name in SOURCE_COLUMNS
+    }
 
 
 def read_event_log(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, line_sep: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    line_sep: str | None = None,
+    split_files: bool = False,
 ) -> DataFrame:
     """Load a log from CSV by a declared schema. Without one, types are inferred at the cost of a pass."""
     if schema is not None:
-        return read_csv(spark, path, schema, line_sep)
+        return read_csv(spark, path, schema, line_sep, split_files)
     time_format = WRITE_OPTIONS["timestampNTZFormat"]
     reader = spark.read.options(**READ_OPTIONS, inferSchema=True, timestampNTZFormat=time_format)
-    inferred = reader.csv(path, lineSep=line_sep).schema
+    inferred = reader.csv(path, lineSep=line_sep, multiLine=not split_files).schema
     wall_clock = [
         T.StructField(field.name, T.TimestampNTZType()) if isinstance(field.dataType, T.TimestampType) else field
         for field in inferred
     ]
-    return read_csv(spark, path, T.StructType(wall_clock), line_sep)
+    return read_csv(spark, path, T.StructType(wall_clock), line_sep, split_files)
 
 
 def read_exported_log(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -1,13 +1,13 @@
 """What the jobs leave on storage: exports, samples, reruns, resumed runs and upserts."""
 
 import csv
-import logging
 import random
 from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import write_csv
 from pyspark.sql import functions as F
 
 from caseweave.__main__ import build_parser, find_jobs, main
@@ -76,7 +76,7 @@ def test_only_a_stopped_run_with_the_same_inputs_is_resumed(spark, tmp_path):
     assert attempt(False, seed=1)
 
 
-def test_the_build_resumes_and_exports_in_order(spark, messy_dir, tmp_path, monkeypatch):
+def test_the_build_resumes_and_exports_in_order(spark, messy_dir, tmp_path, monkeypatch, any_limits):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated stop"):
         patch.setattr(building, "export_csv", stop)
         building.build_clean_event_log(spark, messy_dir, str(tmp_path))
@@ -105,10 +105,9 @@ def test_wrong_inputs_are_refused_before_any_work(spark, small_dir, tmp_path):
 
 def test_from_csv_sources_through_both_studies(spark, small_dir, tmp_path, monkeypatch):
     for name, columns in SOURCE_COLUMNS.items():
-        with (tmp_path / f"{name}.csv").open("w", newline="", encoding="utf-8") as file:
-            csv.writer(file).writerows([columns, *as_rows(pq.read_table(f"{small_dir}/{name}.parquet"))])
+        write_csv(pq.read_table(f"{small_dir}/{name}.parquet", columns=list(columns)), tmp_path / f"{name}.csv")
     clean = building.build_clean_event_log(spark, str(tmp_path), str(tmp_path / "log"), source_format="csv")
-    assert clean.count() == run_sql(small_dir, building_sql.CLEAN_LOG).num_rows
+    assert_matches_sql(clean, small_dir, building_sql.CLEAN_LOG)
 
     def study(job, log: str, output: str):
         return job(spark, output_dir=str(tmp_path / output), log_path=str(tmp_path / log), log_format="csv").collect()
@@ -130,12 +129,11 @@ def test_from_csv_sources_through_both_studies(spark, small_dir, tmp_path, monke
     assert times_written(spark, tmp_path / "mining", *stages) == [1, 1, 1]
 
 
-def test_the_cohort_study_redoes_only_unfinished_exports(spark, messy_dir, tmp_path, monkeypatch, caplog):
+def test_the_cohort_study_redoes_only_unfinished_exports(spark, messy_dir, tmp_path, monkeypatch, capsys, any_limits):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated stop"):
         patch.setattr(cohorts, "_export_crowding", stop)
         cohorts.run_cohort_study(spark, messy_dir, str(tmp_path))
-    with caplog.at_level(logging.INFO, "caseweave"):
-        cohorts.run_cohort_study(spark, messy_dir, str(tmp_path))
+    cohorts.run_cohort_study(spark, messy_dir, str(tmp_path))
     assert times_written(spark, tmp_path, "acuity_3_csv", "los_zones_csv", "crowding_csv") == [1, 1, 1]
 
     complaints = run_sql(
@@ -145,7 +143,9 @@ def test_the_cohort_study_redoes_only_unfinished_exports(spark, messy_dir, tmp_p
     assert_same_rows(exported, as_rows(complaints))
     crowded, expected = exported_rows(spark, tmp_path / "crowding_csv"), run_sql(messy_dir, cohorts_sql.CROWDED_EVENTS)
     assert tuple(crowded[0]) == ("event_id", *LOG_COLUMNS, *ZONE_COLUMNS, "concurrency", "crowded_flag")
-    assert len(crowded) == expected.num_rows and f"crowded from {expected['threshold'][0]} patients" in caplog.text
+    shown = capsys.readouterr().err
+    assert len(crowded) == expected.num_rows and f"crowded from {expected['threshold'][0]} patients" in shown
+    assert all(f"event_id={event_id}," in shown for event_id in sorted(expected["event_id"].to_pylist())[:5])
 
 
 def test_a_sampled_cohort_study_counts_only_drawn_stays(spark, small_dir, tmp_path):
