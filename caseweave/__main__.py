@@ -17,13 +17,14 @@ from caseweave.plans import (
     maps,
     patients,
     predictions,
+    studies,
     variants,
 )
 from caseweave.session import build_session
 from caseweave.streaming import department, ingest, monitoring, processes
 
 JOB_MODULES = (
-    building, cohorts, crowding, maps, variants, log_tools, patients, discovery, conformance, predictions,
+    building, cohorts, crowding, maps, variants, log_tools, patients, discovery, conformance, studies, predictions,
     ingest, department, processes, monitoring,
 )
 

@@ -1,14 +1,20 @@
 """Jobs that check how well the stays keep to process models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseweave.activities import TRIAGE
-from caseweave.mining import alignment, replay
+from caseweave.mining import alignment, replay, rules
 from caseweave.mining.alpha import discover_alpha
-from caseweave.mining.nets import collect_net
+from caseweave.mining.miners import MINERS, mine_all
+from caseweave.mining.nets import collect_net, collect_nets
+from caseweave.mining.waits import waiting_times
 from caseweave.operators.cases import activity_case_attribute
 from caseweave.operators.stays import is_triaged, triaged
-from caseweave.plans.inputs import BY_ACUITY, read_care_nets, read_stay_log
+from caseweave.operators.traces import with_stored_pieces
+from caseweave.plans.inputs import BY_ACUITY, BY_PATHWAY, read_care_nets, read_pathway_log, read_stay_log
+from caseweave.sources.storage import output_folder
+from caseweave.sources.tables import write_stage
 
 
 def alpha_replay_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +60,51 @@ def compare_nets_by_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_alignment_fitness(spark: SparkSession, data_dir: str, error: float = 0.01) -> DataFrame:
     """Estimate each care net's mean alignment fitness from a sample whose size doesn't grow with the log."""
     return alignment.estimate_fitness(read_stay_log(spark, data_dir), read_care_nets(spark, data_dir), error)
+
+
+def alignment_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per care net and activity, the events that the net doesn't expect and the steps that stays leave out."""
+    return alignment.deviations(read_stay_log(spark, data_dir), read_care_nets(spark, data_dir))
+
+
+def net_precision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Measure how much behaviour each care net allows that no stay shows; by fitness alone the loosest net wins.
+
+    The same measures for the three nets mined from the triaged stays are stored as `mined_precision`.
+    """
+    log = read_stay_log(spark, data_dir)
+    studied = with_stored_pieces(triaged(log))
+    mined = alignment.precision(studied, collect_nets(mine_all(studied)[0]))
+    write_stage(mined, output_folder(spark, output_dir, "net-precision"), "mined_precision")
+    return alignment.precision(log, read_care_nets(spark, data_dir))
+
+
+def net_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate bottlenecks: how long stays wait at each place of the plain care nets, parallel branches apart."""
+    return waiting_times(read_stay_log(spark, data_dir), replay.plain_nets(read_care_nets(spark, data_dir)))
+
+
+def conformance_per_pathway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every workflow case, by replay and by alignment, on the three nets mined from its own workflow."""
+    log = with_stored_pieces(read_pathway_log(spark, data_dir))
+    scores = alignment.score_cases(log, collect_nets(mine_all(log, BY_PATHWAY)[0], BY_PATHWAY), BY_PATHWAY)
+    figures = {"status": "status", "alignment": "alignment_fitness", "replay": "replay_fitness"}
+    per_miner = [
+        F.max(F.when(F.col("net") == miner, F.col(column))).alias(f"{miner}_{name}")
+        for miner in MINERS
+        for name, column in figures.items()
+    ]
+    return scores.groupBy(*log.case).agg(F.max("n_events").alias("n_events"), *per_miner)
+
+
+def discover_care_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_support: float = rules.MIN_SUPPORT,
+    min_confidence: float = rules.MIN_CONFIDENCE,
+) -> DataFrame:
+    """Mine the ordering rules that each workflow nearly always keeps, and store the cases that break them."""
+    kept, broken = rules.discover_rules(read_pathway_log(spark, data_dir), BY_PATHWAY, min_support, min_confidence)
+    write_stage(broken, output_folder(spark, output_dir, "care-rules"), "violations")
+    return kept

@@ -27,10 +27,10 @@ def read_care_nets(spark: SparkSession, data_dir: str) -> dict[str, PetriNet]:
     return collect_nets(read_table(spark, data_dir, "care_nets"))
 
 
-def locate_log(spark: SparkSession, data_dir: str | None, log_path: str | None) -> str:
-    """The files of a study's log: `log_path`, which may be another job's output, or else the `eventlog` table."""
+def locate_log(spark: SparkSession, data_dir: str | None, log_path: str | None, table: str = "eventlog") -> str:
+    """The files of a study's log: `log_path`, which may be another job's output, or else a table of `data_dir`."""
     if log_path is not None:
         return current_version(spark, log_path) or log_path
     if data_dir is None:
         raise ValueError("A study needs either data_dir or log_path")
-    return table_path(data_dir, "eventlog")
+    return table_path(data_dir, table)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from caseweave.activities import MILESTONES
-from caseweave.operators import event_log, prototypes, traces
+from caseweave.operators import event_log, fragments, prototypes, traces
 from caseweave.plans.inputs import read_stay_log
 
 
@@ -51,3 +51,8 @@ def filter_activities(spark: SparkSession, data_dir: str, labels: Sequence[str]
     log = read_stay_log(spark, data_dir)
     skeletons = traces.skeletons(log, event_log.filter_activities(log, labels))
     return skeletons.selectExpr("skeleton", "n_cases", "n_dropped", "example.stay_id AS example_stay_id")
+
+
+def frequent_trace_fragments(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Find the stretches of care, of any length, that at least two stays and `min_share` of all have in common."""
+    return fragments.frequent_fragments(read_stay_log(spark, data_dir), min_share)
