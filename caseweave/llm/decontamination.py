@@ -1,12 +1,13 @@
 """Finding and removing passages of benchmark items in training text."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,7 +91,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **l
     return kept.select([(kept.clean_text if name == text else kept.row[name]).alias(name) for name in docs.columns])
 
 
-def _scanner(shared_automaton):
+def _scanner(shared_automaton: Broadcast) -> Callable[[Column, Column], Column]:
     schema = T.StructType.fromDDL(FINDINGS)
     arrow_type = to_arrow_type(schema)
 
