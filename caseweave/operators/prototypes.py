@@ -4,16 +4,17 @@ Traces are spelt with one letter per activity, so that Spark's `levenshtein` com
 prototype has can never match and share a letter.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from caseweave.operators.event_log import EventLog
-from caseweave.operators.traces import IS_WHOLE, SEPARATOR, in_piece_order, join_pieces, trace_pieces
+from caseweave.operators.skew import lookup_join, task_count
+from caseweave.operators.small_groups import solve_per_group
+from caseweave.operators.traces import IS_WHOLE, SEPARATOR, join_pieces, trace_pieces
 from caseweave.sources.storage import materialize
 
-# A piece is compared with every stretch of a prototype, so longer prototypes are compared with whole traces instead.
-MAX_PIECEWISE_LENGTH = 32
-
 
 def nearest_prototypes(log: EventLog, n_prototypes: int) -> DataFrame:
     """Each case's edit `distance` to the nearest of the most frequent variants, and that `prototype_rank`."""
@@ -60,24 +61,53 @@ def _nearest_of(prototypes: dict[int, str]) -> Column:
 
 def _nearest_for_cut_traces(words: DataFrame, case: list[str], prototypes: dict[int, str]) -> DataFrame:
     """A cut trace's distance is that of the best way to deal consecutive stretches of a prototype to its pieces."""
-    if any(len(prototype) > MAX_PIECEWISE_LENGTH for prototype in prototypes.values()):
-        whole = words.groupBy(*case).agg(F.array_join(in_piece_order(F.col("word")), "").alias("word"))
-        return whole.select(*case, _nearest_of(prototypes))
-
-    by_end_and_start = F.expr(
-        """transform(sequence(0, length(prototype)), stop ->
-               transform(sequence(0, stop), start -> levenshtein(word, substr(prototype, start + 1, stop - start))))"""
-    )
-
-    def add_piece(by_end: Column, piece: Column) -> Column:
-        return F.transform(piece, lambda by_start: F.array_min(F.zip_with(by_start, by_end, lambda a, b: a + b)))
-
-    before_any_piece = F.sequence(F.lit(0), F.length("prototype")).cast("array<long>")
-    distance = F.element_at(F.aggregate(in_piece_order(by_end_and_start), before_any_piece, add_piece), -1)
-    return (
-        words.select("*", F.explode(_literal_map(prototypes, "long")).alias("prototype_rank", "prototype"))
-        .groupBy(*case, "prototype_rank", "prototype")
-        .agg(distance.alias("distance"))
-        .groupBy(*case)
-        .agg(F.min(F.struct("distance", "prototype_rank")))
-    )
+    prototype = _literal_map(prototypes, "long")[F.col("prototype_rank")]
+    ranks = F.explode(F.lit(list(prototypes)).cast("array<long>"))
+    agrees = "word = substr(prototype, int(IF(is_last, -length(word), piece * length(word) + 1)), length(word))"
+    sizes = words.withColumn("prototype_rank", ranks).withColumn("prototype", prototype)
+    sizes = sizes.groupBy(*case, "prototype_rank", F.length("prototype").alias("m"))
+    sizes = materialize(sizes.agg(F.sum(F.length("word")).alias("n"), F.bool_and(F.expr(agrees)).alias("agrees")))
+    equal = sizes.where("agrees AND m = n").select(*case, "prototype_rank", F.lit(0).cast("long").alias("distance"))
+    # A distance lies between the difference of the two lengths and the greater of them.
+    shortest = min(map(len, prototypes.values()), default=0)
+    candidates = sizes.where(f"abs(m - n) <= greatest(n, {shortest})").join(equal, case, "left_anti")
+
+    @F.arrow_udf("array<long>")
+    def comb_each(pieces: pa.Array, ranks: pa.Array) -> pa.Array:
+        pairs = zip(pieces.to_pylist(), ranks.to_pylist())
+        return pa.array([_comb(piece, prototypes[rank]) for piece, rank in pairs], pa.list_(pa.int64()))
+
+    pairs = lookup_join(words.select(*case, "piece", "word"), candidates.select(*case, "prototype_rank"), case)
+    pairs = pairs.repartition(task_count(words.sparkSession), *case, "piece")
+    combed = pairs.select(*case, "prototype_rank", "piece", F.length("word"), comb_each("word", "prototype_rank"))
+    combed = combed.toDF(*case, "prototype_rank", "piece", "n", "origins")
+    distances = solve_per_group(combed, [*case, "prototype_rank"], _fold_pieces, "distance long").union(equal)
+    return distances.groupBy(*case).agg(F.min(F.struct("distance", "prototype_rank")))
+
+
+def _comb(piece: str, prototype: str) -> np.ndarray:
+    """Compare a piece with every stretch of a prototype at once, by seaweed combing (Tiskin, 2008).
+
+    With a guard before each letter, the edit distance is the two lengths less the longest common subsequence. For
+    the stretch from s, that is the number of its places whose returned origin is below s.
+    """
+    letters, columns = ([code for letter in word for code in (0, ord(letter))] for word in (piece, prototype))
+    letters, strands, origins = np.array([-1, *letters]), -np.arange(len(letters) + 1), []
+    for place, letter in enumerate(columns):
+        strands[0] = place
+        restarts = (letters == letter).cumsum() * (len(letters) + len(columns))
+        carried = np.maximum.accumulate(strands + restarts) - restarts
+        strands[1:] -= np.diff(carried)
+        origins.append(carried[-1])
+    return np.array(origins)
+
+
+def _fold_pieces(pieces: list[tuple[int, int, list[int]]]) -> list[tuple[int]]:
+    """Extend the longest common subsequences with the prototype's beginnings piece by piece."""
+    common = np.zeros(len(pieces[0][2]) + 1, np.int64)
+    for _, _, origins in pieces:
+        by_start = common.copy()
+        for place, origin in enumerate(origins):
+            by_start[max(origin + 1, 0) : place + 1] += 1
+            common[place + 1] = by_start[: place + 2].max()
+    return [(sum(n for _, n, _ in pieces) + len(common) // 2 - int(common[-1]),)]

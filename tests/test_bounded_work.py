@@ -1,17 +1,21 @@
 """Work that must not grow with unrelated data, or must spread over tasks. All rows are made up for the tests."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import types as T
 
+from caseweave.operators.components import connected_components
 from caseweave.operators.occupancy import hourly_census
+from caseweave.operators.prototypes import nearest_prototypes
 from caseweave.operators.traces import keep_frequent_variants
 from caseweave.sources.csv import read_csv
 from caseweave.sources.storage import output_folder, shared_folder
 from caseweave.sources.tables import read_stage, small_table
 from caseweave.streaming import history
 from caseweave.streaming.monitoring import stream_monitoring_sessions
+from tests.brute_force import edit_distance
 from tests.helpers import as_rows, assert_same_rows, log_of
 from tests.messy_tables import write_table
 
@@ -68,5 +72,20 @@ def test_variant_coverage_with_dominant_stays(spark, tight_limits):
     assert_same_rows(kept.distinct(), enumerate([1, 1, 1, 2, 3, 4, 5, 6, 7]))
 
 
+def test_long_traces_meet_long_prototypes_piece_by_piece(spark, tight_limits):
+    draw = random.Random(12)
+    prototypes = [draw.choices("abc", k=length) for length in (40, 3, 130)]
+    traces = [prototypes[0]] * 4 + [prototypes[1]] * 3 + [prototypes[2]] * 2 + [prototypes[0][1:], prototypes[2][:-5]]
+    traces += [draw.choices("abcx", k=length) for length in (2, 14, 41, 90, 200)]
+    nearest = [min((edit_distance(trace, other), rank) for rank, other in enumerate(prototypes, 1)) for trace in traces]
+    expected = [("p", case, rank, distance) for case, (distance, rank) in enumerate(nearest)]
+    assert_same_rows(nearest_prototypes(log_of(spark, {"p": traces}), 3), expected)
+
+
+def test_a_chain_that_no_batch_holds_is_one_component(spark):
+    edges = spark.range(60_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b").repartition(8, "a")
+    assert [row["count"] for row in connected_components(edges).groupBy("component").count().collect()] == [60_001]
+
+
 def test_default_outputs_lie_outside_the_checkpoint_folder(spark):
     assert not output_folder(spark, None, "job").startswith(shared_folder(spark).removeprefix("file:"))
