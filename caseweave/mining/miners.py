@@ -23,7 +23,8 @@ def mine_all(log: EventLog, by: Sequence[str] = ()) -> tuple[DataFrame, DataFram
 
     def from_edges() -> dict[str, DataFrame]:
         edges = materialize(edge_counts(log, by))
-        return {"alpha": alpha_net(edges, by), "heuristics": materialize(heuristics_net(log, score_edges(edges, by), by))}
+        heuristic = materialize(heuristics_net(log, score_edges(edges, by), by))
+        return {"alpha": alpha_net(edges, by), "heuristics": heuristic}
 
     mined = run_concurrently({"nets": from_edges, "trees": lambda: materialize(discover_inductive(log, by))})
     nets = mined["nets"] | {"inductive": tree_net(mined["trees"], by)}

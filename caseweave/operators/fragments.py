@@ -22,7 +22,7 @@ def frequent_fragments(log: EventLog, min_share: float, min_cases: int = 2) -> D
 
     No fragment is more frequent than its beginning. Each pass therefore extends only the occurrences that were still
     frequent at full length in the pass before, until there are none. Traces lie in short overlapping blocks, so a
-    case of any length is spread over the tasks. Occurrences are counted by a 128-bit digest of their activities.
+    case of any length is spread over the tasks. What earlier passes matched is known by a 128-bit digest.
     """
     blocks = F.explode(F.array(*[F.expr(f"_position DIV {STRIDE} - {back}") for back in (0, 1)]))
     events = log.scan(_position=position()).withColumn("block", blocks).where("block >= 0")
@@ -54,7 +54,8 @@ def frequent_fragments(log: EventLog, min_share: float, min_cases: int = 2) -> D
         if not texts.count():
             break
         full = longer.where(F.col("k") == STRIDE - 1).withColumns({"stem": digest, "start": F.col("start") + STRIDE})
-        full = lookup_join(full.select(*log.case, "start", "since", "stem"), texts.select("stem"), ["stem"], "left_semi")
-        growing = materialize(full).withColumn("block", F.expr(f"start DIV {STRIDE}")).join(blocks, [*log.case, "block"])
+        full = lookup_join(full, texts.select("stem"), ["stem"], "left_semi")
+        full = materialize(full.select(*log.case, "start", "since", "stem"))
+        growing = full.withColumn("block", F.expr(f"start DIV {STRIDE}")).join(blocks, [*log.case, "block"])
     fragments = reduce(DataFrame.unionByName, found).where("length >= 2")
     return fragments.select("fragment", "length", "n", "n_cases", "case_share", "mean_span_s")

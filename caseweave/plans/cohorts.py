@@ -1,7 +1,7 @@
 """Jobs that describe, sample and export cohorts of stays by acuity, length of stay and crowding."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,8 +149,8 @@ def _of_acuity(log: EventLog, acuity: int) -> DataFrame:
     return cases.first_case_attribute(log, "acuity").where(F.col("acuity_case") == acuity)
 
 
-def _crowded_stays(log: EventLog) -> DataFrame:
-    flagged, _ = flag_crowded(with_concurrency(zoned_stays(log)))
+def _with_crowding(zoned: DataFrame) -> DataFrame:
+    flagged, _ = flag_crowded(with_concurrency(zoned))
     return flagged.select("stay_id", *ZONE_COLUMNS, *CROWDING_COLUMNS, "threshold")
 
 
@@ -178,18 +178,22 @@ def export_crowding_log(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns each event's crowding. The threshold and the first five rows are shown on standard error.
     """
     log = read_stay_log(spark, data_dir)
-    events = _with_attributes(log, _crowded_stays(log))
+    events = _with_attributes(log, _with_crowding(zoned_stays(log)))
     _export_crowding(log, events, output_folder(spark, output_dir, "crowding"))
     return events.select("event_id", "stay_id", "concurrency", "threshold", "crowded_flag")
 
 
-def _studied_events(run: StagedRun, log: EventLog, stays: DataFrame, exported: DataFrame) -> DataFrame:
-    """The events with all that any export needs of their stay. A join that shuffles the log is stored."""
-    both = stays.join(exported.select("stay_id", F.lit(True).alias("_is_exported")), "stay_id", "full")
-    both = materialize(both)
-    if fits_broadcast(both):
-        return log.events.drop(*both.columns[1:]).join(F.broadcast(both), "stay_id")
-    return run.table("studied_events", lambda: log.join_cases(both).events)
+def _cohort_events(run: StagedRun, log: EventLog, zoned: DataFrame) -> list[Callable[[], DataFrame]]:
+    """The ways to get the events of the acuity, zone and crowding exports, which shuffle the log once at most."""
+    exported = _of_acuity(log, EXPORTED_ACUITY)
+    crowded = partial(run.table, "crowded_stays", partial(_with_crowding, zoned))
+    if fits_broadcast(zoned):
+        lookups = partial(materialize, exported), partial(zoned.select, "stay_id", *ZONE_COLUMNS), crowded
+        return [lambda stays=stays: _with_attributes(log, stays()) for stays in lookups]
+    stays = crowded().join(exported.withColumnRenamed("acuity_case", "_first_acuity"), "stay_id", "full")
+    events = run.table("studied_events", lambda: log.join_cases(stays).events)
+    cohort = events.withColumn("acuity_case", F.col("_first_acuity"))
+    return [partial(rows.where, is_triaged()) for rows in (cohort, events, events)]
 
 
 def run_cohort_study(
@@ -213,18 +217,13 @@ def run_cohort_study(
     with StagedRun(spark, output_dir, [log_path], event_budget=event_budget, seed=seed) as run:
         # Every export reads the log, so a CSV log is parsed once, into a table.
         log = stay_log(run.table("parsed_log", lambda: rows) if log_format == "csv" else rows)
-        tables = {
-            "stays": partial(run.table, "stays", lambda: _crowded_stays(within_budget(log, event_budget, seed))),
-            "exported": partial(materialize, _of_acuity(log, EXPORTED_ACUITY)),
-        }
-        stays, exported = run_concurrently(tables).values()
-        events = _studied_events(run, log, stays, exported)
-        cohort = events.where("_is_exported").withColumn("acuity_case", F.lit(EXPORTED_ACUITY))
-        zoned = events.where(is_triaged())
+        stays = run.table("stays", lambda: zoned_stays(within_budget(log, event_budget, seed)))
+        cohort, zoned, crowded = _cohort_events(run, log, stays)
+        cohort_name = f"acuity_{EXPORTED_ACUITY}_csv"
         exports = {
-            "acuity_export": partial(_export, log, cohort, ["acuity_case"], output_dir, f"acuity_{EXPORTED_ACUITY}_csv"),
-            "zone_export": partial(_export, log, zoned, ZONE_COLUMNS, output_dir, "los_zones_csv"),
-            "crowding_export": partial(_export_crowding, log, zoned, output_dir),
+            "acuity_export": lambda: _export(log, cohort(), ["acuity_case"], output_dir, cohort_name),
+            "zone_export": lambda: _export(log, zoned(), ZONE_COLUMNS, output_dir, "los_zones_csv"),
+            "crowding_export": lambda: _export_crowding(log, crowded(), output_dir),
         }
         run_concurrently({name: partial(run.stage, name, export) for name, export in exports.items()})
     values = stays.unpivot([], ["los_group", "zone", "disposition_case"], "attribute", "value")

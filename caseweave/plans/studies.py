@@ -105,20 +105,20 @@ def run_study_from_sources(
     numbered = in_order.scan(ranked, event_id=position()).select("event_id", *clean.columns)
     log = stay_log(write_stage(numbered, log_dir, "numbered_log"))
     sizes = statistics.case_sizes(log)
-    figures = [statistics.log_summary(log), statistics.events_per_case_stats(sizes), statistics.case_duration_stats(sizes)]
+    figures = [statistics.events_per_case_stats(sizes), statistics.case_duration_stats(sizes)]
+    figures = side_by_side([statistics.log_summary(log), *figures], [])
 
     studied = {"log_path": f"{log_dir}/numbered_log", "event_budget": event_budget}
-    run_concurrently(
-        {
-            "statistics": lambda: write_stage(side_by_side(figures, []), log_dir, "statistics"),
-            "cohorts": lambda: run_cohort_study(spark, output_dir=cohort_dir, **studied),
-            "mining": lambda: write_stage(run_mining_study(spark, output_dir=mining_dir, **studied), mining_dir, "scores"),
-        }
-    )
+    parts = {
+        "statistics": lambda: write_stage(figures, log_dir, "statistics"),
+        "cohorts": lambda: run_cohort_study(spark, output_dir=cohort_dir, **studied),
+        "mining": lambda: run_mining_study(spark, output_dir=mining_dir, **studied),
+    }
+    write_stage(run_concurrently(parts)["mining"], mining_dir, "scores")
     mined = as_event_log(read_stage(spark, mining_dir, "events"), "stay_id", "activity", "ts", "event_id")
     replayed = guided_replay(mined, {miner: load_net(spark, f"{mining_dir}/{miner}") for miner in MINERS})
     fitness = replayed.groupBy("stay_id").pivot("net", list(MINERS)).agg(F.max("fitness"))
-    stays = read_stage(spark, cohort_dir, "stays").join(sizes, "stay_id").join(fitness, "stay_id")
+    stays = read_stage(spark, cohort_dir, "crowded_stays").join(sizes, "stay_id").join(fitness, "stay_id")
     report = stays.groupBy("zone").agg(
         F.count("*").alias("n_cases"),
         F.sum("n_events").alias("n_events"),

@@ -42,7 +42,7 @@ def test_workflow_nets_are_scored_on_their_own_traces(spark, small_dir, tmp_path
 
 def test_a_csv_log_of_three_columns(spark, tmp_path):
     traces = ["abc", "ac", "abc", "x"]
-    lines = [f"{case},{step},2024-01-01 00:0{k}:00" for case, trace in enumerate(traces) for k, step in enumerate(trace)]
+    lines = [f"{n},{step},2024-01-01 00:0{k}:00" for n, trace in enumerate(traces) for k, step in enumerate(trace)]
     (tmp_path / "log.csv").write_text("\n".join(["ticket,step,at", *lines]))
     roles = {"case": "ticket", "activity": "step", "time": "at", "tie_break": (), "workflow": None}
     log = {"log_path": str(tmp_path / "log.csv"), "log_format": "csv", "cohort": "step = 'a'"}
@@ -55,7 +55,8 @@ def test_thirteen_parallel_steps_fit_their_inductive_net(spark, tmp_path):
     draw = random.Random(11)
     log = log_of(spark, {"p": [["start", *draw.sample("abcdefghijklm", 13), "end"] for _ in range(300)]})
     log.events.write.parquet(str(tmp_path / "log"))
-    scores = discovery.run_mining_study(spark, log_path=str(tmp_path / "log"), case="case_id", time="ts", triaged_only=False)
+    roles = {"case": "case_id", "time": "ts", "triaged_only": False}
+    scores = discovery.run_mining_study(spark, log_path=str(tmp_path / "log"), **roles)
     best = scores.where("miner = 'inductive'").select("replay_fitness", "alignment_fitness", "missing", "failed_traces")
     assert_same_rows(best, [(1.0, 1.0, 0, 0)])
 
