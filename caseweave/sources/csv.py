@@ -17,7 +17,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "timestampNTZFormat": TIME_LAYOUT}
+# Viewers know only one kind of empty field, so exports write empty text like null.
+WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "emptyValue": "", "timestampNTZFormat": TIME_LAYOUT}
 
 # A quoted field may hold a line break, so by default a file isn't split between tasks. Exports keep files small.
 READ_OPTIONS = {**DIALECT, "multiLine": True, "mode": "FAILFAST"}

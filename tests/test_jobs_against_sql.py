@@ -21,6 +21,7 @@ from caseweave.plans import (
     maps_sql,
     patients,
     patients_sql,
+    studies,
     variants,
     variants_sql,
 )
@@ -132,6 +133,14 @@ ROWS_FROM_NOTHING = {
     discovery.discover_heuristics_net: 2,
     discovery.discover_inductive_model: 5,
     discovery.run_mining_study: 3,
+    conformance.alignment_deviations: 0,
+    conformance.conformance_per_pathway: 0,
+    conformance.discover_care_rules: 0,
+    conformance.net_precision: 0,
+    conformance.net_waiting_times: 0,
+    studies.run_plain_log_study: 0,
+    studies.run_study_from_sources: 0,
+    variants.frequent_trace_fragments: 0,
 }
 
 
