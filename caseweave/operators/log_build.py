@@ -129,7 +129,12 @@ def label_chart(chart: DataFrame, activity: str) -> DataFrame:
 
 
 def registrations(stays: DataFrame) -> DataFrame:
-    """Each registration's ids with its stay's `end` and `is_valid`: all that a charted row needs."""
+    """Each registration's ids with its stay's `end` and `is_valid`: all that a charted row needs.
+
+    The result can stand in for `stays`, so that the three chart tables share it.
+    """
+    if {"end", "is_valid"} <= set(stays.columns):
+        return stays
     bounds = stay_bounds(stays).select("stay_id", "end", "is_valid")
     return stays.select(*IDS).join(bounds.hint("merge"), "stay_id")
 
@@ -187,7 +192,7 @@ def labelled_charts(tables: Tables) -> DataFrame:
 
 def activity_tables(tables: Tables, heavy: HeavyKeys | None = None) -> Tables:
     """One table per activity label, each with its own attributes."""
-    stays = tables["edstays"]
+    stays = materialize(registrations(tables["edstays"]))
     return {
         **milestone_events(tables, heavy),
         VITAL_CHECK: vitalsign_events(tables["vitalsign"], stays, heavy),
