@@ -1,7 +1,7 @@
 """Finding and removing passages of benchmark items in training text."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import chain
 
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from caseweave.llm.frames import attach, column, with_fields
+from caseweave.llm.frames import attach, column, stored, with_fields
 from caseweave.llm.suffix_automaton import Automaton, build_automaton, find_windows
-from caseweave.llm.texts import pieces, text_bytes, values
+from caseweave.llm.texts import map_texts, pieces, text_bytes, values
+from caseweave.llm.window_screen import Screen, build_screen, may_hold_window
 from caseweave.operators.ordering import Ordering, running_sum
 from caseweave.sources.storage import materialize
 
@@ -23,6 +24,8 @@ WINDOW = 13
 MAX_COVERAGE = 0.05
 # The benchmark text in one automaton, which takes up to a hundred times as much memory.
 SHARD_BYTES = 2 << 20
+# The screen of a larger benchmark gets a byte per byte of text, up to this size.
+MAX_SCREEN_BYTES = 64 << 20
 
 # Lower-cases A to Z and turns every other ASCII character but letters and digits into a blank.
 NORMAL_BYTES = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
@@ -51,7 +54,8 @@ def find_contamination(
     null id marks words but is not listed.
 
     A benchmark of up to `shard_bytes` is one broadcast automaton, and the corpus is read once without a shuffle.
-    Each further shard costs another read, whose few hits are joined to the texts.
+    Any larger one takes a second read, in which a Bloom filter picks the texts that may hold a window. Only those
+    pass through the further automata, and their hits are joined to the corpus. The findings are the same.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
@@ -61,15 +65,21 @@ def find_contamination(
     items = materialize(items.selectExpr("id", "text", f"(total - length(text) - 1) DIV {shard_bytes} AS shard"))
     *others, last = sorted(row.shard for row in items.select("shard").distinct().collect()) or [0]
 
-    def scan(shard: int, earlier: Column) -> Column:
+    def words_of(shard: int) -> list[tuple[str, list[bytes]]]:
         rows = items.where(F.col("shard") == shard).collect()
-        automaton = build_automaton([(row.id, bytes(row.text).translate(NORMAL_BYTES).split()) for row in rows], window)
-        return _scanner(docs.sparkSession.sparkContext.broadcast(tuple(automaton)))(text_bytes(text), earlier)
+        return [(row.id, bytes(row.text).translate(NORMAL_BYTES).split()) for row in rows]
+
+    def scan(shard: int, texts: Column, earlier: Column) -> Column:
+        automaton = build_automaton(words_of(shard), window)
+        return _scanner(docs.sparkSession.sparkContext.broadcast(tuple(automaton)))(texts, earlier)
 
     earlier = F.lit(None).cast(T.StructType.fromDDL(MATCHES))
     if others:
+        screened_items = (words for shard in others for _, words in words_of(shard))
+        screen = build_screen(screened_items, window, min(len(others) * shard_bytes, MAX_SCREEN_BYTES))
         digest = F.sha2(text_bytes(text), 256)
-        found = (docs.select(digest.alias("key"), F.inline(F.array(scan(shard, earlier)))) for shard in others)
+        suspects = _suspects(docs.select(digest.alias("key"), text_bytes(text).alias("text")), screen)
+        found = (suspects.select("key", F.inline(F.array(scan(shard, F.col("text"), earlier)))) for shard in others)
         hits = [materialize(rows.where("n_hit > 0").drop("clean_text").distinct()) for rows in found]
         gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans")]
         # The matches travel under the name of a result column, so they can't displace any other.
@@ -77,7 +87,7 @@ def find_contamination(
         docs = attach(docs, digest, materialize(reduce(DataFrame.union, hits).groupBy("key").agg(matches)))
         earlier = F.col("spans")
     covered = (F.col("n_hit") > 0) & (F.try_divide("n_hit", "n_words") >= max_coverage)
-    findings = with_fields(docs, scan(last, earlier))
+    findings = with_fields(docs, scan(last, text_bytes(text), earlier))
     return findings.withColumns({"clean_text": F.coalesce("clean_text", column(text)), "contaminated": covered})
 
 
@@ -91,6 +101,21 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **l
     return kept.select([(kept.clean_text if name == text else kept.row[name]).alias(name) for name in docs.columns])
 
 
+def _suspects(texts: DataFrame, screen: Screen) -> DataFrame:
+    """Store the rows whose `text` the screen lets through."""
+    shared_screen = texts.sparkSession.sparkContext.broadcast(tuple(screen))
+
+    def check(batch: Iterator[bytes]) -> Iterator[tuple[bool]]:
+        loaded = Screen(*shared_screen.value)
+        return ((may_hold_window(loaded, _words(data.translate(NORMAL_BYTES))),) for data in batch)
+
+    return stored(with_fields(texts, map_texts("text", check, "suspect boolean")).where("suspect").drop("suspect"))
+
+
+def _words(normal: bytes) -> Iterator[bytes]:
+    return chain.from_iterable(map(bytes.split, pieces(normal)))
+
+
 def _scanner(shared_automaton: Broadcast) -> Callable[[Column, Column], Column]:
     schema = T.StructType.fromDDL(FINDINGS)
     arrow_type = to_arrow_type(schema)
@@ -110,7 +135,7 @@ def _scan(automaton: Automaton, data: bytes, earlier: dict | None) -> tuple:
     n_words = np.count_nonzero(is_edge) // 2
 
     spans, states, longest = [], set(), 0
-    for start, end, state, matched in find_windows(automaton, chain.from_iterable(map(bytes.split, pieces(normal)))):
+    for start, end, state, matched in find_windows(automaton, _words(normal)):
         _add_span(spans, start, end)
         states.add(state)
         longest = max(longest, matched)

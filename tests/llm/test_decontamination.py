@@ -10,6 +10,7 @@ from caseweave.llm.decontamination import decontaminate, find_contamination
 from caseweave.llm.jobs import benchmark_contamination
 from caseweave.llm.jobs_sql import BENCHMARK_CONTAMINATION
 from caseweave.llm.suffix_automaton import build_automaton, find_windows
+from caseweave.llm.window_screen import build_screen, may_hold_window
 from caseweave.sources.tables import small_table
 from tests.helpers import assert_matches_sql
 from tests.llm.corpora import LONG_TEXT, documents, prose, records, with_clashing_columns
@@ -34,6 +35,35 @@ def test_the_automaton_finds_every_window_and_longest_match(items, text, window)
         assert matched == max(n for n in range(end + 1) if any(text[end - n : end] in item for item in items))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("abc", max_size=12), max_size=5), st.text("abcd", max_size=12), st.integers(1, 5))
+def test_the_screen_lets_every_text_with_a_window_through(items, text, window):
+    screen = build_screen([list(map(str.encode, item)) for item in items], window, 200)
+    assert may_hold_window(screen, map(str.encode, text)) or not plain_occurrences(items, text, window)
+
+
+def test_the_screen_rules_out_nearly_all_other_texts():
+    items = [prose(60, seed).encode() for seed in range(300)]
+    screen = build_screen(map(bytes.split, items), 13, sum(map(len, items)))
+    assert sum(may_hold_window(screen, prose(500, seed).encode().split()) for seed in range(300, 600)) <= 3
+
+
+def test_the_corpus_is_read_twice_however_many_shards_there_are(spark):
+    items = [prose(20, 100 + name) for name in range(6)]
+    docs = documents(spark, [*[f"{prose(30)} {item}" for item in items], *[prose(50, seed) for seed in range(14)]])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    benchmark = small_table(spark, enumerate(items), ITEMS)
+    rows = records(find_contamination(docs.mapInArrow(counted, docs.schema), benchmark, shard_bytes=80))
+    assert [row["item_ids"] for row in rows] == [[str(name)] for name in range(6)] + [[]] * 14
+    assert rows_read.value == 2 * len(rows)
+
+
 @pytest.mark.parametrize("shard_bytes", [60, 1 << 20])
 def test_any_number_of_shards_gives_the_same_findings(spark, shard_bytes):
     rng = random.Random(5)
