@@ -15,30 +15,38 @@ from caseweave.sources.storage import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the edges `(a, b)` with `a != b` its `component`, the id of one of its members.
 
-    Each pass merges every node into the one with the lowest hash among those that a batch of edges connects it
-    to, which include its neighbours. That shrinks any graph, a long chain too, by at least a constant factor on
-    average (Boegeholz, Brand and Todor, 2020). Passes repeat until no edge is left.
+    In each pass every node points to the one with the lowest hash among those that a batch of edges connects it
+    to, which include its neighbours. Merging along the pointers shrinks any graph, a long chain too, by at least a
+    constant factor on average (Boegeholz, Brand and Todor, 2020). Following them for two hops costs one join of
+    the nodes and saves about half of the passes, which repeat until no edge is left.
     """
-    merges = []
+    passes = []
     edges = materialize(edges.select("a", "b").where("a != b"))
     for seed in count():
         ranked = edges.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
         offers = ranked.mapInArrow(_lowest_connected, "node long, other long, rank long")
-        merges.append(materialize(offers.groupBy("node").agg(F.min_by("other", "rank").alias("component"))))
-        merged = relabel(edges, ["a", "b"], merges[-1]).where("a != b")
+        pointers = materialize(offers.groupBy("node").agg(F.min_by("other", "rank").alias("component")))
+        # Relabelling changes no table's size, so this holds for the merges and the final labels of these nodes too.
+        small = fits_broadcast(pointers)
+        merges = materialize(relabel(pointers, ["component"], pointers, small))
+        passes.append((merges, small))
+        merged = relabel(edges, ["a", "b"], merges, small).where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if not edges.count():
             break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = materialize(relabel(merge, ["component"], labels))
-    return labels
+    labels, small = passes.pop()
+    for merges, merges_are_small in reversed(passes):
+        labels, small = relabel(merges, ["component"], labels, small), merges_are_small
+    return materialize(labels) if passes else labels
 
 
-def relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
-    """Replace the node ids in the columns by their `component`. Nodes without a label keep their id."""
-    small = fits_broadcast(labels)
+def relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame, small: bool | None = None) -> DataFrame:
+    """Replace the node ids in the columns by their `component`. Nodes without a label keep their id.
+
+    Pass `small` if it is known whether the labels fit a broadcast, to save measuring them.
+    """
+    small = fits_broadcast(labels) if small is None else small
     result = rows
     for column in columns:
         lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
