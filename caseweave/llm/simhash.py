@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caseweave.llm.frames import attach, column
 from caseweave.llm.texts import map_texts, pieces
-from caseweave.operators.components import connected_components
+from caseweave.operators.components import connected_components, relabel
 from caseweave.operators.skew import lookup_join
 from caseweave.sources.storage import materialize
 
@@ -76,15 +76,12 @@ def near_duplicate_groups(
     Texts without words are linked like any others. A null id is never the least, unless a group has no other.
     """
     prints = materialize(docs.select(column(id).alias("id"), fingerprint(text, shingle_words).alias("fingerprint")))
-    counted = prints.groupBy("fingerprint").agg(F.min("id").alias("least"), F.count("*").alias("n_rows"))
-    counted = materialize(counted)
-    labels = connected_components(hamming_links(counted, max_distance)).withColumnRenamed("node", "fingerprint")
+    labels = connected_components(hamming_links(prints, max_distance))
+    members = materialize(relabel(prints.withColumn("component", F.col("fingerprint")), ["component"], labels))
+    groups = members.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("n_rows"))
     # Most documents stand alone. Only the others need a label.
-    shared = lookup_join(counted, labels, ["fingerprint"], "left").where("n_rows > 1 OR component IS NOT NULL")
-    shared = materialize(shared.selectExpr("fingerprint", "least", "coalesce(component, fingerprint) AS component"))
-    least = materialize(shared.groupBy("component").agg(F.min("least").alias("component_id")))
-    groups = materialize(lookup_join(shared, least, ["component"]).select("fingerprint", "component_id"))
-    return lookup_join(prints, groups, ["fingerprint"], "left").select(
+    groups = materialize(groups.where("n_rows > 1").drop("n_rows"))
+    return lookup_join(members, groups, ["component"], "left").select(
         F.col("id").alias(id), "fingerprint", F.coalesce("component_id", "id").alias("component_id")
     )
 
