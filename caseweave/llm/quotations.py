@@ -23,20 +23,37 @@ SPACED_MARKER = r"(?md)(?:^|\G)[ \t]*+>"
 ATTRIBUTION = r"(?md)^(>*+).*+(?<=wrote:|writes:|schrieb:|écrit :|escribió:)\n(?=(?:>*+[ \t]*+\n)?\1>)"
 PARAGRAPH = r"(?md)^(>*+)[ \t]*+\S.*+(?:\n\1(?!>)[ \t]*+\S.*+)*+"
 QUOTED_LINE = r"(?md)^>.*+\n?"
-SENTENCE_END = r"(?<=[.!?])\s++"
+SENTENCE_END = r"[.!?]\s"
 
 
-def link_replies(
+def parse_messages(
     messages: DataFrame, thread: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
-    """One row per message: `thread`, `key`, the key of its `parent`, and the `quote_level` that links them.
+    """Store each row's `thread`, `key`, `role`, unquoted `content` and `passages`. Nothing later reads quoted text.
+
+    A passage has its quote `level`, 0 for the writer's own words, and the `hash` and `length` of its lower-cased
+    letters and digits. A null text is an empty one, without passages.
+    """
+    whole = F.coalesce(column(text), F.lit(""))
+    digest = F.xxhash64(column(role).isNull(), column(role), whole)
+    tidy = F.regexp_replace(F.regexp_replace(whole, r"\r\n?", "\n"), SPACED_MARKER, ">")
+    posts = messages.select(
+        F.struct(column(thread).alias("id")).alias("thread"),
+        F.struct(column(turn).isNull().alias("no_turn"), column(turn).alias("turn"), digest.alias("hash")).alias("key"),
+        column(role).alias("role"),
+        F.regexp_replace(tidy, ATTRIBUTION, "").alias("text"),
+    )
+    return stored(posts.withColumns({"content": _own_text(posts.text), "passages": _passages(posts.text)}).drop("text"))
+
+
+def link_replies(posts: DataFrame) -> DataFrame:
+    """For each message of `parse_messages`: `thread`, `key`, its `parent`'s key, and the `quote_level` that links them.
 
     A quoted passage points to the latest earlier message of the thread that wrote it unquoted. The parent is the
     message quoted at the lowest level, then with the most text, then the latest. A message without such a quote
     follows on from the one before it and has no quote level; the first of a thread has no parent.
     """
-    posts = _posts(messages, thread, turn, role, text)
-    passages = stored(_passages(posts))
+    passages = posts.select("thread", "key", F.inline("passages")).withColumn("is_own", F.col("level") == 0)
     # An as-of join on the hash. A message's quotes sort before its own passages, so it never finds itself.
     writer = last_known(F.when(F.col("is_own"), F.col("key")))
     traced = Ordering(passages, ["thread", "hash"], ["key", "is_own"]).scan(passages, source=writer)
@@ -69,13 +86,13 @@ def build_conversations(
     """
     if max_messages < 1:
         raise ValueError("A part holds at least one message")
-    links = materialize(link_replies(messages, thread, turn, role, text))
+    posts = parse_messages(messages, thread, turn, role, text)
+    links = materialize(link_replies(posts))
     places = _place_in_chains(links).join(links.drop("parent"), ["thread", "key"])
-    posts = _posts(messages, thread, turn, role, text)
-    contents = posts.select("thread", "key", "role", _own_text(F.col("text")).alias("content"))
     message = F.struct("key.turn", "role", "content", "quote_level").alias("message")
     return (
-        contents.dropDuplicates(["thread", "key"])
+        posts.drop("passages")
+        .dropDuplicates(["thread", "key"])
         .join(places, ["thread", "key"])
         .groupBy("thread", "chain", F.expr(f"position DIV {max_messages}").alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("position", message)))["message"].alias("messages"))
@@ -103,42 +120,34 @@ def render_conversations(conversations: DataFrame, default_role: str = "user") -
     return conversations.withColumns(rendered).drop("messages")
 
 
-def _posts(messages: DataFrame, thread: str, turn: str, role: str, text: str) -> DataFrame:
-    """The messages with their keys, and with each line's quote markers drawn together at its start."""
-    whole = F.coalesce(column(text), F.lit(""))
-    digest = F.xxhash64(column(role).isNull(), column(role), whole)
-    tidy = F.regexp_replace(F.regexp_replace(whole, r"\r\n?", "\n"), SPACED_MARKER, ">")
-    return messages.select(
-        F.struct(column(thread).alias("id")).alias("thread"),
-        F.struct(column(turn).isNull().alias("no_turn"), column(turn).alias("turn"), digest.alias("hash")).alias("key"),
-        column(role).alias("role"),
-        F.regexp_replace(tidy, ATTRIBUTION, "").alias("text"),
-    )
-
-
 def _own_text(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.regexp_replace(text, QUOTED_LINE, ""), r"\n{3,}+", "\n\n"), F.lit(" \t\n"))
 
 
-def _passages(posts: DataFrame) -> DataFrame:
-    """The hashed lines and sentences of each message, with their quote level, ignoring case and punctuation.
+def _passages(text: Column) -> Column:
+    """The hashes of a text's paragraphs, of their sentences, and of each sentence's lines.
 
-    Lines find a quotation that was trimmed, and sentences one that was wrapped anew.
+    Paragraphs find a whole quotation, sentences one that was wrapped anew, and lines one that was trimmed.
     """
-    paragraphs = posts.select("thread", "key", F.explode(F.regexp_extract_all("text", F.lit(PARAGRAPH), 0)).alias("at"))
-    body = F.regexp_replace("at", "(?md)^>++", "")
-    passages = paragraphs.withColumn("level", F.length(F.regexp_extract("at", "^>*+", 0))).withColumn(
-        "passage", F.explode(F.array_union(F.split(body, "\n"), F.split(body, SENTENCE_END)))
-    )
-    normal = F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]++", "")
-    return passages.select(
-        "thread",
-        "key",
-        "level",
-        (F.col("level") == 0).alias("is_own"),
-        F.xxhash64(normal).alias("hash"),
-        F.length(normal).alias("length"),
-    ).where(F.col("passage").rlike(r"[\p{L}\p{N}]"))
+    blank, line_end, sentence_end = map(F.lit, " \n\r")
+
+    def normalise(paragraph: Column) -> Column:
+        marked = F.lower(F.regexp_replace(paragraph, F.lit(SENTENCE_END), sentence_end))
+        # A plain replacement takes out the blanks far quicker than the pattern would.
+        normal = F.regexp_replace(F.replace(marked, blank), r"[^\p{L}\p{N}\n\r]++", "")
+        return F.struct(F.length(F.regexp_extract(paragraph, "^>*+", 0)).alias("level"), normal.alias("normal"))
+
+    def hash_passages(paragraph: Column) -> Column:
+        level, normal = paragraph["level"].alias("level"), paragraph["normal"]
+        unwrapped = F.replace(normal, line_end)
+        forms = [F.replace(unwrapped, sentence_end), unwrapped, F.replace(normal, line_end, sentence_end)]
+        passages = F.array_remove(F.array_distinct(F.split(F.concat_ws("\r", *forms), sentence_end)), "")
+        return F.transform(
+            passages, lambda one: F.struct(level, F.xxhash64(one).alias("hash"), F.length(one).alias("length"))
+        )
+
+    paragraphs = F.regexp_extract_all(text, F.lit(PARAGRAPH), 0)
+    return F.flatten(F.transform(F.transform(paragraphs, normalise), hash_passages))
 
 
 def _place_in_chains(links: DataFrame) -> DataFrame:

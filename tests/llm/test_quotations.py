@@ -5,7 +5,7 @@ import re
 
 from caseweave.llm.inputs import SCHEMAS
 from caseweave.llm.jobs import chat_transcripts
-from caseweave.llm.quotations import build_conversations, link_replies, render_conversations
+from caseweave.llm.quotations import build_conversations, link_replies, parse_messages, render_conversations
 from caseweave.sources.tables import small_table
 from tests.helpers import as_rows
 from tests.llm.corpora import LONG_TEXT, physical_plan, prose, records, table_records, with_clashing_columns
@@ -28,7 +28,7 @@ def table(spark, rows):
 
 def test_nested_trimmed_and_rewrapped_quotes_find_their_originals(spark):
     messages = table(spark, [(1, turn, "user", text) for turn, text in enumerate(THREAD)])
-    links = link_replies(messages)
+    links = link_replies(parse_messages(messages))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", physical_plan(links))
     found = sorted(as_rows(links.selectExpr("key.turn", "parent.turn AS parent", "quote_level")))
     assert found[1:6] == [(1, 0, 1), (2, 0, 1), (3, 1, 1), (4, 2, 2), (5, 4, 1)]
@@ -40,6 +40,14 @@ def test_nested_trimmed_and_rewrapped_quotes_find_their_originals(spark):
     ]
 
 
+def test_a_line_out_of_two_sentences_and_a_paragraph_of_stock_phrases(spark):
+    texts = ["We meet at\nnoon today. Bring the\nred folder.", "Yes. Thank you.", "Thank you.", "Yes."]
+    texts += ["> noon today. Bring the\nWhich one?", "> Yes. Thank you.\nWelcome."]
+    posts = parse_messages(table(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)]))
+    links = link_replies(posts).where("quote_level = 1")
+    assert sorted(as_rows(links.selectExpr("key.turn", "parent.turn AS parent"))) == [(4, 0), (5, 1)]
+
+
 def test_random_trees_with_a_dominant_thread_come_back_whole(spark, tight_limits):
     rng = random.Random(6)
     rows, expected = [], []
