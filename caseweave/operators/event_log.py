@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from caseweave.functions.numbers import number_as_text
 from caseweave.functions.times import parse_timestamp
 from caseweave.operators.ordering import Measure, Ordering, position, running_sum
-from caseweave.operators.skew import fits_broadcast, salted_join
+from caseweave.operators.skew import fits_broadcast, heavy_keys_from_counts, salted_join
 from caseweave.sources.schemas import require_columns
 from caseweave.sources.storage import materialize
 
@@ -103,8 +103,11 @@ def number_events(log: EventLog) -> DataFrame:
     sizes = materialize(log.events.groupBy(*log.case).count())
     ends = Ordering(sizes, [], log.case).scan(sizes, _end=running_sum(F.col("count")))
     offsets = ends.select(*log.case, (F.col("_end") - F.col("count")).alias("_offset"))
-    by_time = Ordering(log.events, [], log.ordering.order).scan(log.events, time_position=position())
-    numbered = log.with_events(log.ordering.scan(by_time, case_position=position())).join_cases(offsets).events
+    by_case, by_time = (
+        Ordering(log.events, keys, log.ordering.order, heavy_keys_from_counts(sizes, keys)) for keys in (log.case, [])
+    )
+    events = by_case.scan(by_time.scan(log.events, time_position=position()), case_position=position())
+    numbered = EventLog(events, log.case, log.tie_break, by_case).join_cases(offsets).events
     return numbered.withColumn("log_position", F.col("_offset") + F.col("case_position")).drop("_offset")
 
 

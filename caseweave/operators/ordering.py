@@ -147,18 +147,19 @@ class Ordering:
     """Rows grouped by `keys` and sorted by `order`, ascending with nulls last. No keys is a global order.
 
     `rows` is only sampled, once and on first use. The ordering then serves any table with these columns,
-    such as a filtered or enriched form of `rows`.
+    such as a filtered or enriched form of `rows`. Pass `heavy` if it is known, to save a sampled scan.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: HeavyKeys | None = None):
         self._rows = rows
+        self._known_heavy = heavy
         self.keys = list(keys)
         self.order = list(order)
 
     @cached_property
     def heavy(self) -> HeavyKeys:
         """The groups that are cut into segments."""
-        return find_heavy_keys(self._rows, self.keys)
+        return find_heavy_keys(self._rows, self.keys) if self._known_heavy is None else self._known_heavy
 
     def sort_fields(self) -> list[Column]:
         """Fields of a struct that sorts like the rows. Structs put nulls first, so each gets a flag."""

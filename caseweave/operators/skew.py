@@ -75,17 +75,25 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
     The list is bounded by the cluster's size. A key that misses it is lighter than every listed one, so it
     holds less than one task's share of the rows.
     """
+    rate = min(1.0, SAMPLES_AT_LIMIT / heavy_row_limit(rows.sparkSession))
+    return _heaviest(rows.select(*keys).sample(rate, seed=0), keys, F.count("*"), rate)
+
+
+def heavy_keys_from_counts(counts: DataFrame, keys: Sequence[str]) -> HeavyKeys:
+    """The heavy keys of a table whose rows already have a `count` by these keys or finer ones. It isn't read again."""
+    return _heaviest(counts, keys, F.sum("count"), 1.0)
+
+
+def _heaviest(rows: DataFrame, keys: Sequence[str], n_rows: Column, rate: float) -> HeavyKeys:
+    """The aggregate `n_rows` counts this `rate` of a key's rows."""
     spark = rows.sparkSession
     limit = heavy_row_limit(spark)
     max_parts = min(PARTS_PER_TASK * task_count(spark), MAX_PARTS)
-    rate = min(1.0, SAMPLES_AT_LIMIT / limit)
     types = dict(rows.dtypes)
     key_types = {name: types[name] for name in keys}
     heaviest = (
-        rows.select(*keys)
-        .sample(rate, seed=0)
-        .groupBy(F.expr(_key_hash_sql(key_types)).alias("key_hash"))
-        .count()
+        rows.groupBy(F.expr(_key_hash_sql(key_types)).alias("key_hash"))
+        .agg(n_rows.alias("count"))
         .where(F.col("count") > limit * rate)
         .orderBy(F.desc("count"), "key_hash")
         .limit(max_parts)

@@ -48,9 +48,13 @@ def is_triaged() -> Column:
     return F.col("acuity_case").isin(*ACUITY_LEVELS)
 
 
-def triaged(log: EventLog) -> EventLog:
-    """The events of the stays with an acuity on the triage scale, each with its `acuity_case`."""
-    return filter_cohort(log, activity_case_attribute(log, TRIAGE, "acuity"), "acuity_case", ACUITY_LEVELS)
+def triaged(log: EventLog, reused: bool = False) -> EventLog:
+    """The events of the stays with an acuity on the triage scale, each with its `acuity_case`.
+
+    If the result is `reused` by several queries, the acuities are found only once.
+    """
+    acuities = activity_case_attribute(log, TRIAGE, "acuity")
+    return filter_cohort(log, materialize(acuities) if reused else acuities, "acuity_case", ACUITY_LEVELS)
 
 
 def stay_sizes(log: EventLog) -> DataFrame:

@@ -19,7 +19,7 @@ from caseweave.sources.tables import write_stage
 
 def alpha_replay_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the alpha net of the triaged stays, and score it by token replay on those stays."""
-    log = triaged(read_stay_log(spark, data_dir))
+    log = triaged(read_stay_log(spark, data_dir), reused=True)
     replayed = replay.token_replay(log, {"alpha": collect_net(discover_alpha(log))})
     return replay.replay_summary(replayed).drop("fitting_traces")
 
