@@ -15,7 +15,8 @@ def run_concurrently(jobs: dict[str, Callable[[], Result]]) -> dict[str, Result]
 
     A failure is raised after the other jobs have ended.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = {name: pool.submit(inherit(job)) for name, job in jobs.items()}
+        # Each call copies the caller's properties. Threads must not share a copy: a query keeps its settings in it.
+        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
     return {name: future.result() for name, future in futures.items()}
