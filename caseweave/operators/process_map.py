@@ -15,6 +15,7 @@ from caseweave.operators.event_log import EventLog
 from caseweave.operators.ordering import following, previous, running_sum
 from caseweave.operators.percentiles import histogram, known_count, known_mean, summarize
 from caseweave.operators.reports import side_by_side
+from caseweave.operators.traces import IS_WHOLE
 
 EDGE = ["kind", "src", "dst"]
 IS_STEP = "kind = 'step'"
@@ -35,10 +36,26 @@ def steps(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _neighbours(log: EventLog, by: Sequence[str]) -> DataFrame:
+    """Each event's `activity`, between `_src` and `_next`. If the traces are stored, the events aren't shuffled."""
+    if log.pieces is None or not set(by) <= set(log.case):
+        return log.scan(_src=previous(F.col("activity")), _next=following(F.col("activity")))
+    pieces = log.pieces.where(IS_WHOLE).selectExpr("*", "string(NULL) AS _before", "string(NULL) AS _after")
+    if log.ordering.heavy:
+        # Only the first and last activities of a long trace's pieces meet in one task.
+        cut, along = log.pieces.where(f"NOT ({IS_WHOLE})"), Window.partitionBy(*log.case).orderBy("piece")
+        before = F.lag(F.element_at("activities", -1)).over(along).alias("_before")
+        after = F.lead(F.element_at("activities", 1)).over(along).alias("_after")
+        pieces = pieces.unionByName(cut.join(cut.select(*log.case, "piece", before, after), [*log.case, "piece"]))
+    sources = F.expr("slice(array_prepend(activities, _before), 1, size(activities))").alias("_src")
+    successors = F.expr("slice(array_append(activities, _after), 2, size(activities))").alias("_next")
+    shifted = pieces.select(*by, sources, F.col("activities").alias("activity"), successors)
+    return shifted.select(*by, F.inline(F.arrays_zip("_src", "activity", "_next")))
+
+
 def edge_counts(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     """Each edge's occurrences `n`, and `n_returns`, those after which the case goes straight back to `src`."""
-    activity = F.col("activity")
-    entering = log.scan(_src=previous(activity), _next=following(activity)).groupBy(*by, "_src", "activity").agg(
+    entering = _neighbours(log, by).groupBy(*by, "_src", "activity").agg(
         F.count("*").alias("n"),
         F.expr("count_if(_next = _src) AS n_returns"),
         F.expr("count_if(_next IS NULL) AS n_ends"),

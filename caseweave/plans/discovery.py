@@ -170,9 +170,8 @@ def run_mining_study(
     roles = case, activity, time
     with StagedRun(spark, output_dir, [log_path], roles=roles, triaged_only=triaged_only, budget=event_budget) as run:
         log = whole_log.with_events(run.table("events", studied_events))
-        stages = {"edges": partial(edge_counts, log), "traces": partial(trace_pieces, log)}
-        edges, pieces = run_concurrently({name: partial(run.table, name, stages[name]) for name in stages}).values()
-        log = log.with_pieces(spread(pieces))
+        log = log.with_pieces(spread(run.table("traces", partial(trace_pieces, log))))
+        edges = run.table("edges", partial(edge_counts, log))
         miners = {
             "alpha": partial(_store_alpha, edges),
             "heuristics": partial(_store_heuristics, log, edges),

@@ -17,6 +17,7 @@ from caseweave.mining.nets import collect_net, collect_nets, load_net, store_net
 from caseweave.mining.replay import token_replay
 from caseweave.mining.trees import tree_json, tree_net
 from caseweave.operators.process_map import edge_counts
+from caseweave.operators.traces import with_stored_pieces
 from caseweave.plans import conformance, discovery
 from caseweave.plans.discovery_sql import DEPENDENCY_GRAPH
 from caseweave.sources.tables import read_stage
@@ -114,6 +115,12 @@ def test_alpha_places_are_the_maximal_pairs(spark):
     assert_same_rows(alpha_places(edge_counts(log_of(spark, logs), BY), BY).where("kind = 'inner'"), expected)
 
 
+def test_stored_traces_give_the_same_edges_as_the_events(spark, any_limits):
+    draw = random.Random(4)
+    log = log_of(spark, {name: [draw.choices("abc", k=length) for length in (1, 2, 3, 9, 300)] for name in "pq"})
+    assert_same_rows(edge_counts(with_stored_pieces(log), BY), as_rows(edge_counts(log, BY)))
+
+
 def test_inductive_miner_recovers_known_trees(spark, any_limits):
     known = {
         "textbook": (TEXTBOOK, ["seq", "a", ["xor", ["and", "b", "c"], "e"], "d"]),
