@@ -12,8 +12,8 @@ from caseweave.functions.numbers import whole_division
 
 SECONDS_PER = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400, "week": 604_800}
 
-DATE_LAYOUT = "yyyy-MM-dd"
 TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
+TIME_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 # A Monday midnight that precedes every valid time, so that integer division always rounds down.
 CLOCK_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -24,28 +24,16 @@ def pad_date_only(text: Column) -> Column:
     return F.regexp_replace(text, r"\A(\d{4}-\d\d-\d\d)\z", "$1 00:00:00")
 
 
-def _has_layout(text: str, layout: str) -> str:
-    """SQL for whether text has a layout's length and separators, and ends in a digit."""
-
-    def byte(place: int) -> str:
-        return f"substr(binary({text}), {place}, 1)"
-
-    marks = [f"{byte(place)} = binary('{mark}')" for place, mark in enumerate(layout, start=1) if not mark.isalpha()]
-    last_digit = [f"{byte(len(layout))} >= binary('0')", f"{byte(len(layout))} <= binary('9')"]
-    return " AND ".join([f"octet_length({text}) = {len(layout)}", *marks, *last_digit])
-
-
 def parse_timestamp(column: str, strict: bool = False) -> Column:
     """Read the named column's `yyyy-MM-dd[ HH:mm:ss]`. Any other text is null, or an error if `strict`.
 
-    Spark's cast checks digits and ranges but also takes partial dates, blanks and zones. Pinning the separators
-    rules those out at a fraction of the cost of a regular expression, on a path that every event takes.
+    Spark's cast checks the ranges but also takes partial dates, blanks and zones, which the pattern rules out.
     """
-    text = f"`{column}`"
-    well_formed = f"({_has_layout(text, TIME_LAYOUT)} OR {_has_layout(text, DATE_LAYOUT)}) AND {text} >= '0001'"
-    parsed = f"IF({well_formed}, try_cast({text} AS timestamp_ntz), NULL)"
-    complaint = f"IF({text} IS NULL, NULL, raise_error('Unreadable time: ' || {text}))"
-    return F.expr(f"coalesce({parsed}, {complaint})" if strict else parsed)
+    text = F.col(f"`{column}`")
+    parsed = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    if not strict:
+        return parsed
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Unreadable time: "), text))))
 
 
 def format_timestamp(time: Column) -> Column:
