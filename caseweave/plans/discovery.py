@@ -17,7 +17,7 @@ from caseweave.operators.process_map import edge_counts
 from caseweave.operators.reports import union_all
 from caseweave.operators.skew import spread
 from caseweave.operators.stays import triaged, within_budget
-from caseweave.operators.traces import trace_pieces
+from caseweave.operators.traces import trace_pieces, with_stored_pieces
 from caseweave.plans.inputs import BY_PATHWAY, locate_log, read_pathway_log, read_stay_log
 from caseweave.sources.csv import read_exported_log
 from caseweave.sources.schemas import require_columns
@@ -90,7 +90,7 @@ def discover_heuristics_net(
 ) -> DataFrame:
     """Mine and store the heuristics net of the triaged stays. Returns its marked places, transitions and arcs."""
     output_dir = output_folder(spark, output_dir, "heuristics-net")
-    log = triaged(read_stay_log(spark, data_dir))
+    log = with_stored_pieces(triaged(read_stay_log(spark, data_dir)))
     _store_heuristics(log, materialize(edge_counts(log)), output_dir, dependency, binding_share)
     return describe_stored_net(spark, output_dir)
 
@@ -161,16 +161,13 @@ def run_mining_study(
     log_path = locate_log(spark, data_dir, log_path)
     rows = read_exported_log(spark, log_path, log_format)
     require_columns(rows, [case, activity, time, *["acuity"] * triaged_only], "The log of a mining study")
-    whole_log = as_event_log(rows, case, activity, time, "event_id")
-
-    def studied_events() -> DataFrame:
-        drawn = within_budget(whole_log, event_budget)
-        return (triaged(drawn) if triaged_only else drawn).events.select(case, "activity", "ts", "event_id")
-
-    roles = case, activity, time
-    with StagedRun(spark, output_dir, [log_path], roles=roles, triaged_only=triaged_only, budget=event_budget) as run:
-        log = whole_log.with_events(run.table("events", studied_events))
-        log = log.with_pieces(spread(run.table("traces", partial(trace_pieces, log))))
+    drawn = within_budget(as_event_log(rows, case, activity, time, "event_id"), event_budget)
+    studied = triaged(drawn) if triaged_only else drawn
+    settings = {"roles": (case, activity, time), "triaged_only": triaged_only, "budget": event_budget}
+    # Traces that a stopped run has cut into pieces must not be resumed as whole ones.
+    with StagedRun(spark, output_dir, [log_path], cuts_traces=bool(studied.ordering.heavy), **settings) as run:
+        # The traces reuse the shuffle of the cohort's join, and nothing after them reads an event.
+        log = studied.with_pieces(spread(run.table("traces", partial(trace_pieces, studied))))
         edges = run.table("edges", partial(edge_counts, log))
         miners = {
             "alpha": partial(_store_alpha, edges),

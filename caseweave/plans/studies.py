@@ -115,10 +115,11 @@ def run_study_from_sources(
         "mining": lambda: run_mining_study(spark, output_dir=mining_dir, **studied),
     }
     write_stage(run_concurrently(parts)["mining"], mining_dir, "scores")
-    mined = as_event_log(read_stage(spark, mining_dir, "events"), "stay_id", "activity", "ts", "event_id")
-    replayed = guided_replay(mined, {miner: load_net(spark, f"{mining_dir}/{miner}") for miner in MINERS})
+    crowded = read_stage(spark, cohort_dir, "crowded_stays")
+    nets = {miner: load_net(spark, f"{mining_dir}/{miner}") for miner in MINERS}
+    replayed = guided_replay(select_cases(log, crowded), nets)
     fitness = replayed.groupBy("stay_id").pivot("net", list(MINERS)).agg(F.max("fitness"))
-    stays = read_stage(spark, cohort_dir, "crowded_stays").join(sizes, "stay_id").join(fitness, "stay_id")
+    stays = crowded.join(sizes, "stay_id").join(fitness, "stay_id")
     report = stays.groupBy("zone").agg(
         F.count("*").alias("n_cases"),
         F.sum("n_events").alias("n_events"),

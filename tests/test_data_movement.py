@@ -19,8 +19,8 @@ BUDGETS = {
     building.profile_log_cleaning: (RAW_LOG, 3.0, 3.4),
     # One join, for all three exports.
     cohorts.run_cohort_study: (EXPORTED_LOG, 8.5, 3.2),
-    # The cohort join and the traces, for all three miners.
-    discovery.run_mining_study: (EXPORTED_LOG, 4.8, 3.1),
+    # One shuffle for the cohort join and the traces, for all three miners.
+    discovery.run_mining_study: (EXPORTED_LOG, 3.9, 2.2),
     conformance.alpha_replay_fitness: (EXPORTED_LOG, 4.0, 2.6),
     log_tools.order_log: (EXPORTED_LOG, 4.0, 2.6),
     maps.process_map: (EXPORTED_LOG, 2.0, 1.8),

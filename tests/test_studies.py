@@ -8,6 +8,7 @@ from statistics import mean
 import pytest
 
 from caseweave.mining.nets import PetriNet, Transition
+from caseweave.operators.skew import HEAVY_ROWS_SETTING
 from caseweave.plans import building_sql, conformance, discovery, studies
 from caseweave.sources.tables import read_stage
 from tests.brute_force import best_alignment, is_run, play_tokens
@@ -61,6 +62,21 @@ def test_thirteen_parallel_steps_fit_their_inductive_net(spark, tmp_path):
     assert_same_rows(best, [(1.0, 1.0, 0, 0)])
 
 
+def test_a_study_that_cut_its_traces_resumes_under_other_limits(spark, tmp_path, monkeypatch, tight_limits):
+    def stop(*arguments):
+        raise RuntimeError("simulated stop")
+
+    log_of(spark, {"p": ["a" + "bc" * 20 + "d", "abcd"]}).events.write.parquet(str(tmp_path / "log"))
+    folders = {"log_path": str(tmp_path / "log"), "output_dir": str(tmp_path / "study")}
+    roles = {"case": "case_id", "time": "ts", "triaged_only": False}
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated stop"):
+        patch.setattr(discovery, "edge_counts", stop)
+        discovery.run_mining_study(spark, **folders, **roles)
+    spark.conf.unset(HEAVY_ROWS_SETTING)
+    scores = discovery.run_mining_study(spark, **folders, **roles)
+    assert_same_rows(scores.select("num_traces", "n_events"), [(2, 46)] * 3)
+
+
 def test_the_study_from_sources_agrees_with_the_zone_counts(spark, small_dir, tmp_path):
     report = studies.run_study_from_sources(spark, small_dir, str(tmp_path))
     zones = as_rows(run_sql(small_dir, building_sql.ZONE_COUNTS))
