@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseweave.functions.numbers import whole_division
@@ -14,6 +14,7 @@ from caseweave.sources.storage import materialize
 SEPARATOR = ","
 MIN_PIECE_EVENTS = 1_000
 MAX_PIECE_EVENTS = 100_000
+BLOCK_CHARS = 16_384
 
 # A piece that is its case's entire trace.
 IS_WHOLE = "piece = 0 AND is_last"
@@ -84,6 +85,39 @@ def traces(log: EventLog) -> DataFrame:
     return join_pieces(log, trace_pieces(log))
 
 
+def abbreviated_traces(log: EventLog, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """One row per case with a `trace` key that compares and sorts exactly like its text, but is short for heavy cases.
+
+    A text is cut into blocks of equal length. The first stays as it is, and each later one is replaced by its rank
+    among all such blocks, in 16 digits. No task holds a long case's text.
+    """
+    text = F.array_join("activities", SEPARATOR)
+    if not log.ordering.heavy:
+        return trace_pieces(log).select(*log.case, text.alias("trace"))
+    text = F.concat_ws(SEPARATOR, F.when(F.col("piece") > 0, ""), text)
+    pieces = materialize(trace_pieces(log).select(*log.case, "piece", "is_last", text.alias("trace")))
+    is_short = F.expr(IS_WHOLE) & (F.length("trace") <= block_chars)
+    blocks = materialize(_equal_blocks(pieces.where(~is_short), log.case, block_chars))
+    distinct = materialize(blocks.select("trace").distinct())
+    ranks = Ordering(distinct, [], ["trace"]).scan(distinct, _rank=position())
+    ranked = salted_join(blocks, ranks, ["trace"], spread_by=[*log.case, "piece"])
+    short_form = F.when(F.col("piece") == 0, F.col("trace")).otherwise(F.lpad(F.hex("_rank"), 16, "0"))
+    keys = ranked.groupBy(*log.case).agg(F.array_join(in_piece_order(short_form), "").alias("trace"))
+    return pieces.where(is_short).select(*keys.columns).union(keys)
+
+
+def _equal_blocks(pieces: DataFrame, case: list[str], size: int) -> DataFrame:
+    """Cut each case's pieces of `trace` text anew, so that all but the last have `size` characters."""
+    lengths = pieces.select(*case, "piece", F.length("trace").alias("_length"))
+    start = F.sum("_length").over(Window.partitionBy(*case).orderBy("piece")) - F.col("_length")
+    placed = pieces.join(lengths.withColumn("_start", start), [*case, "piece"])
+    touched = F.expr(f"sequence(_start DIV {size}, (_start + _length - 1) DIV {size})")
+    skipped = f"greatest(_block * {size} - _start, 0)"
+    part = F.expr(f"substring(trace, int({skipped}) + 1, int((_block + 1) * {size} - _start - {skipped}))")
+    blocks = placed.withColumn("_block", F.explode(touched)).groupBy(*case, "_block")
+    return blocks.agg(F.array_join(in_piece_order(part), "").alias("trace")).withColumnRenamed("_block", "piece")
+
+
 def variants(case_traces: DataFrame) -> DataFrame:
     """The distinct `trace` texts of a `traces` table, as `variant`, with their `n_cases`."""
     return case_traces.groupBy(F.col("trace").alias("variant")).agg(F.count("*").alias("n_cases"))
@@ -101,10 +135,10 @@ def rank_variants(counted: DataFrame) -> DataFrame:
 
 def keep_frequent_variants(log: EventLog, coverage: float) -> EventLog:
     """Keep the whole cases of the top variants that together cover this part of all cases, with `variant_rank`."""
-    case_traces = materialize(traces(log).select(*log.case, "trace"))
+    case_traces = materialize(abbreviated_traces(log))
     ranked = rank_variants(variants(case_traces))
     kept = ranked.where(F.col("covered") - F.col("n_cases") < F.col("total_cases") * coverage)
-    # The texts are needed to rank ties. The way back to the cases takes only their digests.
+    # The keys are needed to rank ties. The way back to the cases takes only their digests.
     kept = kept.select(F.unhex(F.sha2("variant", 256)).alias("_digest"), "variant_rank")
     cases = case_traces.select(*log.case, F.unhex(F.sha2("trace", 256)).alias("_digest"))
     return log.join_cases(salted_join(cases, kept, ["_digest"], spread_by=log.case).drop("_digest"))
