@@ -37,6 +37,11 @@ class EventLog:
         """The same log, with its `trace_pieces` stored."""
         return replace(self, pieces=pieces)
 
+    def sized_for(self, n_rows: float) -> "EventLog":
+        """The same log, with enough tasks for a step that multiplies its events to this many rows."""
+        heavy = replace(self.ordering.heavy, n_rows=n_rows)
+        return replace(self, ordering=Ordering(self.events, self.case, self.ordering.order, heavy))
+
     def where(self, condition: Column) -> "EventLog":
         """Keep the events that meet a condition."""
         return self.with_events(self.events.where(condition))

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caseweave.operators.skew import HeavyKeys, find_heavy_keys, fits_broadcast
+from caseweave.operators.skew import HeavyKeys, find_heavy_keys, fits_broadcast, in_bounded_tasks
 from caseweave.sources.storage import materialize
 
 SEGMENT = "_segment"
@@ -174,6 +174,7 @@ class Ordering:
         groups = [*self.keys, *within]
         if not self.heavy:
             windows = Windows.over(groups, self.order)
+            rows = in_bounded_tasks(rows, self.keys, self.heavy.n_rows)
             return rows.withColumns({name: measure.local(windows) for name, measure in measures.items()})
 
         segmented = self._with_segments(rows)
@@ -185,7 +186,7 @@ class Ordering:
             carried = F.broadcast(carried)
         same_segment = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in groups]
         same_segment.append(F.col(SEGMENT) == F.col(f"_of_{SEGMENT}"))
-        joined = segmented.join(carried, same_segment, "left")
+        joined = in_bounded_tasks(segmented.join(carried, same_segment, "left"), [*groups, SEGMENT], self.heavy.n_rows)
         windows = Windows.over([*groups, SEGMENT], self.order)
         merged = {
             name: measure.merge(measure.local(windows), F.col(f"_carried_{name}"), windows)
@@ -229,7 +230,7 @@ class Ordering:
     def _cuts(self) -> tuple[Column, int]:
         """Evenly spaced places among the heavy rows, as a sorted literal array, and their number.
 
-        The sample has `SAMPLES_PER_SEGMENT` rows per segment, so the cluster's size bounds it. A literal
+        The sample has `SAMPLES_PER_SEGMENT` rows per segment, so `MAX_PARTS` bounds it. A literal
         makes every read and every retry of the table agree on the segments.
         """
         rate = min(1.0, SAMPLES_PER_SEGMENT / self.heavy.rows_per_part)

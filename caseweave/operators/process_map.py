@@ -175,6 +175,8 @@ def eventually_follows(log: EventLog) -> DataFrame:
     The pairs are counted, never formed: for each activity of its case, an event sees how many such events
     came before it and the sum of their times. Untimed events come last, so all before a timed one are timed.
     """
+    sizes = log.events.groupBy(*log.case).agg((F.count("*") * F.count_distinct("activity")).alias("_rows"))
+    log = log.sized_for(sizes.agg(total("_rows")).first()[0])
     sources = log.events.groupBy(*log.case, F.col("activity").alias("src")).agg(F.min("ts").alias("_first"))
     lanes = log.join_cases(sources).where(F.expr("ts IS NULL OR ts >= _first"))
     own = {"_hit": (F.col("activity") == F.col("src")).cast("int"), "_offset": elapsed(F.col("_first"), F.col("ts"))}

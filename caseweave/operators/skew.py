@@ -3,6 +3,7 @@
 Placeholder ids and never-closed cases can hold a large part of a table. Adaptive execution does not split
 such a key when the other side of the join is an aggregate on the same key, which is the usual shape here,
 so the joins salt it themselves. Tables without heavy keys pay for one narrow, sampled scan and nothing else.
+The same scan tells the table's size, so that a larger table gets more tasks instead of larger ones.
 """
 
 import math
@@ -18,6 +19,8 @@ HEAVY_ROWS_SETTING = "spark.caseweave.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 20_000
 BROADCAST_BYTES_SETTING = "spark.caseweave.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+TASK_ROWS_SETTING = "spark.caseweave.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 # Sampled rows that a key at the limit is expected to show. A key of twice that size is missed once in 10^8.
 SAMPLES_AT_LIMIT = 50
@@ -31,11 +34,38 @@ def heavy_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
+def task_row_limit(spark: SparkSession) -> int:
+    """The number of rows that one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def partition_count(spark: SparkSession, n_rows: float) -> int | None:
+    """The partitions that keep this many rows within the task limit; None if Spark's own choice does.
+
+    Adaptive execution merges partitions by their compressed size and never adds any. The count rises by doubling, so
+    that close estimates of one table agree on it and can share a shuffle.
+    """
+    needed = n_rows / task_row_limit(spark)
+    if needed <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return None
+    tasks = task_count(spark)
+    return tasks << max(0, math.ceil(math.log2(needed / tasks)))
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
+    """Partition by `keys` for a join, window or grouping that works on `n_rows`. Small tables are left alone.
+
+    This takes the place of that step's own shuffle, and Spark drops it if the rows already lie that way.
+    """
+    count = partition_count(rows.sparkSession, n_rows)
+    return rows.repartition(count, *keys) if count and keys else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of a few small files, each perhaps one row group, out to every core. Others are left alone."""
     spark = rows.sparkSession
@@ -51,11 +81,12 @@ def _key_hash_sql(key_types: dict[str, str]) -> str:
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The heaviest keys of a table, at most `MAX_PARTS` of them. False if no key exceeds the limit."""
+    """The heaviest keys of a table of about `n_rows`, at most `MAX_PARTS` of them. False if none exceeds the limit."""
 
     key_types: dict[str, str]
     rows_by_hash: dict[int, float]
     rows_per_part: float
+    n_rows: float
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)
@@ -91,16 +122,27 @@ def _heaviest(rows: DataFrame, keys: Sequence[str], n_rows: Column, rate: float)
     max_parts = min(PARTS_PER_TASK * task_count(spark), MAX_PARTS)
     types = dict(rows.dtypes)
     key_types = {name: types[name] for name in keys}
+    # The row without a hash counts the whole table.
     heaviest = (
-        rows.groupBy(F.expr(_key_hash_sql(key_types)).alias("key_hash"))
+        rows.withColumn("_key_hash", F.expr(_key_hash_sql(key_types)))
+        .rollup("_key_hash")
         .agg(n_rows.alias("count"))
-        .where(F.col("count") > limit * rate)
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(max_parts)
+        .where(F.col("count") > F.when(F.col("_key_hash").isNull(), 0).otherwise(limit * rate))
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(max_parts + 1)
         .collect()
     )
     rows_by_hash = {key_hash: count / rate for key_hash, count in heaviest}
-    return HeavyKeys(key_types, rows_by_hash, max(limit / 2, sum(rows_by_hash.values()) / max_parts))
+    all_rows = rows_by_hash.pop(None, 0.0)
+    heavy_rows = sum(rows_by_hash.values())
+    part = min(heavy_rows / max_parts, task_row_limit(spark) / PARTS_PER_TASK)
+    return HeavyKeys(key_types, rows_by_hash, max(limit / 2, part, heavy_rows / MAX_PARTS), all_rows)
+
+
+def merge_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_rows: float, how: str = "inner") -> DataFrame:
+    """Join `in_bounded_tasks`. A merge join spills instead of failing, and later windows reuse its shuffle."""
+    rows, lookup = (in_bounded_tasks(side, keys, n_rows) for side in (rows, lookup))
+    return rows.join(lookup.hint("merge"), list(keys), how)
 
 
 def salted_join(
@@ -118,14 +160,13 @@ def salted_join(
     is 'inner', 'left', 'left_semi' or 'left_anti'. Pass `heavy` if it is known, to save the sampled scan.
     """
     heavy = find_heavy_keys(rows, keys) if heavy is None else heavy
-    # A merge join spills instead of relying on size estimates, and later windows on the keys reuse its shuffle.
     if not heavy:
-        return rows.join(lookup.hint("merge"), list(keys), how)
+        return merge_join(rows, lookup, keys, heavy.n_rows, how)
     n_salts = math.ceil(max(heavy.rows_by_hash.values()) / heavy.rows_per_part)
     salts = F.when(heavy.holds_row(), n_salts).otherwise(1)
     rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return merge_join(rows, lookup, [*keys, "_salt"], heavy.n_rows, how).drop("_salt")
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseweave.functions.numbers import whole_division
 from caseweave.operators.event_log import EventLog
 from caseweave.operators.ordering import Ordering, following, group_sum, position, running_sum
-from caseweave.operators.skew import salted_join
+from caseweave.operators.skew import in_bounded_tasks, salted_join
 from caseweave.sources.storage import materialize
 
 SEPARATOR = ","
@@ -38,7 +38,7 @@ def trace_pieces(log: EventLog) -> DataFrame:
         marks = [F.bool_or(F.col("_next").isNull()).alias("is_last")]
     else:
         # Collecting lists shrinks nothing before the shuffle, and is cheaper on grouped rows after it.
-        pieces = log.events.repartition(*log.case).groupBy(*log.case)
+        pieces = in_bounded_tasks(log.events.repartition(*log.case), log.case, ordering.heavy.n_rows).groupBy(*log.case)
         place = ordering.sort_fields()
         marks = [F.lit(0).cast("long").alias("piece"), F.lit(True).alias("is_last")]
     activities = F.sort_array(F.collect_list(F.struct(*place, "activity")))["activity"]

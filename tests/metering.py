@@ -16,7 +16,10 @@ from caseweave.session import build_session
 
 
 def meter(jobs: Sequence[Callable], data_dir: str, folder: Path, settings: dict[str, str]) -> dict[str, Counter]:
-    """The rows that each job has `read` from tables, its own stored ones included, and `shuffled`, by its name."""
+    """The rows that each job has `read` from tables, its own stored ones included, and `shuffled`, by its name.
+
+    `largest_task` is the most rows that one of its tasks took from shuffles.
+    """
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as pool:
         event_log = pool.submit(_run_logged, jobs, data_dir, folder, settings).result()
     job_of_stage, totals = {}, defaultdict(Counter)
@@ -25,7 +28,9 @@ def meter(jobs: Sequence[Callable], data_dir: str, folder: Path, settings: dict[
             if event["Event"] == "SparkListenerStageSubmitted":
                 job_of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"]["metered.job"]
             elif event["Event"] == "SparkListenerTaskEnd" and (metrics := event.get("Task Metrics")):
-                totals[job_of_stage[event["Stage ID"]]].update(
+                job = totals[job_of_stage[event["Stage ID"]]]
+                job["largest_task"] = max(job["largest_task"], metrics["Shuffle Read Metrics"]["Total Records Read"])
+                job.update(
                     read=metrics["Input Metrics"]["Records Read"],
                     shuffled=metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
                 )
