@@ -1,7 +1,7 @@
 """Jobs that describe, sample and export cohorts of stays by acuity, length of stay and crowding."""
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from caseweave.operators import cases, sampling
 from caseweave.operators.event_log import EventLog, preview
 from caseweave.operators.occupancy import flag_crowded
 from caseweave.operators.percentiles import histogram, known_count, known_mean, summarize, weight_where
-from caseweave.operators.skew import fits_broadcast
 from caseweave.operators.statistics import distribution
 from caseweave.operators.stays import (
     ZONE_COLUMNS,
@@ -135,7 +134,8 @@ def _as_exported(events: DataFrame) -> DataFrame:
 
 
 def _export(log: EventLog, events: DataFrame, attributes: Sequence[str], output_dir: str, name: str) -> None:
-    export_csv(_as_exported(events.select(*dict.fromkeys([*log.events.columns, *attributes]))), output_dir, name)
+    rows = _as_exported(events.select(*dict.fromkeys([*log.events.columns, *attributes])))
+    export_csv(rows, output_dir, name, log.ordering.heavy.n_rows)
 
 
 def _export_crowding(log: EventLog, events: DataFrame, output_dir: str) -> None:
@@ -160,7 +160,8 @@ def export_acuity_cohort(
     """Export and return all events of the stays whose first recorded acuity is `acuity`, with repaired times."""
     log = read_stay_log(spark, data_dir)
     events = _as_exported(_with_attributes(log, materialize(_of_acuity(log, acuity))))
-    export_csv(events, output_folder(spark, output_dir, "acuity-cohort"), f"acuity_{acuity}_csv")
+    output_dir = output_folder(spark, output_dir, "acuity-cohort")
+    export_csv(events, output_dir, f"acuity_{acuity}_csv", log.ordering.heavy.n_rows)
     return events
 
 
@@ -183,17 +184,14 @@ def export_crowding_log(spark: SparkSession, data_dir: str, output_dir: str | No
     return events.select("event_id", "stay_id", "concurrency", "threshold", "crowded_flag")
 
 
-def _cohort_events(run: StagedRun, log: EventLog, zoned: DataFrame) -> list[Callable[[], DataFrame]]:
-    """The ways to get the events of the acuity, zone and crowding exports, which shuffle the log once at most."""
+def _cohort_events(run: StagedRun, log: EventLog, zoned: DataFrame) -> list[DataFrame]:
+    """The events of the acuity, zone and crowding exports, from one shuffle of the log."""
     exported = _of_acuity(log, EXPORTED_ACUITY)
-    crowded = partial(run.table, "crowded_stays", partial(_with_crowding, zoned))
-    if fits_broadcast(zoned):
-        lookups = partial(materialize, exported), partial(zoned.select, "stay_id", *ZONE_COLUMNS), crowded
-        return [lambda stays=stays: _with_attributes(log, stays()) for stays in lookups]
-    stays = crowded().join(exported.withColumnRenamed("acuity_case", "_first_acuity"), "stay_id", "full")
+    crowded = run.table("crowded_stays", partial(_with_crowding, zoned))
+    stays = crowded.join(exported.withColumnRenamed("acuity_case", "_first_acuity"), "stay_id", "full")
     events = run.table("studied_events", lambda: log.join_cases(stays).events)
     cohort = events.withColumn("acuity_case", F.col("_first_acuity"))
-    return [partial(rows.where, is_triaged()) for rows in (cohort, events, events)]
+    return [rows.where(is_triaged()) for rows in (cohort, events, events)]
 
 
 def run_cohort_study(
@@ -221,9 +219,9 @@ def run_cohort_study(
         cohort, zoned, crowded = _cohort_events(run, log, stays)
         cohort_name = f"acuity_{EXPORTED_ACUITY}_csv"
         exports = {
-            "acuity_export": lambda: _export(log, cohort(), ["acuity_case"], output_dir, cohort_name),
-            "zone_export": lambda: _export(log, zoned(), ZONE_COLUMNS, output_dir, "los_zones_csv"),
-            "crowding_export": lambda: _export_crowding(log, crowded(), output_dir),
+            "acuity_export": lambda: _export(log, cohort, ["acuity_case"], output_dir, cohort_name),
+            "zone_export": lambda: _export(log, zoned, ZONE_COLUMNS, output_dir, "los_zones_csv"),
+            "crowding_export": lambda: _export_crowding(log, crowded, output_dir),
         }
         run_concurrently({name: partial(run.stage, name, export) for name, export in exports.items()})
     values = stays.unpivot([], ["los_group", "zone", "disposition_case"], "attribute", "value")

@@ -25,14 +25,24 @@ READ_OPTIONS = {**DIALECT, "multiLine": True, "mode": "FAILFAST"}
 ROWS_PER_FILE = 1_000_000
 HAS_OPEN_QUOTE = "(length(value) - length(replace(value, '\"'))) % 2 = 1"
 
+# As plain text a log is over ten times its stored size. Its files aren't split anyway, so gzip costs no parallelism.
+PLAIN_ROWS_SETTING = "spark.caseweave.plainExportRows"
+DEFAULT_PLAIN_ROWS = ROWS_PER_FILE
+
 # The parser puts this noncharacter in unquoted empty fields, which lets the reader tell them from quoted ones.
 NULL_STAND_IN = "\ufdd0"
 
 
-def export_csv(rows: DataFrame, output_dir: str, name: str) -> str:
-    """Write rows as the CSV folder `name` inside `output_dir`, replacing an earlier export. Returns its path."""
-    path = new_version(rows.sparkSession, f"{output_dir}/{name}")
-    rows.write.options(**WRITE_OPTIONS, **WRITE_MARKER, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def export_csv(rows: DataFrame, output_dir: str, name: str, log_size: float = 0) -> str:
+    """Write rows as the CSV folder `name` inside `output_dir`, replacing an earlier export. Returns its path.
+
+    If `log_size`, the rows of the log that they come from, exceeds `PLAIN_ROWS_SETTING`, the files are `.csv.gz`.
+    """
+    spark = rows.sparkSession
+    path = new_version(spark, f"{output_dir}/{name}")
+    is_large = log_size > int(spark.conf.get(PLAIN_ROWS_SETTING, str(DEFAULT_PLAIN_ROWS)))
+    writer = rows.write.options(**WRITE_OPTIONS, **WRITE_MARKER, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, compression="gzip" if is_large else None)
     return path
 
 
