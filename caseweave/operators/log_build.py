@@ -22,7 +22,7 @@ from caseweave.activities import (
 from caseweave.functions.times import shift_time
 from caseweave.operators.event_log import time_column
 from caseweave.operators.reports import union_all
-from caseweave.operators.skew import HeavyKeys, find_heavy_keys, lookup_join, salted_join
+from caseweave.operators.skew import HeavyKeys, find_heavy_keys, lookup_join, partition_count, salted_join
 from caseweave.sources.schemas import LOG_ATTRIBUTES, LOG_SCHEMA
 from caseweave.sources.storage import materialize
 
@@ -239,7 +239,13 @@ def clean_event_log(log: DataFrame, stays: DataFrame, heavy: HeavyKeys | None =
     return lookup_join(log, valid, STAY, "left_semi", heavy)
 
 
-def in_log_order(log: DataFrame) -> DataFrame:
-    """Sort a built log by stay and time. Ties follow the order of a typical visit, and are the same on every run."""
+def in_log_order(log: DataFrame, n_rows: float = 0) -> DataFrame:
+    """Sort a built log by stay and time. Ties follow the order of a typical visit, and are the same on every run.
+
+    Given about `n_rows`, no task sorts more than its limit. The tie-breakers are added after the shuffle, where they
+    would not compress.
+    """
     ties = {"_rank": F.array_position(F.lit(list(ACTIVITIES)), F.col("activity")), "_content": F.xxhash64(*log.columns)}
-    return log.withColumns(ties).orderBy("stay_id", F.asc_nulls_last("timestamps"), *ties).drop(*ties)
+    order, count = ["stay_id", F.asc_nulls_last("timestamps")], partition_count(log.sparkSession, n_rows)
+    ranges = log.repartitionByRange(*filter(None, [count]), *order, *ties.values())
+    return ranges.withColumns(ties).sortWithinPartitions(*order, *ties).drop(*ties)

@@ -15,7 +15,7 @@ from caseweave.operators.event_log import as_event_log
 from caseweave.operators.log_build import STAY
 from caseweave.operators.reports import side_by_side, union_all
 from caseweave.operators.revisions import StayStore, refresh_log
-from caseweave.operators.skew import fits_broadcast, salted_join
+from caseweave.operators.skew import HeavyKeys, fits_broadcast, salted_join
 from caseweave.operators.source_audit import audit_sources
 from caseweave.operators.stays import is_triaged, with_zones
 from caseweave.sources.csv import export_csv, read_source_tables
@@ -77,23 +77,26 @@ def build_event_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_folder(spark, output_dir, "event-log")
     # A global sort samples its input first. The stage table keeps that from running the joins twice.
     collected = write_stage(log_build.build_event_log(read_sources(spark, data_dir)), output_dir, "all_activities")
-    return write_stage(log_build.in_log_order(collected), output_dir, "event_log")
+    return write_stage(log_build.in_log_order(collected, collected.count()), output_dir, "event_log")
 
 
-def _build_in_stages(run: StagedRun, tables: log_build.Tables) -> DataFrame:
-    heavy = log_build.heavy_stays(tables)
+def _build_in_stages(run: StagedRun, tables: log_build.Tables, heavy: HeavyKeys) -> DataFrame:
     parts = {_activity_table_name(label): events for label, events in log_build.activity_tables(tables, heavy).items()}
     parts["case_ids"] = log_build.case_ids(tables["edstays"])
     stored = run_concurrently({name: partial(run.table, name, rows) for name, rows in parts.items()})
     ids = stored.pop("case_ids")
-    events = union_all(stored.values())
-    # One join brings both the admission and the validity, so the log is shuffled at most once, and then stored.
-    validity = log_build.stay_bounds(tables["edstays"]).select("stay_id", "is_valid")
-    ids = materialize(ids.drop("subject_id").join(validity, "stay_id"))
-    if fits_broadcast(ids):
-        joined = events.drop("hadm_id").join(F.broadcast(ids), STAY)
+    events = union_all(stored.values()).where("stay_id IS NOT NULL")
+    # The events of a valid stay with one row of ids are right as they are. Only the other stays are looked up, so the
+    # log is shuffled only if those are many.
+    validity = log_build.stay_bounds(tables["edstays"]).selectExpr("stay_id", "is_valid IS TRUE AS is_valid")
+    odd = validity.join(ids.groupBy(*STAY).count(), STAY).where("count > 1 OR NOT is_valid")
+    odd = materialize(ids.join(odd, STAY).selectExpr("stay_id", "hadm_id AS _hadm_id", "is_valid"))
+    admission = F.expr("IF(is_valid IS NULL, hadm_id, _hadm_id)")
+    settled = {"hadm_id": admission, "is_valid": F.expr("is_valid IS NOT FALSE")}
+    if fits_broadcast(odd):
+        joined = events.join(F.broadcast(odd), STAY, "left").withColumns(settled)
     else:
-        joined = run.table("matched_events", salted_join(events.drop("hadm_id"), ids, STAY, "inner", heavy))
+        joined = run.table("matched_events", salted_join(events, odd, STAY, "left", heavy).withColumns(settled))
     logs = {"raw_log": joined, "clean_log": joined.where("is_valid")}
     writes = {name: partial(run.table, name, log_build.conform_events(rows)) for name, rows in logs.items()}
     return run_concurrently(writes)["clean_log"]
@@ -116,10 +119,12 @@ def build_clean_event_log(
     read = {"parquet": partial(read_sources, check=True), "csv": partial(read_source_tables, split_files=split_files)}
     tables = read[source_format](spark, data_dir)
     with StagedRun(spark, output_dir, [f"{data_dir}/{name}.{source_format}" for name in SOURCE_COLUMNS]) as run:
-        clean = _build_in_stages(run, tables)
+        heavy = log_build.heavy_stays(tables)
+        clean = _build_in_stages(run, tables, heavy)
         log = as_event_log(clean, "stay_id", "activity", "timestamps")
         ends = statistics.activity_counts(log, [ENTER, DISCHARGE])
-        export = partial(export_csv, log_build.in_log_order(clean), output_dir, "clean_log_csv")
+        ordered = log_build.in_log_order(clean, heavy.n_rows)
+        export = partial(export_csv, ordered, output_dir, "clean_log_csv", heavy.n_rows)
         last_stages = {
             "report": partial(run.table, "arrivals_and_discharges", ends),
             "export": partial(run.stage, "clean_log_csv", export),

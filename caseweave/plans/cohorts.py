@@ -202,15 +202,17 @@ def run_cohort_study(
     log_format: str = "parquet",
     event_budget: int | None = None,
     seed: int = sampling.SEED,
+    log_table: str | None = None,
 ) -> DataFrame:
     """Write the acuity, zone and crowding exports of one log, and report its case mix.
 
     The log is the `eventlog` table of `data_dir`, or the 'parquet' or 'csv' log at `log_path`. With an
     `event_budget`, zones and crowding are studied on a sample. A stopped run redoes only its unfinished exports.
+    `log_table` names a catalog table over the log's files; if it is bucketed by stay, the log isn't shuffled.
     """
     output_dir = output_folder(spark, output_dir, "cohort-study")
     log_path = locate_log(spark, data_dir, log_path)
-    rows = read_exported_log(spark, log_path, log_format)
+    rows = spark.table(log_table) if log_table else read_exported_log(spark, log_path, log_format)
     require_columns(rows, STUDY_COLUMNS, "The log of a cohort study")
     with StagedRun(spark, output_dir, [log_path], event_budget=event_budget, seed=seed) as run:
         # Every export reads the log, so a CSV log is parsed once, into a table.

@@ -150,16 +150,18 @@ def run_mining_study(
     time: str = "timestamps",
     triaged_only: bool = True,
     event_budget: int | None = None,
+    log_table: str | None = None,
 ) -> DataFrame:
     """Mine alpha, heuristics and inductive nets of the triaged stays, and score each by replay and by alignments.
 
     The log is the `eventlog` table of `data_dir`, or the 'parquet' or 'csv' log at `log_path`. Each miner gets a
     folder with its net, its graph or tree, and its `scores`. A stopped run redoes only unfinished miners and scores.
     Without `triaged_only` all cases count and the log needs no acuity. An `event_budget` mines a sample of the stays.
+    `log_table` names a catalog table over the log's files; if it is bucketed by case, the log isn't shuffled.
     """
     output_dir = output_folder(spark, output_dir, "mining-study")
     log_path = locate_log(spark, data_dir, log_path)
-    rows = read_exported_log(spark, log_path, log_format)
+    rows = spark.table(log_table) if log_table else read_exported_log(spark, log_path, log_format)
     require_columns(rows, [case, activity, time, *["acuity"] * triaged_only], "The log of a mining study")
     drawn = within_budget(as_event_log(rows, case, activity, time, "event_id"), event_budget)
     studied = triaged(drawn) if triaged_only else drawn

@@ -14,8 +14,10 @@ from caseweave.mining.trees import tree_json
 from caseweave.operators import statistics
 from caseweave.operators.cases import select_cases
 from caseweave.operators.event_log import as_event_log
-from caseweave.operators.ordering import Ordering, position
+from caseweave.operators.log_build import STAY
+from caseweave.operators.ordering import Ordering, position, running_sum
 from caseweave.operators.reports import side_by_side
+from caseweave.operators.skew import heavy_keys_from_counts, partition_count, task_count
 from caseweave.operators.stays import stay_log
 from caseweave.operators.traces import with_stored_pieces
 from caseweave.plans.building import build_clean_event_log
@@ -23,8 +25,8 @@ from caseweave.plans.cohorts import run_cohort_study
 from caseweave.plans.discovery import run_mining_study
 from caseweave.plans.inputs import locate_log
 from caseweave.sources.csv import read_event_log
-from caseweave.sources.storage import output_folder
-from caseweave.sources.tables import read_stage, write_stage
+from caseweave.sources.storage import materialize, output_folder
+from caseweave.sources.tables import bucketed_stage, read_stage, write_stage
 
 
 def run_plain_log_study(
@@ -95,20 +97,42 @@ def run_study_from_sources(
     `event_budget`, a sample of the stays is studied and mined. A stay triaged twice counts with its gravest acuity.
     """
     output_dir = output_folder(spark, output_dir, "study")
-    log_dir, cohort_dir, mining_dir = (f"{output_dir}/{name}" for name in ("log", "cohorts", "mining"))
-    clean = build_clean_event_log(spark, data_dir, log_dir, source_format)
+    clean = build_clean_event_log(spark, data_dir, f"{output_dir}/log", source_format)
+    numbered, n_buckets = _number_events(clean)
+    with bucketed_stage(numbered, f"{output_dir}/log", "numbered_log", "stay_id", n_buckets) as log_table:
+        return _study_by_zone(spark, log_table, output_dir, event_budget)
+
 
-    # The studies break ties in time, and pick a stay's first triage, by event id.
+def _number_events(clean: DataFrame) -> tuple[DataFrame, int | None]:
+    """The log with the `event_id` by which the studies break ties in time and pick a stay's first triage.
+
+    It comes with its number of partitions by stay, or with None if a stay is too heavy to lie in one.
+    """
     ties = {"_rank": F.array_position(F.lit(list(ACTIVITIES)), F.col("activity")), "_row": F.xxhash64(*clean.columns)}
-    ranked = clean.withColumns(ties | {"_acuity": F.when(F.col("activity") == TRIAGE, F.col("acuity"))})
-    in_order = Ordering(ranked, [], ["stay_id", "_rank", "_acuity", "timestamps", "_row"])
-    numbered = in_order.scan(ranked, event_id=position()).select("event_id", *clean.columns)
-    log = stay_log(write_stage(numbered, log_dir, "numbered_log"))
+    ties["_acuity"] = F.when(F.col("activity") == TRIAGE, F.col("acuity"))
+    order = ["_rank", "_acuity", "timestamps", "_row"]
+    sizes = materialize(clean.groupBy(*STAY).count())
+    heavy = heavy_keys_from_counts(sizes, STAY)
+    if heavy:
+        ranked = clean.withColumns(ties)
+        numbered = Ordering(ranked, [], [*STAY, *order]).scan(ranked, event_id=position())
+        return numbered.select("event_id", *clean.columns), None
+    count = partition_count(clean.sparkSession, heavy.n_rows) or task_count(clean.sparkSession)
+    ends = Ordering(sizes, [], STAY).scan(sizes, _end=running_sum(F.col("count")))
+    offsets = ends.selectExpr(*STAY, "_end - count AS _offset").repartition(count, *STAY)
+    ranked = clean.repartition(count, *STAY).withColumns(ties)
+    numbered = Ordering(ranked, STAY, order, heavy).scan(ranked, _position=position()).join(offsets.hint("merge"), STAY)
+    return numbered.selectExpr("_offset + _position AS event_id", *clean.columns), count
+
+
+def _study_by_zone(spark: SparkSession, log_table: str, output_dir: str, event_budget: int | None) -> DataFrame:
+    log_dir, cohort_dir, mining_dir = (f"{output_dir}/{name}" for name in ("log", "cohorts", "mining"))
+    log = stay_log(spark.table(log_table))
     sizes = statistics.case_sizes(log)
     figures = [statistics.events_per_case_stats(sizes), statistics.case_duration_stats(sizes)]
     figures = side_by_side([statistics.log_summary(log), *figures], [])
 
-    studied = {"log_path": f"{log_dir}/numbered_log", "event_budget": event_budget}
+    studied = {"log_path": f"{log_dir}/numbered_log", "log_table": log_table, "event_budget": event_budget}
     parts = {
         "statistics": lambda: write_stage(figures, log_dir, "statistics"),
         "cohorts": lambda: run_cohort_study(spark, output_dir=cohort_dir, **studied),

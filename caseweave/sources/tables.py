@@ -1,6 +1,8 @@
 """Reading the input tables and storing results."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -52,6 +54,22 @@ def write_stage(rows: DataFrame, output_dir: str, name: str, namespace: str | No
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def bucketed_stage(rows: DataFrame, output_dir: str, name: str, key: str, n_buckets: int | None) -> Iterator[str]:
+    """Like `write_stage`, in buckets of `key` if their number is given. Yields a catalog name for the stored table.
+
+    Read by that name, it is joined and grouped by the key without a shuffle. The name ends with the block; the files
+    stay. Rows that are partitioned like the buckets give one file each.
+    """
+    spark, table = rows.sparkSession, f"caseweave_{uuid.uuid4().hex}"
+    writer = rows.write.options(**WRITE_MARKER, path=qualified(spark, new_version(spark, f"{output_dir}/{name}")))
+    (writer.bucketBy(n_buckets, key) if n_buckets else writer).saveAsTable(table, "parquet")
+    try:
+        yield table
+    finally:
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
+
+
 def append_stage(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Add all of the rows to a stored table, or none if the job stops, and return the whole table."""
     spark = rows.sparkSession
