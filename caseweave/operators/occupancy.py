@@ -13,7 +13,7 @@ from caseweave.functions.numbers import whole_division
 from caseweave.functions.times import SECONDS_PER, clock_seconds, elapsed, from_clock_seconds, shift_time
 from caseweave.operators.ordering import Ordering, following, running_sum
 from caseweave.operators.percentiles import percentile_threshold
-from caseweave.operators.skew import task_count, task_count
+from caseweave.operators.skew import merge_join, task_count
 from caseweave.sources.storage import materialize
 
 # The percentile of the load from which the department counts as crowded.
@@ -24,6 +24,9 @@ CELL_BITS = 4
 CELLS = 1 << CELL_BITS
 LEVELS = 10
 
+# The nodes that an interval of some hours looks at.
+USUAL_VISITS = 8
+
 HOURS_PER_BLOCK = 10_000
 
 
@@ -52,7 +55,7 @@ def peak_concurrency(intervals: DataFrame, case: Sequence[str]) -> DataFrame:
     tree = tree.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     visits = _tree_visits(intervals, case).withColumn("salt", F.pmod(F.hash(*case), copies))
     return (
-        visits.join(tree.hint("merge"), ["level", "parent", "salt"])
+        merge_join(visits, tree, ["level", "parent", "salt"], intervals.count() * USUAL_VISITS)
         .groupBy(*case)
         .agg(F.expr("max(array_max(slice(peaks, first_slot + 1, last_slot - first_slot + 1))) AS concurrency"))
     )
