@@ -13,6 +13,7 @@ TASK_ROWS = 1_500
 JOBS = [
     maps.eventually_follows,
     maps.compare_calm_crowded,
+    maps.weekly_process_drift,
 ]
 
 
