@@ -14,6 +14,7 @@ JOBS = [
     maps.eventually_follows,
     maps.compare_calm_crowded,
     maps.weekly_process_drift,
+    maps.compare_home_admitted,
 ]
 
 
