@@ -15,6 +15,7 @@ JOBS = [
     maps.compare_calm_crowded,
     maps.weekly_process_drift,
     maps.compare_home_admitted,
+    maps.process_map_by_acuity,
 ]
 
 
