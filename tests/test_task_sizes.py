@@ -16,6 +16,7 @@ JOBS = [
     maps.weekly_process_drift,
     maps.compare_home_admitted,
     maps.process_map_by_acuity,
+    maps.self_loop_rates_by_acuity,
 ]
 
 
