@@ -17,6 +17,7 @@ JOBS = [
     maps.compare_home_admitted,
     maps.process_map_by_acuity,
     maps.self_loop_rates_by_acuity,
+    maps.triage_to_discharge_rate,
 ]
 
 
