@@ -179,7 +179,7 @@ def export_crowding_log(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns each event's crowding. The threshold and the first five rows are shown on standard error.
     """
     log = read_stay_log(spark, data_dir)
-    events = _with_attributes(log, _with_crowding(zoned_stays(log)))
+    events = log.join_cases(_with_crowding(zoned_stays(log))).events
     _export_crowding(log, events, output_folder(spark, output_dir, "crowding"))
     return events.select("event_id", "stay_id", "concurrency", "threshold", "crowded_flag")
 

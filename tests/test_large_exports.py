@@ -15,6 +15,7 @@ from tests.regular_tables import write_regular_tables
 EXPORTS = {
     cohorts.run_cohort_study: ["acuity_3_csv", "los_zones_csv", "crowding_csv"],
     cohorts.export_acuity_cohort: ["acuity_3_csv"],
+    cohorts.export_crowding_log: ["crowding_csv"],
 }
 
 
