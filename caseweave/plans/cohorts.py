@@ -168,7 +168,7 @@ def export_acuity_cohort(
 def export_los_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the triaged stays' events with their stay's length, disposition and zone. Returns those additions."""
     log = read_stay_log(spark, data_dir)
-    events = _with_attributes(log, materialize(zoned_stays(log).select("stay_id", *ZONE_COLUMNS)))
+    events = log.join_cases(materialize(zoned_stays(log).select("stay_id", *ZONE_COLUMNS))).events
     _export(log, events, ZONE_COLUMNS, output_folder(spark, output_dir, "los-zones"), "los_zones_csv")
     return events.select("event_id", "stay_id", F.col("ts").alias("timestamps"), "activity", *ZONE_COLUMNS)
 

@@ -16,6 +16,7 @@ EXPORTS = {
     cohorts.run_cohort_study: ["acuity_3_csv", "los_zones_csv", "crowding_csv"],
     cohorts.export_acuity_cohort: ["acuity_3_csv"],
     cohorts.export_crowding_log: ["crowding_csv"],
+    cohorts.export_los_zones: ["los_zones_csv"],
 }
 
 
