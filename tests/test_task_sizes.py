@@ -18,6 +18,7 @@ JOBS = [
     maps.process_map_by_acuity,
     maps.self_loop_rates_by_acuity,
     maps.triage_to_discharge_rate,
+    maps.trace_anomaly_scores,
 ]
 
 
