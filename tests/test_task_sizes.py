@@ -19,6 +19,7 @@ JOBS = [
     maps.self_loop_rates_by_acuity,
     maps.triage_to_discharge_rate,
     maps.trace_anomaly_scores,
+    maps.process_map,
 ]
 
 
