@@ -9,40 +9,50 @@ from pyspark.sql import functions as F
 from caseweave.functions.times import elapsed
 from caseweave.operators.event_log import EventLog
 from caseweave.operators.ordering import position
-from caseweave.operators.skew import lookup_join
+from caseweave.operators.skew import in_bounded_tasks, lookup_join, merge_join
 from caseweave.operators.traces import SEPARATOR
 from caseweave.sources.storage import materialize
 
 # The events by which a pass extends the fragments.
 STRIDE = 8
 
+# The starts of fragments that a block holds, followed by the events that complete their stride.
+BLOCK_EVENTS = 128
+
 
 def frequent_fragments(log: EventLog, min_share: float, min_cases: int = 2) -> DataFrame:
     """Every `fragment` of two or more events that enough cases have, with its occurrences `n` and mean time span.
 
     No fragment is more frequent than its beginning. Each pass therefore extends only the occurrences that were still
-    frequent at full length in the pass before, until there are none. Traces lie in short overlapping blocks, so a
-    case of any length is spread over the tasks. What earlier passes matched is known by a 128-bit digest.
+    frequent at full length in the pass before, until there are none. Traces lie in overlapping blocks, so a case of
+    any length is spread over the tasks. A case that is one block is counted where it lies, and only the longer ones
+    are told apart in a shuffle. What earlier passes matched is known by a 128-bit digest.
     """
-    blocks = F.explode(F.array(*[F.expr(f"_position DIV {STRIDE} - {back}") for back in (0, 1)]))
-    events = log.scan(_position=position()).withColumn("block", blocks).where("block >= 0")
+    block_key, n_occurrences = [*log.case, "block"], log.ordering.heavy.n_rows * STRIDE
+    first, last = (F.expr(f"greatest(_position - {back}, 0) DIV {BLOCK_EVENTS}") for back in (STRIDE, 1))
+    events = log.scan(_position=position()).withColumn("block", F.explode(F.sequence(first, last)))
     gathered = F.sort_array(F.collect_list(F.struct("_position", "activity", "ts"))).alias("events")
-    blocks = materialize(events.groupBy(*log.case, "block").agg(gathered))
+    lists = F.col("events.activity").alias("activities"), F.col("events.ts").alias("times")
+    is_whole = F.expr(f"block = 0 AND size(events) <= {BLOCK_EVENTS} AS is_whole")
+    blocks = materialize(events.groupBy(*block_key).agg(gathered).select(*block_key, *lists, is_whole))
     n_cases = blocks.where("block = 0").count()
 
-    own = f"inline(filter(events, event -> event._position DIV {STRIDE} = block)) AS (start, activity, since)"
-    growing = blocks.select("*", F.expr(own), F.expr("X'' AS stem"))
-    ahead = f"slice(events, int(start - events[0]._position) + 1, {STRIDE})"
+    own = f"posexplode(slice(times, 1, {BLOCK_EVENTS})) AS (start, since)"
+    growing = in_bounded_tasks(blocks.repartition(*block_key), block_key, n_occurrences)
+    growing = growing.selectExpr("*", own, "X'' AS stem")
     texts, found = None, []
     for done in count(0, STRIDE):
-        longer = (
-            growing.select(*log.case, "start", "since", "stem", F.expr(ahead).alias("ahead"))
-            .selectExpr("* EXCEPT (ahead)", "ahead.activity AS added", "posexplode(ahead.ts) AS (k, until)")
-            .withColumn("added", F.slice("added", 1, F.col("k") + 1))
-        )
+        longer = growing.selectExpr("*", f"posexplode(slice(times, start + 1, {STRIDE})) AS (k, until)")
+        longer = longer.withColumn("added", F.expr("slice(activities, start + 1, k + 1)"))
         span = elapsed(F.col("since"), F.col("until"))
-        counted = longer.groupBy("stem", "added").agg(
-            F.count("*").alias("n"), F.count_distinct(*log.case).alias("n_cases"), F.avg(span).alias("mean_span_s")
+        per_block = longer.groupBy(*block_key, "is_whole", "stem", "added").agg(
+            F.count("*").alias("n"), F.count(span).alias("n_timed"), F.sum(span).alias("total_span_s")
+        )
+        n_long_cases = F.count_distinct(*[F.when(~F.col("is_whole"), F.col(name)) for name in log.case])
+        counted = per_block.groupBy("stem", "added").agg(
+            F.sum("n").alias("n"),
+            (F.count_if("is_whole") + n_long_cases).alias("n_cases"),
+            F.try_divide(F.sum("total_span_s"), F.sum("n_timed")).alias("mean_span_s"),
         )
         counted = counted.withColumn("case_share", F.col("n_cases") / max(n_cases, 1))
         counted = counted.where((F.col("n_cases") >= min_cases) & (F.col("case_share") >= min_share))
@@ -50,12 +60,19 @@ def frequent_fragments(log: EventLog, min_share: float, min_cases: int = 2) -> D
         digest = F.expr("unhex(md5(hex(stem) || to_json(added)))")
         spelt = {"fragment": F.concat_ws(SEPARATOR, "fragment", "added"), "length": done + F.size("added").cast("long")}
         found.append(materialize(counted.withColumns(spelt | {"stem": digest})))
-        texts = found[-1].where(F.col("length") == done + STRIDE).select("stem", "fragment")
-        if not texts.count():
+        frequent = found[-1].where(F.col("length") == done + STRIDE)
+        texts, n_growing = frequent.select("stem", "fragment"), frequent.agg(F.sum("n")).first()[0]
+        if not n_growing:
             break
-        full = longer.where(F.col("k") == STRIDE - 1).withColumns({"stem": digest, "start": F.col("start") + STRIDE})
+        moved = {
+            "stem": digest,
+            "block": F.expr(f"block + (start + {STRIDE}) DIV {BLOCK_EVENTS}"),
+            "start": (F.col("start") + STRIDE) % BLOCK_EVENTS,
+        }
+        full = longer.where(F.col("k") == STRIDE - 1).withColumns(moved)
         full = lookup_join(full, texts.select("stem"), ["stem"], "left_semi")
-        full = materialize(full.select(*log.case, "start", "since", "stem"))
-        growing = full.withColumn("block", F.expr(f"start DIV {STRIDE}")).join(blocks, [*log.case, "block"])
+        full = materialize(full.select(*block_key, "start", "since", "stem"))
+        long_enough = blocks.where(f"NOT is_whole OR size(times) > {done + STRIDE}")
+        growing = merge_join(full, long_enough, block_key, n_growing * STRIDE + log.ordering.heavy.n_rows)
     fragments = reduce(DataFrame.unionByName, found).where("length >= 2")
     return fragments.select("fragment", "length", "n", "n_cases", "case_share", "mean_span_s")
