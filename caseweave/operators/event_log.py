@@ -1,6 +1,6 @@
 """The event log: any table whose columns are bound to the case, activity and time roles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from caseweave.functions.numbers import number_as_text
 from caseweave.functions.times import parse_timestamp
 from caseweave.operators.ordering import Measure, Ordering, position, running_sum
-from caseweave.operators.skew import fits_broadcast, heavy_keys_from_counts, salted_join
+from caseweave.operators.skew import fits_broadcast, heavy_keys_from_counts, partition_count, salted_join
 from caseweave.sources.schemas import require_columns
 from caseweave.sources.storage import materialize
 
@@ -50,6 +50,19 @@ class EventLog:
         """The events, with measures taken along each trace."""
         return self.ordering.scan(self.events, within, **measures)
 
+    def per_case(self, step: Callable[["EventLog"], DataFrame]) -> DataFrame:
+        """Run a step that treats each case on its own. In a large log the heavy cases take it apart from the others.
+
+        Events that were scanned in segments must be shuffled again to be grouped by case, and that shuffle has a fixed
+        number of tasks. For one more read of the events, only the few heavy cases go through it.
+        """
+        heavy = self.ordering.heavy
+        if not heavy or partition_count(self.events.sparkSession, heavy.n_rows) is None:
+            return step(self)
+        uncut = Ordering(self.events, self.case, self.ordering.order, replace(heavy, rows_by_hash={}))
+        others = replace(self.where(~heavy.holds_row()), ordering=uncut)
+        return step(others).unionByName(step(self.where(heavy.holds_row())))
+
     def join_cases(self, cases: DataFrame, how: str = "inner") -> "EventLog":
         """Join a table with few rows per case to the events, spreading very long cases over many tasks."""
         events = self._without_attributes_of(cases)

@@ -21,7 +21,7 @@ def trace_surprise(log: EventLog) -> DataFrame:
 
     Step probabilities are the log's own frequencies with add-one smoothing; start and end count as steps.
     """
-    edges = materialize(case_edges(log).drop("ts"))
+    edges = materialize(case_edges(log).drop("ts", "case_start"))
     counts = materialize(edges.groupBy(*EDGE).agg(F.sum("n").alias("n")))
     n_activities = counts.where("kind != 'end'").select("dst").distinct().count()
     leaving = F.sum("n").over(Window.partitionBy(F.col("kind") == "start", "src"))

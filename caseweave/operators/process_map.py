@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caseweave.functions.numbers import share, total
 from caseweave.functions.times import SECONDS_PER, elapsed, floor_time
 from caseweave.operators.event_log import EventLog
-from caseweave.operators.ordering import following, previous, running_sum
+from caseweave.operators.ordering import following, group_min, previous, running_sum
 from caseweave.operators.percentiles import histogram, known_count, known_mean, summarize
 from caseweave.operators.reports import side_by_side
 from caseweave.operators.traces import IS_WHOLE
@@ -69,16 +69,25 @@ def edge_counts(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
 
 
 def case_edges(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
-    """Each case's distinct edges, start and end included, with their occurrences `n` and earliest time `ts`."""
+    """Each case's distinct edges, start and end included, with their occurrences `n` and earliest time `ts`.
+
+    `case_start` is the earliest time of the whole case.
+    """
+    return log.per_case(lambda cases: _case_edges(cases, by))
+
+
+def _case_edges(log: EventLog, by: Sequence[str]) -> DataFrame:
     activity = F.col("activity")
-    events = log.scan(_src=previous(activity), _next=following(activity))
+    events = log.scan(_src=previous(activity), _next=following(activity), _start=group_min(F.col("ts")))
     entering = "struct(IF(_src IS NULL, 'start', 'step') AS kind, coalesce(_src, '') AS src, activity AS dst)"
     leaving = "struct('end' AS kind, activity AS src, '' AS dst)"
     case = _case_columns(log, by)
     edges = events.select(
-        *case, "ts", F.expr(f"inline(IF(_next IS NULL, array({entering}, {leaving}), array({entering})))")
+        *case, "ts", "_start", F.expr(f"inline(IF(_next IS NULL, array({entering}, {leaving}), array({entering})))")
+    )
+    return edges.groupBy(*case, *EDGE).agg(
+        F.count("*").alias("n"), F.min("ts").alias("ts"), F.min("_start").alias("case_start")
     )
-    return edges.groupBy(*case, *EDGE).agg(F.count("*").alias("n"), F.min("ts").alias("ts"))
 
 
 def directly_follows(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
@@ -200,7 +209,7 @@ def weekly_drift(log: EventLog) -> DataFrame:
 
     `drift` is the total variation distance between the two weeks' edge shares.
     """
-    week_start = floor_time(F.min("ts").over(Window.partitionBy(*log.case)), SECONDS_PER["week"]).cast("date")
+    week_start = floor_time(F.col("case_start"), SECONDS_PER["week"]).cast("date")
     edges = case_edges(log).withColumn("week_start", week_start).groupBy("week_start", *EDGE).agg(F.sum("n").alias("n"))
     edges = _with_cohort_size(edges.where("week_start IS NOT NULL"), ["week_start"]).where(IS_STEP)
     # Each edge takes part twice: in its own week, and as the previous state of the next one.
