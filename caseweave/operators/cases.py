@@ -1,6 +1,6 @@
 """Case-level attributes: one row per case, and the way back onto the events.
 
-Every attribute is an aggregate with a fixed-size state, so a case is reduced inside each scan task and its
+Every attribute is an aggregate with a fixed-size state, so a heavy case is reduced inside each scan task and its
 size never matters to the shuffle.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caseweave.functions.times import elapsed
 from caseweave.operators.event_log import EventLog, filter_activities
+from caseweave.operators.skew import aggregate_by_key
 
 
 def _recorded_order(log: EventLog) -> Column:
@@ -50,7 +51,8 @@ def first_case_attribute(log: EventLog, attribute: str) -> DataFrame:
 
 def activity_case_attribute(log: EventLog, activity: str, attribute: str) -> DataFrame:
     """Each case that has the activity, with the attribute on its first such event, as `<attribute>_case`."""
-    return case_table(filter_activities(log, [activity]), **{f"{attribute}_case": on_first(log, activity, attribute)})
+    first = on_first(log, activity, attribute).alias(f"{attribute}_case")
+    return aggregate_by_key(filter_activities(log, [activity]).events, log.case, log.ordering.heavy, first)
 
 
 def case_intervals(log: EventLog, start: str, end: str) -> DataFrame:

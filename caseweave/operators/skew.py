@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseweave.operators.reports import union_all
 from caseweave.sources.storage import size_in_bytes
 
 HEAVY_ROWS_SETTING = "spark.caseweave.heavyKeyRows"
@@ -139,6 +140,17 @@ def _heaviest(rows: DataFrame, keys: Sequence[str], n_rows: Column, rate: float)
     return HeavyKeys(key_types, rows_by_hash, max(limit / 2, part, heavy_rows / MAX_PARTS), all_rows)
 
 
+def aggregate_by_key(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys, *aggregates: Column) -> DataFrame:
+    """Aggregate `in_bounded_tasks` by keys whose number grows with the table, and which mostly have few rows.
+
+    Only the heavy keys of a large table are reduced before their shuffle, for which `rows` is read once more.
+    """
+    parts = [in_bounded_tasks(rows, keys, heavy.n_rows)]
+    if heavy and partition_count(rows.sparkSession, heavy.n_rows):
+        parts = [in_bounded_tasks(rows.where(~heavy.holds_row()), keys, heavy.n_rows), rows.where(heavy.holds_row())]
+    return union_all(part.groupBy(*keys).agg(*aggregates) for part in parts)
+
+
 def merge_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_rows: float, how: str = "inner") -> DataFrame:
     """Join `in_bounded_tasks`. A merge join spills instead of failing, and later windows reuse its shuffle."""
     rows, lookup = (in_bounded_tasks(side, keys, n_rows) for side in (rows, lookup))
