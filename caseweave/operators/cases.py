@@ -51,7 +51,8 @@ def first_case_attribute(log: EventLog, attribute: str) -> DataFrame:
 
 def activity_case_attribute(log: EventLog, activity: str, attribute: str) -> DataFrame:
     """Each case that has the activity, with the attribute on its first such event, as `<attribute>_case`."""
-    first = on_first(log, activity, attribute).alias(f"{attribute}_case")
+    # In a struct the value is aggregated by sorting, which a join by case needs anyway, and takes no hash tables.
+    first = on_first(log, activity, F.struct(F.col(attribute).alias("value")))["value"].alias(f"{attribute}_case")
     return aggregate_by_key(filter_activities(log, [activity]).events, log.case, log.ordering.heavy, first)
 
 
