@@ -11,7 +11,7 @@ from caseweave.functions.times import elapsed
 from caseweave.operators.event_log import EventLog
 from caseweave.operators.ordering import following
 from caseweave.operators.process_map import EDGE, case_edges
-from caseweave.operators.skew import lookup_join
+from caseweave.operators.skew import aggregate_by_key, lookup_join
 from caseweave.operators.small_groups import solve_per_group
 from caseweave.sources.storage import materialize
 
@@ -28,7 +28,10 @@ def trace_surprise(log: EventLog) -> DataFrame:
     model = counts.select(*EDGE, ((F.col("n") + 1) / (leaving + n_activities + 1)).alias("probability"))
     # A decimal sum doesn't depend on the order of its terms, so equal traces get equal scores.
     surprise = (-F.log("probability") * F.col("n")).cast("decimal(28,15)")
-    return lookup_join(edges, model, EDGE).groupBy(*log.case).agg(
+    return aggregate_by_key(
+        lookup_join(edges, model, EDGE),
+        log.case,
+        log.ordering.heavy,
         F.sum("n").alias("n_steps"),
         (F.sum(surprise).cast("double") / F.sum("n")).alias("score"),
         F.min("probability").alias("lowest_probability"),
