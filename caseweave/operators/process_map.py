@@ -27,6 +27,10 @@ def _case_columns(log: EventLog, by: Sequence[str]) -> list[str]:
 
 def steps(log: EventLog, by: Sequence[str] = ()) -> DataFrame:
     """One row per two consecutive events of a case: `src`, `dst` and `gap_s`, null unless both are timed."""
+    return log.per_case(lambda cases: _steps(cases, by))
+
+
+def _steps(log: EventLog, by: Sequence[str]) -> DataFrame:
     events = log.scan(_src=previous(F.col("activity")), _since=previous(F.col("ts")))
     return events.where("_src IS NOT NULL").select(
         *_case_columns(log, by),
