@@ -126,15 +126,15 @@ def forward(network: Network, texts: Sequence[bytes]) -> _Pass:
         block = slice(start, start + CHUNKS_AT_ONCE)
         embedded = network.embedding.take(chunks[block], axis=0).reshape(-1, CHUNK * EMBEDDING)
         windows = sliding_window_view(embedded, WIDTH * EMBEDDING, axis=1)[:, ::EMBEDDING]
-        windows = np.ascontiguousarray(windows).reshape(-1, WIDTH * EMBEDDING)
-        responses = (network.filters @ windows.T).reshape(-1, CHUNK - WIDTH + 1)
-        places = responses.argmax(axis=1)
-        peaks[block] = responses[np.arange(len(places)), places].reshape(FILTERS, -1).T
-        peak_places[block] = places.reshape(FILTERS, -1).T
-    described = np.maximum(peaks @ network.hidden + network.hidden_bias, 0)
+        # Each chunk gets products of its own, so that rounding doesn't depend on its place in the batch.
+        responses = network.filters @ np.ascontiguousarray(windows).transpose(0, 2, 1)
+        places = responses.argmax(axis=2)
+        peaks[block] = np.take_along_axis(responses, places[..., None], axis=2)[..., 0]
+        peak_places[block] = places
+    described = np.maximum((peaks[:, None] @ network.hidden)[:, 0] + network.hidden_bias, 0)
     means = np.add.reduceat(described, first_chunk, dtype=np.float64) / n_chunks[:, None]
     pooled = np.hstack([means, np.maximum.reduceat(described, first_chunk)])
-    scores = sigmoid(pooled @ network.output + network.output_bias)
+    scores = sigmoid((pooled * network.output).sum(axis=1) + network.output_bias)
     return _Pass(chunks, first_chunk, n_chunks, peaks, peak_places, described, pooled, scores)
 
 
