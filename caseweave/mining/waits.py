Shuffle each event once in net_waiting_times

Symptom: net_waiting_times shuffled about nine times the bytes of its log, and spilled.
Evidence: 3.7 million events were joined to the nets' arcs first, and the 20.7 million resulting moves were shuffled (381 MB); counting distinct stays shuffled 61 MB more.
Fix: partition the events by stay before that join, in tasks sized for their moves, and pair tokens and count stays inside those tasks. Very long stays are still cut into segments, apart from the others.
Effect: at 1 GB of input CPU 1580 -> 893 s, shuffle 4.51 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 495 -> 302 MB; at 6 GB of input CPU 7077 -> 5302 s, shuffle 26.97 -> 4.77 GB, spill 22.45 -> 0.00 GB, read 1.42 -> 1.48 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 3657 -> 470 MB; with hot keys, at 1 GB of input CPU 2911 -> 1965 s, shuffle 20.40 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.27 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 403 -> 605 MB.

@@ -1,32 +1,45 @@
 """How long tokens wait on the places of plain nets, in built-in functions only."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseweave.functions.times import elapsed
 from caseweave.mining.nets import SOURCE, PetriNet
-from caseweave.operators.event_log import EventLog
+from caseweave.operators.event_log import EventLog, filter_activities
 from caseweave.operators.ordering import earlier_max, running_sum
 from caseweave.operators.percentiles import histogram, known_count, summarize
-from caseweave.operators.reports import side_by_side
+from caseweave.operators.reports import side_by_side, union_all
+from caseweave.operators.skew import in_bounded_tasks
 from caseweave.sources.storage import materialize
 from caseweave.sources.tables import small_table
 
 
+def _arcs(nets: dict[str, PetriNet]) -> list[tuple]:
+    """Per label, net and place that it touches: the tokens that it takes and puts, and those there at the start."""
+    return [
+        (step.label, name, place, int(place in step.inputs), int(place in step.outputs), int(place == SOURCE))
+        for name, net in nets.items()
+        for step in net.transitions
+        for place in {*step.inputs, *step.outputs}
+    ]
+
+
 def token_waits(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
     """One row per token that a replay passes between two timed events: case, `net`, `place`, `activity`, `wait_s`.
 
     A place gives up its tokens in the order it got them, so the k-th token taken from it is the k-th put there. An
     event finds no token if it drives the place's deficit higher than ever before. The tie-break must be unique.
     """
-    arcs = [
-        (step.label, name, place, int(place in step.inputs), int(place in step.outputs), int(place == SOURCE))
-        for name, net in nets.items()
-        for step in net.transitions
-        for place in {*step.inputs, *step.outputs}
-    ]
+    arcs = _arcs(nets)
     schema = "activity string, net string, place string, takes long, puts long, initial long"
-    events = log.events.select(*dict.fromkeys([*log.case, *log.ordering.order, "activity"]))
+    events = filter_activities(log, list(dict.fromkeys(label for label, *_ in arcs))).events
+    events = events.select(*dict.fromkeys([*log.case, *log.ordering.order, "activity"]))
+    if not log.ordering.heavy:
+        # The join repeats an event for every place that it touches, so the events are shuffled before it.
+        events = in_bounded_tasks(events.repartition(*log.case), log.case, log.ordering.heavy.n_rows)
     moves = events.join(F.broadcast(small_table(events.sparkSession, arcs, schema)), "activity")
     within = ["net", "place"]
     counted = log.ordering.scan(moves, within, n_taken=running_sum(F.col("takes")), n_put=running_sum(F.col("puts")))
@@ -42,10 +55,24 @@ def token_waits(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
     return waits.where("wait_s IS NOT NULL").select(*log.case, *within, "activity", "wait_s")
 
 
+def _counted_waits(log: EventLog, nets: dict[str, PetriNet], by: list[str]) -> DataFrame:
+    """The `token_waits` with their `count`. `n_cases` counts a case once in each group, at its shortest wait."""
+    waits, keys = token_waits(log, nets), [*log.case, *by]
+    if not log.ordering.heavy:
+        is_shortest = F.row_number().over(Window.partitionBy(*keys).orderBy("wait_s")) == 1
+        return waits.withColumns({"count": F.lit(1), "n_cases": is_shortest.cast("int")})
+    # A heavy case's waits lie in many tasks, and a window would gather them in one.
+    waits = materialize(waits.groupBy(*keys, "wait_s").count())
+    return union_all([waits, waits.groupBy(*keys).agg(F.min("wait_s").alias("wait_s"), F.lit(1).alias("n_cases"))])
+
+
 def waiting_times(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
     """Per `net`, `place` and consuming `activity`: the number of waits and cases, their sum, median and maximum."""
     by = ["net", "place", "activity"]
-    waits = materialize(token_waits(log, nets).groupBy(*log.case, *by, "wait_s").count())
+    most_moves = max(Counter(label for label, *_ in _arcs(nets)).values(), default=1)
+    log = log.sized_for(log.ordering.heavy.n_rows * most_moves)
+    waits = log.per_case(partial(_counted_waits, nets=nets, by=by))
+    waits = materialize(waits.groupBy(*by, "wait_s").agg(*[F.sum(name).alias(name) for name in ("count", "n_cases")]))
     times = summarize(
         histogram(waits, "wait_s", by, weight="count"),
         by,
@@ -54,5 +81,5 @@ def waiting_times(log: EventLog, nets: dict[str, PetriNet]) -> DataFrame:
         F.expr("sum(value * weight) AS total_s"),
         F.max("value").alias("max_s"),
     )
-    cases = waits.groupBy(*by).agg(F.count_distinct(*log.case).alias("n_cases"))
+    cases = waits.groupBy(*by).agg(F.sum("n_cases").alias("n_cases"))
     return side_by_side([times, cases], by).select(*by, "n_waits", "n_cases", "total_s", "median_s", "max_s")
